@@ -53,6 +53,12 @@ def time_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def epoch_micros(time: ColumnLike) -> Column:
+    """A stored time as microseconds since 1970, whatever the session's time zone."""
+    elapsed = as_column(time) - time_literal(dt.datetime(1970, 1, 1))
+    return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def utc_now() -> dt.datetime:
     """The present UTC time, without zone like all stored times."""
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)

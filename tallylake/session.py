@@ -1,11 +1,13 @@
-"""The Spark session that the command line and the tests use, and concurrent Spark actions."""
+"""The Spark session that the command line and the tests use, and ways to run actions."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tallylake.errors import JobError
 
 # No result depends on these settings; any session will do.
 DEFAULTS = {
@@ -51,3 +53,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect rows that are few by nature, such as settings. More than ``limit`` is an error."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise JobError(f"expected at most {limit} {what}, but there are more")
+    return found
