@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallylake.functions import ColumnLike, as_column
 from tallylake.schemas import TIME
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 
 def date_text_of(file_name: ColumnLike) -> Column:
     """Where a file name holds its report date: after the last underscore, up to the next dot."""
@@ -53,9 +55,15 @@ def time_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def query_time() -> Column:
+    """When the query, or the batch of a stream, began, as a UTC time without zone."""
+    elapsed = F.unix_micros(F.current_timestamp()) * F.lit(dt.timedelta(microseconds=1))
+    return time_literal(_EPOCH) + elapsed
+
+
 def epoch_micros(time: ColumnLike) -> Column:
     """A stored time as microseconds since 1970, whatever the session's time zone."""
-    elapsed = as_column(time) - time_literal(dt.datetime(1970, 1, 1))
+    elapsed = as_column(time) - time_literal(_EPOCH)
     return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("long")
 
 

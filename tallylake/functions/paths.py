@@ -19,6 +19,7 @@ TRANSFORMED = "transformed"
 ARCHIVE_PREFIX = "archive_"
 LANDING_ARCHIVE = ARCHIVE_PREFIX + LANDING
 TRANSFORMED_ARCHIVE = ARCHIVE_PREFIX + TRANSFORMED
+AREAS = (LANDING, TRANSFORMED, LANDING_ARCHIVE, TRANSFORMED_ARCHIVE)
 
 _WORKBOOK_EXTENSION = r"(?i)\.(xlsx|xls|xlsm)\z"
 _CSV_EXTENSION = r"(?i)\.csv\z"

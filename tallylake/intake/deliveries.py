@@ -51,7 +51,9 @@ def gaps(*layers: DataFrame, last_due: dt.date) -> DataFrame:
     by_date = Window.partitionBy("distributor_code").orderBy("date_reported")
     gap_end = F.coalesce(F.lead("date_reported").over(by_date) - 1, F.lit(last_due))
     between = reported.select(
-        "distributor_code", (F.col("date_reported") + 1).alias("gap_start"), gap_end.alias("gap_end")
+        "distributor_code",
+        (F.col("date_reported") + 1).alias("gap_start"),
+        gap_end.alias("gap_end"),
     )
     return between.where(F.col("gap_start") <= F.col("gap_end")).withColumns(
         {

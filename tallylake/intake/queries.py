@@ -8,88 +8,90 @@ from tallylake.functions import paths
 from tallylake.intake import contents, deliveries, listing
 from tallylake.operators.tasks import deal_out
 from tallylake.sandbox import Sandbox
+from tallylake.scratch import stash
 from tallylake.sources import csv_files
-from tallylake.sources.snapshot import read_brand_sheets, read_table, read_tables
+from tallylake.sources.snapshot import Snapshot, read_brand_sheets, read_table, read_tables
 
 
 def file_manifest(
     spark: SparkSession,
-    data_dir: str,
+    snapshot: Snapshot,
     country: str = "ibrésia",
     run_date: dt.date = dt.date(2026, 3, 4),
 ) -> DataFrame:
     """The files a run would process, and which a country or a run-date filter selects."""
-    return listing.manifest(read_table(spark, data_dir, "bucket_objects"), country, run_date)
+    return listing.manifest(read_table(spark, snapshot, "bucket_objects"), country, run_date)
 
 
-def pending_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_conversions(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The CSV files that are still to be made from landed workbooks."""
-    objects = read_table(spark, data_dir, "bucket_objects")
-    return listing.pending_conversions(objects, read_brand_sheets(spark, data_dir))
+    objects = read_table(spark, snapshot, "bucket_objects")
+    return listing.pending_conversions(objects, read_brand_sheets(spark, snapshot))
 
 
-def misfiled_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def misfiled_workbooks(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Workbooks that would be booked to a wrong country or date."""
-    objects, markets = read_tables(spark, data_dir, "bucket_objects", "market_rates")
+    objects, markets = read_tables(spark, snapshot, "bucket_objects", "market_rates")
     return listing.misfiled_workbooks(objects, markets)
 
 
-def archive_replay_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_replay_list(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The archived CSV files from which bronze could be rebuilt after a loss."""
-    return listing.replay_list(read_table(spark, data_dir, "bucket_objects"))
+    return listing.replay_list(read_table(spark, snapshot, "bucket_objects"))
 
 
-def lost_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_deliveries(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Archived workbooks that left no row in bronze or silver."""
-    tables = read_tables(spark, data_dir, "bucket_objects", "bronze_rows", "silver_rows")
+    tables = read_tables(spark, snapshot, "bucket_objects", "bronze_rows", "silver_rows")
     return listing.lost_deliveries(*tables)
 
 
-def workbook_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_sheet_audit(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The missing, unexpected, unmapped, damaged and empty sheets of each landed workbook."""
-    workbooks = read_table(spark, data_dir, "landing_files").where(paths.is_convertible())
-    sheets = read_brand_sheets(spark, data_dir)
+    workbooks = read_table(spark, snapshot, "landing_files").where(paths.is_convertible())
+    sheets = read_brand_sheets(spark, snapshot)
     return contents.audit_sheets(deal_out(workbooks, "file_path"), sheets)
 
 
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The header and line widths of each waiting CSV file."""
-    files = _loadable_files(spark, data_dir)
-    return contents.check_layouts(files, csv_files.content_lines(files))
+    return contents.check_layouts(_loadable_files(spark, snapshot))
 
 
-def csv_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_cast_losses(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The values in waiting CSV files that would not survive the cast to whole numbers."""
-    return contents.cast_losses(csv_files.content_lines(_loadable_files(spark, data_dir)))
+    return contents.cast_losses(_loadable_files(spark, snapshot))
 
 
-def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_union_by_name(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The CSV files of all brand folders as one text table, whatever their column order."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("csv_files")
-    folders = read_brand_sheets(spark, data_dir).folders
+    folders = read_brand_sheets(spark, snapshot).folders
     waiting = csv_files.list_csv_files(box.store, folders)
-    return contents.rows_by_column_name(csv_files.read_lines(box.store, folders, waiting))
+    with csv_files.open_csv(csv_files.read_text(box.store, folders, waiting)) as files:
+        return stash(contents.rows_by_column_name(files))
 
 
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lateness(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Each distributor's record of late and re-sent reports."""
-    return deliveries.lateness(*read_tables(spark, data_dir, "bronze_rows", "silver_rows"))
+    return deliveries.lateness(*read_tables(spark, snapshot, "bronze_rows", "silver_rows"))
 
 
 def missing_deliveries(
-    spark: SparkSession, data_dir: str, last_due: dt.date = dt.date(2026, 2, 22)
+    spark: SparkSession, snapshot: Snapshot, last_due: dt.date = dt.date(2026, 2, 22)
 ) -> DataFrame:
     """The stretches of days for which a distributor's report never arrived."""
-    layers = read_tables(spark, data_dir, "bronze_rows", "silver_rows")
+    layers = read_tables(spark, snapshot, "bronze_rows", "silver_rows")
     return deliveries.gaps(*layers, last_due=last_due)
 
 
-def stale_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_file_detection(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Files that repeat an earlier day's figures under a new date."""
-    return deliveries.stale_files(read_table(spark, data_dir, "bronze_rows"))
+    return deliveries.stale_files(read_table(spark, snapshot, "bronze_rows"))
 
 
-def _loadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders = read_brand_sheets(spark, data_dir).folders
-    return read_table(spark, data_dir, "csv_files").where(paths.is_loadable(folders))
+def _loadable_files(spark: SparkSession, snapshot: Snapshot) -> csv_files.CsvFiles:
+    folders = read_brand_sheets(spark, snapshot).folders
+    loadable = read_table(spark, snapshot, "csv_files").where(paths.is_loadable(folders))
+    return csv_files.CsvContents(deal_out(loadable, "file_path"))

@@ -25,7 +25,7 @@ _TRAITS = 8
 # Keeps the covariance invertible: the weekday traits sum to zero.
 _RIDGE = 1e-3
 _SCORERS = pa.schema(
-    {"fold": pa.int64(), "channel": pa.string(), "weights": pa.list_(pa.float64()), "bias": pa.float64()}
+    dict(fold=pa.int64(), channel=pa.string(), weights=pa.list_(pa.float64()), bias=pa.float64())
 )
 
 
@@ -88,9 +88,10 @@ def _trading_traits(silver: DataFrame, min_days: int) -> DataFrame:
         F.avg(F.when(F.weekday("date_reported") == weekday, F.col("level"))) - level
         for weekday in range(7)
     ]
+    traits = F.array(*map(F.zeroifnull, [*rhythm, level]))
     return (
         daily.groupBy("store_code")
-        .agg(F.count("*").alias("days"), F.array(*map(F.zeroifnull, [*rhythm, level])).alias("traits"))
+        .agg(F.count("*").alias("days"), traits.alias("traits"))
         .where(F.col("days") >= min_days)
         .drop("days")
     )

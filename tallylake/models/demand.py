@@ -112,7 +112,8 @@ def stockout_risk(silver: DataFrame, scoring_day: dt.date, horizon_days: int = 3
     sold = F.when((stock > 0) & (F.col("sales") >= 0), F.least("sales", stock))
     rate = F.zeroifnull(F.avg(sold).over(by_day.rangeBetween(1 - _SALES_RATE_DAYS, 0)))
     left = F.greatest(stock - F.coalesce(sold, "rate"), F.lit(0))
-    cover_class = F.ceil(F.log1p(left / (F.col("rate") + 0.1)) * _COVER_CLASSES_PER_LOG)
+    cover_steps = F.ceil(F.log1p(left / (F.col("rate") + 0.1)) * _COVER_CLASSES_PER_LOG)
+    cover_class = F.least(cover_steps, F.lit(_LAST_COVER_CLASS))
 
     horizon = dt.timedelta(days=horizon_days)
     in_reach = silver.where(F.col("date_reported") <= scoring_day + horizon)
@@ -123,7 +124,7 @@ def stockout_risk(silver: DataFrame, scoring_day: dt.date, horizon_days: int = 3
             {"rate": rate, "ran_out": F.min(stock).over(by_day.rangeBetween(1, horizon_days)) <= 0}
         )
         .where(stock > 0)
-        .select(*SERIES, day, stock, "ran_out", F.least(cover_class, F.lit(_LAST_COVER_CLASS)).alias("cover"))
+        .select(*SERIES, day, stock, "ran_out", cover_class.alias("cover"))
     )
     with cached(days):
         outcomes = stash(

@@ -5,66 +5,68 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.models import assortment, channels, demand, stores
-from tallylake.sources.snapshot import read_table, read_tables
+from tallylake.sources.snapshot import Snapshot, read_table, read_tables
 
 LAST_KNOWN_DAY = dt.date(2026, 1, 25)
 
 
-def similar_stores(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def similar_stores(spark: SparkSession, snapshot: Snapshot, count: int = 5) -> DataFrame:
     """For each store, the stores with the most similar product sales."""
-    return stores.similar_stores(read_table(spark, data_dir, "silver_rows"), count)
+    return stores.similar_stores(read_table(spark, snapshot, "silver_rows"), count)
 
 
-def store_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def store_segments(spark: SparkSession, snapshot: Snapshot, segments: int = 5) -> DataFrame:
     """Stores segmented by the mix of brands they sell."""
-    silver, catalogue = read_tables(spark, data_dir, "silver_rows", "catalogue")
+    silver, catalogue = read_tables(spark, snapshot, "silver_rows", "catalogue")
     return stores.segment_stores(silver, catalogue, segments)
 
 
-def store_channel_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_channel_prediction(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The likely sales channel of every store, for those that the customer dimension lacks."""
-    return channels.predict_channels(*read_tables(spark, data_dir, "silver_rows", "dim_customer"))
+    return channels.predict_channels(*read_tables(spark, snapshot, "silver_rows", "dim_customer"))
 
 
 def frequent_product_ranges(
-    spark: SparkSession, data_dir: str, min_stores: int = 3, min_support: float = 0.01
+    spark: SparkSession, snapshot: Snapshot, min_stores: int = 3, min_support: float = 0.01
 ) -> DataFrame:
     """The sets of two to four products that stores commonly stock together."""
-    silver = read_table(spark, data_dir, "silver_rows")
+    silver = read_table(spark, snapshot, "silver_rows")
     return assortment.frequent_ranges(silver, min_stores, min_support)
 
 
-def store_product_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_product_demand_factors(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Store strength and product appeal, which show where a product sells below its due."""
-    return assortment.demand_factors(read_table(spark, data_dir, "silver_rows"))
+    return assortment.demand_factors(read_table(spark, snapshot, "silver_rows"))
 
 
-def store_range_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def store_range_recommendations(
+    spark: SparkSession, snapshot: Snapshot, count: int = 5
+) -> DataFrame:
     """The products that each store does not stock but would probably sell."""
-    silver, catalogue = read_tables(spark, data_dir, "silver_rows", "catalogue")
+    silver, catalogue = read_tables(spark, snapshot, "silver_rows", "catalogue")
     return assortment.recommend_products(silver, catalogue, count)
 
 
-def store_range_backtest(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def store_range_backtest(spark: SparkSession, snapshot: Snapshot, count: int = 5) -> DataFrame:
     """The held-out hit rate of the range recommendations, beside that of a best-seller list."""
-    silver, catalogue = read_tables(spark, data_dir, "silver_rows", "catalogue")
+    silver, catalogue = read_tables(spark, snapshot, "silver_rows", "catalogue")
     return assortment.backtest_recommendations(silver, catalogue, count)
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = LAST_KNOWN_DAY
+    spark: SparkSession, snapshot: Snapshot, cutoff: dt.date = LAST_KNOWN_DAY
 ) -> DataFrame:
     """Next week's daily sales of every product in every store."""
-    return demand.forecast_week(read_table(spark, data_dir, "silver_rows"), cutoff)
+    return demand.forecast_week(read_table(spark, snapshot, "silver_rows"), cutoff)
 
 
 def stockout_risk(
-    spark: SparkSession, data_dir: str, scoring_day: dt.date = LAST_KNOWN_DAY
+    spark: SparkSession, snapshot: Snapshot, scoring_day: dt.date = LAST_KNOWN_DAY
 ) -> DataFrame:
     """The chance that each product runs out in each store within three days."""
-    return demand.stockout_risk(read_table(spark, data_dir, "silver_rows"), scoring_day)
+    return demand.stockout_risk(read_table(spark, snapshot, "silver_rows"), scoring_day)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """How strongly each product's sales respond to price changes within stores."""
-    return demand.price_elasticity(read_table(spark, data_dir, "silver_rows"))
+    return demand.price_elasticity(read_table(spark, snapshot, "silver_rows"))

@@ -73,6 +73,7 @@ def _clustered(stores: DataFrame, segments: int) -> DataFrame:
     if segments == 1 or stores.isEmpty():
         return stores.withColumn("segment", F.lit(0))
     points = stores.withColumn("features", array_to_vector("mix"))
-    starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in _SEEDS]
+    settings = {"k": segments, "maxIter": 100, "predictionCol": "segment"}
+    starts = [KMeans(seed=seed, **settings) for seed in _SEEDS]
     models = side_by_side(stores.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -51,7 +51,9 @@ def _with_factors(cells: DataFrame, items: DataFrame, small: bool) -> DataFrame:
     group = Window.partitionBy("group")
     expected = F.sum(F.col("exposure") * F.col("item_factor")).over(group)
     return cells.join(F.broadcast(factors) if small else factors, "item").select(
-        *cells.columns, (F.sum("observed").over(group) / expected).alias("group_factor"), "item_factor"
+        *cells.columns,
+        (F.sum("observed").over(group) / expected).alias("group_factor"),
+        "item_factor",
     )
 
 
@@ -70,8 +72,8 @@ def _swept(fitted: DataFrame, items: DataFrame) -> DataFrame:
 def _error_summary(items: DataFrame, depth: int) -> tuple[float, np.ndarray]:
     """The largest present error, and the inner products of the remembered errors."""
     places = [(row, column) for row in range(depth) for column in range(depth)]
-    products = ", ".join(f"sum(weight * errors[{row}] * errors[{column}])" for row, column in places)
-    worst, flat = items.selectExpr("max(abs(errors[0]))", f"array({products})").first()
+    products = [f"sum(weight * errors[{row}] * errors[{column}])" for row, column in places]
+    worst, flat = items.selectExpr("max(abs(errors[0]))", f"array({', '.join(products)})").first()
     return worst, np.array(flat, dtype=float).reshape(depth, depth)
 
 

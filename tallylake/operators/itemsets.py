@@ -12,7 +12,7 @@ from tallylake.scratch import checkpoint, stash
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """From distinct (basket, item) rows: each frequent set of ``items``, sorted, and its ``baskets``.
+    """From distinct (basket, item) rows: each frequent sorted set of items and its baskets.
 
     Each step holds a frequent set with the later items of a basket that contains it. Equal baskets
     travel as one weighted row, and counts are summed before every shuffle. A basket

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SPREAD = 10
 
+# The joins in which each left row can be judged alone, against a full copy of its matches.
+_ONE_SIDED = ("left", "inner", "semi", "anti")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -18,69 +21,71 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on like-named columns, with nulls equal to each other as they are in a grouping.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a much smaller table to rows with hot keys: broadcast if it fits, and else salted.
 
-    This is also the way to join a per-group summary back to its rows. A plain join would reuse
-    the summary's partitioning, and adaptive execution splits a skewed partition only when both
-    sides come straight from a shuffle. Null-safe keys give the summary a shuffle of its own.
+    Null keys match nothing.
     """
-    renamed = {name: f"_other_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    if fits_broadcast(table):
+        return _left_columns_first(rows.join(F.broadcast(table), list(on), how), rows)
+    return salted_join(rows, table, on, how)
 
 
 def salted_join(
     rows: DataFrame,
-    other: DataFrame,
+    table: DataFrame,
     on: Sequence[str],
     how: str = "left",
     spread: int = DEFAULT_SPREAD,
 ) -> DataFrame:
-    """A left or inner join that deals the rows of each key out to ``spread`` tasks.
+    """A join that deals the rows of each key out to ``spread`` tasks.
 
-    ``other`` is repeated once per task, so it should be the smaller side. The salt is a hash of
+    ``table`` is repeated once per task, so it should be the smaller side. The salt is a hash of
     the row, not a random number, so a retried task sends every row where it went before.
+    Adaptive execution splits any share that is still too large.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
-    if spread < 1:
-        raise ValueError("spread must be at least 1")
+    if how not in _ONE_SIDED:
+        raise ValueError(f"a salted join is one of {_ONE_SIDED}, not {how!r}")
+    if spread < 1 or not on:
+        raise ValueError("a salted join needs a key and a spread of at least 1")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    added = [name for name in other.columns if name not in on]
-    return salted.join(repeated, [*on, "_salt"], how).select(*rows.columns, *added)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return _left_columns_first(salted.join(repeated, [*on, "_salt"], how).drop("_salt"), rows)
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """A table that facts look up by the like-named ``key`` columns.
+def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on like-named columns, with nulls equal to each other as they are in a grouping.
 
-    ``spread`` salts the join if the table is too large to broadcast. Leave it at 1 for a table
-    that grows with the facts, which is too costly to repeat; adaptive execution splits its hot
-    keys instead.
+    This is also the way to join a per-group summary back to its rows. A plain join would reuse
+    the summary's partitioning, and adaptive execution splits a skewed partition only when both
+    sides come straight from a shuffle. Null-safe keys give the summary a shuffle of its own.
     """
+    renamed = {name: f"_other_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add a boolean column that tells whether ``other``, unique on ``on``, holds the row's key."""
+    flagged = attach(rows, other.select(*on, F.lit(True).alias(flag)), on)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A table that facts look up by the like-named ``key`` columns."""
 
     name: str
     rows: DataFrame
     key: tuple[str, ...]
-    spread: int = 1
 
 
 def star_join(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
     """Left-join each dimension. Null keys match nothing, and repeated keys multiply rows."""
     for dimension in dimensions:
-        key = list(dimension.key)
-        if fits_broadcast(dimension.rows):
-            facts = facts.join(F.broadcast(dimension.rows), key, "left")
-        elif dimension.spread > 1:
-            facts = salted_join(facts, dimension.rows, key, spread=dimension.spread)
-        else:
-            facts = facts.join(dimension.rows, key, "left")
+        facts = lookup(facts, dimension.rows, dimension.key)
     return facts
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean column that tells whether ``other``, unique on ``on``, holds the row's key."""
-    flagged = attach(rows, other.select(*on, F.lit(True).alias(flag)), on)
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
+def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))

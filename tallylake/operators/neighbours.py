@@ -69,7 +69,11 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     lightest_first = Window.partitionBy("id").orderBy("weight", "feature")
     tail = F.sqrt(F.sum(weight * weight).over(lightest_first))
     ordered = F.sort_array(F.collect_list(F.struct("weight", "feature", "tail")), asc=False)
-    vectors = entries.withColumn("tail", tail).groupBy("id").agg(ordered.alias("all"), F.max("tail").alias("length"))
+    vectors = (
+        entries.withColumn("tail", tail)
+        .groupBy("id")
+        .agg(ordered.alias("all"), F.max("tail").alias("length"))
+    )
     return vectors.select(
         "id",
         F.col("all.feature").alias("features"),

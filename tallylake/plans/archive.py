@@ -1,4 +1,4 @@
-"""Moving processed workbooks and CSV files into dated folders, out of the next run's way."""
+"""Moving processed files into dated folders, out of the next run's way, and bringing them back."""
 
 import datetime as dt
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import paths
+from tallylake.intake.listing import replay_list
 from tallylake.operators.conform import with_values
 from tallylake.operators.joins import flag_matches
 from tallylake.plans.file_report import FAILED, FileReport, conclude, outcome_counts
+from tallylake.scratch import stash
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Counts
 
@@ -71,7 +73,7 @@ def archive_inputs(
     plan = archive_plan(listing, day, skip_existing)
 
     to_move = F.col("outcome") == "move"
-    failures = with_values(store.move(plan.where(to_move)), "error")
+    failures = with_values(store.move(plan.where(to_move), "dest_path"), "error")
     status = F.when(F.col("error").isNotNull(), FAILED).when(to_move, "moved").otherwise("skipped")
     outcomes = plan.join(failures, "file_path", "left").select(
         "file_path",
@@ -84,5 +86,24 @@ def archive_inputs(
     return conclude("archive", outcomes, totals_per_area(outcomes, "status"))
 
 
+def restore_csv_files(spark: SparkSession, store_root: str) -> FileReport:
+    """Copy the newest archived version of every CSV file back to its brand folder.
+
+    The next load then rebuilds a lost bronze table. The archive stays as it is, and so does a
+    file that already waits under the same name, which is reported as 'occupied'.
+    """
+    store = FileStore(spark, store_root)
+    plan = stash(replay_list(store.listing(paths.TRANSFORMED, paths.TRANSFORMED_ARCHIVE)))
+    failures = with_values(store.copy(plan.where(~F.col("occupied")), "restore_path"), "error")
+    status = F.when(F.col("error").isNotNull(), FAILED).when(F.col("occupied"), "occupied")
+    outcomes = plan.join(failures, "file_path", "left").select(
+        "file_path",
+        "restore_path",
+        status.otherwise("restored").alias("status"),
+        F.col("error").alias("detail"),
+    )
+    return conclude("restore", outcomes, outcome_counts(outcomes, "status"))
+
+
 def _day_folders(day: dt.date) -> list[str]:
     return [f"{paths.ARCHIVE_PREFIX}{area}/{day.isoformat()}" for area in _AREAS]

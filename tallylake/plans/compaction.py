@@ -18,39 +18,22 @@ log = logging.getLogger(__name__)
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
-def partition_files(table: Table, **sums: str) -> DataFrame:
-    """Per partition: its files, bytes and row_count, and the sums of any further columns."""
-    keys = table.partition_by
-    rows = table.read().select(*keys, "_metadata.file_name", "_metadata.file_size", *sums.values())
-    per_file = rows.groupBy(*keys, "file_name", "file_size").agg(
-        F.count("*").alias("row_count"), *[F.sum(of).alias(name) for name, of in sums.items()]
-    )
-    return per_file.groupBy(*keys).agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        *[total(name).alias(name) for name in ("row_count", *sums)],
-    )
-
-
-def into_numbered_files(
-    rows: DataFrame, partition_by: Sequence[str], file_number: Column, tasks: int
-) -> DataFrame:
-    """Arrange rows so that each partition gets one file per number, for numbers below ``tasks``."""
-    first_task = F.pmod(F.xxhash64(*partition_by), F.lit(tasks))
-    return rows.repartitionById(tasks, ((first_task + file_number) % tasks).cast("int"))
-
-
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> Counts:
     """Rewrite the partitions whose files are on average below half of ``file_bytes``.
 
-    No partition is replaced before its copy has been counted, and a stopped compaction is
-    finished by the next write to the table, so no row is lost or doubled.
+    They are chosen from the file listing, so no other partition is opened. None is replaced
+    before its copy has been counted, and the next write to the table finishes a compaction that
+    was stopped, so no row is lost or doubled.
     """
     table.recover()
     keys = list(table.partition_by)
-    fragmented = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * (file_bytes / 2))
-    plan = partition_files(table).where(fragmented)
-    plan = stash(plan.withColumn("wanted", F.ceil(F.col("bytes") / file_bytes)))
+    plan = stash(
+        table.files()
+        .groupBy(keys)
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .where((F.col("files") > 1) & (F.col("bytes") < F.col("files") * (file_bytes / 2)))
+        .withColumn("wanted", F.ceil(F.col("bytes") / file_bytes))
+    )
     summary = plan.agg(
         F.count("*").alias("partitions"),
         total("files").alias("files"),
@@ -59,11 +42,11 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> Counts:
         F.collect_set(F.struct(keys[-1])).alias("dates"),
     ).first()
     counts = {"partitions": summary.partitions, "files_replaced": summary.files, "rows": 0}
+    if not summary.partitions:
+        return counts
 
-    def verify(copy: DataFrame) -> None:
-        counted = copy.groupBy(keys).agg(F.count("*").alias("row_count"))
-        if wrong := plan.select(counted.columns).exceptAll(counted).take(1):
-            raise CountMismatchError(f"the copy of {table.path} does not hold {wrong[0]}")
+    stored = table.read([date for (date,) in summary.dates])
+    fragmented = attach(stored, plan.select(keys), keys, "semi")
 
     def arrange(copy: DataFrame) -> DataFrame:
         # By place in the copy and not by content, so that repeated rows spread out too.
@@ -73,9 +56,19 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> Counts:
         tasks = max(summary.most_wanted, math.ceil(summary.bytes / file_bytes), cores)
         return into_numbered_files(placed, keys, F.pmod("place", "wanted"), tasks)
 
-    if summary.partitions:
-        stored = table.read([date for (date,) in summary.dates])
-        rows = attach(stored, plan.select(keys), keys, "semi")
-        counts.update(table.rewrite_partitions(rows, arrange, verify))
+    def verify(copy: DataFrame) -> None:
+        found, expected = (rows.groupBy(keys).count() for rows in (copy, fragmented))
+        if wrong := expected.exceptAll(found).take(1):
+            raise CountMismatchError(f"the copy of {table.path} does not hold {wrong[0]}")
+
+    counts.update(table.rewrite_partitions(fragmented, arrange=arrange, verify=verify))
     log.info("compacted %s: %s", table.path, counts)
     return counts
+
+
+def into_numbered_files(
+    rows: DataFrame, partition_by: Sequence[str], file_number: Column, tasks: int
+) -> DataFrame:
+    """Arrange rows so that each partition gets one file per number, for numbers below ``tasks``."""
+    first_task = F.pmod(F.xxhash64(*partition_by), F.lit(tasks))
+    return rows.repartitionById(tasks, ((first_task + file_number) % tasks).cast("int"))

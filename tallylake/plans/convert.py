@@ -1,6 +1,7 @@
 """Landed workbooks to one CSV file per brand sheet, or straight to a table of text rows."""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,20 @@ from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
 from tallylake.sources import workbooks
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import PublishedTable, as_they_are
+from tallylake.sources.tables import Counts, PublishedTable, as_they_are
 
 _SHEET_KEY = ["file_path", "sheet"]
 
 
+@dataclass(frozen=True)
+class Extraction:
+    """The stored text rows of workbooks, the stored list of what was unreadable, and totals."""
+
+    rows: DataFrame
+    errors: DataFrame
+    counts: Counts
+
+
 def convert_workbooks(
     spark: SparkSession,
     store_root: str,
@@ -26,16 +36,19 @@ def convert_workbooks(
     country: str | None = None,
     run_date: dt.date | None = None,
     skip_existing: bool = True,
+    listing: DataFrame | None = None,
 ) -> FileReport:
     """Write each brand sheet of each landed workbook to ``transformed/<folder>/<name>.csv``.
 
     ``country`` and ``run_date`` narrow the run to one landing folder and to names with that date.
     The report has a row per sheet, with its dest_path, row_count and status: 'written', 'exists',
     'unmapped' or 'unreadable'. Damaged input is logged and passed over. A file that cannot be
-    fetched or written fails the job, but only after all others are done.
+    fetched or written fails the job, but only after all others are done. A fresh ``listing`` of
+    the landing and transformed areas saves taking another.
     """
     store = FileStore(spark, store_root)
-    listing = store.listing(paths.LANDING, paths.TRANSFORMED)
+    if listing is None:
+        listing = store.listing(paths.LANDING, paths.TRANSFORMED)
     landed = listing.where(paths.is_convertible())
     if country:
         landed = landed.where(paths.is_of_country(country))
@@ -95,11 +108,11 @@ def _plan_conversion(parsed: DataFrame, existing: DataFrame) -> DataFrame:
 
 def extract_workbook_rows(
     spark: SparkSession, store_root: str, sheets: BrandSheets, target: str
-) -> tuple[DataFrame, DataFrame]:
+) -> Extraction:
     """Store the lines of all landed brand sheets as text, and what was unreadable as errors.
 
     Both come from one pass over the workbooks, as the partitions ``kind=rows`` and
-    ``kind=errors`` of ``target``. Returns the two stored tables.
+    ``kind=errors`` of ``target``.
     """
     store = FileStore(spark, store_root)
     landed = store.listing(paths.LANDING).where(paths.is_convertible())
@@ -116,6 +129,6 @@ def extract_workbook_rows(
     )
     stored = table.read()
     errors = stored.where(F.col("kind") == "errors").select(workbooks.SHEET.names)
-    conclude("extract", errors.withColumnRenamed("problem", "status"), counts)
+    report = conclude("extract", errors.withColumnRenamed("problem", "status"), counts)
     lines = stored.where(F.col("kind") == "rows").select(*_SHEET_KEY, "row_num", *REPORT_COLUMNS)
-    return lines, errors
+    return Extraction(lines, errors, report.counts)

@@ -10,9 +10,9 @@ from tallylake.functions.dates import date_code, date_key
 from tallylake.operators.conform import conform, union_by_name, with_values
 from tallylake.operators.joins import DEFAULT_SPREAD, Dimension, salted_join
 from tallylake.schemas import DIMENSIONS
-from tallylake.sources.snapshot import read_tables
+from tallylake.sources.snapshot import Snapshot, read_tables
 from tallylake.sources.tables import Counts
-from tallylake.sources.warehouse import ParquetWarehouse, Warehouse
+from tallylake.sources.warehouse import PARQUET, Warehouse
 
 
 def star_dimensions(
@@ -21,15 +21,15 @@ def star_dimensions(
     """The dimensions, keyed by the columns of silver rows that went through ``with_date_code``."""
     market = market.withColumn("market_code", F.col("market_code3"))
     return [
-        Dimension("dim_market", market, ("market_code",), DEFAULT_SPREAD),
-        Dimension("dim_date", calendar, ("date_code",), DEFAULT_SPREAD),
-        Dimension("dim_product", product, ("brand", "ean_code"), DEFAULT_SPREAD),
+        Dimension("dim_market", market, ("market_code",)),
+        Dimension("dim_date", calendar, ("date_code",)),
+        Dimension("dim_product", product, ("brand", "ean_code")),
         Dimension("dim_customer", customer, ("store_code",)),
     ]
 
 
 def read_dimensions(
-    spark: SparkSession, tables: Mapping[str, str], warehouse: Warehouse = ParquetWarehouse()
+    spark: SparkSession, tables: Mapping[str, str], warehouse: Warehouse = PARQUET
 ) -> list[Dimension]:
     """Read the tables named for dim_market, dim_date, dim_product and dim_customer.
 
@@ -44,9 +44,9 @@ def read_dimensions(
     return star_dimensions(*frames)
 
 
-def snapshot_dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
+def snapshot_dimensions(spark: SparkSession, snapshot: Snapshot) -> list[Dimension]:
     """The dimensions of a snapshot."""
-    return star_dimensions(*read_tables(spark, data_dir, *DIMENSIONS))
+    return star_dimensions(*read_tables(spark, snapshot, *DIMENSIONS))
 
 
 def with_date_code(facts: DataFrame) -> DataFrame:

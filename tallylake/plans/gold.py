@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.errors import NoInputError
-from tallylake.functions.dates import time_literal, utc_now
+from tallylake.functions.dates import query_time, time_literal
 from tallylake.functions.measures import value_of
 from tallylake.operators.conform import nest, nested_schema
 from tallylake.operators.joins import Dimension, fits_broadcast, star_join
@@ -15,8 +15,8 @@ from tallylake.plans.dimensions import count_repeated_keys, read_dimensions, wit
 from tallylake.plans.lake import silver_table
 from tallylake.schemas import DIMENSIONS, LONG, SILVER, TIME, combined, record
 from tallylake.session import side_by_side
-from tallylake.sources.tables import Counts, PublishedTable, as_they_are
-from tallylake.sources.warehouse import ParquetWarehouse, Warehouse
+from tallylake.sources.tables import Counts, PublishedTable, Table, as_they_are
+from tallylake.sources.warehouse import PARQUET, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -98,30 +98,38 @@ def gold_table(spark: SparkSession, path: str) -> PublishedTable:
     return PublishedTable(spark, path, _STORED_SCHEMA, (_PARTITION,))
 
 
+def gold_feed(spark: SparkSession, path: str) -> Table:
+    """A gold table that a stream appends to. It has no editions, as it is never replaced."""
+    return Table(spark, path, _STORED_SCHEMA, (_PARTITION,))
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """The published rows of a gold table in Parquet."""
     return gold_table(spark, path).read().drop(_PARTITION)
 
 
 def gold_rows(
-    silver: DataFrame, dimensions: Sequence[Dimension], run_time: dt.datetime, by_date: bool = False
+    silver: DataFrame,
+    dimensions: Sequence[Dimension],
+    run_time: dt.datetime | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """The gold records of silver rows, lying together by date in evenly sized partitions.
 
     A row that misses a dimension keeps null fields; a repeated dimension key multiplies its rows.
-    Broadcast joins leave rows where they are, so silver that is already ``by_date`` is never
-    shuffled, and other silver is shuffled while its rows are still narrow.
+    Every shuffle comes before the broadcast joins, while the rows are still narrow. Silver that
+    is already ``by_date`` is not shuffled at all, unless a dimension is too large to broadcast.
     """
-    stays_in_place = all(fits_broadcast(dimension.rows) for dimension in dimensions)
-    if stays_in_place and not by_date:
-        silver = silver.hint("rebalance", _PARTITION)
-    enriched = star_join(with_date_code(silver), dimensions)
-    if not stays_in_place:
-        enriched = enriched.hint("rebalance", _PARTITION)
+    small = [dimension for dimension in dimensions if fits_broadcast(dimension.rows)]
+    large = [dimension for dimension in dimensions if dimension not in small]
+    facts = star_join(with_date_code(silver), large)
+    if large or not by_date:
+        facts = facts.hint("rebalance", _PARTITION)
+    enriched = star_join(facts, small)
     derived = {
         "sale_value": value_of("sale_units"),
         "stock_value": value_of("stock_units"),
-        "run_time": time_literal(run_time),
+        "run_time": time_literal(run_time) if run_time else query_time(),
     }
     return nest(enriched.withColumns(derived), _STORED_LAYOUT)
 
@@ -132,7 +140,7 @@ def refresh_gold(
     dimension_tables: Mapping[str, str],
     target: str,
     run_time: dt.datetime | None = None,
-    warehouse: Warehouse = ParquetWarehouse(),
+    warehouse: Warehouse = PARQUET,
 ) -> Counts:
     """Replace the whole gold table ``target`` from stored silver. A failed write changes nothing.
 
@@ -143,7 +151,7 @@ def refresh_gold(
         raise NoInputError(f"there is no silver table at {silver_root}")
     silver.recover()
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
-    rows = gold_rows(silver.read(), dimensions, run_time or utc_now(), bool(silver.date_folders()))
+    rows = gold_rows(silver.read(), dimensions, run_time, bool(silver.date_folders()))
     written, repeated = side_by_side(
         spark,
         lambda: warehouse.replace(rows, target, _PARTITION),
@@ -162,12 +170,18 @@ def refresh_gold_dates(
     target: str,
     dates: Collection[dt.date | None],
     run_time: dt.datetime | None = None,
+    warehouse: Warehouse = PARQUET,
 ) -> Counts:
-    """Rebuild some dates of a gold table in Parquet, and leave the files of all others alone."""
+    """Rebuild some dates of a gold table in Parquet, and leave the files of all others alone.
+
+    A table that was never published, or that lies behind a connector, is built whole.
+    """
+    if warehouse is not PARQUET or not gold_table(spark, target).exists():
+        return refresh_gold(spark, silver_root, dimension_tables, target, run_time, warehouse)
     silver = silver_table(spark, silver_root)
     silver.recover()
     dimensions = read_dimensions(spark, dimension_tables)
-    rows = gold_rows(silver.read(dates), dimensions, run_time or utc_now(), by_date=True)
+    rows = gold_rows(silver.read(dates), dimensions, run_time, by_date=True)
     counts = gold_table(spark, target).current().overwrite_partitions(rows, as_they_are)
     log.info("gold: %d rows of %d dates written to %s", counts["rows"], len(dates), target)
     return counts

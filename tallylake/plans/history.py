@@ -1,9 +1,13 @@
 """How reported figures change from load to load."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import time_literal
 from tallylake.operators.dedup import keep_latest
+from tallylake.plans.silver import silver_rows
 from tallylake.schemas import BUSINESS_KEY, FIGURES, PRECEDENCE
 from tallylake.sources.tables import distinct_dates
 
@@ -36,6 +40,11 @@ def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_at(bronze: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The silver rows that the loads up to and including ``moment`` give."""
+    return silver_rows(bronze.where(F.col("load_timestamp") <= time_literal(moment)))
+
+
 def version_history(bronze: DataFrame) -> DataFrame:
     """Every version of each key's figures, valid from the load that brought it until the next.
 
@@ -47,8 +56,9 @@ def version_history(bronze: DataFrame) -> DataFrame:
     )
     in_load_order = Window.partitionBy(*BUSINESS_KEY).orderBy("load_timestamp")
     figures = F.struct(*FIGURES)
-    versions = per_load.withColumn("repeats", figures.eqNullSafe(F.lag(figures).over(in_load_order)))
-    return versions.where(~F.col("repeats")).select(
+    repeats = figures.eqNullSafe(F.lag(figures).over(in_load_order))
+    versions = per_load.withColumn("repeats", repeats).where(~F.col("repeats"))
+    return versions.select(
         *BUSINESS_KEY,
         F.row_number().over(in_load_order).alias("version_num"),
         *FIGURES,

@@ -17,7 +17,7 @@ from tallylake.sources.tables import Counts, Table
 
 log = logging.getLogger(__name__)
 
-HEADER_CHECKS = record(file_path=TEXT, header=TEXT, header_line=TEXT, accepted=BOOLEAN)
+HEADER_CHECKS = record(file_path=TEXT, header=TEXT, accepted=BOOLEAN)
 RUN_LOG = record(
     run_id=TEXT,
     stage=TEXT,

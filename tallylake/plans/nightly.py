@@ -1,23 +1,23 @@
 """The nightly chain, from landed workbooks to published gold and archived inputs."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import paths
-from tallylake.functions.dates import utc_now
+from tallylake.functions.dates import report_date_of, utc_now
 from tallylake.plans.archive import archive_inputs
 from tallylake.plans.bronze import FOLDER_STEP, load_bronze
 from tallylake.plans.convert import convert_workbooks
 from tallylake.plans.gold import refresh_gold, refresh_gold_dates
 from tallylake.plans.lake import Lake
-from tallylake.plans.silver import upsert_silver
+from tallylake.plans.silver import merge_into_silver
 from tallylake.settings import BrandSheets
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import Counts
-from tallylake.sources.warehouse import ParquetWarehouse, Warehouse
+from tallylake.sources.tables import Counts, distinct_dates
+from tallylake.sources.warehouse import PARQUET, Warehouse
 
 
 def run_nightly(
@@ -29,7 +29,7 @@ def run_nightly(
     sheets: BrandSheets,
     dimension_tables: Mapping[str, str],
     gold_target: str,
-    warehouse: Warehouse = ParquetWarehouse(),
+    warehouse: Warehouse = PARQUET,
     incremental: bool = False,
 ) -> dict[str, Counts]:
     """Convert, load, merge, publish and archive; stop at the first stage that fails.
@@ -38,40 +38,48 @@ def run_nightly(
     is published, so after any failure the remedy is to run again.
 
     By default all of bronze is merged and all of gold rebuilt, which also picks up loads made by
-    other jobs and changed dimensions. ``incremental`` merges only this run's load and, for gold
-    in Parquet, rebuilds only the dates that it touches.
+    other jobs and changed dimensions. An ``incremental`` run opens only the dates that the waiting
+    files name, so its cost follows the night's deliveries and not the size of the lake. Gold
+    behind a connector is always replaced whole.
     """
     store, lake = FileStore(spark, store_root), Lake(spark, lake_root)
     stages = {}
 
-    # Listed before each area is read: what arrives later must not be archived unprocessed.
+    # Each area is listed before it is read: what arrives later must not be archived unprocessed.
     with lake.stage(run_id, "convert") as stages["convert"]:
-        landed = store.listing(paths.LANDING)
-        stages["convert"].update(convert_workbooks(spark, store_root, sheets).counts)
-        processed = landed.union(store.listing(paths.TRANSFORMED))
+        landed = store.listing(paths.LANDING, paths.TRANSFORMED)
+        converted = convert_workbooks(spark, store_root, sheets, listing=landed)
+        stages["convert"].update(converted.counts)
+        waiting = store.listing(paths.TRANSFORMED)
 
-    load_time = _next_load_time(lake)
-    stages["bronze"] = load_bronze(spark, store_root, lake_root, run_id, sheets, load_time)
+    dates = _report_dates(waiting) if incremental else None
+    load_time = _next_load_time(lake, dates)
+    stages["bronze"] = load_bronze(spark, store_root, lake_root, run_id, sheets, load_time, waiting)
 
-    loaded_after = load_time - FOLDER_STEP if incremental else None
-    merge = upsert_silver(spark, lake_root, run_id, loaded_after=loaded_after)
-    stages["silver"] = merge.counts
+    with lake.stage(run_id, "silver") as stages["silver"]:
+        merge = merge_into_silver(lake.bronze.read(dates), lake.silver)
+        stages["silver"].update(merge.counts)
 
     with lake.stage(run_id, "gold") as stages["gold"]:
         tables = spark, lake.silver.path, dimension_tables, gold_target
-        if incremental and isinstance(warehouse, ParquetWarehouse):
-            stages["gold"].update(refresh_gold_dates(*tables, merge.dates))
+        if incremental:
+            stages["gold"].update(refresh_gold_dates(*tables, merge.dates, warehouse=warehouse))
         else:
             stages["gold"].update(refresh_gold(*tables, warehouse=warehouse))
 
     with lake.stage(run_id, "archive") as stages["archive"]:
-        report = archive_inputs(spark, store_root, run_date, listing=processed)
-        stages["archive"].update(report.counts)
+        processed = landed.where(paths.is_under(paths.LANDING)).union(waiting)
+        archived = archive_inputs(spark, store_root, run_date, listing=processed)
+        stages["archive"].update(archived.counts)
     return stages
 
 
-def _next_load_time(lake: Lake) -> dt.datetime:
+def _report_dates(listing: DataFrame) -> list[dt.date | None]:
+    return distinct_dates(listing.withColumn("date_reported", report_date_of(paths.file_name())))
+
+
+def _next_load_time(lake: Lake, dates: Collection[dt.date | None] | None) -> dt.datetime:
     """Now, or just after the newest stored load if a clock ran ahead: a new load has to win."""
-    bronze, silver = (table.read().select("load_timestamp") for table in (lake.bronze, lake.silver))
-    newest = bronze.union(silver).agg(F.max("load_timestamp")).first()[0]
+    stored = [table.read(dates).select("load_timestamp") for table in (lake.bronze, lake.silver)]
+    newest = stored[0].union(stored[1]).agg(F.max("load_timestamp")).first()[0]
     return max(utc_now(), newest + FOLDER_STEP) if newest else utc_now()

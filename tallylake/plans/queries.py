@@ -1,4 +1,4 @@
-"""The batch jobs, run on a snapshot. Those that write work in a sandbox and return what they store."""
+"""The batch jobs, rehearsed on a snapshot. They write to a sandbox and return what they store."""
 
 import datetime as dt
 import logging
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import JobError, NoInputError
 from tallylake.functions.measures import total
-from tallylake.operators.joins import DEFAULT_SPREAD, attach
-from tallylake.plans import archive, compaction, convert, gold, history, silver
+from tallylake.operators.joins import DEFAULT_SPREAD
+from tallylake.plans import archive, compaction, convert, export, gold, history, silver
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import with_calendar
 from tallylake.plans.nightly import run_nightly
@@ -19,6 +19,7 @@ from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRAND_KEY, BUSINESS_KEY
 from tallylake.session import side_by_side
 from tallylake.sources.snapshot import (
+    Snapshot,
     dimension_paths,
     read_brand_sheets,
     read_table,
@@ -37,42 +38,52 @@ class LoadStopped(JobError):
     """The deliberate stop of a restart drill."""
 
 
-def workbooks_to_csv(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+def workbooks_to_csv(
+    spark: SparkSession, snapshot: Snapshot, country: str | None = None
+) -> DataFrame:
     """Split the landed workbooks into CSV files; one row per brand sheet with what became of it."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("landing_files", "csv_files")
-    sheets = read_brand_sheets(spark, data_dir)
+    sheets = read_brand_sheets(spark, snapshot)
     return convert.convert_workbooks(spark, box.store.root, sheets, country).outcomes.drop("detail")
 
 
-def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_rows(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The lines of all landed brand sheets as text, without the detour through CSV files."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("landing_files")
-    sheets = read_brand_sheets(spark, data_dir)
-    rows, _ = convert.extract_workbook_rows(spark, box.store.root, sheets, box.path("sheet_rows"))
-    return rows
+    sheets = read_brand_sheets(spark, snapshot)
+    return convert.extract_workbook_rows(spark, box.store.root, sheets, box.path("sheet_rows")).rows
+
 
+def workbook_export(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+    """Write silver back out as each distributor's daily workbooks; one row per workbook."""
+    rows, markets = read_tables(spark, snapshot, "silver_rows", "market_rates")
+    sheets, store = read_brand_sheets(spark, snapshot), Sandbox(spark, snapshot).store
+    return export.export_workbooks(rows, markets, sheets, store.root).outcomes.drop("detail")
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def bronze_load(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Load the waiting CSV files into an empty bronze table."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("csv_files")
-    load_bronze(spark, box.store.root, box.lake.root, RUN_ID, read_brand_sheets(spark, data_dir))
+    load_bronze(spark, box.store.root, box.lake.root, RUN_ID, read_brand_sheets(spark, snapshot))
     return box.lake.bronze.read()
 
 
-def bronze_silver_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+def bronze_silver_restart(
+    spark: SparkSession, snapshot: Snapshot, stop_after: int = 2
+) -> DataFrame:
     """Restart drill: silver after a load that stopped part of the way and was simply run again."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("csv_files")
-    roots, sheets = (box.store.root, box.lake.root), read_brand_sheets(spark, data_dir)
+    roots, sheets = (box.store.root, box.lake.root), read_brand_sheets(spark, snapshot)
 
     def stop(folders: Sequence[str]) -> None:
         raise LoadStopped(f"stopped after {', '.join(folders)}")
 
-    attempts = {"attempt-1": {"folders_per_commit": stop_after, "after_commit": stop}, "attempt-2": {}}
-    for run_id, options in attempts.items():
+    stopping = {"folders_per_commit": stop_after, "after_commit": stop}
+    for run_id, options in {"attempt-1": stopping, "attempt-2": {}}.items():
         # The run log records both kinds of failure.
         with suppress(LoadStopped):
             load_bronze(spark, *roots, run_id, sheets, **options)
@@ -82,33 +93,39 @@ def bronze_silver_restart(spark: SparkSession, data_dir: str, stop_after: int =
 
 
 def bronze_compaction(
-    spark: SparkSession, data_dir: str, file_bytes: int = compaction.DEFAULT_FILE_BYTES
+    spark: SparkSession, snapshot: Snapshot, file_bytes: int = compaction.DEFAULT_FILE_BYTES
 ) -> DataFrame:
     """Compact the files that bronze's loads left; rows, units and file counts per partition."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_bronze_loads()
-    bronze, keys = box.lake.bronze, list(box.lake.bronze.partition_by)
+    bronze = box.lake.bronze
     compaction.compact(bronze, file_bytes)
-    now = compaction.partition_files(bronze, units_sold="sale_units")
-    loads = bronze.read().groupBy(keys).agg(F.count_distinct("load_timestamp").alias("files_before"))
-    return attach(now, loads, keys).select(
-        *keys, "row_count", "units_sold", "files_before", F.col("files").alias("files_after")
+    pieces = (
+        bronze.read()
+        .groupBy(*bronze.partition_by, "load_timestamp", F.col("_metadata.file_name").alias("file"))
+        .agg(F.count("*").alias("rows"), F.sum("sale_units").alias("units"))
+    )
+    return pieces.groupBy(*bronze.partition_by).agg(
+        total("rows").alias("row_count"),
+        total("units").alias("units_sold"),
+        F.count_distinct("load_timestamp").alias("files_before"),
+        F.count_distinct("file").alias("files_after"),
     )
 
 
-def silver_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_full_load(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Build silver from all of stored bronze: the latest row of every business key."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_bronze()
     silver.build_silver(spark, box.lake.root, RUN_ID)
     return box.lake.silver.read()
 
 
 def silver_daily_load(
-    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 2, 1)
+    spark: SparkSession, snapshot: Snapshot, day: dt.date = dt.date(2026, 2, 1)
 ) -> DataFrame:
     """Stored silver after one day is rebuilt from bronze; unchanged if bronze lacks that day."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     side_by_side(spark, box.restore_bronze, box.restore_silver)
     try:
         silver.build_silver(spark, box.lake.root, RUN_ID, day)
@@ -117,29 +134,29 @@ def silver_daily_load(
     return box.lake.silver.read()
 
 
-def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Stored silver after new, late and corrected bronze rows are merged into it."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_silver(derive_market=True)
     silver.upsert_silver(spark, box.lake.root, RUN_ID, box.table("bronze_rows"))
     return box.lake.silver.read()
 
 
 def silver_dedup_by_brand(
-    spark: SparkSession, data_dir: str, key: Sequence[str] = BRAND_KEY
+    spark: SparkSession, snapshot: Snapshot, key: Sequence[str] = BRAND_KEY
 ) -> DataFrame:
     """Silver with brand in its key, so that brands sharing a barcode both keep their sales."""
-    return silver.silver_rows(read_table(spark, data_dir, "bronze_rows"), silver.SilverRules(key))
+    return silver.silver_rows(read_table(spark, snapshot, "bronze_rows"), silver.SilverRules(key))
 
 
-def silver_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_text_cleanup(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Silver built from cleaned text, so that variant spellings of a key become one row."""
-    return _stored_silver(Sandbox(spark, data_dir), silver.SilverRules(clean=True))
+    return _stored_silver(Sandbox(spark, snapshot), silver.SilverRules(clean=True))
 
 
-def silver_file_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_file_replace(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Silver in which a re-sent file replaces its earlier version whole."""
-    return _stored_silver(Sandbox(spark, data_dir), silver.SilverRules(whole_files=True))
+    return _stored_silver(Sandbox(spark, snapshot), silver.SilverRules(whole_files=True))
 
 
 def _stored_silver(box: Sandbox, rules: silver.SilverRules) -> DataFrame:
@@ -147,77 +164,99 @@ def _stored_silver(box: Sandbox, rules: silver.SilverRules) -> DataFrame:
     return box.lake.silver.read()
 
 
-def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_change_feed(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The inserts and restatements that merging bronze would bring to silver."""
-    return history.change_feed(*read_tables(spark, data_dir, "silver_rows", "bronze_rows"))
+    return history.change_feed(*read_tables(spark, snapshot, "silver_rows", "bronze_rows"))
 
 
-def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_version_history(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Every version of every reported figure, with the period in which it was valid."""
-    return history.version_history(read_table(spark, data_dir, "bronze_rows"))
+    return history.version_history(read_table(spark, snapshot, "bronze_rows"))
+
+
+def silver_as_of(
+    spark: SparkSession, snapshot: Snapshot, moment: dt.datetime = dt.datetime(2026, 2, 16)
+) -> DataFrame:
+    """The silver rows that bronze gave at a past moment, to reproduce a report of that day."""
+    return history.silver_at(read_table(spark, snapshot, "bronze_rows"), moment)
 
 
 def skewed_calendar_join(
-    spark: SparkSession, data_dir: str, spread: int = DEFAULT_SPREAD
+    spark: SparkSession, snapshot: Snapshot, spread: int = DEFAULT_SPREAD
 ) -> DataFrame:
     """Silver sales with their calendar attributes, joined so that no date overloads one task."""
-    facts, calendar = read_tables(spark, data_dir, "silver_rows", "dim_date")
+    facts, calendar = read_tables(spark, snapshot, "silver_rows", "dim_date")
     return with_calendar(facts.select(*BUSINESS_KEY, "sale_units"), calendar, spread)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+def gold_refresh(
+    spark: SparkSession, snapshot: Snapshot, run_time: dt.datetime = RUN_TIME
+) -> DataFrame:
     """Publish the nested gold table from silver and the four dimensions."""
-    target = Sandbox(spark, data_dir).path("gold")
-    silver_root = table_path(data_dir, "silver_rows")
-    gold.refresh_gold(spark, silver_root, dimension_paths(data_dir), target, run_time)
+    target = Sandbox(spark, snapshot).path("gold")
+    silver_root = table_path(snapshot, "silver_rows")
+    gold.refresh_gold(spark, silver_root, dimension_paths(snapshot), target, run_time)
     return gold.read_gold(spark, target)
 
 
 def gold_incremental_refresh(
     spark: SparkSession,
-    data_dir: str,
+    snapshot: Snapshot,
     first_run_time: dt.datetime = dt.datetime(2026, 2, 2, 2),
     run_time: dt.datetime = RUN_TIME,
 ) -> DataFrame:
     """Publish gold, merge bronze into silver, and refresh only the gold dates that this touches."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_silver()
-    tables = spark, box.lake.silver.path, dimension_paths(data_dir), box.path("gold")
+    tables = spark, box.lake.silver.path, dimension_paths(snapshot), box.path("gold")
     gold.refresh_gold(*tables, first_run_time)
     merge = silver.merge_into_silver(box.table("bronze_rows"), box.lake.silver)
     gold.refresh_gold_dates(*tables, merge.dates, run_time)
     return gold.read_gold(spark, box.path("gold"))
 
 
-def archive_files(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
+def archive_files(spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE) -> DataFrame:
     """Move the waiting workbooks and CSV files to the archive; one row per file."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_files("landing_files", "csv_files")
     return archive.archive_inputs(spark, box.store.root, day).outcomes.drop("detail")
 
 
-def archive_resume_plan(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
+def archive_resume_plan(
+    spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE
+) -> DataFrame:
     """What is left to do of a stopped archive run, from the listing alone."""
-    listing = read_table(spark, data_dir, "bucket_objects")
+    listing = read_table(spark, snapshot, "bucket_objects")
     plan = archive.archive_plan(listing, day, skip_existing=True).drop("size_bytes")
     log.info("archive plan: %s", archive.totals_per_area(plan, "outcome"))
     return plan
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def archive_restore(spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE) -> DataFrame:
+    """Recovery drill: archive the waiting CSV files and bring them back; one row per file."""
+    box = Sandbox(spark, snapshot)
+    box.restore_files("csv_files")
+    archive.archive_inputs(spark, box.store.root, day)
+    return archive.restore_csv_files(spark, box.store.root).outcomes.drop("detail")
+
+
+def daily_run(spark: SparkSession, snapshot: Snapshot, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the whole nightly chain; control totals of gold by date, country, brand and currency."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     side_by_side(
         spark,
         lambda: box.restore_files("landing_files", "csv_files"),
         box.restore_bronze,
         lambda: box.restore_silver(derive_market=True),
     )
-    sheets, dimensions = read_brand_sheets(spark, data_dir), dimension_paths(data_dir)
+    sheets, dimensions = read_brand_sheets(spark, snapshot), dimension_paths(snapshot)
     target = box.path("gold")
     run_nightly(spark, box.store.root, box.lake.root, RUN_ID, run_date, sheets, dimensions, target)
     groups = gold.read_gold(spark, target).groupBy(
-        "transaction_date.period_date", "geography.country_name", "product.brand", "currency.currency"
+        "transaction_date.period_date",
+        "geography.country_name",
+        "product.brand",
+        "currency.currency",
     )
     measures = ("units_sold", "stock_units", "sale_value")
     return groups.agg(

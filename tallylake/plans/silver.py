@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import NoInputError
 from tallylake.functions.codes import market_of
-from tallylake.functions.dates import time_literal
 from tallylake.functions.measures import total
 from tallylake.functions.text import clean_code, clean_text
-from tallylake.operators.conform import union_by_name
 from tallylake.operators.dedup import keep_latest
-from tallylake.operators.joins import attach
+from tallylake.operators.joins import lookup
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BUSINESS_KEY, LOADED_LINE, PRECEDENCE, SILVER
 from tallylake.scratch import stash
@@ -73,7 +71,7 @@ def _best_rows(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     in_force = F.lit(True)
     if rules.whole_files:
         last_loads = bronze.groupBy(_FILE).agg(F.max("load_timestamp").alias("last_load"))
-        bronze = attach(bronze, stash(last_loads), _FILE)
+        bronze = lookup(bronze, stash(last_loads), _FILE)
         in_force = F.col("load_timestamp") == F.col("last_load")
     lines = bronze.select(*LOADED_LINE.names, in_force.alias("in_force"))
     if rules.clean:
@@ -124,22 +122,28 @@ def merge_into_silver(bronze: DataFrame, silver: Table, key: Sequence[str] = BUS
     The greatest row of a key stays wherever it comes from. So merges may be repeated, split or
     reordered without changing the outcome.
     """
+
+    def lines(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.select(*LOADED_LINE.names, F.lit(is_stored).alias("is_stored"))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        both = lines(stored, True).union(lines(bronze, False))
+        return with_market_code(keep_latest(both, key, PRECEDENCE, had_row=F.max("is_stored")))
+
+    outcomes = {
+        "inserted": F.count_if(~F.col("had_row")),
+        "replaced": F.count_if(F.col("had_row") & ~F.col("is_stored")),
+        "kept": F.count_if("is_stored"),
+    }
     silver.recover()
     dates = distinct_dates(bronze)
-    stored = silver.read(dates).select(*LOADED_LINE.names, F.lit(True).alias("is_stored"))
-    incoming = bronze.select(*LOADED_LINE.names, F.lit(False).alias("is_stored"))
-    merged = keep_latest(
-        union_by_name(stored, incoming), key, PRECEDENCE, had_row=F.max("is_stored")
-    )
+    stored = silver.read(dates)
     # Dates that hold nothing yet have nothing to lose, and need no safety copy.
-    write = silver.rewrite_partitions if silver.date_folders(dates) else silver.overwrite_partitions
-    counts = write(
-        with_market_code(merged),
-        inserted=F.count_if(~F.col("had_row")),
-        replaced=F.count_if(F.col("had_row") & ~F.col("is_stored")),
-        kept=F.count_if("is_stored"),
-    )
-    return Merge(dates, counts)
+    if stored.inputFiles():
+        counts = silver.rewrite_partitions(stored, merged, **outcomes)
+    else:
+        counts = silver.overwrite_partitions(merged(stored), **outcomes)
+    return Merge(dates, {**counts, "dates": len(dates)})
 
 
 def upsert_silver(
@@ -147,21 +151,18 @@ def upsert_silver(
     lake_root: str,
     run_id: str,
     bronze: DataFrame | None = None,
-    loaded_after: dt.datetime | None = None,
+    key: Sequence[str] = BUSINESS_KEY,
 ) -> Merge:
-    """Merge the lake's bronze, or the given rows, into its silver.
+    """Merge the given rows, or else all of the lake's bronze, into its silver.
 
-    ``loaded_after`` leaves out loads that are known to be merged. The counts also tell how many
-    keys of the whole table were ``untouched``.
+    The counts also tell how many keys of the whole table were ``untouched``.
     """
     lake = Lake(spark, lake_root)
     with lake.stage(run_id, "silver") as counts:
         if bronze is None:
             lake.bronze.recover()
             bronze = lake.bronze.read()
-        if loaded_after:
-            bronze = bronze.where(F.col("load_timestamp") > time_literal(loaded_after))
-        merge = merge_into_silver(bronze, lake.silver)
-        counts.update(merge.counts, dates=len(merge.dates))
+        merge = merge_into_silver(bronze, lake.silver, key)
+        counts.update(merge.counts)
         counts["untouched"] = lake.silver.read().count() - counts["inserted"] - counts["replaced"]
     return Merge(merge.dates, counts)

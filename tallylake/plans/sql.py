@@ -1,4 +1,4 @@
-"""What the batch jobs must return, in DuckDB SQL over a snapshot's tables. Tests compare the two."""
+"""What the batch jobs must return, in DuckDB SQL over a snapshot's tables."""
 
 KEY = "distributor_code, retailer_code, store_code, ean_code, date_reported"
 LINE = """brand, model, distributor_code, retailer_code, store_code, ean_code, currency, price,
@@ -120,6 +120,8 @@ SILVER_FULL_LOAD = latest("bronze_rows")
 
 SILVER_DEDUP_BY_BRAND = latest("bronze_rows", f"brand, {KEY}")
 
+SILVER_AS_OF = latest("(FROM bronze_rows WHERE load_timestamp <= TIMESTAMP '2026-02-16')")
+
 SILVER_DAILY_LOAD = f"""
     WITH of_day AS (SELECT * FROM bronze_rows WHERE date_reported = DATE '2026-02-01')
     SELECT market_code, {LINE} FROM silver_rows
@@ -198,6 +200,25 @@ ARCHIVE_FILES = f"""
         UNION ALL SELECT file_path, strlen(content) FROM csv_files)
     WHERE {IS_RUN_INPUT}"""
 
+ARCHIVE_RESTORE = f"""
+    SELECT DISTINCT {_ARCHIVE_PATH} AS file_path,
+        'transformed/' || split_part(file_path, '/', 2) || '/' || split_part(file_path, '/', -1)
+            AS restore_path,
+        'restored' AS status
+    FROM csv_files WHERE file_path LIKE 'transformed/%/%.csv'"""
+
+# Holds while every delivery fits in one workbook.
+WORKBOOK_EXPORT = """
+    SELECT format('landing/{}/{}_{}.xlsx', folder, distributor_code,
+            strftime(date_reported, '%Y%m%d')) AS file_path,
+        count(DISTINCT brand)::INT AS sheet_count, count(*) AS row_count, 'written' AS status
+    FROM silver_rows
+    JOIN (SELECT prefix, min(folder) AS folder FROM market_rates GROUP BY prefix)
+        ON prefix = left(distributor_code, 3)
+    WHERE regexp_full_match(distributor_code, '[A-Z]{3}DST[0-9]{2,}')
+        AND date_reported IS NOT NULL AND brand IN (SELECT sheet FROM sheet_folders)
+    GROUP BY 1"""
+
 ARCHIVE_RESUME_PLAN = f"""
     SELECT *, CASE WHEN dest_path IS NULL THEN 'bad_path'
         WHEN dest_path IN (SELECT file_path FROM bucket_objects) THEN 'skip'

@@ -1,17 +1,18 @@
 """Keeping bad data out of silver: whole loads by a gate, single rows by a quarantine."""
 
 import logging
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import CountMismatchError, NoInputError
 from tallylake.functions.measures import total
-from tallylake.operators.joins import attach
+from tallylake.operators.joins import lookup
 from tallylake.schemas import BRONZE, BUSINESS_KEY
 from tallylake.session import side_by_side
-from tallylake.sources.tables import PublishedTable, publish
+from tallylake.sources.tables import Counts, PublishedTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,14 @@ _LOAD = ["brand_folder", "load_timestamp"]
 _LOGGED_LOADS = 100
 
 
+@dataclass(frozen=True)
+class Screening:
+    """The stored findings of a gate or a quarantine, and how many rows it let through or held."""
+
+    findings: DataFrame
+    counts: Counts
+
+
 def load_metrics(bronze: DataFrame, max_bad_share: float = 0.01) -> DataFrame:
     """Per load: its rows, nulls in required columns and repeated keys, and whether it passed.
 
@@ -44,21 +53,23 @@ def load_metrics(bronze: DataFrame, max_bad_share: float = 0.01) -> DataFrame:
     return metrics.withColumn("passed", F.col("bad_rows") <= allowed)
 
 
-def run_gate(bronze: DataFrame, target_root: str, max_bad_share: float = 0.01) -> DataFrame:
+def run_gate(bronze: DataFrame, target_root: str, max_bad_share: float = 0.01) -> Screening:
     """Store ``load_metrics`` and, as ``accepted``, the rows of the loads that pass.
 
-    Failed loads are held back whole and logged. Returns the stored metrics.
+    Failed loads are held back whole and logged. The findings are the metrics.
     """
     if bronze.isEmpty():
         raise NoInputError("there are no bronze rows to check")
     metrics = publish(load_metrics(bronze, max_bad_share), f"{target_root}/load_metrics")
     failed = metrics.where(~F.col("passed"))
-    accepted = attach(bronze, failed.select(_LOAD), _LOAD, "anti")
-    counts = _by_date(bronze, f"{target_root}/accepted").replace(accepted)
+    accepted = lookup(bronze, failed.select(_LOAD), _LOAD, "anti")
+    written = _passed_table(bronze.sparkSession, f"{target_root}/accepted").replace(accepted)
     for load in failed.orderBy(F.desc("load_timestamp")).take(_LOGGED_LOADS):
         log.warning("load held back: %s", load.asDict())
-    log.info("quality gate: %d rows accepted", counts["rows"])
-    return metrics
+    held = failed.agg(F.count("*").alias("held_loads"), total("row_count").alias("held_rows"))
+    counts = {"accepted_rows": written["rows"], **held.first().asDict()}
+    log.info("quality gate: %s", counts)
+    return Screening(metrics, counts)
 
 
 def row_rules() -> dict[str, Column]:
@@ -81,21 +92,30 @@ def with_reasons(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reasons", F.concat_ws(",", *broken))
 
 
-def run_quarantine(bronze: DataFrame, target_root: str) -> DataFrame:
-    """Split bronze into the tables ``valid`` and ``quarantine``, and return the stored quarantine."""
-    judged, is_valid = with_reasons(bronze), F.col("reasons") == ""
-    quarantine = PublishedTable(bronze.sparkSession, f"{target_root}/quarantine", judged.schema)
+def run_quarantine(bronze: DataFrame, target_root: str) -> Screening:
+    """Split bronze into the tables ``valid`` and ``quarantine``. The findings are the latter."""
+    spark, judged, is_valid = bronze.sparkSession, with_reasons(bronze), F.col("reasons") == ""
+    passed = _passed_table(spark, f"{target_root}/valid")
+    quarantine = PublishedTable(spark, f"{target_root}/quarantine", judged.schema)
     valid, held, expected = side_by_side(
-        bronze.sparkSession,
-        lambda: _by_date(bronze, f"{target_root}/valid").replace(judged.where(is_valid))["rows"],
+        spark,
+        lambda: passed.replace(judged.where(is_valid))["rows"],
         lambda: quarantine.replace(judged.where(~is_valid))["rows"],
         bronze.count,
     )
     log.info("quarantine: %d valid rows, %d held", valid, held)
     if valid + held != expected:
         raise CountMismatchError(f"{valid} valid and {held} held rows, but {expected} came in")
-    return quarantine.read()
+    return Screening(quarantine.read(), {"valid_rows": valid, "held_rows": held})
+
+
+def read_passed(spark: SparkSession, path: str) -> DataFrame:
+    """The bronze rows in an ``accepted`` or a ``valid`` table."""
+    table = _passed_table(spark, path)
+    if not table.exists():
+        raise NoInputError(f"no gate or quarantine has published rows at {path}")
+    return table.read()
 
 
-def _by_date(bronze: DataFrame, path: str) -> PublishedTable:
-    return PublishedTable(bronze.sparkSession, path, BRONZE, ("date_reported",))
+def _passed_table(spark: SparkSession, path: str) -> PublishedTable:
+    return PublishedTable(spark, path, BRONZE, ("date_reported",))

@@ -1,8 +1,8 @@
 """What is lost and gained between the layers."""
 
-import dataclasses
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def reconcile(bronze: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
         bronze_units=F.sum("sale_units"),
     )
     matches = [
-        dataclasses.replace(each, rows=each.rows.groupBy(*each.key).agg(F.count("*").alias(each.name)))
+        replace(each, rows=each.rows.groupBy(*each.key).agg(F.count("*").alias(each.name)))
         for each in dimensions
     ]
     copies = math.prod(F.coalesce(each.name, F.lit(1)) for each in dimensions)
@@ -48,7 +48,7 @@ def reconcile(bronze: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
 
 
 def shared_barcode_losses(bronze: DataFrame) -> DataFrame:
-    """The rows, sales and stock that one brand loses to another because silver's key lacks brand."""
+    """The rows, sales and stock that one brand loses to another, as silver's key lacks brand."""
     lines = with_values(bronze, "ean_code").select(*BUSINESS_KEY, *PRECEDENCE)
     # With one row per brand left, a key's window stays small however often it was reported.
     best_first = Window.partitionBy(*BUSINESS_KEY).orderBy(*map(F.desc, PRECEDENCE))

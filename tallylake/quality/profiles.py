@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.codes import child_code, store_code_levels
 from tallylake.functions.measures import total
 from tallylake.operators.conform import with_values
+from tallylake.operators.joins import lookup
 from tallylake.schemas import BUSINESS_KEY, DATE, LONG, TEXT
 from tallylake.scratch import stash
 
@@ -21,9 +22,10 @@ def audit_counts(bronze: DataFrame) -> DataFrame:
         bronze.groupBy("brand_folder", "file_name", "load_timestamp", "date_reported")
         .agg(F.count("*").alias("rows"))
         .withColumn("run_date", F.col("load_timestamp").cast("date"))
+        .withColumn("folder", F.col("brand_folder"))
     )
     levels = [["run_date", "brand_folder"], ["run_date"]]
-    return file_loads.withColumn("folder", F.col("brand_folder")).groupingSets(levels, *levels[0]).agg(
+    return file_loads.groupingSets(levels, *levels[0]).agg(
         (F.grouping("brand_folder") == 1).alias("is_total"),
         F.sum("rows").alias("row_count"),
         F.count_distinct("folder", "file_name").alias("file_count"),
@@ -130,7 +132,7 @@ def sales_outliers(silver: DataFrame, threshold: float = 6, min_rows: int = 14)
     which stay few however many rows a store and product have.
     """
     value = ["store_code", "ean_code", "sale_units"]
-    rows = with_values(silver, *value)
+    rows = with_values(silver, *value).select(*BUSINESS_KEY, "sale_units", "file_name")
     series = Window.partitionBy("store_code", "ean_code")
     distance = F.col("sale_units") - F.col("median_units")
     scored = (
@@ -145,6 +147,6 @@ def sales_outliers(silver: DataFrame, threshold: float = 6, min_rows: int = 14)
         .withColumn("score", distance / F.greatest("median_deviation", F.lit(1.0)))
     )
     unusual = stash(scored.where(F.abs("score") > threshold))
-    return rows.join(unusual, value).select(
-        *BUSINESS_KEY, "sale_units", "file_name", "median_units", "median_deviation", "score"
+    return lookup(rows, unusual, value, "inner").select(
+        *rows.columns, "median_units", "median_deviation", "score"
     )

@@ -7,81 +7,82 @@ from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.quality import dimension_checks, gates, layers, profiles
 from tallylake.schemas import BUSINESS_KEY, REPORT_COLUMNS
 from tallylake.scratch import scratch_folder
-from tallylake.sources.snapshot import read_table, read_tables
+from tallylake.sources.snapshot import Snapshot, read_table, read_tables
 
 
 def bronze_quality_gate(
-    spark: SparkSession, data_dir: str, max_bad_share: float = 0.01
+    spark: SparkSession, snapshot: Snapshot, max_bad_share: float = 0.01
 ) -> DataFrame:
     """Let only sound bronze loads through; the metrics and verdict of every load."""
-    bronze = read_table(spark, data_dir, "bronze_rows")
-    return gates.run_gate(bronze, scratch_folder(spark), max_bad_share)
+    bronze = read_table(spark, snapshot, "bronze_rows")
+    return gates.run_gate(bronze, scratch_folder(spark), max_bad_share).findings
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Split off the bronze rows that break a rule; the quarantine with its reasons."""
-    return gates.run_quarantine(read_table(spark, data_dir, "bronze_rows"), scratch_folder(spark))
+    bronze = read_table(spark, snapshot, "bronze_rows")
+    return gates.run_quarantine(bronze, scratch_folder(spark)).findings
 
 
-def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit_counts(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """What each night's loads appended, per brand folder and in total."""
-    return profiles.audit_counts(read_table(spark, data_dir, "bronze_rows"))
+    return profiles.audit_counts(read_table(spark, snapshot, "bronze_rows"))
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The profile of every report column in each brand's bronze data."""
-    bronze = read_table(spark, data_dir, "bronze_rows")
+    bronze = read_table(spark, snapshot, "bronze_rows")
     return profiles.column_profile(bronze, "brand_folder", [*REPORT_COLUMNS, "date_reported"])
 
 
-def approx_dominant_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_dominant_keys(spark: SparkSession, snapshot: Snapshot, share: float = 0.01) -> DataFrame:
     """The markets, distributors, retailers, stores, products and dates that dominate silver."""
-    silver = read_table(spark, data_dir, "silver_rows")
+    silver = read_table(spark, snapshot, "silver_rows")
     return profiles.dominant_keys(silver, ["market_code", *BUSINESS_KEY], share)
 
 
-def store_code_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_code_hierarchy(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Store codes split into their levels and checked against the codes beside them."""
-    return profiles.code_hierarchy(read_table(spark, data_dir, "silver_rows"))
+    return profiles.code_hierarchy(read_table(spark, snapshot, "silver_rows"))
 
 
-def sales_outliers(spark: SparkSession, data_dir: str, threshold: float = 6) -> DataFrame:
+def sales_outliers(spark: SparkSession, snapshot: Snapshot, threshold: float = 6) -> DataFrame:
     """Reported sales so far from a store's usual figure that they are likely typing errors."""
-    return profiles.sales_outliers(read_table(spark, data_dir, "silver_rows"), threshold)
+    return profiles.sales_outliers(read_table(spark, snapshot, "silver_rows"), threshold)
 
 
 def distributor_audit_sample(
-    spark: SparkSession, data_dir: str, size: int = 50, seed: int = 1
+    spark: SparkSession, snapshot: Snapshot, size: int = 50, seed: int = 1
 ) -> DataFrame:
     """A repeatable sample of each distributor's rows, to check against its source files."""
-    silver = read_table(spark, data_dir, "silver_rows")
+    silver = read_table(spark, snapshot, "silver_rows")
     return stratified_sample(silver, ["distributor_code"], BUSINESS_KEY, size, seed)
 
 
-def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_key_check(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Repeated and null dimension keys, before they multiply or miss rows in gold."""
-    silver = read_table(spark, data_dir, "silver_rows")
-    return dimension_checks.suspect_keys(snapshot_dimensions(spark, data_dir), silver)
+    silver = read_table(spark, snapshot, "silver_rows")
+    return dimension_checks.suspect_keys(snapshot_dimensions(spark, snapshot), silver)
 
 
-def dimension_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_misses(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The markets, dates, products and stores in silver that the dimensions lack."""
-    silver = read_table(spark, data_dir, "silver_rows")
-    return dimension_checks.missed_keys(silver, snapshot_dimensions(spark, data_dir))
+    silver = read_table(spark, snapshot, "silver_rows")
+    return dimension_checks.missed_keys(silver, snapshot_dimensions(spark, snapshot))
 
 
-def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Model names and barcodes that shared codes and respellings have tangled together."""
-    tables = read_tables(spark, data_dir, "catalogue", "silver_rows", "bronze_rows")
+    tables = read_tables(spark, snapshot, "catalogue", "silver_rows", "bronze_rows")
     return dimension_checks.product_identity_groups(*tables)
 
 
-def shared_ean_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_ean_losses(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The rows and sales that silver drops because two brands share a barcode."""
-    return layers.shared_barcode_losses(read_table(spark, data_dir, "bronze_rows"))
+    return layers.shared_barcode_losses(read_table(spark, snapshot, "bronze_rows"))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Rows and units per date across bronze, silver and gold."""
-    bronze = read_table(spark, data_dir, "bronze_rows")
-    return layers.reconcile(bronze, snapshot_dimensions(spark, data_dir))
+    bronze = read_table(spark, snapshot, "bronze_rows")
+    return layers.reconcile(bronze, snapshot_dimensions(spark, snapshot))

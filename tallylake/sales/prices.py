@@ -4,29 +4,34 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallylake.functions.codes import market_of
 from tallylake.functions.dates import month_start
 from tallylake.functions.measures import total, value_of
 from tallylake.functions.pricing import local_price, price_tier, stock_band
 from tallylake.operators.conform import with_values
-from tallylake.operators.joins import attach, salted_join
+from tallylake.operators.joins import lookup
 from tallylake.schemas import BUSINESS_KEY
+from tallylake.session import collect_few
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
+_MAX_MARKETS = 10_000
 
 
 def price_list(catalogue: DataFrame, market_rates: DataFrame) -> DataFrame:
     """Every catalogue product's price in every market, with its tier and that tier's stock band.
 
-    The catalogue is dealt into shares that each meet a copy of the markets, so neither table
-    has to fit in one task, and no row is made that is not part of the list.
+    Markets are settings, at most one per country. They become a constant of the plan, which each
+    catalogue row unfolds where it lies.
     """
+    rates = market_rates.select("prefix", "currency", "fx", "factor")
+    markets = [F.struct(*map(F.lit, row)) for row in collect_few(rates, _MAX_MARKETS, "markets")]
     stock_min, stock_max = stock_band("tier")
     return (
-        salted_join(catalogue, market_rates, on=[], how="inner")
+        catalogue.select("*", F.inline(F.array(*markets).cast(ArrayType(rates.schema))))
         .withColumn("local_price", local_price("base_price", "fx", "factor"))
         .select("prefix", "brand", "ean_code", "model", "currency", "local_price")
         .withColumn("tier", price_tier("local_price"))
@@ -52,7 +57,7 @@ def list_deviations(silver: DataFrame, prices: DataFrame, margin: float = 0.1) -
     price = F.when(in_currency, F.col("price"))
     leeway = F.col("list_price") * F.lit(Decimal(str(margin)))
     return (
-        attach(reported, listed, ["prefix", "brand", "ean_code"], "inner")
+        lookup(reported, listed, ["prefix", "brand", "ean_code"], "inner")
         .groupBy(*group, "list_price")
         .agg(
             total("rows").alias("row_count"),
@@ -113,7 +118,8 @@ def euro_values(silver: DataFrame, market_rates: DataFrame) -> DataFrame:
     euro = rates.where(F.col("currency") == "EUR").select("fx").scalar()
     conversion = rates.select("currency", (euro / F.col("fx")).alias("conversion_rate"))
     rate = F.col("conversion_rate")
-    return attach(silver, conversion, ["currency"]).select(
+    figures = silver.select(*BUSINESS_KEY, "currency", "price", "sale_units", "stock_units")
+    return lookup(figures, conversion, ["currency"]).select(
         *BUSINESS_KEY,
         "currency",
         rate,

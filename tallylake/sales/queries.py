@@ -5,90 +5,94 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.plans.queries import gold_refresh
 from tallylake.sales import prices, rankings, reach, summaries, trends
 from tallylake.scratch import scratch_folder
-from tallylake.sources.snapshot import read_table, read_tables
+from tallylake.sources.snapshot import Snapshot, read_table, read_tables
 from tallylake.sources.tables import publish
 
 
-def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_daily_sales(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Publish the daily summary of sales, stock and average price per market and brand."""
-    summary = summaries.brand_daily(read_table(spark, data_dir, "silver_rows"))
+    summary = summaries.brand_daily(read_table(spark, snapshot, "silver_rows"))
     return publish(summary, scratch_folder(spark))
 
 
-def gold_units_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_units_by_country(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Publish gold, and answer from the stored table: sales by country, month and currency."""
-    return summaries.by_country(gold_refresh(spark, data_dir))
+    return summaries.by_country(gold_refresh(spark, snapshot))
 
 
-def sales_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_hierarchy_rollup(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Units sold at every level from market to store, with each member's share of its parent."""
-    return summaries.chain_rollup(read_table(spark, data_dir, "silver_rows"))
+    return summaries.chain_rollup(read_table(spark, snapshot, "silver_rows"))
 
 
-def channel_quarter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_quarter_cube(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Units and stores for every combination of brand, sales channel and quarter."""
-    tables = read_tables(spark, data_dir, "silver_rows", "dim_customer", "dim_date")
+    tables = read_tables(spark, snapshot, "silver_rows", "dim_customer", "dim_date")
     return summaries.channel_quarter_cube(*tables)
 
 
-def sales_mix_by_specification(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_mix_by_specification(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Each market's monthly units by memory, refresh rate, processor and launch year."""
-    silver, products = read_tables(spark, data_dir, "silver_rows", "dim_product")
+    silver, products = read_tables(spark, snapshot, "silver_rows", "dim_product")
     return summaries.mix_by_specification(silver, products)
 
 
-def brand_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_share_weekly(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Each brand's weekly share and rank in its market."""
-    return rankings.weekly_brand_share(read_table(spark, data_dir, "silver_rows"))
+    return rankings.weekly_brand_share(read_table(spark, snapshot, "silver_rows"))
 
 
-def top_products_per_distributor(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_products_per_distributor(
+    spark: SparkSession, snapshot: Snapshot, count: int = 10
+) -> DataFrame:
     """Each distributor's best-selling products of every month."""
-    return rankings.top_products(read_table(spark, data_dir, "silver_rows"), count)
+    return rankings.top_products(read_table(spark, snapshot, "silver_rows"), count)
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Each market's products classed by their cumulative share of sales value."""
-    return rankings.abc_classes(read_table(spark, data_dir, "silver_rows"))
+    return rankings.abc_classes(read_table(spark, snapshot, "silver_rows"))
 
 
-def store_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_running_sales(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Every store's daily sales per brand, with trailing and month-to-date totals."""
-    return trends.running_sales(read_table(spark, data_dir, "silver_rows"))
+    return trends.running_sales(read_table(spark, snapshot, "silver_rows"))
 
 
-def like_for_like_growth(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
+def like_for_like_growth(spark: SparkSession, snapshot: Snapshot, min_days: int = 20) -> DataFrame:
     """Monthly growth per distributor over the stores that traded in both months."""
-    return trends.like_for_like_growth(read_table(spark, data_dir, "silver_rows"), min_days)
+    return trends.like_for_like_growth(read_table(spark, snapshot, "silver_rows"), min_days)
 
 
-def approx_selling_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_selling_stores(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Store daily sketches, and estimate from them the stores that sell each brand per period."""
-    sketches = reach.daily_store_sketches(read_table(spark, data_dir, "silver_rows"))
+    sketches = reach.daily_store_sketches(read_table(spark, snapshot, "silver_rows"))
     return reach.selling_stores(publish(sketches, scratch_folder(spark)))
 
 
-def local_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_price_list(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Every catalogue product priced in every market's currency."""
-    return prices.price_list(*read_tables(spark, data_dir, "catalogue", "market_rates"))
+    return prices.price_list(*read_tables(spark, snapshot, "catalogue", "market_rates"))
 
 
-def price_list_deviations(spark: SparkSession, data_dir: str, margin: float = 0.1) -> DataFrame:
+def price_list_deviations(
+    spark: SparkSession, snapshot: Snapshot, margin: float = 0.1
+) -> DataFrame:
     """Reported prices and currencies checked against the local price list."""
-    silver = read_table(spark, data_dir, "silver_rows")
-    return prices.list_deviations(silver, local_price_list(spark, data_dir), margin)
+    silver = read_table(spark, snapshot, "silver_rows")
+    return prices.list_deviations(silver, local_price_list(spark, snapshot), margin)
 
 
-def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_periods(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Periods of constant price per store and product, which show offers and markdowns."""
-    return prices.price_periods(read_table(spark, data_dir, "silver_rows"))
+    return prices.price_periods(read_table(spark, snapshot, "silver_rows"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The spread of reported prices per brand, currency and month."""
-    return prices.price_quantiles(read_table(spark, data_dir, "silver_rows"))
+    return prices.price_quantiles(read_table(spark, snapshot, "silver_rows"))
 
 
-def euro_sales_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def euro_sales_values(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The conversion rate and euro values that gold leaves empty."""
-    return prices.euro_values(*read_tables(spark, data_dir, "silver_rows", "market_rates"))
+    return prices.euro_values(*read_tables(spark, snapshot, "silver_rows", "market_rates"))

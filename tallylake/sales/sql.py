@@ -83,7 +83,8 @@ BRAND_SHARE_WEEKLY = f"""
     SELECT a.market_code, a.week_start, a.brand, a.units_sold, a.unit_share,
         b.unit_share AS previous_share, a.brand_rank
     FROM shares a LEFT JOIN shares b
-        ON a.market_code = b.market_code AND a.brand = b.brand AND b.week_start = a.week_start - 7"""
+        ON a.market_code = b.market_code AND a.brand = b.brand
+        AND b.week_start = a.week_start - 7"""
 
 TOP_PRODUCTS_PER_DISTRIBUTOR = f"""
     WITH counted AS (

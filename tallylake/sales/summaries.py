@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import month_start
 from tallylake.functions.measures import ratio, total, value_of
 from tallylake.operators.conform import with_values
-from tallylake.operators.joins import attach
+from tallylake.operators.joins import attach, lookup
 from tallylake.plans.dimensions import with_date_code
 from tallylake.scratch import checkpoint
 
@@ -79,14 +79,15 @@ def channel_quarter_cube(silver: DataFrame, customers: DataFrame, calendar: Data
     """
     quarters = calendar.groupBy("date_code").agg(F.min("quarter_year").alias("quarter_year"))
     channels = customers.groupBy("store_code").agg(F.min("channel_mode").alias("channel_mode"))
+    facts = with_date_code(silver).select("brand", "store_code", "date_code", "sale_units")
     per_store = (
-        attach(with_date_code(silver), with_values(quarters, "date_code"), ["date_code"])
+        lookup(facts, quarters, ["date_code"])
         .groupBy("brand", "store_code", "quarter_year")
         .agg(F.count("*").alias("rows"), F.sum("sale_units").alias("units"))
     )
     axes = "brand", "channel_mode", "quarter_year"
     return (
-        attach(per_store, with_values(channels, "store_code"), ["store_code"])
+        per_store.join(channels, "store_code", "left")
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("totals_mask"),

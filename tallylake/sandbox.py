@@ -10,7 +10,7 @@ from tallylake.plans.compaction import into_numbered_files
 from tallylake.plans.lake import Lake
 from tallylake.plans.silver import with_market_code
 from tallylake.scratch import scratch_folder, stash
-from tallylake.sources.snapshot import read_table
+from tallylake.sources.snapshot import Snapshot, read_table
 from tallylake.sources.store import FileStore
 
 
@@ -20,9 +20,9 @@ class Sandbox:
     The snapshot is never changed, and the copy goes when the application exits.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, snapshot: Snapshot):
         self.spark = spark
-        self.data_dir = data_dir
+        self.snapshot = snapshot
         self.root = scratch_folder(spark)
         self.store = FileStore(spark, self.path("store"))
         self.lake = Lake(spark, self.path("lake"))
@@ -33,7 +33,7 @@ class Sandbox:
 
     def table(self, name: str) -> DataFrame:
         """A table of the snapshot."""
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.snapshot, name)
 
     def restore_files(self, *tables: str) -> None:
         """Put the files that the named tables hold into the store."""

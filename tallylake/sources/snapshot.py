@@ -1,4 +1,6 @@
-"""Snapshots: a folder with one ``<name>.parquet`` export of each table and of the file store."""
+"""Snapshots: the tables and the file store of an environment, each as Parquet data."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +8,9 @@ from tallylake import schemas
 from tallylake.schemas import BYTES, DOUBLE, INT, LONG, TEXT, TIME, record
 from tallylake.settings import BrandSheets
 
+# A folder that holds each table as ``<name>.parquet``, or the path of each table by name.
+Snapshot = str | Mapping[str, str]
+
 TABLES = {
     "landing_files": record(file_path=TEXT, content=BYTES, uploaded_at=TIME),
     "csv_files": record(file_path=TEXT, content=TEXT, uploaded_at=TIME),
@@ -21,26 +26,31 @@ TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(snapshot: Snapshot, name: str) -> str:
     """Where a snapshot keeps a table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    if isinstance(snapshot, Mapping):
+        return snapshot[name]
+    return f"{str(snapshot).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, snapshot: Snapshot, name: str) -> DataFrame:
     """One table of a snapshot."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    schema = TABLES[name]
+    rows = spark.read.schema(schema).parquet(table_path(snapshot, name))
+    # Partition columns come last, whatever the schema says.
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, snapshot: Snapshot, *names: str) -> list[DataFrame]:
     """Several tables of a snapshot, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, snapshot, name) for name in names]
 
 
-def read_brand_sheets(spark: SparkSession, data_dir: str) -> BrandSheets:
+def read_brand_sheets(spark: SparkSession, snapshot: Snapshot) -> BrandSheets:
     """The brand settings of a snapshot."""
-    return BrandSheets.from_table(read_table(spark, data_dir, "sheet_folders"))
+    return BrandSheets.from_table(read_table(spark, snapshot, "sheet_folders"))
 
 
-def dimension_paths(data_dir: str) -> dict[str, str]:
+def dimension_paths(snapshot: Snapshot) -> dict[str, str]:
     """Where a snapshot keeps each of the four dimensions."""
-    return {name: table_path(data_dir, name) for name in schemas.DIMENSIONS}
+    return {name: table_path(snapshot, name) for name in schemas.DIMENSIONS}

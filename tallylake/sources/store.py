@@ -9,11 +9,12 @@ mount, HDFS or an object store.
 import datetime as dt
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.operators.tasks import deal_out, flat_map
 from tallylake.schemas import BYTES, LISTING, TEXT, combined, record
@@ -34,13 +35,14 @@ class FileStore:
     def listing(self, *folders: str) -> DataFrame:
         """The files now below the given folders: file_path, size_bytes and uploaded_at.
 
-        Each subfolder is listed by a task of its own. The result is stored, so it stays the same
-        when files come and go later.
+        The subfolders are shared out among tasks. The result is stored, so it stays the same when
+        files come and go later.
         """
         files = _Files(self.root)
         walks = [(folder, False) for folder in folders]
         walks += [(child, True) for folder in folders for child in files.subfolders(folder)]
-        tasks = self.spark.range(len(walks), numPartitions=max(len(walks), 1))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = self.spark.range(len(walks), numPartitions=min(len(walks), cores) or 1)
         return stash(flat_map(tasks, lambda index: files.walk(*walks[index]), LISTING))
 
     def fetch(self, listing: DataFrame) -> DataFrame:
@@ -56,31 +58,44 @@ class FileStore:
         wanted = deal_out(listing.select("file_path"), "file_path")
         return flat_map(wanted, fetched, record(file_path=TEXT, content=BYTES, error=TEXT))
 
+    def contents(self, listing: DataFrame) -> DataFrame:
+        """The file_path and binary content of the listed files. Fails if one cannot be read."""
+        content = F.coalesce("content", F.raise_error(F.col("error")))
+        return self.fetch(listing).select("file_path", content.alias("content"))
+
     def write(self, contents: DataFrame) -> DataFrame:
-        """Write each (path, bytes) row as a file, now. Returns the path column and ``error``.
+        """Write each (path, bytes, ...) row as a file, now. Returns the other columns and error.
 
         No reader ever sees part of a file, and a retried task writes the same files again.
         """
         files = _Files(self.root)
-        schema = combined(contents.schema[:1], _ERROR)
+        schema = combined(contents.schema[:1], contents.schema[2:], _ERROR)
 
-        def written(path: str, content: bytes) -> Iterator[tuple]:
-            yield path, _error_of(files.write, path, content)
+        def written(path: str, content: bytes, *others) -> Iterator[tuple]:
+            yield path, *others, _error_of(files.write, path, content)
 
         return stash(flat_map(contents, written, schema))
 
-    def move(self, moves: DataFrame) -> DataFrame:
-        """Move each file_path to its dest_path, now. Returns file_path and ``error``.
+    def move(self, plan: DataFrame, destination: str) -> DataFrame:
+        """Move each file_path to the path in another column, now. Returns file_path and error.
 
         A retried task counts a file that its first attempt already moved as moved.
         """
-        files = _Files(self.root)
+        return _transfer(plan, destination, _Files(self.root).move)
+
+    def copy(self, plan: DataFrame, destination: str) -> DataFrame:
+        """Like ``move``, but the source stays."""
+        return _transfer(plan, destination, _Files(self.root).copy)
 
-        def moved(source: str, destination: str) -> Iterator[tuple]:
-            yield source, _error_of(files.move, source, destination)
 
-        wanted = deal_out(moves.select("file_path", "dest_path"), "file_path")
-        return stash(flat_map(wanted, moved, combined(record(file_path=TEXT), _ERROR)))
+def _transfer(
+    plan: DataFrame, destination: str, operation: Callable[[str, str], None]
+) -> DataFrame:
+    def done(source: str, target: str) -> Iterator[tuple]:
+        yield source, _error_of(operation, source, target)
+
+    wanted = deal_out(plan.select("file_path", destination), "file_path")
+    return stash(flat_map(wanted, done, combined(record(file_path=TEXT), _ERROR)))
 
 
 def _error_of(operation, *arguments) -> str | None:
@@ -95,6 +110,7 @@ class _Files:
     """Single-file operations below a root; small enough to travel with every task."""
 
     def __init__(self, root: str):
+        self._made_folders: set[str] = set()
         scheme, _, rest = root.partition(":")
         if scheme == "file":
             self._system, self._base = fs.LocalFileSystem(), rest
@@ -126,6 +142,9 @@ class _Files:
                 self._system.delete_file(unfinished)
             raise
 
+    def copy(self, source: str, destination: str) -> None:
+        self.write(destination, self.read(source))
+
     def move(self, source: str, destination: str) -> None:
         """A rename; where the store has none, it gives up the source only after the copy."""
         origin, target = self._absolute(source), self._with_folder(destination)
@@ -143,7 +162,9 @@ class _Files:
 
     def _with_folder(self, path: str) -> str:
         absolute = self._absolute(path)
-        self._system.create_dir(posixpath.dirname(absolute))
+        if (folder := posixpath.dirname(absolute)) not in self._made_folders:
+            self._system.create_dir(folder)
+            self._made_folders.add(folder)
         return absolute
 
     def _absolute(self, path: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.operators.conform import conform
+from tallylake.schemas import LONG, combined, record
 from tallylake.sources.filesystem import HadoopPath, glob_literal
 
 Counts = dict[str, int]
@@ -20,6 +22,7 @@ Counts = dict[str, int]
 Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ONLY_THESE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 
 
 def as_they_are(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,15 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if dates is not None:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*[glob_literal(str(path)) for path in found]).select(self.schema.names)
+        folders = [glob_literal(str(path)) for path in found]
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def files(self) -> DataFrame:
+        """The ``length`` and the partition of every data file. No file is opened."""
+        schema = combined(record(length=LONG), [self.schema[name] for name in self.partition_by])
+        if not self.folder.glob(f"{self.partition_by[0]}=*"):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return conform(self.spark.read.format("binaryFile").load(glob_literal(self.path)), schema)
 
     def date_folders(self, dates: Collection[dt.date | None] | None = None) -> list[HadoopPath]:
         """The partition folders that exist, of the given dates or of all."""
@@ -83,11 +94,17 @@ class Table:
         aside = dataclasses.replace(self, path=(self.folder / "_appends" / token).qualified())
         written = aside.folder / "_WRITTEN"
         if not written.exists():
-            aside._write(rows, arrange, {}, "overwrite", partitionOverwriteMode="static")
+            aside.overwrite(rows, arrange)
             written.create()
         for file in aside.folder.glob("*=*/" * len(self.partition_by) + "part-*"):
             file.move_to(self.folder / str(file).removeprefix(f"{aside.path}/"))
 
+    def overwrite(
+        self, rows: DataFrame, arrange: Arrangement | None = None, **metrics: Column
+    ) -> Counts:
+        """Replace all rows. For a table that others are reading, see ``PublishedTable``."""
+        return self._write(rows, arrange, metrics, "overwrite", partitionOverwriteMode="static")
+
     def overwrite_partitions(
         self, rows: DataFrame, arrange: Arrangement | None = None, **metrics: Column
     ) -> Counts:
@@ -97,39 +114,42 @@ class Table:
         ``rewrite_partitions``.
         """
         self.recover()
-        return self._write(rows, arrange, metrics, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, arrange, metrics, "overwrite", **_ONLY_THESE_PARTITIONS)
 
     def rewrite_partitions(
         self,
-        rows: DataFrame,
+        stored: DataFrame,
+        change: Callable[[DataFrame], DataFrame] = as_they_are,
         arrange: Arrangement | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         **metrics: Column,
     ) -> Counts:
-        """Replace partitions by rows that were computed from those very partitions.
+        """Replace whole partitions, given as ``stored``, by what ``change`` makes of their rows.
 
-        A stop in the middle of an overwrite would lose such rows for good, so a whole copy is
-        stored first, from which ``recover`` can finish the work. ``verify`` sees that copy, and
-        by raising prevents any change. Call ``recover`` before reading the rows to rewrite.
+        A stop in the middle of an overwrite would lose these rows for good, so they are copied
+        aside first, and ``recover`` can put them back. ``verify`` sees the copy, and by raising
+        prevents any change. Call ``recover`` before reading ``stored``.
         """
         with (self.folder / "_rewrites").work_folder() as work:
-            copy = Table(self.spark, str(work / "rows"), self.schema)
-            counts = copy._write(rows, as_they_are, metrics, "errorifexists")
+            self._copy_in(work).overwrite(stored, as_they_are)
+            copy = self._copy_in(work).read()
             if verify:
-                verify(copy.read())
-            (work / "_READY").create()
-            self._finish_rewrite(work, arrange)
+                verify(copy)
+            (work / "_OPEN").create()
+            rows = change(copy)
+            counts = self._write(rows, arrange, metrics, "overwrite", **_ONLY_THESE_PARTITIONS)
+            (work / "_OPEN").move_to(work / "_CLOSED")
         return counts
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its copy was whole."""
-        for ready in self.folder.glob("_rewrites/*/_READY"):
-            self._finish_rewrite(ready.parent, None)
+        """Put back the rows of a rewrite that was stopped."""
+        for marker in self.folder.glob("_rewrites/*/_OPEN"):
+            rows = self._copy_in(marker.parent).read()
+            self._write(rows, None, {}, "overwrite", **_ONLY_THESE_PARTITIONS)
+            marker.move_to(marker.parent / "_CLOSED")
 
-    def _finish_rewrite(self, work: HadoopPath, arrange: Arrangement | None) -> None:
-        rows = Table(self.spark, str(work / "rows"), self.schema).read()
-        self._write(rows, arrange, {}, "overwrite", partitionOverwriteMode="dynamic")
-        (work / "_READY").move_to(work / "_DONE")
+    def _copy_in(self, work: HadoopPath) -> "Table":
+        return Table(self.spark, str(work / "rows"), self.schema)
 
     def _write(
         self,
@@ -167,6 +187,10 @@ class PublishedTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def exists(self) -> bool:
+        """Whether any edition has been published."""
+        return self._newest() > 0
+
     def current(self) -> Table:
         """The edition in force."""
         return self._edition(self._newest())
@@ -181,7 +205,7 @@ class PublishedTable:
         """Publish ``rows`` as the next edition."""
         number = self._newest() + 1
         edition = self._edition(number)
-        counts = edition._write(rows, arrange, metrics, "overwrite", partitionOverwriteMode="static")
+        counts = edition.overwrite(rows, arrange, **metrics)
         (edition.folder / f"_EDITION-{number}").create()
         return counts
 

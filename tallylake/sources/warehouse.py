@@ -31,6 +31,9 @@ class ParquetWarehouse:
         return published.replace(rows, as_they_are)
 
 
+PARQUET = ParquetWarehouse()
+
+
 @dataclass(frozen=True)
 class ConnectorWarehouse:
     """Tables behind a Spark data source, which takes their name in ``table_option``.
@@ -49,7 +52,7 @@ class ConnectorWarehouse:
     def replace(self, rows: DataFrame, table: str, date_column: str) -> Counts:
         observation = Observation()
         observed = rows.drop(date_column).observe(observation, F.count("*").alias("rows"))
-        observed.write.options(**self._options_for(table)).save(format=self.format, mode="overwrite")
+        observed.write.save(format=self.format, mode="overwrite", **self._options_for(table))
         return dict(observation.get)
 
     def _options_for(self, table: str) -> dict[str, str]:

@@ -2,8 +2,11 @@
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
+from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -20,6 +23,9 @@ DAMAGE = (
 )
 
 _MAX_COLUMNS = 16_384
+_PIECE_BYTES = 16_384
+# How workbooks spell characters that XML cannot hold. Half a surrogate pair is no character.
+_ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 Cells = list[str | None]
 
@@ -48,32 +54,28 @@ class Workbook:
         """The cells of each row that holds anything, by row number. Empty cells are None."""
         rows, number = {}, 0
         with self._package.open(self._sheet_parts[sheet]) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag.endswith("row"):
-                    number = int(element.get("r") or number + 1)
-                    if not 0 < number < 2**31:
-                        raise ValueError(f"row number {number} is out of range")
-                    if cells := self._cells(element):
-                        rows[number] = cells
-                    element.clear()
+            for row in _row_elements(part):
+                number = int(row.get("r") or number + 1)
+                if not 0 < number < 2**31:
+                    raise ValueError(f"row number {number} is out of range")
+                if cells := self._cells(row):
+                    rows[number] = cells
         return rows
 
     def _cells(self, row: Element) -> Cells:
+        namespace = row.tag.removesuffix("row")
+        value, inline = f"{namespace}v", f"{namespace}is"
         texts, column = {}, -1
         for cell in row:
             address = cell.get("r")
-            column = _column_index(address) if address else column + 1
-            if text := self._text(cell):
+            column = _column_index(address.rstrip("0123456789")) if address else column + 1
+            if text := cell.findtext(value):
+                text = self._shared[text.strip()] if cell.get("t") == "s" else text
+            elif (item := cell.find(inline)) is not None:
+                text = _rich_text(item)
+            if text:
                 texts[column] = text
-        return [texts.get(index) for index in range(max(texts, default=-1) + 1)]
-
-    def _text(self, cell: Element) -> str | None:
-        for child in cell:
-            if child.tag.endswith("v") and child.text:
-                return self._shared[child.text.strip()] if cell.get("t") == "s" else child.text
-            if child.tag.endswith("is"):
-                return _rich_text(child)
-        return None
+        return list(map(texts.get, range(max(texts, default=-1) + 1)))
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and the part name of everything that a part links to, by link id."""
@@ -93,18 +95,34 @@ class Workbook:
         return ElementTree.fromstring(self._package.read(part))
 
 
+def _row_elements(sheet: IO[bytes]) -> Iterator[Element]:
+    """The rows of a sheet, parsed piece by piece so that its whole tree is never in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while piece := sheet.read(_PIECE_BYTES):
+        parser.feed(piece)
+        if (rows := document.find("*/{*}sheetData")) is not None:
+            # The last row may not be whole yet.
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 def _rich_text(item: Element) -> str:
     """The plain text or formatted runs of a string item, without its phonetic hints."""
     namespace = item.tag[: item.tag.find("}") + 1]
     pieces = [item, *item.findall(f"{namespace}r")]
-    return "".join(piece.findtext(f"{namespace}t", "") for piece in pieces)
+    text = "".join(piece.findtext(f"{namespace}t", "") for piece in pieces)
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(address: str) -> int:
-    """The zero-based column of a cell address such as ``AB12``."""
+def _column_index(letters: str) -> int:
+    """The zero-based number of a column such as ``AB``."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"bad cell address {address!r}")
+        raise ValueError(f"there is no column {letters!r}")
     return number - 1

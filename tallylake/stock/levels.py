@@ -42,9 +42,10 @@ def month_end_stock(silver: DataFrame) -> DataFrame:
 
 
 def band_check(silver: DataFrame) -> DataFrame:
-    """Per distributor and price tier, the rows with stock below, within and above the usual band."""
+    """Per distributor and price tier, the rows with stock below, within and above its band."""
     scale, stock = distributor_scale("distributor_code"), F.col("stock_units")
     low, high = ((end * scale).cast("int") for end in stock_band("tier"))
+    below, above = stock < F.col("stock_low"), stock > F.col("stock_high")
     return (
         with_values(silver, "price", "stock_units")
         .groupBy("distributor_code", price_tier("price").alias("tier"), stock)
@@ -53,15 +54,15 @@ def band_check(silver: DataFrame) -> DataFrame:
         .withColumns({"stock_low": low, "stock_high": high})
         .groupBy("distributor_code", "tier", "stock_low", "stock_high")
         .agg(
-            total("rows", stock < F.col("stock_low")).alias("rows_below"),
-            total("rows", stock.between(F.col("stock_low"), F.col("stock_high"))).alias("rows_within"),
-            total("rows", stock > F.col("stock_high")).alias("rows_above"),
+            total("rows", below).alias("rows_below"),
+            total("rows", ~below & ~above).alias("rows_within"),
+            total("rows", above).alias("rows_above"),
         )
     )
 
 
 def sell_through(silver: DataFrame) -> DataFrame:
-    """Each retailer's weekly sales per brand as a part of the stock on offer, and its distributor's."""
+    """Weekly sales per brand as a part of the stock on offer, for retailer and distributor."""
     distributor = ["week_start", "distributor_code", "brand"]
     retailers = (
         with_values(silver, "date_reported", "stock_units", "sale_units")

@@ -4,47 +4,47 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.sources.snapshot import read_table
+from tallylake.sources.snapshot import Snapshot, read_table
 from tallylake.stock import levels, series
 
 
 def days_of_cover(
-    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 2, 1), days: int = 28
+    spark: SparkSession, snapshot: Snapshot, as_of: dt.date = dt.date(2026, 2, 1), days: int = 28
 ) -> DataFrame:
     """How many days each store's stock of a product will last."""
-    return series.days_of_cover(read_table(spark, data_dir, "silver_rows"), as_of, days)
+    return series.days_of_cover(read_table(spark, snapshot, "silver_rows"), as_of, days)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The spells in which a store had none of a product, and the sales they cost."""
-    return series.stockout_spells(read_table(spark, data_dir, "silver_rows"))
+    return series.stockout_spells(read_table(spark, snapshot, "silver_rows"))
 
 
-def implied_stock_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_stock_receipts(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Deliveries to stores and unexplained losses, inferred from consecutive reports."""
-    return series.implied_receipts(read_table(spark, data_dir, "silver_rows"))
+    return series.implied_receipts(read_table(spark, snapshot, "silver_rows"))
 
 
-def daily_stock_fill(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
+def daily_stock_fill(spark: SparkSession, snapshot: Snapshot, max_age_days: int = 7) -> DataFrame:
     """Daily stock with short gaps filled, so that totals do not dip when a file is missing."""
-    return series.fill_gaps(read_table(spark, data_dir, "silver_rows"), max_age_days)
+    return series.fill_gaps(read_table(spark, snapshot, "silver_rows"), max_age_days)
 
 
-def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_stock(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The value of each month's last reported stock by market and brand."""
-    return levels.month_end_stock(read_table(spark, data_dir, "silver_rows"))
+    return levels.month_end_stock(read_table(spark, snapshot, "silver_rows"))
 
 
-def stock_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_band_check(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Reported stock against the band expected for the price tier and the distributor's scale."""
-    return levels.band_check(read_table(spark, data_dir, "silver_rows"))
+    return levels.band_check(read_table(spark, snapshot, "silver_rows"))
 
 
-def retailer_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def retailer_sell_through(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Each retailer's weekly sell-through per brand beside that of its distributor."""
-    return levels.sell_through(read_table(spark, data_dir, "silver_rows"))
+    return levels.sell_through(read_table(spark, snapshot, "silver_rows"))
 
 
-def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_distribution(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """In what share of a market's stores each product is stocked."""
-    return levels.distribution(read_table(spark, data_dir, "silver_rows"))
+    return levels.distribution(read_table(spark, snapshot, "silver_rows"))

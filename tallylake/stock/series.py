@@ -18,7 +18,7 @@ SERIES = ["store_code", "ean_code"]
 def daily_figures(
     silver: DataFrame, required: tuple[str, ...] = ("stock_units", "sale_units")
 ) -> DataFrame:
-    """The ``stock`` and ``sales`` of each series and reported ``day``, from rows that have figures."""
+    """The ``stock`` and ``sales`` of each series and reported ``day``, from complete rows."""
     return (
         with_values(silver, *SERIES, "date_reported", *required)
         .groupBy(*SERIES, F.col("date_reported").alias("day"))

@@ -70,9 +70,11 @@ STOCK_BAND_CHECK = f"""
         count(*) FILTER (stock_units BETWEEN stock_low AND stock_high) AS rows_within,
         count(*) FILTER (stock_units > stock_high) AS rows_above
     FROM (SELECT *,
-            0.85::DOUBLE + (try_cast(right(distributor_code, 2) AS INT) - 1) * 0.03::DOUBLE AS scale,
+            0.85::DOUBLE + (try_cast(right(distributor_code, 2) AS INT) - 1) * 0.03::DOUBLE
+                AS scale,
             trunc(stock_min * scale)::INT AS stock_low, trunc(stock_max * scale)::INT AS stock_high
-        FROM {silver_with("stock_units")} JOIN {TIERS} ON price >= from_price AND price < below_price
+        FROM {silver_with("stock_units")}
+        JOIN {TIERS} ON price >= from_price AND price < below_price
         WHERE regexp_matches(distributor_code, '[0-9][0-9]$'))
     GROUP BY ALL"""
 

@@ -1 +1 @@
-"""The same work as files arrive. No stream has a watermark, so nothing is dropped for being late."""
+"""The same work as files arrive. No stream has a watermark, so late rows are never dropped."""

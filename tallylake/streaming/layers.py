@@ -1,5 +1,4 @@
-"""Streams that keep bronze, silver and gold current. They share their rules and their tables
-with the batch jobs."""
+"""Streams that keep bronze, silver and gold current, by the same rules as the batch jobs."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -16,11 +15,11 @@ from tallylake.plans.gold import gold_rows
 from tallylake.plans.lake import Lake
 from tallylake.plans.silver import merge_into_silver
 from tallylake.schemas import LISTING
-from tallylake.scratch import cached
+from tallylake.session import side_by_side
 from tallylake.settings import BrandSheets
 from tallylake.sources import csv_files
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import PublishedTable, Table, as_they_are
+from tallylake.sources.tables import Table
 from tallylake.streaming.runner import StreamRun, batch_token
 
 
@@ -37,14 +36,17 @@ def ingest_bronze(
     def load(batch: DataFrame, batch_id: int) -> None:
         token, now = batch_token(batch, batch_id), utc_now()
         checks = lake.header_checks(token)
-        with cached(csv_files.numbered_lines(batch)) as lines:
-            check_headers(csv_files.file_headers(lines), checks)
-            lake.bronze.append_once(bronze_rows(lines, checks.read(), sheets, now), token)
+        with csv_files.open_csv(batch) as files:
+            side_by_side(
+                batch.sparkSession,
+                lambda: check_headers(files.headers, checks),
+                lambda: lake.bronze.append_once(bronze_rows(files, sheets, now), token),
+            )
         if archive:
             loaded = conform(checks.read().where("accepted"), LISTING)
             archive_inputs(store.spark, store.root, now.date(), listing=loaded)
 
-    return run.start(csv_files.stream_lines(store, sheets.folders, **run.source_options), load)
+    return run.start(csv_files.stream_text(store, sheets.folders, **run.source_options), load)
 
 
 def upsert_silver(bronze: Table, silver: Table, run: StreamRun) -> StreamingQuery:
@@ -58,17 +60,14 @@ def upsert_silver(bronze: Table, silver: Table, run: StreamRun) -> StreamingQuer
 def append_gold(
     silver: Table,
     dimensions: Sequence[Dimension],
-    gold: PublishedTable,
+    gold: Table,
     run: StreamRun,
     run_time: dt.datetime | None = None,
 ) -> StreamingQuery:
     """Enrich arriving silver rows and append them to gold exactly once.
 
-    For a silver feed that only grows. Where dates are restated, use ``refresh_gold_dates``.
+    For a silver feed that only grows, and a ``gold_feed`` that nothing else writes to. Where dates
+    are restated, use ``refresh_gold_dates``. Without ``run_time``, each batch has its own.
     """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = gold_rows(batch, dimensions, run_time or utc_now())
-        gold.current().append_once(rows, batch_token(batch, batch_id), as_they_are)
-
-    return run.start(run.read(silver), append)
+    by_date = "date_reported" in silver.partition_by
+    return run.append(gold_rows(run.read(silver), dimensions, run_time, by_date), gold)

@@ -7,29 +7,32 @@ from its stored progress, works off what has arrived and stops.
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.measures import total
 from tallylake.plans.dimensions import snapshot_dimensions
-from tallylake.plans.gold import gold_table, read_gold
+from tallylake.plans.gold import GOLD_LAYOUT, gold_feed
 from tallylake.plans.queries import RUN_TIME
 from tallylake.sandbox import Sandbox
-from tallylake.sources.snapshot import read_brand_sheets
+from tallylake.sources.snapshot import Snapshot, read_brand_sheets
 from tallylake.sources.tables import Table, as_they_are
 from tallylake.streaming import figures, layers, uploads
 from tallylake.streaming.runner import StreamRun
 
 DELIVERIES = 3
+_DAYS_PER_TURN = 3
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str, archive: bool = False) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, snapshot: Snapshot, archive: bool = False
+) -> DataFrame:
     """Load CSV files into bronze as they arrive; what is stored of each file in the end."""
-    box, sheets = Sandbox(spark, data_dir), read_brand_sheets(spark, data_dir)
+    box, sheets = Sandbox(spark, snapshot), read_brand_sheets(spark, snapshot)
     run = StreamRun(box.path("progress"))
-    for files in _deliveries(box.table("csv_files"), "uploaded_at"):
-        box.upload(files)
+    for number in range(DELIVERIES):
+        box.upload(box.table("csv_files").where(_delivery("uploaded_at") == number))
         layers.ingest_bronze(box.store, box.lake, sheets, run, archive).awaitTermination()
     return (
         box.lake.bronze.read()
@@ -43,9 +46,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, archive: bool = Fal
     )
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Stored silver after bronze has been merged into it batch by batch."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     box.restore_silver(derive_market=True)
     silver = box.lake.silver
     _replay(box, "bronze_rows", lambda bronze, run: layers.upsert_silver(bronze, silver, run))
@@ -53,46 +56,48 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_append(
-    spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME
+    spark: SparkSession, snapshot: Snapshot, run_time: dt.datetime = RUN_TIME
 ) -> DataFrame:
     """Gold after silver rows have been enriched and appended as they arrive."""
-    box, dimensions = Sandbox(spark, data_dir), snapshot_dimensions(spark, data_dir)
-    gold = gold_table(spark, box.path("gold"))
+    box, dimensions = Sandbox(spark, snapshot), snapshot_dimensions(spark, snapshot)
+    gold = gold_feed(spark, box.path("gold"))
 
     def start(silver: Table, run: StreamRun) -> StreamingQuery:
         return layers.append_gold(silver, dimensions, gold, run, run_time)
 
     _replay(box, "silver_rows", start)
-    return read_gold(spark, gold.path)
+    return gold.read().select(*GOLD_LAYOUT)
 
 
-def stream_brand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brand_totals(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Live daily totals per market and brand, once all reports and corrections have arrived."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     root = box.path("brand_totals")
     _replay(box, "bronze_rows", lambda bronze, run: figures.keep_brand_totals(bronze, root, run))
     return figures.brand_totals(spark, root).read()
 
 
-def stream_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_position(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The current stock of every store and product, with those sold out flagged."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     path = box.path("positions")
     _replay(box, "bronze_rows", lambda bronze, run: figures.keep_stock_positions(bronze, path, run))
     return figures.stock_positions(spark, path).current()
 
 
-def stream_upload_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_monitor(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The volume of files arriving in the store, hour by hour."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     path = box.path("hourly_uploads")
     _replay(box, "bucket_objects", lambda listing, run: uploads.monitor_uploads(listing, path, run))
     return uploads.hourly_uploads(spark, path).current()
 
 
-def stream_conversion_watch(spark: SparkSession, data_dir: str, hours: float = 12) -> DataFrame:
+def stream_conversion_watch(
+    spark: SparkSession, snapshot: Snapshot, hours: float = 12
+) -> DataFrame:
     """Each uploaded workbook with the CSV files made from it, or flagged if none came in time."""
-    box = Sandbox(spark, data_dir)
+    box = Sandbox(spark, snapshot)
     root = box.path("conversions")
 
     def start(listing: Table, run: StreamRun) -> StreamingQuery:
@@ -104,14 +109,20 @@ def stream_conversion_watch(spark: SparkSession, data_dir: str, hours: float = 1
 
 def _replay(box: Sandbox, table: str, start: Callable[[Table, StreamRun], StreamingQuery]) -> None:
     rows = box.table(table)
-    inbox, run = Table(box.spark, box.path("inbox"), rows.schema), StreamRun(box.path("progress"))
     arrival = "uploaded_at" if "uploaded_at" in rows.columns else "load_timestamp"
-    for delivery in _deliveries(rows, arrival):
-        inbox.append(delivery, as_they_are)
+    numbered = rows.withColumn("delivery", _delivery(arrival))
+    outbox = Table(box.spark, box.path("outbox"), numbered.schema, ("delivery",))
+    outbox.append(numbered, as_they_are)
+
+    inbox, run = Table(box.spark, box.path("inbox"), rows.schema), StreamRun(box.path("progress"))
+    inbox.folder.make_folder()
+    for number in range(DELIVERIES):
+        for file in outbox.folder.glob(f"delivery={number}/part-*"):
+            file.move_to(inbox.folder / f"{number}-{file.name}")
         start(inbox, run).awaitTermination()
 
 
-def _deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """All rows, each in exactly one delivery. Days are dealt out in turn, so most come late."""
-    turn = F.pmod(F.unix_date(F.col(arrival).cast("date")), F.lit(DELIVERIES))
-    return [rows.where(F.zeroifnull(turn) == number) for number in range(DELIVERIES)]
+def _delivery(arrival: str) -> Column:
+    """The delivery that brings a row. Runs of days are dealt out in turn, so most come late."""
+    turn = F.floor(F.unix_date(F.col(arrival).cast("date")) / _DAYS_PER_TURN)
+    return F.zeroifnull(F.pmod(turn, F.lit(DELIVERIES)))

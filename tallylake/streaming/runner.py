@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallylake.operators.dedup import keep_latest
@@ -41,15 +41,17 @@ class StreamRun:
     def start(
         self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch to ``on_batch``, which must bear getting the last one again after a stop."""
+        """Hand each batch to ``on_batch``, which may get the last one again after a stop."""
+        return self._writer(rows).outputMode(mode).foreachBatch(on_batch).start()
+
+    def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
+        """Append exactly once to a table of the stream's own. Readers see only whole batches."""
+        writer = self._writer(rows.select(table.schema.names))
+        return writer.format("parquet").partitionBy(*table.partition_by).start(table.path)
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(on_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**pace)
-            .start()
-        )
+        return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace)
 
 
 def batch_token(batch: DataFrame, batch_id: int) -> str:

@@ -12,7 +12,7 @@ from tallylake.functions.dates import epoch_micros
 from tallylake.operators.conform import with_values
 from tallylake.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, record
 from tallylake.sources.tables import Table, distinct_dates
-from tallylake.streaming.runner import ChangeLog, StreamRun, batch_token
+from tallylake.streaming.runner import ChangeLog, StreamRun
 
 _HOURLY_UPLOADS = record(
     window_start=TIME,
@@ -22,8 +22,7 @@ _HOURLY_UPLOADS = record(
     total_bytes=LONG,
     largest_bytes=LONG,
 )
-# ``workbook`` is a workbook's path, and null for a CSV file.
-_UPLOADS = record(csv_name=TEXT, workbook=TEXT, uploaded_at=TIME, day=DATE)
+_UPLOADS = record(file_path=TEXT, uploaded_at=TIME, day=DATE)
 _OUTCOMES = record(
     file_path=TEXT, uploaded_at=TIME, csv_count=LONG, first_csv_at=TIME, overdue=BOOLEAN, day=DATE
 )
@@ -67,13 +66,14 @@ def watch_conversions(
 
     Either side may be reported late, so a join of two streams could never drop its state. The
     uploads are stored by day instead, and each batch matches again only the days within reach.
+    An upload that is reported twice, or replayed after a stop, counts once.
     """
     seen = Table(listing.spark, f"{root}/uploads", _UPLOADS, ("day",))
     outcomes = conversion_outcomes(listing.spark, root)
     reach = [dt.timedelta(days) for days in range(math.ceil(within / dt.timedelta(days=1)) + 1)]
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        seen.append_once(batch, batch_token(batch, batch_id))
+    def update(batch: DataFrame, _: int) -> None:
+        seen.append(batch)
         affected = {day - step for day in distinct_dates(batch, "day") for step in reach}
         nearby = seen.read({day + step for day in affected for step in reach})
         matched = _match_outputs(nearby, within)
@@ -82,13 +82,7 @@ def watch_conversions(
     is_workbook = paths.is_under(paths.LANDING, paths.LANDING_ARCHIVE) & paths.is_workbook()
     is_output = paths.is_under(paths.TRANSFORMED, paths.TRANSFORMED_ARCHIVE) & paths.is_csv()
     uploads = run.read(listing).where(is_workbook | is_output)
-    uploads = uploads.select(
-        F.when(is_workbook, paths.csv_name()).otherwise(paths.file_name()).alias("csv_name"),
-        F.when(is_workbook, F.col("file_path")).alias("workbook"),
-        "uploaded_at",
-        F.col("uploaded_at").cast("date").alias("day"),
-    )
-    return run.start(uploads, update)
+    return run.start(uploads.withColumn("day", F.col("uploaded_at").cast("date")), update)
 
 
 def _match_outputs(uploads: DataFrame, within: dt.timedelta) -> DataFrame:
@@ -101,10 +95,16 @@ def _match_outputs(uploads: DataFrame, within: dt.timedelta) -> DataFrame:
     is_output = F.col("workbook").isNull()
     own_slice = F.call_function("div", F.col("micros"), F.lit(deadline + 1))
     slices = F.sequence(own_slice - is_output.cast("long"), own_slice)
+    described = {
+        "workbook": F.when(paths.is_workbook(), F.col("file_path")),
+        "csv_name": F.when(paths.is_workbook(), paths.csv_name()).otherwise(paths.file_name()),
+        "micros": epoch_micros("uploaded_at"),
+    }
     events = (
-        uploads.withColumn("micros", epoch_micros("uploaded_at"))
+        uploads.distinct()
+        .withColumns(described)
         .withColumn("slice", F.explode(slices))
-        .groupBy(*uploads.columns, "micros", "slice")
+        .groupBy(*described, "slice", "uploaded_at", "day")
         .agg(F.count_if(is_output).alias("outputs"))
     )
     from_here_on = Window.partitionBy("csv_name", "slice").orderBy(F.desc("micros"))
