@@ -69,7 +69,7 @@ def csv_union_by_name(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     box.restore_files("csv_files")
     folders = read_brand_sheets(spark, snapshot).folders
     waiting = csv_files.list_csv_files(box.store, folders)
-    with csv_files.open_csv(csv_files.read_text(box.store, folders, waiting)) as files:
+    with csv_files.open_csv(box.store, csv_files.read_text(box.store, folders, waiting)) as files:
         return stash(contents.rows_by_column_name(files))
 
 

@@ -96,8 +96,8 @@ def backtest_recommendations(
 
     def scored(method: str, brand_prior: float) -> DataFrame:
         offered = _recommend(shown, catalogue, count, brand_prior).select(SERIES).distinct()
-        return flag_matches(hidden, offered, SERIES, "hit").agg(
-            F.lit(method).alias("method"),
+        guesses = flag_matches(hidden, offered, SERIES, "hit").withColumn("method", F.lit(method))
+        return guesses.groupBy("method").agg(
             F.count("*").alias("stores"),
             F.count_if("hit").alias("hits"),
             F.avg(F.col("hit").cast("int")).alias("hit_rate"),

@@ -24,8 +24,8 @@ from tallylake.schemas import (
 )
 from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
+from tallylake.sources import xlsx_writer
 from tallylake.sources.store import FileStore
-from tallylake.sources.xlsx_writer import number_cell, pack_workbook, sheet_row, text_cell
 
 WORKBOOK_ROWS = 50_000
 
@@ -52,11 +52,7 @@ def export_workbooks(
     lines = silver.where(F.col("brand").isin(sheets.names)).select(*REPORT_COLUMNS, "date_reported")
     deliveries = stash(_deliveries(lines, market_rates, workbook_rows))
     part = F.pmod(F.xxhash64(*BUSINESS_KEY), "parts") + 1
-    cells = [
-        number_cell(F.col(name)) if name in _NUMBERS else text_cell(F.col(name).cast(TEXT))
-        for name in REPORT_COLUMNS
-    ]
-    header = sheet_row(*[text_cell(F.lit(name)) for name in REPORT_HEADER])
+    header = xlsx_writer.header_row(REPORT_HEADER)
     markup = F.concat(header, F.array_join(F.sort_array(F.collect_list("markup")), ""))
     brand_sheets = F.collect_list(F.array("brand", "markup"))
     workbook = [*deliveries.columns, "part"]
@@ -65,7 +61,7 @@ def export_workbooks(
         .withColumn("part", part)
         # Shuffled once, before the rows grow into markup.
         .repartition(*workbook)
-        .withColumn("markup", sheet_row(*cells))
+        .withColumn("markup", xlsx_writer.sheet_row(*map(_cell, REPORT_COLUMNS)))
         .groupBy(*workbook, "brand")
         .agg(markup.alias("markup"), F.count("*").alias("rows"))
         .groupBy(workbook)
@@ -74,7 +70,7 @@ def export_workbooks(
     )
 
     def packed(path: str, named_markup: list[list[str]], rows: int) -> Iterator[tuple]:
-        yield path, pack_workbook(dict(sorted(named_markup))), len(named_markup), rows
+        yield path, xlsx_writer.pack_workbook(dict(sorted(named_markup))), len(named_markup), rows
 
     store = FileStore(silver.sparkSession, store_root)
     written = store.write(flat_map(workbooks, packed, _PACKED))
@@ -100,6 +96,11 @@ def _deliveries(lines: DataFrame, market_rates: DataFrame, workbook_rows: int) -
     )
 
 
+def _cell(name: str) -> Column:
+    render = xlsx_writer.number_cell if name in _NUMBERS else xlsx_writer.text_cell
+    return render(F.col(name).cast(TEXT))
+
+
 def _file_path() -> Column:
     tag = F.when(F.col("parts") > 1, F.concat(F.lit("P"), F.col("part").cast(TEXT)))
     name = F.concat_ws("_", "distributor_code", tag, date_key("date_reported"))

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from tallylake.operators.conform import conform
-from tallylake.schemas import LONG, combined, record
+from tallylake.schemas import BYTES, LONG, TEXT, combined, record
 from tallylake.sources.filesystem import HadoopPath, glob_literal
 
 Counts = dict[str, int]
@@ -23,6 +22,7 @@ Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONLY_THESE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+_BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 
 
 def as_they_are(rows: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ class Table:
         return reader.parquet(*folders).select(self.schema.names)
 
     def files(self) -> DataFrame:
-        """The ``length`` and the partition of every data file. No file is opened."""
-        schema = combined(record(length=LONG), [self.schema[name] for name in self.partition_by])
+        """Every data file with its length and partition. Only asking for content opens one."""
+        schema = combined(_BINARY_FILE, [self.schema[name] for name in self.partition_by])
         if not self.folder.glob(f"{self.partition_by[0]}=*"):
             return self.spark.createDataFrame([], schema).limit(0)
-        return conform(self.spark.read.format("binaryFile").load(glob_literal(self.path)), schema)
+        return self.spark.read.format("binaryFile").schema(schema).load(glob_literal(self.path))
 
     def date_folders(self, dates: Collection[dt.date | None] | None = None) -> list[HadoopPath]:
         """The partition folders that exist, of the given dates or of all."""

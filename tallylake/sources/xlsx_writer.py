@@ -1,9 +1,10 @@
 """Writing Office Open XML workbooks. Spark renders the rows, and a task only zips them."""
 
 import io
+import json
 import zipfile
-from collections.abc import Mapping
-from xml.sax.saxutils import quoteattr
+from collections.abc import Mapping, Sequence
+from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ _NEEDS_ESCAPE = r"[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]"
 def text_cell(text: Column) -> Column:
     """The markup of a cell that holds any text exactly; an empty cell for null."""
     literal = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
-    escapes = F.lit([list(pair) for pair in _ESCAPES.items()])
+    escapes = F.from_json(F.lit(json.dumps(list(_ESCAPES.items()))), "array<array<string>>")
     escaped = F.aggregate(escapes, literal, lambda done, pair: F.replace(done, pair[0], pair[1]))
     content = F.when(text.rlike(_NEEDS_ESCAPE), escaped).otherwise(text)
     return _cell('<c t="inlineStr"><is><t xml:space="preserve">', content, "</t></is></c>")
@@ -40,6 +41,12 @@ def sheet_row(*cells: Column) -> Column:
     return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
 
 
+def header_row(names: Sequence[str]) -> Column:
+    """The markup of a row of column names."""
+    cells = [f'<c t="inlineStr"><is><t>{escape(name)}</t></is></c>' for name in names]
+    return sheet_row(F.lit("".join(cells)))
+
+
 def pack_workbook(sheets: Mapping[str, str]) -> bytes:
     """A workbook file from the markup of each sheet's rows. Equal input gives equal bytes."""
     places = [f"xl/worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]

@@ -36,12 +36,15 @@ def ingest_bronze(
     def load(batch: DataFrame, batch_id: int) -> None:
         token, now = batch_token(batch, batch_id), utc_now()
         checks = lake.header_checks(token)
-        with csv_files.open_csv(batch) as files:
-            side_by_side(
-                batch.sparkSession,
-                lambda: check_headers(files.headers, checks),
-                lambda: lake.bronze.append_once(bronze_rows(files, sheets, now), token),
-            )
+        # A replay must not check the files again, since they may be archived by now.
+        if not (checks.folder / "_LOADED").exists():
+            with csv_files.open_csv(store, batch) as files:
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: check_headers(files.headers, checks),
+                    lambda: lake.bronze.append_once(bronze_rows(files, sheets, now), token),
+                )
+            (checks.folder / "_LOADED").create()
         if archive:
             loaded = conform(checks.read().where("accepted"), LISTING)
             archive_inputs(store.spark, store.root, now.date(), listing=loaded)

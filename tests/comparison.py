@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from tallylake.sources.snapshot import TABLES, table_path
 
 
-def run_sql(data_dir: str, statement: str, **frames: pa.Table) -> pa.Table:
-    """Run a statement with the snapshot's tables, and any given ones, as views."""
+def run_sql(snapshot: str, statement: str, **frames: pa.Table) -> pa.Table:
+    """Run a statement with the snapshot's tables as views. Given ones add to or replace them."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
+            path = Path(table_path(snapshot, name))
+            if path.exists() and name not in frames:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         for name, frame in frames.items():
@@ -23,9 +23,16 @@ def run_sql(data_dir: str, statement: str, **frames: pa.Table) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def sql_rows(snapshot: str, statement: str) -> list[tuple]:
+    """The result of a statement as tuples."""
+    return list(zip(*[column.to_pylist() for column in run_sql(snapshot, statement).columns]))
+
+
+def assert_matches_sql(
+    actual: DataFrame, snapshot: str, statement: str, **frames: pa.Table
+) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by rounding."""
-    found, expected = _flat(actual.toArrow()), _flat(run_sql(data_dir, statement))
+    found, expected = _flat(actual.toArrow()), _flat(run_sql(snapshot, statement, **frames))
     assert _signature(found) == _signature(expected)
     assert found.num_rows == expected.num_rows
     found, expected = _sorted(found), _sorted(expected)

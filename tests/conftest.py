@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tallylake.plans.lake import Lake
 from tallylake.session import build_session
+from tests.builders import Folder, write_dimensions
+from tests.odd_rows import write_empty_snapshot, write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -13,10 +16,15 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the JVM's optimising compiler would only take time from the tests.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    # A task may fail once, as it would on a cluster that loses an executor.
+    # No result may depend on the time zone. A task may fail once, as on losing an executor.
     session = build_session("tests", "local[*,2]", settings)
     yield session
     session.stop()
@@ -40,16 +48,39 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture(scope="session")
-def small_snapshot():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+@pytest.fixture
+def store(tmp_path):
+    return Folder(tmp_path / "store")
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
 
 
 @pytest.fixture(scope="session")
-def snapshot():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def dimension_tables(tmp_path_factory):
+    return write_dimensions(tmp_path_factory.mktemp("dimensions"))
 
 
 @pytest.fixture(scope="session")
-def large_snapshot():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def snapshots(tmp_path_factory):
+    """The given snapshots, a small one spoiled with odd rows, and one without any rows."""
+    given, made = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("snapshots")
+    return {
+        "small": str(given / "sf0.001"),
+        "usual": str(given / "sf0.01"),
+        "large": str(given / "sf0.1"),
+        "odd": write_odd_snapshot(str(given / "sf0.001"), made / "odd"),
+        "empty": write_empty_snapshot(made / "empty"),
+    }
+
+
+@pytest.fixture(params=["usual", "odd"])
+def snapshot(request, snapshots):
+    return snapshots[request.param]
+
+
+@pytest.fixture(params=["usual", "odd", "large"])
+def any_snapshot(request, snapshots):
+    return snapshots[request.param]

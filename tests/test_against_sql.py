@@ -1,22 +1,55 @@
-"""Every query that has SQL beside it returns what DuckDB makes of that SQL."""
+"""Every query that has SQL beside it returns what DuckDB makes of that SQL, and every query
+bears empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from tallylake.errors import NoInputError
 from tallylake.reports import snapshot_queries
 from tests.comparison import assert_matches_sql
 
+QUERIES = snapshot_queries()
+NEED_ROWS = ("silver_full_load", "bronze_quality_gate")
 
-def _statement(query):
-    module = import_module(query.__module__.replace(".queries", ".sql"))
-    return getattr(module, query.__name__.upper(), None)
 
+def statement_of(name):
+    module = import_module(QUERIES[name].__module__.replace(".queries", ".sql"))
+    return getattr(module, name.upper(), None)
 
-STATED = {name: query for name, query in snapshot_queries().items() if _statement(query)}
 
+CASES = [
+    *[(name, rows) for rows in ("usual", "odd") for name in QUERIES if statement_of(name)],
+    *[(name, "empty") for name in QUERIES],
+]
 
-@pytest.mark.parametrize("name", STATED)
-def test_usual_rows(spark, snapshot, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, snapshot), snapshot, _statement(query))
+
+def check(spark, name, rows, snapshot):
+    if rows != "empty":
+        assert_matches_sql(QUERIES[name](spark, snapshot), snapshot, statement_of(name))
+    elif name in NEED_ROWS:
+        with pytest.raises(NoInputError):
+            QUERIES[name](spark, snapshot)
+    else:
+        assert QUERIES[name](spark, snapshot).collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, snapshots):
+    """The selected cases, run a few at a time because one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.parent is request.node]
+    selected = [test.callspec.params for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["rows"]): pool.submit(
+            check, spark, case["name"], case["rows"], snapshots[case["rows"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "rows"), CASES)
+def test_query(outcomes, name, rows):
+    outcomes[name, rows].result()
