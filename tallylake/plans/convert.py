@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tallylake.functions import paths
 from tallylake.operators.conform import with_values
 from tallylake.operators.joins import attach, flag_matches
+from tallylake.operators.layout import as_they_are
 from tallylake.plans.file_report import FAILED, FileReport, conclude, outcome_counts
 from tallylake.schemas import REPORT_COLUMNS
 from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
 from tallylake.sources import workbooks
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import Counts, PublishedTable, as_they_are
+from tallylake.sources.tables import Counts, PublishedTable
 
 _SHEET_KEY = ["file_path", "sheet"]
 

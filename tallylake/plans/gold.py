@@ -11,11 +11,12 @@ from tallylake.functions.dates import query_time, time_literal
 from tallylake.functions.measures import value_of
 from tallylake.operators.conform import nest, nested_schema
 from tallylake.operators.joins import Dimension, fits_broadcast, star_join
+from tallylake.operators.layout import as_they_are, evenly, rows_per_date
 from tallylake.plans.dimensions import count_repeated_keys, read_dimensions, with_date_code
 from tallylake.plans.lake import silver_table
 from tallylake.schemas import DIMENSIONS, LONG, SILVER, TIME, combined, record
 from tallylake.session import side_by_side
-from tallylake.sources.tables import Counts, PublishedTable, Table, as_they_are
+from tallylake.sources.tables import Counts, PublishedTable, Table
 from tallylake.sources.warehouse import PARQUET, Warehouse
 
 log = logging.getLogger(__name__)
@@ -124,7 +125,7 @@ def gold_rows(
     large = [dimension for dimension in dimensions if dimension not in small]
     facts = star_join(with_date_code(silver), large)
     if large or not by_date:
-        facts = facts.hint("rebalance", _PARTITION)
+        facts = _by_date(facts, silver)
     enriched = star_join(facts, small)
     derived = {
         "sale_value": value_of("sale_units"),
@@ -134,6 +135,12 @@ def gold_rows(
     return nest(enriched.withColumns(derived), _STORED_LAYOUT)
 
 
+def _by_date(facts: DataFrame, silver: DataFrame) -> DataFrame:
+    if facts.isStreaming:
+        return facts.hint("rebalance", _PARTITION)
+    return evenly(rows_per_date(silver))(facts)
+
+
 def refresh_gold(
     spark: SparkSession,
     silver_root: str,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import time_literal
 from tallylake.operators.dedup import keep_latest
+from tallylake.operators.layout import rows_per_date
 from tallylake.plans.silver import silver_rows
 from tallylake.schemas import BUSINESS_KEY, FIGURES, PRECEDENCE
-from tallylake.sources.tables import distinct_dates
 
 
 def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
 
     A new file name or load time alone is no change.
     """
-    dates = distinct_dates(bronze)
+    dates = rows_per_date(bronze)
     date = F.col("date_reported")
     touched = date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import paths
 from tallylake.functions.dates import report_date_of, utc_now
+from tallylake.operators.layout import rows_per_date
 from tallylake.plans.archive import archive_inputs
 from tallylake.plans.bronze import FOLDER_STEP, load_bronze
 from tallylake.plans.convert import convert_workbooks
@@ -16,7 +17,7 @@ from tallylake.plans.lake import Lake
 from tallylake.plans.silver import merge_into_silver
 from tallylake.settings import BrandSheets
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import Counts, distinct_dates
+from tallylake.sources.tables import Counts
 from tallylake.sources.warehouse import PARQUET, Warehouse
 
 
@@ -75,7 +76,8 @@ def run_nightly(
 
 
 def _report_dates(listing: DataFrame) -> list[dt.date | None]:
-    return distinct_dates(listing.withColumn("date_reported", report_date_of(paths.file_name())))
+    dated = listing.withColumn("date_reported", report_date_of(paths.file_name()))
+    return list(rows_per_date(dated))
 
 
 def _next_load_time(lake: Lake, dates: Collection[dt.date | None] | None) -> dt.datetime:

@@ -13,10 +13,11 @@ from tallylake.functions.measures import total
 from tallylake.functions.text import clean_code, clean_text
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.joins import lookup
+from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BUSINESS_KEY, LOADED_LINE, PRECEDENCE, SILVER
 from tallylake.scratch import stash
-from tallylake.sources.tables import Counts, Table, distinct_dates
+from tallylake.sources.tables import Counts, Table
 
 _FREE_TEXT = ("brand", "model")
 _CODES = ("currency", "distributor_code", "retailer_code", "store_code")
@@ -82,10 +83,10 @@ def _best_rows(bronze: DataFrame, rules: SilverRules) -> DataFrame:
 
 def write_silver(bronze: DataFrame, silver: Table, rules: SilverRules = SilverRules()) -> Counts:
     """Replace the silver dates that occur in ``bronze`` by what these rows alone give."""
-    before = Observation()
+    before, into_files = Observation(), evenly(rows_per_date(bronze))
 
     def arrange(best: DataFrame) -> DataFrame:
-        observed = best.hint("rebalance", "date_reported").observe(
+        observed = into_files(best).observe(
             before,
             total("bronze_rows").alias("bronze_rows"),
             F.count_if(~F.col("in_force")).alias("withdrawn_keys"),
@@ -136,14 +137,15 @@ def merge_into_silver(bronze: DataFrame, silver: Table, key: Sequence[str] = BUS
         "kept": F.count_if("is_stored"),
     }
     silver.recover()
-    dates = distinct_dates(bronze)
-    stored = silver.read(dates)
+    sizes = rows_per_date(bronze)
+    stored = silver.read(sizes)
     # Dates that hold nothing yet have nothing to lose, and need no safety copy.
     if stored.inputFiles():
-        counts = silver.rewrite_partitions(stored, merged, **outcomes)
+        into_files = evenly(sizes + rows_per_date(stored))
+        counts = silver.rewrite_partitions(stored, merged, into_files, **outcomes)
     else:
-        counts = silver.overwrite_partitions(merged(stored), **outcomes)
-    return Merge(dates, {**counts, "dates": len(dates)})
+        counts = silver.overwrite_partitions(merged(stored), evenly(sizes), **outcomes)
+    return Merge(list(sizes), {**counts, "dates": len(sizes)})
 
 
 def upsert_silver(

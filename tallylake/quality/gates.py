@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.errors import CountMismatchError, NoInputError
 from tallylake.functions.measures import total
 from tallylake.operators.joins import lookup
+from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.schemas import BRONZE, BUSINESS_KEY
 from tallylake.session import side_by_side
 from tallylake.sources.tables import Counts, PublishedTable, publish
@@ -58,12 +59,14 @@ def run_gate(bronze: DataFrame, target_root: str, max_bad_share: float = 0.01) -
 
     Failed loads are held back whole and logged. The findings are the metrics.
     """
-    if bronze.isEmpty():
+    sizes = rows_per_date(bronze)
+    if not sizes:
         raise NoInputError("there are no bronze rows to check")
     metrics = publish(load_metrics(bronze, max_bad_share), f"{target_root}/load_metrics")
     failed = metrics.where(~F.col("passed"))
     accepted = lookup(bronze, failed.select(_LOAD), _LOAD, "anti")
-    written = _passed_table(bronze.sparkSession, f"{target_root}/accepted").replace(accepted)
+    passed = _passed_table(bronze.sparkSession, f"{target_root}/accepted")
+    written = passed.replace(accepted, evenly(sizes))
     for load in failed.orderBy(F.desc("load_timestamp")).take(_LOGGED_LOADS):
         log.warning("load held back: %s", load.asDict())
     held = failed.agg(F.count("*").alias("held_loads"), total("row_count").alias("held_rows"))
@@ -97,15 +100,15 @@ def run_quarantine(bronze: DataFrame, target_root: str) -> Screening:
     spark, judged, is_valid = bronze.sparkSession, with_reasons(bronze), F.col("reasons") == ""
     passed = _passed_table(spark, f"{target_root}/valid")
     quarantine = PublishedTable(spark, f"{target_root}/quarantine", judged.schema)
-    valid, held, expected = side_by_side(
+    sizes = rows_per_date(bronze)
+    valid, held = side_by_side(
         spark,
-        lambda: passed.replace(judged.where(is_valid))["rows"],
+        lambda: passed.replace(judged.where(is_valid), evenly(sizes))["rows"],
         lambda: quarantine.replace(judged.where(~is_valid))["rows"],
-        bronze.count,
     )
     log.info("quarantine: %d valid rows, %d held", valid, held)
-    if valid + held != expected:
-        raise CountMismatchError(f"{valid} valid and {held} held rows, but {expected} came in")
+    if valid + held != sizes.total():
+        raise CountMismatchError(f"{valid} valid and {held} held rows of {sizes.total()}")
     return Screening(quarantine.read(), {"valid_rows": valid, "held_rows": held})
 
 

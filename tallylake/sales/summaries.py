@@ -8,7 +8,7 @@ from tallylake.functions.measures import ratio, total, value_of
 from tallylake.operators.conform import with_values
 from tallylake.operators.joins import attach, lookup
 from tallylake.plans.dimensions import with_date_code
-from tallylake.scratch import checkpoint
+from tallylake.scratch import stash
 
 CHAIN_LEVELS = ("market_code", "distributor_code", "retailer_code", "store_code")
 SPECIFICATIONS = ("ram_gb", "refresh_rate_hz", "processor_chipset", "launch_year")
@@ -48,7 +48,7 @@ def chain_rollup(silver: DataFrame) -> DataFrame:
     per_product = silver.groupBy(*CHAIN_LEVELS, "ean_code").agg(
         F.count("*").alias("rows"), F.sum("sale_units").alias("units")
     )
-    totals = checkpoint(
+    totals = stash(
         per_product.rollup(*CHAIN_LEVELS).agg(
             (len(CHAIN_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
             total("rows").alias("row_count"),
@@ -61,7 +61,7 @@ def chain_rollup(silver: DataFrame) -> DataFrame:
         F.slice(path, 1, F.col("depth")).alias("parent"), F.col("units_sold").alias("parent_units")
     )
     parent = F.when(F.col("depth") > 0, F.slice(path, 1, F.col("depth") - 1))
-    return attach(totals.withColumn("parent", parent), parents, ["parent"]).select(
+    return lookup(totals.withColumn("parent", parent), parents, ["parent"]).select(
         "depth",
         *CHAIN_LEVELS,
         "row_count",

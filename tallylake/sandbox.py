@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.errors import JobError
 from tallylake.operators.conform import union_by_name, with_values
 from tallylake.operators.joins import attach
+from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.plans.compaction import into_numbered_files
 from tallylake.plans.lake import Lake
 from tallylake.plans.silver import with_market_code
@@ -50,7 +51,8 @@ class Sandbox:
 
     def restore_bronze(self) -> None:
         """Store the snapshot's bronze rows as the lake's bronze."""
-        self.lake.bronze.append(self.table("bronze_rows"))
+        rows = self.table("bronze_rows")
+        self.lake.bronze.append(rows, evenly(rows_per_date(rows)))
 
     def restore_bronze_loads(self) -> None:
         """Store bronze as its loads left it: one file per partition and load."""
@@ -72,4 +74,5 @@ class Sandbox:
         other dates to the same rule.
         """
         rows = self.table("silver_rows")
-        self.lake.silver.append(with_market_code(rows) if derive_market else rows)
+        rows = with_market_code(rows) if derive_market else rows
+        self.lake.silver.append(rows, evenly(rows_per_date(rows)))

@@ -13,23 +13,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tallylake.operators.layout import Arrangement, as_they_are
 from tallylake.schemas import BYTES, LONG, TEXT, combined, record
 from tallylake.sources.filesystem import HadoopPath, glob_literal
 
 Counts = dict[str, int]
-# Decides which task, and so which file, each row goes to.
-Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONLY_THESE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 _BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 
 
-def as_they_are(rows: DataFrame) -> DataFrame:
-    """The arrangement for rows that already lie together by partition: no shuffle."""
-    return rows
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, optionally in partition folders of which the last is a date."""
@@ -159,7 +153,7 @@ class Table:
         mode: str,
         **options: str,
     ) -> Counts:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        # For rows of unknown size: one file for a small partition, many tasks for a large one.
         arranged = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
         # Observed in the writing stage, where Spark counts a retried task only once.
         observation = Observation()
@@ -222,8 +216,3 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = PublishedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
-
-
-def distinct_dates(rows: DataFrame, column: str = "date_reported") -> list[dt.date | None]:
-    """The date partitions that rows belong to. The calendar bounds their number, not the data."""
-    return [row[0] for row in rows.select(column).distinct().collect()]

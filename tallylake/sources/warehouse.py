@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources.tables import Counts, PublishedTable, as_they_are
+from tallylake.operators.layout import as_they_are
+from tallylake.sources.tables import Counts, PublishedTable
 
 
 class Warehouse(Protocol):

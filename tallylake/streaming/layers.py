@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.functions.dates import utc_now
 from tallylake.operators.conform import conform
 from tallylake.operators.joins import Dimension
+from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.plans.archive import archive_inputs
 from tallylake.plans.bronze import bronze_rows, check_headers
 from tallylake.plans.gold import gold_rows
@@ -39,10 +40,11 @@ def ingest_bronze(
         # A replay must not check the files again, since they may be archived by now.
         if not (checks.folder / "_LOADED").exists():
             with csv_files.open_csv(store, batch) as files:
+                rows = bronze_rows(files, sheets, now)
                 side_by_side(
                     batch.sparkSession,
                     lambda: check_headers(files.headers, checks),
-                    lambda: lake.bronze.append_once(bronze_rows(files, sheets, now), token),
+                    lambda: lake.bronze.append_once(rows, token, evenly(rows_per_date(rows))),
                 )
             (checks.folder / "_LOADED").create()
         if archive:

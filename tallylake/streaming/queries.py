@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.measures import total
+from tallylake.operators.layout import as_they_are
 from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import GOLD_LAYOUT, gold_feed
 from tallylake.plans.queries import RUN_TIME
 from tallylake.sandbox import Sandbox
 from tallylake.sources.snapshot import Snapshot, read_brand_sheets
-from tallylake.sources.tables import Table, as_they_are
+from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
 from tallylake.streaming.runner import StreamRun
 

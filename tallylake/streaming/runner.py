@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallylake.operators.dedup import keep_latest
+from tallylake.operators.layout import as_they_are
 from tallylake.schemas import LONG, combined, record
-from tallylake.sources.tables import Table, as_they_are
+from tallylake.sources.tables import Table
 
 
 @dataclass(frozen=True)

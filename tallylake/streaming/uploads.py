@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.functions import paths
 from tallylake.functions.dates import epoch_micros
 from tallylake.operators.conform import with_values
+from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, record
-from tallylake.sources.tables import Table, distinct_dates
+from tallylake.sources.tables import Table
 from tallylake.streaming.runner import ChangeLog, StreamRun
 
 _HOURLY_UPLOADS = record(
@@ -73,8 +74,9 @@ def watch_conversions(
     reach = [dt.timedelta(days) for days in range(math.ceil(within / dt.timedelta(days=1)) + 1)]
 
     def update(batch: DataFrame, _: int) -> None:
-        seen.append(batch)
-        affected = {day - step for day in distinct_dates(batch, "day") for step in reach}
+        sizes = rows_per_date(batch, "day")
+        seen.append(batch, evenly(sizes, "day"))
+        affected = {day - step for day in sizes for step in reach}
         nearby = seen.read({day + step for day in affected for step in reach})
         matched = _match_outputs(nearby, within)
         outcomes.overwrite_partitions(matched.where(F.col("day").isin(sorted(affected))))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import fits_broadcast, lookup
+from tallylake.operators.layout import evenly
 from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import gold_rows
 from tallylake.reports import snapshot_queries
 from tallylake.sources.snapshot import read_table
-from tests.builders import DAY, Folder, line, silver, values
+from tests.builders import DAY, line, silver, values
 
 # The most shuffles that each of these one-pass reports may take.
 SHUFFLES = {
@@ -94,10 +95,11 @@ def test_a_table_beyond_the_broadcast_limit_is_salted(spark, configure):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3_500
 
 
-def test_a_hot_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
-    barcodes = F.explode(F.sequence(F.lit(1), F.lit(60_000).cast("long")))
-    rows = silver(spark, line()).withColumn("ean_code", barcodes).repartition(8)
-    lake.silver.append(rows.withColumn("date_reported", F.when(F.col("ean_code") > 50, DAY)))
-    assert len(Folder(lake.silver.path).files(f"*={DAY}/part-*")) > 1
-    assert len(Folder(lake.silver.path).files("*=__*/part-*")) == 1
+def test_a_hot_date_gets_equal_files_and_a_small_one_a_single_file(spark, lake):
+    barcodes = F.explode(F.sequence(F.lit(1), F.lit(3_000).cast("long")))
+    rows = silver(spark, line()).withColumn("ean_code", barcodes)
+    rows = rows.withColumn("date_reported", F.when(F.col("ean_code") > 600, DAY))
+    lake.silver.append(rows, evenly({DAY: 60_000_000, None: 600}))
+    files = lake.silver.read().groupBy("date_reported", "_metadata.file_name").count().collect()
+    assert [rows for day, _, rows in files if day is None] == [600]
+    assert [150 < rows < 250 for day, _, rows in files if day == DAY] == [True] * 12

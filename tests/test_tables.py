@@ -7,10 +7,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallylake.errors import CountMismatchError
+from tallylake.operators.layout import as_they_are
 from tallylake.plans.compaction import compact
 from tallylake.schemas import SILVER
 from tallylake.sources.filesystem import HadoopPath
-from tallylake.sources.tables import PublishedTable, Table, as_they_are
+from tallylake.sources.tables import PublishedTable, Table
 from tests.builders import DAY, NEXT_DAY, Folder, bronze, line, silver, values
 from tests.failures import Stopped, stop_inside_overwrite
 
