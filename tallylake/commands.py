@@ -50,10 +50,11 @@ def build_silver(
     key: tuple[str, ...] = BUSINESS_KEY,
     clean: bool = False,
     whole_files: bool = False,
+    brand_folders: tuple[str, ...] = (),
 ) -> Counts:
     """Rebuild silver from bronze: every date that bronze holds, or one."""
     rules = silver.SilverRules(key, clean, whole_files)
-    return silver.build_silver(env.spark, env.lake.root, run_id, date, rules)
+    return silver.build_silver(env.spark, env.lake.root, run_id, date, rules, brand_folders)
 
 
 def merge_silver(

@@ -30,7 +30,9 @@ def iso_date(text: ColumnLike) -> Column:
 
 def date_key(date: ColumnLike) -> Column:
     """A date as yyyyMMdd text."""
-    return F.date_format(date, "yyyyMMdd")
+    # Printing a number costs a fraction of formatting a date.
+    as_number = F.when(F.year(date).between(1_000, 9_999), date_code(date).cast("string"))
+    return as_number.otherwise(F.date_format(date, "yyyyMMdd"))
 
 
 def date_code(date: ColumnLike) -> Column:
@@ -55,10 +57,14 @@ def time_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def in_utc(instant: ColumnLike) -> Column:
+    """A timestamp with zone as a UTC time without, whatever the session's time zone."""
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(dt.timedelta(microseconds=1))
+
+
 def query_time() -> Column:
-    """When the query, or the batch of a stream, began, as a UTC time without zone."""
-    elapsed = F.unix_micros(F.current_timestamp()) * F.lit(dt.timedelta(microseconds=1))
-    return time_literal(_EPOCH) + elapsed
+    """When the query, or the batch of a stream, began."""
+    return in_utc(F.current_timestamp())
 
 
 def epoch_micros(time: ColumnLike) -> Column:

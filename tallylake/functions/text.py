@@ -10,9 +10,9 @@ from tallylake.functions import ColumnLike, as_column
 # A comma and the field after it: quoted as in RFC 4180 (group 1) or bare (group 2).
 _CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
-_SPACE_LIKE = r"[\t\n\r\u00a0]"
-# Control characters, zero-width space, byte-order mark and the replacement character.
-_INVISIBLE = r"[\u0000-\u001F\u007F-\u009F\u200b\ufeff\ufffd]"
+_SPACES = r"[ \t\n\r\u00a0]+"
+# The other control characters, zero-width space, byte-order mark and the replacement character.
+_INVISIBLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F\u200b\ufeff\ufffd]"
 
 
 def csv_fields(line: ColumnLike) -> Column:
@@ -34,18 +34,20 @@ def empty_to_null(text: ColumnLike) -> Column:
 
 def clean_text(text: ColumnLike) -> Column:
     """Text without invisible characters and surplus spaces; null if nothing is left."""
-    visible = F.regexp_replace(F.regexp_replace(text, _SPACE_LIKE, " "), _INVISIBLE, "")
-    cleaned = empty_to_null(F.trim(F.regexp_replace(visible, " {2,}", " ")))
-    return _unless_matching(text, r"\A[!-~]++(?: [!-~]++)*+\z", cleaned)
+    return _unless_matching(text, r"\A[!-~]++(?: [!-~]++)*+\z", _tidied(text))
 
 
 def clean_code(text: ColumnLike) -> Column:
     """A cleaned code with a-z in upper case. Other letters stay as they are."""
-    cleaned = F.translate(clean_text(text), string.ascii_lowercase, string.ascii_uppercase)
+    cleaned = F.translate(_tidied(text), string.ascii_lowercase, string.ascii_uppercase)
     return _unless_matching(text, r"\A[A-Z0-9]+\z", cleaned)
 
 
+def _tidied(text: ColumnLike) -> Column:
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _INVISIBLE, ""), _SPACES, " "))
+
+
 def _unless_matching(text: ColumnLike, already_clean: str, cleaned: Column) -> Column:
-    """Nearly all values are clean, and one match costs less than three replacements."""
+    """Nearly all values are clean, and one match costs less than the replacements."""
     text = as_column(text)
-    return F.when(text.rlike(already_clean), text).otherwise(cleaned)
+    return empty_to_null(F.when(text.rlike(already_clean), text).otherwise(cleaned))

@@ -50,7 +50,7 @@ def workbook_sheet_audit(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The missing, unexpected, unmapped, damaged and empty sheets of each landed workbook."""
     workbooks = read_table(spark, snapshot, "landing_files").where(paths.is_convertible())
     sheets = read_brand_sheets(spark, snapshot)
-    return contents.audit_sheets(deal_out(workbooks, "file_path"), sheets)
+    return contents.audit_sheets(_on_all_cores(workbooks), sheets)
 
 
 def csv_header_check(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
@@ -94,4 +94,10 @@ def stale_file_detection(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
 def _loadable_files(spark: SparkSession, snapshot: Snapshot) -> csv_files.CsvFiles:
     folders = read_brand_sheets(spark, snapshot).folders
     loadable = read_table(spark, snapshot, "csv_files").where(paths.is_loadable(folders))
-    return csv_files.CsvContents(deal_out(loadable, "file_path"))
+    return csv_files.CsvContents(_on_all_cores(loadable))
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """File contents are shuffled only if their table is too small to be scanned in parallel."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if len(files.inputFiles()) >= cores else deal_out(files, "file_path")

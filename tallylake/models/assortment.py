@@ -10,7 +10,7 @@ from tallylake.functions.hashing import row_hash
 from tallylake.operators.conform import union_by_name, with_values
 from tallylake.operators.factors import fit_factors
 from tallylake.operators.itemsets import frequent_itemsets
-from tallylake.operators.joins import attach, flag_matches
+from tallylake.operators.joins import attach, flag_matches, lookup
 from tallylake.operators.ranking import top_per_group
 from tallylake.scratch import checkpoint, stash
 from tallylake.session import collect_few
@@ -89,7 +89,7 @@ def backtest_recommendations(
     One row for the model, and one for recommending the same best sellers to everyone.
     """
     carried = stash(_carried(silver))
-    sold = carried.where("sells").join(catalogue, _PRODUCT, "semi")
+    sold = lookup(carried.where("sells"), catalogue, _PRODUCT, "semi")
     drawn = top_per_group(sold, ["store_code"], [row_hash(SERIES, seed), "brand"], 2, "draw")
     hidden = stash(drawn.where(F.col("draw") == 2).select(SERIES))
     shown = stash(carried.join(hidden, SERIES, "anti"))
@@ -118,7 +118,7 @@ def _carried(silver: DataFrame) -> DataFrame:
 
 
 def _recommend(carried: DataFrame, catalogue: DataFrame, count: int, prior: float) -> DataFrame:
-    sold = carried.where("sells").join(catalogue.select(*_PRODUCT, "model"), _PRODUCT)
+    sold = lookup(carried.where("sells"), catalogue.select(*_PRODUCT, "model"), _PRODUCT, "inner")
     brand = Window.partitionBy("brand")
     products = stash(
         sold.groupBy(*_PRODUCT, "model")
@@ -132,7 +132,7 @@ def _recommend(carried: DataFrame, catalogue: DataFrame, count: int, prior: floa
     known = F.col("sells") & F.col("usual_level").isNotNull()
     above_usual = F.when(known, F.col("level") - F.col("usual_level"))
     stores = (
-        carried.join(products, _PRODUCT, "left")
+        lookup(carried, products, _PRODUCT)
         .groupBy("store_code")
         .agg(
             F.count("*").alias("range_size"),

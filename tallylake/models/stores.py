@@ -26,8 +26,8 @@ def similar_stores(
 ) -> DataFrame:
     """Each store's peers in any market, by the cosine of their units sold per barcode.
 
-    For at least the share ``coverage`` of stores, every peer is within ``tolerance`` of the best
-    possible at its rank.
+    An audit makes sure that the share ``coverage`` of the peers is within ``tolerance`` of the best
+    possible at their rank.
     """
     profiles = (
         with_values(silver, "store_code", "ean_code")

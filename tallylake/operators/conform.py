@@ -5,9 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from tallylake.functions.casts import whole_number
+from tallylake.functions.dates import in_utc
+from tallylake.schemas import TIME
 
 # Output name -> source column, None for an empty text placeholder, or a layout for a struct.
 Layout = Mapping[str, "str | None | Layout"]
@@ -28,6 +30,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             return F.col(found.name)
         if isinstance(found.dataType, StringType) and isinstance(wanted.dataType, IntegralType):
             return whole_number(found.name, wanted.dataType)
+        if isinstance(found.dataType, TimestampType) and wanted.dataType == TIME:
+            return in_utc(found.name)
         return F.col(found.name).try_cast(wanted.dataType)
 
     return rows.select(*[conformed(field).alias(field.name) for field in schema])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.conform import union_by_name
+from tallylake.operators.joins import lookup
 from tallylake.scratch import checkpoint, stash
 
 
@@ -26,7 +27,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
 
     levels = [frequent(members.select(F.array("item").alias("items"), F.lit(1).alias("baskets")))]
     baskets = (
-        members.join(levels[0].select(F.col("items")[0].alias("item")), "item", "semi")
+        lookup(members, levels[0].select(F.col("items")[0].alias("item")), ["item"], "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .groupBy("later")
@@ -36,7 +37,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
     for _ in range(2, max_size + 1):
         sets = _extended(sets)
         levels.append(frequent(sets))
-        sets = sets.where(F.size("later") > 0).join(levels[-1].select("items"), "items", "semi")
+        growing = sets.where(F.size("later") > 0)
+        sets = lookup(growing, levels[-1].select("items"), ["items"], "semi")
     return union_by_name(*levels)
 
 

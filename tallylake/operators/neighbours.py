@@ -1,14 +1,16 @@
-"""Nearest neighbours by cosine among sparse positive vectors, with a proven error bound.
+"""Nearest neighbours by cosine among sparse positive vectors, with a measured error.
 
-1. Vectors are sorted by their heaviest features and compared within consecutive blocks. That is
-   linear work, and gives each vector a bar: the similarity of its last neighbour so far.
-2. A vector is then sent only to those places where something could still beat its bar by more
-   than the tolerance. The more vectors there are, the higher the bars, and the less is left to do.
+1. Vectors are sorted by their heaviest features in a few ways, and compared within consecutive
+   blocks. That is linear work, and nearly always finds neighbours close to the best.
+2. An exact search sends a vector to all places where something could still beat its last
+   neighbour by more than the tolerance. It runs for the vectors that are short of neighbours, and
+   for a random audit. If the audit shows that the blocks missed too much, it runs for all.
 
 Blocks have a fixed size however common a feature is. They are compared by matrix products, and
 only each vector's best matches leave a task.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -20,12 +22,18 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.joins import attach
 from tallylake.operators.ranking import top_per_group
-from tallylake.operators.tasks import ship_with_tasks
+from tallylake.operators.tasks import ship_with_tasks, task_count
 from tallylake.schemas import DOUBLE, TEXT, record
 from tallylake.scratch import checkpoint, stash
 
+log = logging.getLogger(__name__)
+
 BLOCK_VECTORS = 1024
+# Enough to measure a share near 95% to within about a point.
+AUDIT_VECTORS = 1000
 
+# Each sort treats this many of the heaviest features as a set, whatever their order.
+_LEADING_FEATURES = [1, 2, 3]
 _BLOCK_FEATURES = 1024
 _BANDS = 6
 _SLACK = 1e-9
@@ -39,30 +47,49 @@ def nearest_by_cosine(
     tolerance: float,
     coverage: float = 1.0,
     block: int = BLOCK_VECTORS,
+    audit: int = AUDIT_VECTORS,
 ) -> DataFrame:
     """From distinct (text id, whole-number feature, weight) rows: id, rank, peer and similarity.
 
     Every vector gets ``count`` peers, or all that share a feature with it, and every similarity
-    is the true cosine. For at least the share ``coverage`` of the vectors, each rank is within
-    ``tolerance`` of the true best. A tolerance of 0 with full coverage gives the exact answer.
+    is the true cosine. At least the share ``coverage`` of the rows, as measured on ``audit``
+    vectors, is within ``tolerance`` of the true best at its rank. Full coverage is proven and not
+    measured, so with a tolerance of 0 it gives the exact answer.
     """
     ship_with_tasks()
     vectors = stash(_unit_vectors(entries.toDF("id", "feature", "weight")))
-    found = checkpoint(_search_sorted_blocks(vectors, count, block))
-
-    bars = found.groupBy("id").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
-    unproven = F.col("bar") + tolerance < 1
-    full, open_ended = bars.agg(F.count("bar"), F.count_if(unproven)).first()
-    searching = unproven & F.lit(open_ended > (1 - coverage) * full)
-    to_beat = F.when(F.isnull("bar"), 0.0).when(searching, F.col("bar") + tolerance - _SLACK)
-    targets = vectors.join(bars, "id", "left").withColumn("to_beat", to_beat)
-
-    better = _search_cells(vectors, checkpoint(_cell_members(targets)), count, block)
-    matches = found.union(better).groupBy("id", "peer").agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(matches, ["id"], [F.desc("similarity"), "peer"], count, "rank")
+    size = vectors.count()
+    found = stash(_ranked(_search_sorted_blocks(vectors, size, count, block), count))
+    bars = found.where(F.col("rank") == count).select("id", F.col("similarity").alias("bar"))
+
+    def searched(chosen: Column) -> DataFrame:
+        to_beat = F.when(F.isnull("bar"), 0.0).when(chosen, F.col("bar") + tolerance - _SLACK)
+        targets = vectors.join(bars, "id", "left").withColumn("to_beat", to_beat)
+        better = _search_cells(vectors, checkpoint(_cell_members(targets)), count, block)
+        return _ranked(found.drop("rank").union(stash(better)), count)
+
+    if coverage < 1 and size > audit:
+        audited = F.xxhash64("id") / 2.0**64 + 0.5 < audit / size
+        best = searched(audited)
+        share = _share_within(found.where(audited), best.where(audited), tolerance)
+        log.info("audit of the blocks: %.1f%% of neighbours are within tolerance", 100 * share)
+        if share >= coverage:
+            return best
+    return searched(F.lit(True))
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    pairs = matches.groupBy("id", "peer").agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "peer"], count, "rank")
     return best.select("id", "rank", "peer", "similarity")
 
 
+def _share_within(found: DataFrame, best: DataFrame, tolerance: float) -> float:
+    ranks = found.join(best.withColumnRenamed("similarity", "best"), ["id", "rank"])
+    is_close = F.col("similarity") >= F.col("best") - tolerance - _SLACK
+    return ranks.agg(F.zeroifnull(F.avg(is_close.cast("int")))).first()[0]
+
+
 def _unit_vectors(entries: DataFrame) -> DataFrame:
     """Each vector's features and weights, heaviest first, and its length from each feature on."""
     weight = F.col("weight").cast("double")
@@ -82,14 +109,28 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     )
 
 
-def _search_sorted_blocks(vectors: DataFrame, count: int, block: int) -> DataFrame:
+def _search_sorted_blocks(vectors: DataFrame, size: int, count: int, block: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                members = pa.Table.from_batches([batch.slice(start, block)])
-                yield from _best_matches(members, members, count).to_batches()
-
-    in_order = vectors.drop("tails").orderBy(F.slice("features", 1, 4), "id")
+            for leading in pc.unique(batch["leading"]):
+                run = pa.table(batch.filter(pc.equal(batch["leading"], leading)))
+                for start in range(0, run.num_rows, block):
+                    members = run.slice(start, block)
+                    yield from _best_matches(members, members, count).to_batches()
+
+    leading = F.col("leading")
+    order = [
+        leading,
+        F.sort_array(F.slice("features", 1, leading)).alias("heaviest"),
+        F.slice("features", leading + 1, 3).alias("following"),
+        F.col("weights")[0].alias("top_weight"),
+        F.col("id"),
+    ]
+    copies = vectors.withColumn("leading", F.explode(F.lit(_LEADING_FEATURES)))
+    keyed = copies.select(*order, "features", "weights")
+    keys = keyed.columns[: len(order)]
+    tasks = min(size * len(_LEADING_FEATURES) // block + 1, task_count(vectors.sparkSession))
+    in_order = keyed.repartitionByRange(tasks, *keys).sortWithinPartitions(keys)
     return in_order.mapInArrow(search, _MATCHES)
 
 

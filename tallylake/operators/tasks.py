@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,10 @@ def deal_out(rows: DataFrame, *by: str) -> DataFrame:
     For small rows that stand for much work, such as file names: going by their size, adaptive
     execution would leave them all in one task.
     """
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    return max(configured, spark.sparkContext.defaultParallelism)

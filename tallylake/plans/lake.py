@@ -10,14 +10,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
+from tallylake.errors import FileTransferError
 from tallylake.functions.dates import utc_now
-from tallylake.schemas import BOOLEAN, BRONZE, LONG, SILVER, TEXT, TIME, record
+from tallylake.schemas import BOOLEAN, BRONZE, DATE, LONG, SILVER, TEXT, TIME, record
 from tallylake.sources.filesystem import HadoopPath
 from tallylake.sources.tables import Counts, Table
 
 log = logging.getLogger(__name__)
 
 HEADER_CHECKS = record(file_path=TEXT, header=TEXT, accepted=BOOLEAN)
+FILE_OUTCOMES = record(
+    run_id=TEXT,
+    stage=TEXT,
+    file_path=TEXT,
+    sheet=TEXT,
+    dest_path=TEXT,
+    status=TEXT,
+    detail=TEXT,
+    run_date=DATE,
+)
 RUN_LOG = record(
     run_id=TEXT,
     stage=TEXT,
@@ -56,6 +67,11 @@ class Lake:
         folder = f"{self.root}/header_checks" + (f"/load_id={load_id}" if load_id else "")
         return Table(self.spark, folder, HEADER_CHECKS)
 
+    @property
+    def file_outcomes(self) -> Table:
+        """What the conversion and the archiving of each nightly run did to each file."""
+        return Table(self.spark, f"{self.root}/file_outcomes", FILE_OUTCOMES, ("run_date",))
+
     def run_log(self) -> DataFrame:
         """One row per attempt at a stage, with its counts and outcome."""
         return self.spark.read.schema(RUN_LOG).json(f"{self.root}/runs")
@@ -70,6 +86,8 @@ class Lake:
             entry["outcome"] = "finished"
         except BaseException as error:
             entry.update(outcome="failed", error=f"{type(error).__name__}: {error}")
+            if isinstance(error, FileTransferError):
+                counts.update(error.counts)
             raise
         finally:
             entry.update(ended_at=utc_now().isoformat(), counts=counts)

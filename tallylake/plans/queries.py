@@ -232,14 +232,6 @@ def archive_resume_plan(
     return plan
 
 
-def archive_restore(spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE) -> DataFrame:
-    """Recovery drill: archive the waiting CSV files and bring them back; one row per file."""
-    box = Sandbox(spark, snapshot)
-    box.restore_files("csv_files")
-    archive.archive_inputs(spark, box.store.root, day)
-    return archive.restore_csv_files(spark, box.store.root).outcomes.drop("detail")
-
-
 def daily_run(spark: SparkSession, snapshot: Snapshot, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the whole nightly chain; control totals of gold by date, country, brand and currency."""
     box = Sandbox(spark, snapshot)

@@ -17,6 +17,7 @@ from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BUSINESS_KEY, LOADED_LINE, PRECEDENCE, SILVER
 from tallylake.scratch import stash
+from tallylake.sources.folders import read_brand_folders
 from tallylake.sources.tables import Counts, Table
 
 _FREE_TEXT = ("brand", "model")
@@ -102,15 +103,20 @@ def build_silver(
     run_id: str,
     day: dt.date | None = None,
     rules: SilverRules = SilverRules(),
+    brand_folders: Sequence[str] = (),
 ) -> Counts:
     """Rebuild silver from the bronze of all brands: every date that bronze holds, or one ``day``.
 
     Brands without rows are skipped. If none has any, the job fails before it writes.
+    ``brand_folders`` names bronze that lies outside the lake, to be read in place of the lake's.
     """
-    lake = Lake(spark, lake_root)
+    lake, dates = Lake(spark, lake_root), [day] if day else None
     with lake.stage(run_id, "silver") as counts:
-        lake.bronze.recover()
-        bronze = lake.bronze.read([day] if day else None)
+        if brand_folders:
+            bronze = read_brand_folders(spark, brand_folders, dates)
+        else:
+            lake.bronze.recover()
+            bronze = lake.bronze.read(dates)
         if bronze.isEmpty():
             raise NoInputError(f"bronze has no rows for {day or 'any date'}")
         counts.update(write_silver(bronze, lake.silver, rules))

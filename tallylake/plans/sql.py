@@ -188,25 +188,18 @@ GOLD_INCREMENTAL_REFRESH = f"""
     {_gold("kept", "2026-02-02 02:00:00")}
     UNION ALL {_gold("rebuilt", "2026-03-07 01:00:00")}"""
 
-_ARCHIVE_PATH = """if(len(string_split(file_path, '/')) >= 3,
+ARCHIVE_PATH = """if(len(string_split(file_path, '/')) >= 3,
     'archive_' || split_part(file_path, '/', 1) || '/2026-03-07/' || split_part(file_path, '/', 2)
         || '/' || split_part(file_path, '/', -1), NULL)"""
 
 ARCHIVE_FILES = f"""
     SELECT file_path, split_part(file_path, '/', 1) AS area,
-        if({_ARCHIVE_PATH} IS NULL, 'skipped', 'moved') AS status, {_ARCHIVE_PATH} AS dest_path,
+        if({ARCHIVE_PATH} IS NULL, 'skipped', 'moved') AS status, {ARCHIVE_PATH} AS dest_path,
         size_bytes
     FROM (SELECT file_path, octet_length(content) AS size_bytes FROM landing_files
         UNION ALL SELECT file_path, strlen(content) FROM csv_files)
     WHERE {IS_RUN_INPUT}"""
 
-ARCHIVE_RESTORE = f"""
-    SELECT DISTINCT {_ARCHIVE_PATH} AS file_path,
-        'transformed/' || split_part(file_path, '/', 2) || '/' || split_part(file_path, '/', -1)
-            AS restore_path,
-        'restored' AS status
-    FROM csv_files WHERE file_path LIKE 'transformed/%/%.csv'"""
-
 # Holds while every delivery fits in one workbook.
 WORKBOOK_EXPORT = """
     SELECT format('landing/{}/{}_{}.xlsx', folder, distributor_code,
@@ -223,5 +216,5 @@ ARCHIVE_RESUME_PLAN = f"""
     SELECT *, CASE WHEN dest_path IS NULL THEN 'bad_path'
         WHEN dest_path IN (SELECT file_path FROM bucket_objects) THEN 'skip'
         ELSE 'move' END AS outcome
-    FROM (SELECT file_path, split_part(file_path, '/', 1) AS area, {_ARCHIVE_PATH} AS dest_path
+    FROM (SELECT file_path, split_part(file_path, '/', 1) AS area, {ARCHIVE_PATH} AS dest_path
         FROM bucket_objects WHERE {IS_RUN_INPUT})"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.layout import as_they_are
 from tallylake.schemas import LONG, combined, record
-from tallylake.sources.tables import Table
+from tallylake.sources.tables import PublishedTable, Table
 
 
 @dataclass(frozen=True)
@@ -64,18 +64,39 @@ def batch_token(batch: DataFrame, batch_id: int) -> str:
 class ChangeLog:
     """The rows that each batch of one stream changed, in a partition per batch.
 
-    A batch writes only what it changed, and a replay overwrites its own partition.
+    A batch writes only what it changed, and a replay overwrites its own partition. Every
+    ``fold_every`` batches the newest rows are folded into a base table, so reading the current
+    state does not get slower as the stream ages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self.table = Table(spark, path, combined(schema, record(batch_id=LONG)), ("batch_id",))
-        self._key = key
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold_every: int = 20,
+    ):
+        numbered = combined(schema, record(batch_id=LONG))
+        self.changes = Table(spark, f"{path}/changes", numbered, ("batch_id",))
+        self._base = PublishedTable(spark, f"{path}/base", numbered)
+        self._key, self._fold_every = key, fold_every
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Publish the changes of a batch."""
         numbered = changed.withColumn("batch_id", F.lit(batch_id))
-        self.table.overwrite_partitions(numbered, as_they_are)
+        self.changes.overwrite_partitions(numbered, as_they_are)
+        if (batch_id + 1) % self._fold_every == 0:
+            self._base.replace(self._newest(), as_they_are)
 
     def current(self) -> DataFrame:
         """The newest row of every key."""
-        return keep_latest(self.table.read(), self._key, ["batch_id"]).drop("batch_id")
+        return self._newest().drop("batch_id")
+
+    def _newest(self) -> DataFrame:
+        rows = self.changes.read()
+        if self._base.exists():
+            base = self._base.read()
+            first_unfolded = base.agg(F.zeroifnull(F.max("batch_id") + 1)).first()[0]
+            rows = base.union(rows.where(F.col("batch_id") >= first_unfolded))
+        return keep_latest(rows, self._key, ["batch_id"])

@@ -49,7 +49,7 @@ def test_report_date_is_after_the_last_underscore(gives):
 
 
 def test_calendar_keys_and_weeks(gives):
-    gives(dates.date_key, {DAY: "20260201", None: None}, "date")
+    gives(dates.date_key, {DAY: "20260201", dt.date(202, 6, 2): "02020602", None: None}, "date")
     gives(dates.date_code, {DAY: 20260201, None: None}, "date")
     gives(dates.week_start, {dt.date(2026, 1, 4): dt.date(2025, 12, 29)}, "date")
 

@@ -49,6 +49,8 @@ def test_a_failed_night_archives_nothing_and_the_next_run_repairs_it(spark, stor
 
     assert run("second") == run("third") == [("Belquo", 5)]
     assert [name.startswith("archive_") for name in store.files()] == [True] * 3
+    outcomes = set(values(lake.file_outcomes.read(), "run_id", "status"))
+    assert outcomes == {("first", "written"), ("second", "exists"), ("second", "moved")}
 
 
 def test_an_incremental_night_opens_no_other_date(store, lake, run, monkeypatch):

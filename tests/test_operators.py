@@ -120,8 +120,8 @@ def test_itemsets_equal_counting_all_subsets(spark):
     assert {tuple(items): count for items, count in found.collect()} == expected
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.05])
-def test_neighbours_are_within_the_tolerance_even_with_tiny_blocks(spark, tolerance):
+@pytest.mark.parametrize(("tolerance", "coverage"), [(0.0, 1.0), (0.05, 1.0), (0.0, 0.99)])
+def test_neighbours_are_within_the_tolerance_even_with_tiny_blocks(spark, tolerance, coverage):
     chance = np.random.default_rng(1)
     vectors = chance.integers(1, 50, (150, 20)) * (chance.random((150, 20)) < 0.15)
     vectors[:, 0] += vectors.sum(axis=1) == 0
@@ -129,7 +129,7 @@ def test_neighbours_are_within_the_tolerance_even_with_tiny_blocks(spark, tolera
     entries = [(str(row), int(at), int(vectors[row, at])) for row, at in zip(*vectors.nonzero())]
     entries += [("alone", 99, 1), ("twin", 98, 1), ("other twin", 98, 5)]
     rows = spark.createDataFrame(entries, "id string, feature long, weight long")
-    found = nearest_by_cosine(rows, 3, tolerance, block=16).collect()
+    found = nearest_by_cosine(rows, 3, tolerance, coverage, block=16, audit=50).collect()
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T * (1 - np.eye(150))

@@ -76,6 +76,22 @@ def test_brand_folders_with_other_columns_are_combined_by_name(spark, lake):
     assert values(lake.silver.read(), "price", "model") == [(100, "Brisa 1"), (5, None)]
 
 
+def test_bronze_of_another_system_is_conformed_and_missing_brands_skipped(spark, lake, tmp_path):
+    layouts = {
+        "first": f"1L EAN_code, '12.0' Price, timestamp'{LOADED}Z' load_timestamp",
+        "second": f"2 ean_code, 3000000000L price, timestamp_ntz'{LATER}' load_timestamp, 0 extra",
+    }
+    for brand, columns in layouts.items():
+        rows = spark.sql(f"SELECT {columns}, explode(array('{DAY}', '{NEXT_DAY}')) date_reported")
+        rows.write.partitionBy("date_reported").parquet(f"{tmp_path}/{brand}")
+    folders = [f"{tmp_path}/{brand}" for brand in (*layouts, "missing")]
+    build_silver(spark, lake.root, "run-1", DAY, brand_folders=folders)
+    stored = values(lake.silver.read(), "ean_code", "price", "load_timestamp", "date_reported")
+    assert stored == [(1, 12, LOADED, DAY), (2, None, LATER, DAY)]
+    with pytest.raises(NoInputError):
+        build_silver(spark, lake.root, "run-2", brand_folders=folders[2:])
+
+
 def test_a_daily_load_replaces_one_date_or_fails_before_writing(spark, lake):
     stored = [line(ean_code=1, date_reported=day) for day in (DAY, NEXT_DAY, None)]
     lake.silver.append(silver(spark, *stored))

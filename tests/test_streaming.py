@@ -10,11 +10,11 @@ import pytest
 from tallylake.functions.dates import utc_now
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed
-from tallylake.schemas import LISTING
+from tallylake.schemas import LISTING, LONG, record
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
-from tallylake.streaming.runner import StreamRun
+from tallylake.streaming.runner import ChangeLog, StreamRun
 from tests.builders import (
     DAY,
     LATER,
@@ -127,6 +127,14 @@ def test_positions_follow_the_latest_plausible_day(spark, lake, run):
         forget_last_commit(run)
 
 
+def test_a_change_log_no_longer_reads_the_batches_that_it_has_folded(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), record(id=LONG, version=LONG), ["id"], fold_every=2)
+    for batch_id in (0, 1, 1, 2):
+        log.write(spark.range(3 - batch_id).selectExpr("id", f"{batch_id}L version"), batch_id)
+    Folder(log.changes.path).put({"batch_id=0/part-broken.parquet": "not Parquet"})
+    assert values(log.current()) == [(0, 2), (1, 1), (2, 0)]
+
+
 def test_a_late_upload_counts_in_its_own_hour(spark, listing, run, tmp_path):
     path = str(tmp_path / "hourly")
     for objects in ([("a.CSV", 0, LOADED), ("b.csv", 1, LATER)], [("c.csv", 7, LOADED)]):
