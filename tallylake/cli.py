@@ -110,14 +110,16 @@ def _add_command(
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
-        flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-        if kind is bool:
-            parser.add_argument(flag, action="store_true")
+        if parameter.annotation is bool:
+            reading = {"action": "store_true"}
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=_parser_of(kind), required=True)
+            reading = {"type": _parser_of(parameter.annotation), "required": True}
         else:
-            usual = {"default": parameter.default, "help": "default: %(default)s"}
-            parser.add_argument(flag, type=_parser_of(kind), **usual)
+            reading = {"type": _parser_of(parameter.annotation), "default": parameter.default}
+        meaning = commands.OPTION_HELP.get(parameter.name, "")
+        if reading.get("default"):
+            meaning += " (default: %(default)s)"
+        parser.add_argument("--" + parameter.name.replace("_", "-"), help=meaning, **reading)
 
 
 def _parser_of(kind: Any) -> Callable[[str], Any]:

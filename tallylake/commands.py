@@ -169,3 +169,26 @@ STREAMS = {
     "uploads": stream_uploads,
     "conversions": stream_conversions,
 }
+
+OPTION_HELP = {
+    "run_id": "the name of this run in the run log",
+    "date": "a day as yyyy-mm-dd",
+    "dates": "only these days, separated by commas",
+    "named": "only files with this day in their name",
+    "country": "only this landing folder, in any case",
+    "incremental": "open only the dates that the waiting files name",
+    "replace": "also write the CSV files that exist already",
+    "skip_existing": "leave a file where it is if the archive has one of its name",
+    "key": "the columns that identify a silver row, separated by commas",
+    "clean": "clean text first, so that variant spellings of a key become one row",
+    "whole_files": "a re-sent file withdraws the lines that it no longer holds",
+    "brand_folders": "read these date-partitioned folders in place of the lake's bronze",
+    "source": "the folder to read",
+    "target": "the folder to write",
+    "file_bytes": "the size to aim for",
+    "max_bad_share": "the share of a load's rows that may lack a required value",
+    "archive_loaded": "move each file to the archive once it is loaded",
+    "checkpoint": "the shared folder in which the stream stores its progress",
+    "interval": 'keep running, with a batch this often, such as "5 minutes"',
+    "max_files": "the most files in one batch",
+}

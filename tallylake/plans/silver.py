@@ -13,7 +13,7 @@ from tallylake.functions.measures import total
 from tallylake.functions.text import clean_code, clean_text
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.joins import lookup
-from tallylake.operators.layout import evenly, rows_per_date
+from tallylake.operators.layout import Arrangement, DateSizes, evenly, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BUSINESS_KEY, LOADED_LINE, PRECEDENCE, SILVER
 from tallylake.scratch import stash
@@ -82,9 +82,14 @@ def _best_rows(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     return with_market_code(best)
 
 
+def _into_files(sizes: DateSizes) -> Arrangement:
+    """In store order, silver and the gold made from it take about a third less space."""
+    return lambda rows: evenly(sizes)(rows).sortWithinPartitions("date_reported", "store_code")
+
+
 def write_silver(bronze: DataFrame, silver: Table, rules: SilverRules = SilverRules()) -> Counts:
     """Replace the silver dates that occur in ``bronze`` by what these rows alone give."""
-    before, into_files = Observation(), evenly(rows_per_date(bronze))
+    before, into_files = Observation(), _into_files(rows_per_date(bronze))
 
     def arrange(best: DataFrame) -> DataFrame:
         observed = into_files(best).observe(
@@ -147,10 +152,10 @@ def merge_into_silver(bronze: DataFrame, silver: Table, key: Sequence[str] = BUS
     stored = silver.read(sizes)
     # Dates that hold nothing yet have nothing to lose, and need no safety copy.
     if stored.inputFiles():
-        into_files = evenly(sizes + rows_per_date(stored))
+        into_files = _into_files(sizes + rows_per_date(stored))
         counts = silver.rewrite_partitions(stored, merged, into_files, **outcomes)
     else:
-        counts = silver.overwrite_partitions(merged(stored), evenly(sizes), **outcomes)
+        counts = silver.overwrite_partitions(merged(stored), _into_files(sizes), **outcomes)
     return Merge(list(sizes), {**counts, "dates": len(sizes)})
 
 

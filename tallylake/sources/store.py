@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -113,10 +114,11 @@ class _Files:
         self._made_folders: set[str] = set()
         scheme, _, rest = root.partition(":")
         if scheme == "file":
-            self._system, self._base = fs.LocalFileSystem(), rest
+            self._system, base = fs.LocalFileSystem(), rest
         else:
-            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-            self._system, self._base = fs.FileSystem.from_uri(uri)
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+            self._system, base = fs.FileSystem.from_uri(uri)
+        self._base = base.rstrip("/")
 
     def subfolders(self, folder: str) -> list[str]:
         return [path for path, info in self._entries(folder, False) if not info.is_file]
