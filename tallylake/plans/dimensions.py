@@ -10,6 +10,7 @@ from tallylake.functions.dates import date_code, date_key
 from tallylake.operators.conform import conform, union_by_name, with_values
 from tallylake.operators.joins import DEFAULT_SPREAD, Dimension, salted_join
 from tallylake.schemas import DIMENSIONS
+from tallylake.scratch import stash
 from tallylake.sources.snapshot import Snapshot, read_tables
 from tallylake.sources.tables import Counts
 from tallylake.sources.warehouse import PARQUET, Warehouse
@@ -40,7 +41,9 @@ def read_dimensions(
         rows = warehouse.read(spark, tables[name])
         if lacking := set(schema.names) - {column.lower() for column in rows.columns}:
             raise JobError(f"{tables[name]} lacks the {name} columns {sorted(lacking)}")
-        frames.append(conform(rows, schema))
+        rows = conform(rows, schema)
+        # A connector seldom knows a table's size. A copy does, and may then be broadcast.
+        frames.append(rows if warehouse is PARQUET else stash(rows))
     return star_dimensions(*frames)
 
 

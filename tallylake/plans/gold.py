@@ -156,7 +156,7 @@ def refresh_gold(
     silver = silver_table(spark, silver_root)
     if not silver.folder.exists():
         raise NoInputError(f"there is no silver table at {silver_root}")
-    silver.recover()
+    silver.require_whole()
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(), dimensions, run_time, bool(silver.date_folders()))
     written, repeated = side_by_side(
@@ -186,7 +186,7 @@ def refresh_gold_dates(
     if warehouse is not PARQUET or not gold_table(spark, target).exists():
         return refresh_gold(spark, silver_root, dimension_tables, target, run_time, warehouse)
     silver = silver_table(spark, silver_root)
-    silver.recover()
+    silver.require_whole()
     dimensions = read_dimensions(spark, dimension_tables)
     rows = gold_rows(silver.read(dates), dimensions, run_time, by_date=True)
     counts = gold_table(spark, target).current().overwrite_partitions(rows, as_they_are)

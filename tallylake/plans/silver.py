@@ -120,7 +120,7 @@ def build_silver(
         if brand_folders:
             bronze = read_brand_folders(spark, brand_folders, dates)
         else:
-            lake.bronze.recover()
+            lake.bronze.require_whole()
             bronze = lake.bronze.read(dates)
         if bronze.isEmpty():
             raise NoInputError(f"bronze has no rows for {day or 'any date'}")
@@ -173,7 +173,7 @@ def upsert_silver(
     lake = Lake(spark, lake_root)
     with lake.stage(run_id, "silver") as counts:
         if bronze is None:
-            lake.bronze.recover()
+            lake.bronze.require_whole()
             bronze = lake.bronze.read()
         merge = merge_into_silver(bronze, lake.silver, key)
         counts.update(merge.counts)

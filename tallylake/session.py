@@ -1,7 +1,8 @@
 """The Spark session that the command line and the tests use, and ways to run actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,19 @@ def is_local(master: str) -> bool:
     return master.startswith("local")
 
 
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tallylake.errors import JobError
 from tallylake.operators.layout import Arrangement, as_they_are
 from tallylake.schemas import BYTES, LONG, TEXT, combined, record
 from tallylake.sources.filesystem import HadoopPath, glob_literal
@@ -20,6 +21,7 @@ from tallylake.sources.filesystem import HadoopPath, glob_literal
 Counts = dict[str, int]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OPEN_REWRITES = "_rewrites/*/_OPEN"
 _ONLY_THESE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 _BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 
@@ -136,12 +138,17 @@ class Table:
         return counts
 
     def recover(self) -> None:
-        """Put back the rows of a rewrite that was stopped."""
-        for marker in self.folder.glob("_rewrites/*/_OPEN"):
+        """Put back the rows of a rewrite that was stopped. Only the table's writer may do so."""
+        for marker in self.folder.glob(_OPEN_REWRITES):
             rows = self._copy_in(marker.parent).read()
             self._write(rows, None, {}, "overwrite", **_ONLY_THESE_PARTITIONS)
             marker.move_to(marker.parent / "_CLOSED")
 
+    def require_whole(self) -> None:
+        """For jobs that only read the table: fail if an unfinished rewrite may be hiding rows."""
+        if self.folder.glob(_OPEN_REWRITES):
+            raise JobError(f"a rewrite of {self.path} is running, or was stopped and must be rerun")
+
     def _copy_in(self, work: HadoopPath) -> "Table":
         return Table(self.spark, str(work / "rows"), self.schema)
 

@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.measures import total
 from tallylake.operators.layout import as_they_are
+from tallylake.operators.tasks import task_count
 from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import GOLD_LAYOUT, gold_feed
 from tallylake.plans.queries import RUN_TIME
 from tallylake.sandbox import Sandbox
+from tallylake.session import unless_set
 from tallylake.sources.snapshot import Snapshot, read_brand_sheets
 from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
@@ -24,6 +26,8 @@ from tallylake.streaming.runner import StreamRun
 
 DELIVERIES = 3
 _DAYS_PER_TURN = 3
+# Left alone, Spark starts a task for every file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_bronze_ingest(
@@ -32,9 +36,10 @@ def stream_bronze_ingest(
     """Load CSV files into bronze as they arrive; what is stored of each file in the end."""
     box, sheets = Sandbox(spark, snapshot), read_brand_sheets(spark, snapshot)
     run = StreamRun(box.path("progress"))
-    for number in range(DELIVERIES):
-        box.upload(box.table("csv_files").where(_delivery("uploaded_at") == number))
-        layers.ingest_bronze(box.store, box.lake, sheets, run, archive).awaitTermination()
+    with unless_set(spark, _LISTING_TASKS, task_count(spark)):
+        for number in range(DELIVERIES):
+            box.upload(box.table("csv_files").where(_delivery("uploaded_at") == number))
+            layers.ingest_bronze(box.store, box.lake, sheets, run, archive).awaitTermination()
     return (
         box.lake.bronze.read()
         .groupBy("brand_folder", "file_name", "date_reported")

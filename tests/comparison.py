@@ -25,7 +25,7 @@ def run_sql(snapshot: str, statement: str, **frames: pa.Table) -> pa.Table:
 
 def sql_rows(snapshot: str, statement: str) -> list[tuple]:
     """The result of a statement as tuples."""
-    return list(zip(*[column.to_pylist() for column in run_sql(snapshot, statement).columns]))
+    return duckdb.connect().from_arrow(_numbered(run_sql(snapshot, statement))).fetchall()
 
 
 def assert_matches_sql(
@@ -62,8 +62,12 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
+def _numbered(table: pa.Table) -> pa.Table:
+    return table.rename_columns([str(index) for index in range(table.num_columns)])
+
+
 def _sorted(table: pa.Table) -> pa.Table:
-    names = [str(index) for index in range(table.num_columns)]
-    exact_first = sorted(names, key=lambda name: pa.types.is_floating(table[int(name)].type))
-    ordered = table.rename_columns(names).sort_by([(name, "ascending") for name in exact_first])
+    numbered = _numbered(table)
+    exact_first = sorted(numbered.schema, key=lambda field: pa.types.is_floating(field.type))
+    ordered = numbered.sort_by([(field.name, "ascending") for field in exact_first])
     return ordered.rename_columns(table.column_names)

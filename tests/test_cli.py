@@ -10,6 +10,7 @@ from tallylake.cli import build_parser, main
 from tallylake.deployment import Deployment, read_settings
 from tallylake.errors import JobError
 from tallylake.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tallylake.session import unless_set
 from tests.builders import DAY, NEXT_DAY, cells, csv_file, csv_line, report_sheet, values, workbook
 
 
@@ -79,6 +80,13 @@ def test_the_example_settings_load(spark):
     assert sheets.folders == ["arvenq", "belquo", "cindrel"]
 
 
+def test_a_passing_setting_never_overrides_or_outlasts(spark):
+    chosen, left_open = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    with unless_set(spark, chosen, "UTC"), unless_set(spark, left_open, 5):
+        assert spark.conf.get(chosen) != "UTC" and spark.conf.get(left_open) == "5"
+    assert spark.conf.get(left_open) == "0"
+
+
 def test_scratch_lies_in_the_configured_folder_and_a_cluster_must_name_one(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark)
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

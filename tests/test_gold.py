@@ -6,9 +6,11 @@ from pyspark.errors import AnalysisException
 from tallylake.errors import JobError, NoInputError
 from tallylake.plans import queries, sql
 from tallylake.plans.gold import GOLD_LAYOUT, read_gold, refresh_gold, refresh_gold_dates
+from tallylake.plans.silver import merge_into_silver
 from tallylake.sources.warehouse import ConnectorWarehouse
 from tests.builders import DAY, LATER, LOADED, NEXT_DAY, Folder, line, silver, values
 from tests.comparison import assert_matches_sql
+from tests.failures import stop_inside_overwrite
 
 
 @pytest.fixture
@@ -50,6 +52,15 @@ def test_any_failure_keeps_the_earlier_table(spark, lake, dimension_tables, targ
     assert read_gold(spark, target).count() == 1
 
 
+def test_gold_is_not_made_from_half_merged_silver(spark, lake, dimension_tables, target):
+    lake.silver.append(silver(spark, line()))
+    with stop_inside_overwrite(lake.silver):
+        merge_into_silver(silver(spark, line(ean_code=1)), lake.silver)
+    with pytest.raises(JobError, match="rewrite"):
+        refresh_gold(spark, lake.silver.path, dimension_tables, target)
+    assert not Folder(target).files()
+
+
 def test_refreshing_dates_leaves_the_files_of_others(spark, lake, dimension_tables, target):
     tables = spark, lake.silver.path, dimension_tables, target
     lake.silver.append(silver(spark, line(), line(date_reported=None)))
