@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.measures import ratio, total
 from tallylake.operators.conform import with_values
+from tallylake.operators.joins import attach
 from tallylake.scratch import cached, checkpoint, stash
 from tallylake.session import collect_few
 from tallylake.stock.series import SERIES, daily_figures
@@ -35,6 +36,34 @@ def forecast_week(silver: DataFrame, cutoff: dt.date) -> DataFrame:
     share their store's weekly rhythm, so even a short series gets one. The baseline is the
     series' plain mean. Neither sees a day after the cut-off, and the errors of both are logged.
     """
+    series = stash(_weekday_history(silver, cutoff))
+
+    def weekday_factor(index: int) -> Column:
+        sold = F.sum(F.col("units")[index])
+        if_flat = F.sum(F.col("days")[index] * F.col("mean_units"))
+        return (sold + _WEEKDAY_PRIOR_UNITS) / (if_flat + _WEEKDAY_PRIOR_UNITS)
+
+    factors = F.array(*[weekday_factor(step - 1) for step in _WEEK])
+    stores = series.groupBy("store_code").agg(factors.alias("factors"))
+    exposure = sum(F.col("recency")[step - 1] * F.col("factors")[step - 1] for step in _WEEK)
+    forecast = (
+        attach(series, stores, ["store_code"])
+        .withColumn("level", F.coalesce(ratio("recent_units", exposure), "mean_units"))
+        .select("*", F.posexplode("factors").alias("index", "factor"))
+        .select(
+            *SERIES,
+            F.date_add(F.lit(cutoff), F.col("index") + 1).alias("forecast_date"),
+            (F.col("level") * F.col("factor")).alias("forecast_units"),
+            "baseline_units",
+            F.get("actual", "index").alias("actual_units"),
+        )
+    )
+    log.info("forecast after %s: %s", cutoff, forecast_errors(forecast).asDict())
+    return forecast
+
+
+def _weekday_history(silver: DataFrame, cutoff: dt.date) -> DataFrame:
+    """One row per series with a past. Its arrays hold a value for each day of the coming week."""
     ahead = F.datediff("day", F.lit(cutoff))
     past_sales = F.when(ahead <= 0, F.greatest("sales", F.lit(0)))
     typical = F.exp(F.avg(F.log1p(past_sales)).over(Window.partitionBy(SERIES)))
@@ -59,29 +88,7 @@ def forecast_week(silver: DataFrame, cutoff: dt.date) -> DataFrame:
         by_step(total, F.col("recency")).alias("recency"),
         by_step(F.max, F.when(ahead > 0, F.col("sales"))).alias("actual"),
     )
-
-    def weekday_factor(index: int) -> Column:
-        store = Window.partitionBy("store_code")
-        sold = F.sum(F.col("units")[index]).over(store)
-        if_flat = F.sum(F.col("days")[index] * F.col("mean_units")).over(store)
-        return (sold + _WEEKDAY_PRIOR_UNITS) / (if_flat + _WEEKDAY_PRIOR_UNITS)
-
-    exposure = sum(F.col("recency")[step - 1] * F.col("factors")[step - 1] for step in _WEEK)
-    forecast = checkpoint(
-        with_values(series, "baseline_units")
-        .withColumn("factors", F.array(*[weekday_factor(step - 1) for step in _WEEK]))
-        .withColumn("level", F.coalesce(ratio("recent_units", exposure), "mean_units"))
-        .select("*", F.posexplode("factors").alias("index", "factor"))
-        .select(
-            *SERIES,
-            F.date_add(F.lit(cutoff), F.col("index") + 1).alias("forecast_date"),
-            (F.col("level") * F.col("factor")).alias("forecast_units"),
-            "baseline_units",
-            F.get("actual", "index").alias("actual_units"),
-        )
-    )
-    log.info("forecast after %s: %s", cutoff, forecast_errors(forecast).asDict())
-    return forecast
+    return with_values(series, "baseline_units")
 
 
 def forecast_errors(forecast: DataFrame) -> Row:

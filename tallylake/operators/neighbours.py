@@ -191,7 +191,8 @@ def _search_cells(vectors: DataFrame, members: DataFrame, count: int, block: int
 def _best_matches(looking: pa.Table, present: pa.Table, count: int) -> pa.Table:
     """For each vector of one block, its ``count`` most similar others in a second block."""
     left, right = _entries(looking), _entries(present)
-    shared = np.intersect1d(left[1], right[1])
+    shared, holders = np.unique(left[1], return_counts=True)
+    shared = shared[holders > 1] if looking is present else np.intersect1d(shared, right[1])
     cosines = np.zeros((looking.num_rows, present.num_rows))
     for start in range(0, len(shared), _BLOCK_FEATURES):
         features = shared[start : start + _BLOCK_FEATURES]

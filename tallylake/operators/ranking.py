@@ -1,4 +1,4 @@
-"""The first rows of every group, by rank or by lot."""
+"""The first rows of every group, by rank or by lot, and running totals in rank order."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from tallylake.functions.hashing import row_hash
 from tallylake.operators.joins import attach
 
 _SHARES_OF_A_GROUP = 256
+_BANDS_PER_DOUBLING = 32
 
 
 def top_per_group(
@@ -29,6 +30,29 @@ def top_per_group(
     return first(rows, *group)
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str]
+) -> DataFrame:
+    """Add the exact ``running`` sum of a positive whole value, greatest first, and the ``overall``.
+
+    A group is cut into bands of similar values, each with a window of its own. Only the totals of
+    the bands, about two thousand at most, meet in one task.
+    """
+    exact, band = F.col(value).cast("decimal(20, 0)"), [*group, "_band"]
+    banded = rows.withColumn("_band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
+    whole_group = Window.partitionBy(*group)
+    through_band = F.sum("_total").over(whole_group.orderBy(F.desc("_band")))
+    bands = (
+        banded.groupBy(band)
+        .agg(F.sum(exact).alias("_total"))
+        .withColumn("_before", through_band - F.col("_total"))
+        .withColumn("overall", F.sum("_total").over(whole_group))
+    )
+    within_band = F.sum(exact).over(Window.partitionBy(band).orderBy(F.desc(value), *ties))
+    running = (F.col("_before") + within_band).alias("running")
+    return attach(banded, bands, band).select(*rows.columns, running, "overall")
+
+
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], key: Sequence[str], size: int, seed: int
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def suspect_keys(dimensions: Sequence[Dimension], silver: DataFrame) -> DataFram
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
         .where((F.col("row_count") > 1) | ~F.col("complete"))
     )
-    facts = _lookups(silver, dimensions).groupBy(_KEY).agg(F.count("*").alias("facts"))
+    facts = _lookups(silver, dimensions, facts=F.count("*"))
     fact_rows = F.coalesce(F.when(F.col("complete"), F.col("facts")), F.lit(0))
     return attach(suspects, facts, _KEY).select(
         *_KEY, "row_count", "variants", fact_rows.alias("fact_rows")
@@ -47,15 +47,13 @@ def missed_keys(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame
     known = union_by_name(
         *[with_values(each.rows, *each.key).select(_key_columns(each)) for each in dimensions]
     )
-    wanted = (
-        _lookups(silver, dimensions)
-        .groupBy(_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            total("sale_units").alias("units_sold"),
-            F.min("date_reported").alias("first_date"),
-            F.max("date_reported").alias("last_date"),
-        )
+    wanted = _lookups(
+        silver,
+        dimensions,
+        row_count=F.count("*"),
+        units_sold=total("sale_units"),
+        first_date=F.min("date_reported"),
+        last_date=F.max("date_reported"),
     )
     return attach(wanted, known, _KEY, "anti")
 
@@ -100,7 +98,15 @@ def _is_complete(dimension: Dimension) -> Column:
     return ~F.array_contains(F.array(*map(F.isnull, dimension.key)), True)
 
 
-def _lookups(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """One row per silver row and dimension, so that one scan serves all four."""
-    keys = F.array(*[F.struct(*_key_columns(each)) for each in dimensions])
-    return with_date_code(silver).select(F.inline(keys), "sale_units", "date_reported")
+def _lookups(silver: DataFrame, dimensions: Sequence[Dimension], **measures: Column) -> DataFrame:
+    """Measures of the silver rows behind each key of each dimension.
+
+    Each dimension scans only its own columns, which costs less than repeating every row for all.
+    """
+    named = [measure.alias(name) for name, measure in measures.items()]
+
+    def per_key(dimension: Dimension) -> DataFrame:
+        keys = with_date_code(silver).groupBy(*dimension.key).agg(*named)
+        return keys.select(*_key_columns(dimension), *measures)
+
+    return union_by_name(*map(per_key, dimensions))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import month_start, week_start
 from tallylake.functions.measures import ratio, value_of
 from tallylake.operators.conform import with_values
-from tallylake.operators.ranking import top_per_group
+from tallylake.operators.ranking import running_totals, top_per_group
 
 
 def weekly_brand_share(silver: DataFrame) -> DataFrame:
@@ -64,17 +64,12 @@ def abc_classes(silver: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
         .agg(F.sum(value_of("sale_units")).alias("sale_value"))
         .where(F.col("sale_value") > 0)
     )
-    best_first = Window.partitionBy(market).orderBy(F.desc("sale_value"), *product)
-    whole_market = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # In decimals, so that a product exactly on a class boundary falls on the right side of it.
-    value = F.col("sale_value").cast("decimal(20, 0)")
-    running, overall = F.sum(value).over(best_first), F.sum(value).over(whole_market)
-    before = (running - value) * 100
-    return products.withColumns(
-        {
-            "cumulative_share": running.cast("double") / overall.cast("double"),
-            "abc_class": F.when(before < overall * a_percent, "A")
-            .when(before < overall * b_percent, "B")
-            .otherwise("C"),
-        }
+    # In whole numbers, so that a product exactly on a class boundary falls on the right side of it.
+    running, overall = F.col("running"), F.col("overall")
+    before = (running - F.col("sale_value")) * 100
+    abc_class = F.when(before < overall * a_percent, "A").when(before < overall * b_percent, "B")
+    return running_totals(products, market, "sale_value", product).select(
+        *products.columns,
+        (running.cast("double") / overall.cast("double")).alias("cumulative_share"),
+        abc_class.otherwise("C").alias("abc_class"),
     )

@@ -7,7 +7,8 @@ from tallylake.functions.dates import month_start, week_start
 from tallylake.functions.measures import ratio, total, value_of
 from tallylake.functions.pricing import distributor_scale, price_tier, stock_band
 from tallylake.operators.conform import with_values
-from tallylake.operators.joins import attach
+from tallylake.operators.joins import attach, lookup
+from tallylake.scratch import stash
 from tallylake.stock.series import SERIES
 
 
@@ -80,7 +81,7 @@ def sell_through(silver: DataFrame) -> DataFrame:
 def distribution(silver: DataFrame) -> DataFrame:
     """The weekly share of a market's stores that stock each product, plain and weighted by sales.
 
-    Both windows run over one row per product: first within a store, then within the market.
+    Each store is counted as active under its first product, so one pass serves both shares.
     """
     week, product = ["market_code", "week_start"], ["brand", "ean_code"]
     store_products = (
@@ -93,7 +94,7 @@ def distribution(silver: DataFrame) -> DataFrame:
         )
     )
     store = Window.partitionBy(*week, "store_code")
-    products = (
+    products = stash(
         store_products.withColumn("place", F.row_number().over(store.orderBy(*product)))
         .withColumn("store_weight", F.sum("sold").over(store))
         .groupBy(*week, *product)
@@ -104,12 +105,14 @@ def distribution(silver: DataFrame) -> DataFrame:
             F.sum("sold").alias("sold"),
         )
     )
-    market = Window.partitionBy(week)
-    shares = products.select(
+    markets = products.groupBy(week).agg(
+        F.sum("stores_first_seen").alias("active_stores"), F.sum("sold").alias("market_weight")
+    )
+    stocked = with_values(products, *product).where(F.col("store_count") > 0)
+    return lookup(stocked, markets, week).select(
         *week,
         *product,
         "store_count",
-        ratio("store_count", F.sum("stores_first_seen").over(market)).alias("numeric_share"),
-        ratio("weight", F.sum("sold").over(market)).alias("weighted_share"),
+        ratio("store_count", "active_stores").alias("numeric_share"),
+        ratio("weight", "market_weight").alias("weighted_share"),
     )
-    return with_values(shares, *product).where(F.col("store_count") > 0)

@@ -1,6 +1,7 @@
 """The command line and its settings."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from tallylake.cli import build_parser, main
 from tallylake.deployment import Deployment, read_settings
 from tallylake.errors import JobError
+from tallylake.reports import snapshot_queries
 from tallylake.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tallylake.session import unless_set
 from tests.builders import DAY, NEXT_DAY, cells, csv_file, csv_line, report_sheet, values, workbook
@@ -80,6 +82,11 @@ def test_the_example_settings_load(spark):
     assert sheets.folders == ["arvenq", "belquo", "cindrel"]
 
 
+def test_the_documentation_lists_exactly_the_reports():
+    text = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(snapshot_queries())
+
+
 def test_a_passing_setting_never_overrides_or_outlasts(spark):
     chosen, left_open = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
     with unless_set(spark, chosen, "UTC"), unless_set(spark, left_open, 5):

@@ -18,7 +18,7 @@ from tallylake.operators.factors import fit_factors
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import attach, lookup, salted_join
 from tallylake.operators.neighbours import nearest_by_cosine
-from tallylake.operators.ranking import stratified_sample, top_per_group
+from tallylake.operators.ranking import running_totals, stratified_sample, top_per_group
 from tallylake.schemas import DATE, INT, TEXT, record
 from tallylake.session import collect_few
 from tests.builders import same_rows, values
@@ -86,6 +86,17 @@ def test_top_per_group(spark, count):
     assert set(values(top, "id", "rank")) == expected
 
 
+def test_running_totals_are_exact_across_bands_ties_and_beyond_64_bits(spark):
+    amounts = [2**63 - 1, 2**63 - 2, *random.Random(1).choices(range(1, 300), k=400)]
+    ranked = sorted(enumerate(amounts), key=lambda item: -item[1])
+    sums = itertools.accumulate(amount for _, amount in ranked)
+    expected = {(name, running, sum(amounts)) for (name, _), running in zip(ranked, sums)}
+    items = [(None, *item) for item in enumerate(amounts)] + [("other", -1, 7)]
+    rows = spark.createDataFrame(items, "group string, name int, amount long")
+    found = running_totals(rows, ["group"], "amount", ["name"])
+    assert set(values(found, "name", "running", "overall")) == expected | {(-1, 7, 7)}
+
+
 def test_sample_follows_the_seed_and_not_the_order(spark):
     rows = spark.range(300).withColumn("stratum", F.when(F.col("id") >= 3, 1))
 
