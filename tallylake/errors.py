@@ -1,5 +1,7 @@
 """Failures that the jobs raise on purpose."""
 
+from pyspark.sql import DataFrame
+
 
 class JobError(RuntimeError):
     """A job could not do its work; the message says why."""
@@ -16,8 +18,9 @@ class CountMismatchError(JobError):
 class FileTransferError(JobError):
     """Some files could not be fetched, written or moved. All the others were handled."""
 
-    def __init__(self, message: str, counts: dict[str, int]):
+    def __init__(self, message: str, outcomes: DataFrame, counts: dict[str, int]):
         super().__init__(message)
+        self.outcomes = outcomes
         self.counts = counts
 
 

@@ -16,19 +16,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size comes from the plan's statistics, so no job runs. An unknown size counts as too large.
+    Statistics do not see rows that an explode adds, so store such a table before asking.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread: int = DEFAULT_SPREAD,
+) -> DataFrame:
     """Join a much smaller table to rows with hot keys: broadcast if it fits, and else salted.
 
     Null keys match nothing.
     """
     if fits_broadcast(table):
         return _left_columns_first(rows.join(F.broadcast(table), list(on), how), rows)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, spread)
 
 
 def salted_join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.errors import JobError
 from tallylake.functions.dates import date_code, date_key
 from tallylake.operators.conform import conform, union_by_name, with_values
-from tallylake.operators.joins import DEFAULT_SPREAD, Dimension, salted_join
+from tallylake.operators.joins import DEFAULT_SPREAD, Dimension, lookup
 from tallylake.schemas import DIMENSIONS
 from tallylake.scratch import stash
 from tallylake.sources.snapshot import Snapshot, read_tables
@@ -69,10 +69,11 @@ def count_repeated_keys(dimensions: Sequence[Dimension]) -> Counts:
 
 
 def with_calendar(facts: DataFrame, calendar: DataFrame, spread: int = DEFAULT_SPREAD) -> DataFrame:
-    """Add date_key and the calendar's attributes, with each date's rows spread over several tasks.
+    """Add date_key and the calendar's attributes, without letting one date overload a task.
 
-    A night's facts nearly all carry one date, so a plain shuffle would send them to one task.
+    A night's facts nearly all carry one date, so a plain shuffle would send them to one task. The
+    calendar is broadcast if it fits; otherwise each date's rows are dealt to ``spread`` tasks.
     """
     keyed = calendar.withColumn("date_key", F.col("date_code").cast("string")).drop("date_code")
     facts = facts.withColumn("date_key", date_key("date_reported"))
-    return salted_join(facts, keyed, ["date_key"], spread=spread)
+    return lookup(facts, keyed, ["date_key"], spread=spread)

@@ -37,5 +37,5 @@ def conclude(job: str, outcomes: DataFrame, counts: Counts) -> FileReport:
     counts = {**counts, "errors": errors}
     log.info("%s: %s", job, counts)
     if errors:
-        raise FileTransferError(f"{job}: {errors} file(s) failed; see the log", counts)
+        raise FileTransferError(f"{job}: {errors} file(s) failed; see the log", outcomes, counts)
     return FileReport(outcomes, counts)

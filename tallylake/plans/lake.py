@@ -1,17 +1,22 @@
 """The tables below a lake root, and the log of the runs that changed them."""
 
+import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tallylake.errors import FileTransferError
 from tallylake.functions.dates import utc_now
+from tallylake.operators.conform import conform
+from tallylake.operators.layout import as_they_are
+from tallylake.plans.file_report import FileReport
 from tallylake.schemas import BOOLEAN, BRONZE, DATE, LONG, SILVER, TEXT, TIME, record
 from tallylake.sources.filesystem import HadoopPath
 from tallylake.sources.tables import Counts, Table
@@ -86,11 +91,28 @@ class Lake:
             entry["outcome"] = "finished"
         except BaseException as error:
             entry.update(outcome="failed", error=f"{type(error).__name__}: {error}")
-            if isinstance(error, FileTransferError):
-                counts.update(error.counts)
             raise
         finally:
             entry.update(ended_at=utc_now().isoformat(), counts=counts)
             log.info("run %s: %s %s with %s", run_id, name, entry["outcome"], counts)
             runs = HadoopPath(self.spark, self.root) / "runs"
             (runs / f"{uuid.uuid4().hex}.json").create(json.dumps(entry) + "\n")
+
+    def file_stage(
+        self, run_id: str, run_date: dt.date, name: str, job: Callable[[], FileReport]
+    ) -> Counts:
+        """Run a job on files as a stage, and keep each file's outcome even if some have failed."""
+        run = {"run_id": F.lit(run_id), "run_date": F.lit(run_date), "stage": F.lit(name)}
+
+        def keep(report: FileReport | FileTransferError) -> None:
+            counts.update(report.counts)
+            outcomes = conform(report.outcomes.withColumns(run), FILE_OUTCOMES)
+            self.file_outcomes.append(outcomes, as_they_are)
+
+        with self.stage(run_id, name) as counts:
+            try:
+                keep(job())
+            except FileTransferError as error:
+                keep(error)
+                raise
+        return counts

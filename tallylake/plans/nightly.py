@@ -2,20 +2,19 @@
 
 import datetime as dt
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import paths
 from tallylake.functions.dates import report_date_of, utc_now
-from tallylake.operators.conform import conform
-from tallylake.operators.layout import as_they_are, rows_per_date
+from tallylake.operators.layout import rows_per_date
 from tallylake.plans.archive import archive_inputs
 from tallylake.plans.bronze import FOLDER_STEP, load_bronze
 from tallylake.plans.convert import convert_workbooks
-from tallylake.plans.file_report import FileReport
 from tallylake.plans.gold import refresh_gold, refresh_gold_dates
-from tallylake.plans.lake import FILE_OUTCOMES, Lake
+from tallylake.plans.lake import Lake
 from tallylake.plans.silver import merge_into_silver
 from tallylake.settings import BrandSheets
 from tallylake.sources.store import FileStore
@@ -48,18 +47,12 @@ def run_nightly(
     store, lake = FileStore(spark, store_root), Lake(spark, lake_root)
     stages = {}
 
-    def record(stage: str, report: FileReport) -> None:
-        run = {"run_id": F.lit(run_id), "run_date": F.lit(run_date), "stage": F.lit(stage)}
-        outcomes = conform(report.outcomes.withColumns(run), FILE_OUTCOMES)
-        lake.file_outcomes.append(outcomes, as_they_are)
-        stages[stage].update(report.counts)
-
     # Each area is listed before it is read: what arrives later must not be archived unprocessed.
-    with lake.stage(run_id, "convert") as stages["convert"]:
-        landed = store.listing(paths.LANDING, paths.TRANSFORMED)
-        record("convert", convert_workbooks(spark, store_root, sheets, listing=landed))
-        waiting = store.listing(paths.TRANSFORMED)
+    landed = store.listing(paths.LANDING, paths.TRANSFORMED)
+    convert = partial(convert_workbooks, spark, store_root, sheets, listing=landed)
+    stages["convert"] = lake.file_stage(run_id, run_date, "convert", convert)
 
+    waiting = store.listing(paths.TRANSFORMED)
     dates = _report_dates(waiting) if incremental else None
     load_time = _next_load_time(lake, dates)
     stages["bronze"] = load_bronze(spark, store_root, lake_root, run_id, sheets, load_time, waiting)
@@ -75,9 +68,9 @@ def run_nightly(
         else:
             stages["gold"].update(refresh_gold(*tables, warehouse=warehouse))
 
-    with lake.stage(run_id, "archive") as stages["archive"]:
-        processed = landed.where(paths.is_under(paths.LANDING)).union(waiting)
-        record("archive", archive_inputs(spark, store_root, run_date, listing=processed))
+    processed = landed.where(paths.is_under(paths.LANDING)).union(waiting)
+    archive = partial(archive_inputs, spark, store_root, run_date, listing=processed)
+    stages["archive"] = lake.file_stage(run_id, run_date, "archive", archive)
     return stages
 
 

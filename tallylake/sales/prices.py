@@ -39,7 +39,9 @@ def price_list(catalogue: DataFrame, market_rates: DataFrame) -> DataFrame:
     )
 
 
-def list_deviations(silver: DataFrame, prices: DataFrame, margin: float = 0.1) -> DataFrame:
+def list_deviations(
+    silver: DataFrame, catalogue: DataFrame, market_rates: DataFrame, margin: float = 0.1
+) -> DataFrame:
     """Per distributor and product, the rows that depart from the ``price_list``.
 
     A row is in the wrong currency, or else under or over if its price is off by more than
@@ -52,12 +54,14 @@ def list_deviations(silver: DataFrame, prices: DataFrame, margin: float = 0.1) -
         .agg(F.count("*").alias("rows"))
         .withColumn("prefix", market_of("distributor_code"))
     )
-    listed = prices.withColumnsRenamed({"local_price": "list_price", "currency": "list_currency"})
+    listed = lookup(reported, catalogue, ["brand", "ean_code"], "inner")
+    markets = market_rates.withColumnRenamed("currency", "list_currency")
     in_currency = F.col("currency").eqNullSafe(F.col("list_currency"))
     price = F.when(in_currency, F.col("price"))
     leeway = F.col("list_price") * F.lit(Decimal(str(margin)))
     return (
-        lookup(reported, listed, ["prefix", "brand", "ean_code"], "inner")
+        lookup(listed, markets, ["prefix"], "inner")
+        .withColumn("list_price", local_price("base_price", "fx", "factor"))
         .groupBy(*group, "list_price")
         .agg(
             total("rows").alias("row_count"),

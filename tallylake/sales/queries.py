@@ -79,8 +79,8 @@ def price_list_deviations(
     spark: SparkSession, snapshot: Snapshot, margin: float = 0.1
 ) -> DataFrame:
     """Reported prices and currencies checked against the local price list."""
-    silver = read_table(spark, snapshot, "silver_rows")
-    return prices.list_deviations(silver, local_price_list(spark, snapshot), margin)
+    tables = read_tables(spark, snapshot, "silver_rows", "catalogue", "market_rates")
+    return prices.list_deviations(*tables, margin)
 
 
 def price_periods(spark: SparkSession, snapshot: Snapshot) -> DataFrame:

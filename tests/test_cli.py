@@ -11,9 +11,24 @@ from tallylake.cli import build_parser, main
 from tallylake.deployment import Deployment, read_settings
 from tallylake.errors import JobError
 from tallylake.reports import snapshot_queries
+from tallylake.schemas import LISTING
 from tallylake.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tallylake.session import unless_set
-from tests.builders import DAY, NEXT_DAY, cells, csv_file, csv_line, report_sheet, values, workbook
+from tests.builders import (
+    DAY,
+    LOADED,
+    NEXT_DAY,
+    bronze,
+    cells,
+    csv_file,
+    csv_line,
+    frame,
+    line,
+    report_sheet,
+    silver,
+    values,
+    workbook,
+)
 
 
 @pytest.fixture
@@ -61,6 +76,24 @@ def test_streams_and_reports_on_the_live_tables(spark, tallylake, store, tmp_pat
         assert values(spark.read.parquet(f"{tmp_path}/{column}"), column) == [expected]
 
 
+def test_the_remaining_jobs_and_streams_are_wired_up(spark, tallylake, lake, tmp_path):
+    lake.bronze.append(bronze(spark, line()))
+    lake.silver.append(silver(spark, line()))
+    spark.sql("SELECT 'VLD' prefix, 'VELDARA' folder").write.parquet(f"{tmp_path}/rates")
+    upload = {"file_path": "landing/V/a.xlsx", "size_bytes": 1, "uploaded_at": LOADED}
+    frame(spark, LISTING, upload).write.parquet(f"{tmp_path}/listing")
+
+    assert tallylake(f"gate --target {tmp_path}/gate")["accepted_rows"] == 1
+    tallylake(f"export --target {tmp_path}/out --table market_rates={tmp_path}/rates")
+    assert tallylake(f"extract --store {tmp_path}/out --target {tmp_path}/text")["lines"] == 1
+    listing = f"--source {tmp_path}/listing"
+    sources = {"gold": f"--source {lake.silver.path}", "uploads": listing, "conversions": listing}
+    for name in (*sources, "brand-totals", "stock"):
+        places = f"--checkpoint {tmp_path}/{name}-progress --target {tmp_path}/{name}"
+        tallylake(f"stream {name} {places} --max-files 5 {sources.get(name, '')}")
+        assert any((tmp_path / name).rglob("part-*"))
+
+
 def test_options_override_the_file_and_a_failure_sets_the_exit_code(tallylake, tmp_path):
     tallylake(f"silver --run-id 1 --lake {tmp_path}/other", exit_code=1)
     assert (tmp_path / "other/runs").exists()

@@ -86,3 +86,10 @@ def test_dimensions_too_large_to_broadcast_give_the_same_table(spark, snapshots,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     snapshot = snapshots["odd"]
     assert_matches_sql(queries.gold_refresh(spark, snapshot), snapshot, sql.GOLD_REFRESH)
+
+
+@pytest.mark.parametrize("spread", [1, 7])
+def test_the_calendar_join_gives_the_same_rows_at_any_spread(spark, snapshots, configure, spread):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = queries.skewed_calendar_join(spark, snapshots["odd"], spread)
+    assert_matches_sql(joined, snapshots["odd"], sql.SKEWED_CALENDAR_JOIN)

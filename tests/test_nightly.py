@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallylake.errors import FileTransferError
 from tallylake.plans import nightly, queries, sql
 from tallylake.plans.gold import read_gold
 from tests import plain_workbooks
@@ -53,6 +54,15 @@ def test_a_failed_night_archives_nothing_and_the_next_run_repairs_it(spark, stor
     assert outcomes == {("first", "written"), ("second", "exists"), ("second", "moved")}
 
 
+def test_a_file_that_cannot_be_written_stops_the_night_and_is_on_record(store, lake, run):
+    store.put({LANDED: workbook(Arvenq=report_sheet(cells()))})
+    (store.path / "transformed/arvenq/VLDDST01_20260201.csv").mkdir(parents=True)
+    with pytest.raises(FileTransferError):
+        run("first")
+    assert values(lake.run_log(), "stage", "outcome", "counts.errors") == [("convert", "failed", 1)]
+    assert values(lake.file_outcomes.read(), "file_path", "status") == [(LANDED, "failed")]
+
+
 def test_an_incremental_night_opens_no_other_date(store, lake, run, monkeypatch):
     store.put({LANDED: workbook(Arvenq=report_sheet(cells(sale_units=1)))})
     assert run("first", incremental=True) == [("Arvenq", 1)]
