@@ -16,7 +16,7 @@ from tallylake.scratch import scratch_folder
 from tallylake.settings import BrandSheets
 from tallylake.sources.snapshot import TABLES, Snapshot
 from tallylake.sources.store import FileStore
-from tallylake.sources.warehouse import PARQUET, ConnectorWarehouse, Warehouse
+from tallylake.sources.warehouse import PARQUET, CatalogWarehouse, ConnectorWarehouse, Warehouse
 
 _SETTINGS = ("store", "lake", "brands", "tables", "warehouse", "spark")
 _STORE_AREAS = {"landing_files": paths.LANDING, "csv_files": paths.TRANSFORMED}
@@ -55,9 +55,11 @@ class Deployment:
 
     @property
     def warehouse(self) -> Warehouse:
-        """What holds the named tables: a connector if one is set, and else Parquet paths."""
-        connector = self.settings.get("warehouse")
-        return ConnectorWarehouse(**connector) if connector else PARQUET
+        """What holds the named tables: a connector, Spark's catalog, or else Parquet paths."""
+        chosen = self.settings.get("warehouse")
+        if not chosen:
+            return PARQUET
+        return ConnectorWarehouse(**chosen) if "format" in chosen else CatalogWarehouse(**chosen)
 
     @property
     def dimension_tables(self) -> dict[str, str]:

@@ -42,7 +42,7 @@ def read_dimensions(
         if lacking := set(schema.names) - {column.lower() for column in rows.columns}:
             raise JobError(f"{tables[name]} lacks the {name} columns {sorted(lacking)}")
         rows = conform(rows, schema)
-        # A connector seldom knows a table's size. A copy does, and may then be broadcast.
+        # The size of a view or a remote table is unknown. A copy has one, and may be broadcast.
         frames.append(rows if warehouse is PARQUET else stash(rows))
     return star_dimensions(*frames)
 

@@ -183,12 +183,13 @@ def refresh_gold_dates(
 
     A table that was never published, or that lies behind a connector, is built whole.
     """
-    if warehouse is not PARQUET or not gold_table(spark, target).exists():
+    path = warehouse.published_at(target)
+    if not path or not gold_table(spark, path).exists():
         return refresh_gold(spark, silver_root, dimension_tables, target, run_time, warehouse)
     silver = silver_table(spark, silver_root)
     silver.require_whole()
-    dimensions = read_dimensions(spark, dimension_tables)
+    dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(dates), dimensions, run_time, by_date=True)
-    counts = gold_table(spark, target).current().overwrite_partitions(rows, as_they_are)
+    counts = gold_table(spark, path).current().overwrite_partitions(rows, as_they_are)
     log.info("gold: %d rows of %d dates written to %s", counts["rows"], len(dates), target)
     return counts

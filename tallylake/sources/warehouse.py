@@ -20,6 +20,9 @@ class Warehouse(Protocol):
     def replace(self, rows: DataFrame, table: str, date_column: str) -> Counts:
         """Replace a table by rows that lie together by ``date_column``, a storage-only column."""
 
+    def published_at(self, table: str) -> str | None:
+        """Where ``replace`` keeps a table as a ``PublishedTable``, if it does."""
+
 
 class ParquetWarehouse:
     """Tables are Parquet data, and their names are paths."""
@@ -31,10 +34,37 @@ class ParquetWarehouse:
         published = PublishedTable(rows.sparkSession, table, rows.schema, (date_column,))
         return published.replace(rows, as_they_are)
 
+    def published_at(self, table: str) -> str:
+        return table
+
 
 PARQUET = ParquetWarehouse()
 
 
+@dataclass(frozen=True)
+class CatalogWarehouse:
+    """Tables in Spark's catalog.
+
+    A replaced table is Parquet below ``root``. Its name is a view, which moves to a new edition
+    only once that is whole.
+    """
+
+    root: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(table)
+
+    def replace(self, rows: DataFrame, table: str, date_column: str) -> Counts:
+        spark, path = rows.sparkSession, self.published_at(table)
+        counts = PARQUET.replace(rows, path, date_column)
+        edition = PublishedTable(spark, path, rows.schema).current().folder.qualified()
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{edition}`")
+        return counts
+
+    def published_at(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+
 @dataclass(frozen=True)
 class ConnectorWarehouse:
     """Tables behind a Spark data source, which takes their name in ``table_option``.
@@ -56,5 +86,8 @@ class ConnectorWarehouse:
         observed.write.save(format=self.format, mode="overwrite", **self._options_for(table))
         return dict(observation.get)
 
+    def published_at(self, table: str) -> None:
+        return None
+
     def _options_for(self, table: str) -> dict[str, str]:
         return {**self.options, self.table_option: table}

@@ -1,5 +1,7 @@
 """Enriching and publishing gold."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -7,7 +9,7 @@ from tallylake.errors import JobError, NoInputError
 from tallylake.plans import queries, sql
 from tallylake.plans.gold import GOLD_LAYOUT, read_gold, refresh_gold, refresh_gold_dates
 from tallylake.plans.silver import merge_into_silver
-from tallylake.sources.warehouse import ConnectorWarehouse
+from tallylake.sources.warehouse import CatalogWarehouse, ConnectorWarehouse
 from tests.builders import DAY, LATER, LOADED, NEXT_DAY, Folder, line, silver, values
 from tests.comparison import assert_matches_sql
 from tests.failures import stop_inside_overwrite
@@ -82,6 +84,19 @@ def test_a_connector_gets_the_plain_gold_columns(spark, lake, dimension_tables,
     assert Folder(target).files("*.gz.parquet")
 
 
+def test_the_catalog_name_follows_every_refresh(spark, lake, dimension_tables, target):
+    for name, path in dimension_tables.items():
+        spark.catalog.createTable(name, path)
+    tables = spark, lake.silver.path, {name: name for name in dimension_tables}, "default.gold"
+    refreshes = [refresh_gold, refresh_gold, partial(refresh_gold_dates, dates=[DAY])]
+    lake.silver.append(silver(spark, line(date_reported=None)))
+    for number, refresh in enumerate(refreshes, 2):
+        lake.silver.append(silver(spark, line(ean_code=number)))
+        counts = refresh(*tables, warehouse=CatalogWarehouse(f"{target} root"))
+        assert spark.sql("SELECT product.brand FROM gold").count() == number
+    assert counts["rows"] == 3
+
+
 def test_dimensions_too_large_to_broadcast_give_the_same_table(spark, snapshots, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     snapshot = snapshots["odd"]
