@@ -52,6 +52,12 @@ class HadoopPath:
         found = system.globStatus(path) or []
         return [HadoopPath(self._spark, status.getPath().toString()) for status in found]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches. Unlike ``glob``, this bears colons in names."""
+        system, path = self._resolve()
+        names = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return system.exists(path) and len(system.listStatus(path, names)) > 0
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         system, path = self._resolve()

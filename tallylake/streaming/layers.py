@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +20,10 @@ from tallylake.schemas import LISTING
 from tallylake.session import side_by_side
 from tallylake.settings import BrandSheets
 from tallylake.sources import csv_files
+from tallylake.sources.csv_files import CsvContents, CsvFiles
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Table
-from tallylake.streaming.runner import StreamRun, batch_token
+from tallylake.streaming.runner import OnBatch, StreamRun, batch_token
 
 
 def ingest_bronze(
@@ -31,18 +33,18 @@ def ingest_bronze(
 
     Rejected files are listed in the lake's header checks. With ``archive``, loaded files move to
     the day's archive, and rejected ones stay. A stream knows files by their path, so a correction
-    sent under a name that it has already seen is left for the batch load.
+    sent under a name that it has already seen is left for the batch load. The rare files whose
+    names Spark hides from streams are loaded at each start.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        token, now = batch_token(batch, batch_id), utc_now()
-        checks = lake.header_checks(token)
+    def load(opening: AbstractContextManager[CsvFiles], token: str) -> None:
+        checks, now = lake.header_checks(token), utc_now()
         # A replay must not check the files again, since they may be archived by now.
         if not (checks.folder / "_LOADED").exists():
-            with csv_files.open_csv(store, batch) as files:
+            with opening as files:
                 rows = bronze_rows(files, sheets, now)
                 side_by_side(
-                    batch.sparkSession,
+                    rows.sparkSession,
                     lambda: check_headers(files.headers, checks),
                     lambda: lake.bronze.append_once(rows, token, evenly(rows_per_date(rows))),
                 )
@@ -51,7 +53,24 @@ def ingest_bronze(
             loaded = conform(checks.read().where("accepted"), LISTING)
             archive_inputs(store.spark, store.root, now.date(), listing=loaded)
 
-    return run.start(csv_files.stream_text(store, sheets.folders, **run.source_options), load)
+    def load_text(text: DataFrame, batch_id: int) -> None:
+        load(csv_files.open_csv(store, text), batch_token(text, batch_id))
+
+    def load_listed(listing: DataFrame, batch_id: int) -> None:
+        load(nullcontext(CsvContents(store.contents(listing))), batch_token(listing, batch_id))
+
+    hidden = csv_files.hidden_from_stream(store, sheets.folders)
+    if hidden is not None:
+        _once_per_file(hidden, f"{run.checkpoint}/hidden", load_listed)
+    return run.start(csv_files.stream_text(store, sheets.folders, **run.source_options), load_text)
+
+
+def _once_per_file(listing: DataFrame, folder: str, on_batch: OnBatch) -> None:
+    """Work off the listed files that are new, through a stream of their names kept in a folder."""
+    names = Table(listing.sparkSession, f"{folder}/names", LISTING)
+    names.append(listing.join(names.read(), "file_path", "anti"))
+    run = StreamRun(f"{folder}/progress")
+    run.start(run.read(names), on_batch).awaitTermination()
 
 
 def upsert_silver(bronze: Table, silver: Table, run: StreamRun) -> StreamingQuery:

@@ -13,6 +13,8 @@ from tallylake.operators.layout import as_they_are
 from tallylake.schemas import LONG, combined, record
 from tallylake.sources.tables import PublishedTable, Table
 
+OnBatch = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,9 +41,7 @@ class StreamRun:
         reader = table.spark.readStream.schema(StructType(fields)).options(**self.source_options)
         return reader.parquet(table.path).select(table.schema.names)
 
-    def start(
-        self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, on_batch: OnBatch, mode: str = "append") -> StreamingQuery:
         """Hand each batch to ``on_batch``, which may get the last one again after a stop."""
         return self._writer(rows).outputMode(mode).foreachBatch(on_batch).start()
 

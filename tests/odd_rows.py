@@ -36,6 +36,8 @@ _CSV_FILES = {
     "transformed/arvenq/blank first_20260230.csv": "\ufeff\r\n\n" + csv_file(csv_line(price="1.5")),
     "transformed/belquo/20260227.csv": csv_file(csv_line(model='"a, ""b"""', price=2**31))[:-1],
     "transformed/belquo/nothing_20260227.csv": "",
+    "transformed/belquo/_hidden_20260226.csv": csv_file(csv_line()),
+    "transformed/belquo/at 10:30_20260225.csv": csv_file(csv_line()),
     "transformed/belquo/twice_20260227.csv": "Brand, MODEL ,Model,x,x\nBelquo,first,second\n",
 }
 _WORKBOOKS = {

@@ -69,6 +69,15 @@ def test_each_file_is_loaded_once_however_late(spark, store, lake, run):
     assert values(rejected, "file_path") == ["transformed/belquo/c.csv"]
 
 
+def test_names_that_spark_hides_are_loaded_once_too(spark, store, lake, run):
+    names = ["_a.csv", ".b.csv"]
+    for count, name in enumerate(names, 1):
+        store.put({f"transformed/arvenq/{name}": csv_file(csv_line())})
+        layers.ingest_bronze(FileStore(spark, store.root), lake, SHEETS, run).awaitTermination()
+        assert values(lake.bronze.read(), "file_name") == sorted(names[:count])
+        forget_last_commit(StreamRun(f"{run.checkpoint}/hidden/progress"))
+
+
 def test_loaded_files_are_archived_and_a_replay_does_not_miss_them(spark, store, lake, run):
     files = FileStore(spark, store.root)
     store.put({"transformed/arvenq/a.csv": csv_file(csv_line()), "transformed/arvenq/b.csv": "?"})
