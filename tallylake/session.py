@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallylake.errors import JobError
 
-# No result depends on these settings; any session will do.
-DEFAULTS = {
+# No result depends on any of these settings; any session will do.
+AT_START = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine, opening and listing files costs far less than Spark assumes.
-LOCAL_DEFAULTS = {
-    "spark.ui.showConsoleProgress": "false",
+LOCAL_DEFAULTS = DEFAULTS | {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
@@ -36,12 +40,13 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULTS)
-    if master:
-        builder = builder.master(master)
-        if is_local(master):
-            builder = builder.config(map=LOCAL_DEFAULTS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = LOCAL_DEFAULTS if is_local(spark.sparkContext.master) else DEFAULTS
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(master: str) -> bool:
