@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, routing: Routing = Routin
     spans = F.nvl("removed", F.array().cast(removed.schema["removed"].dataType))
     content = F.nvl(F.col("doc.text"), F.lit("")).cast("binary")
     doc = F.col("doc").withField("removed", spans).withField("kept", _without(content, spans))
-    return rows.select(F.inline(F.array(doc)))
+    return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def repeated_windows(docs: DataFrame, length: int, routing: Routing = Routing()) -> DataFrame:

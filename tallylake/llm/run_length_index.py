@@ -36,11 +36,12 @@ class RunLengthIndex:
         self._jumps = np.empty_like(self._heads)
         self._jumps[order] = offsets_of(self._sizes[order])[:-1] - self._heads[order]
 
-        # There, the row above a run's head comes from the end of the run before it.
+        # There, the row above a run's head comes from the end of the run before it, or else is
+        # the last terminator. The two rows match only if those runs have the same letter.
+        self._samples, self._matched = np.zeros((2, len(order)), np.int64)
+        self._samples[order[1:]] = np.where(letters > 0, at_end, len(symbols))[order[:-1]] - 1
         follows = ~changes(letters[order]) & (letters[order] > 0)
         runs, before = order[follows], order[np.flatnonzero(follows) - 1]
-        self._samples, self._matched = np.zeros((2, len(order)), np.int64)
-        self._samples[runs] = at_end[before] - 1
         self._matched[runs] = 1 + _common_lengths(symbols, remaining, at_head[runs], at_end[before])
 
     @property
