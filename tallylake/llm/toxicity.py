@@ -7,7 +7,7 @@ margin. A logistic curve over the number of windows that reach each margin gives
 
 Whole documents would train two nearly equal dictionaries, whose chance differences outweigh one
 insult. So the toxic dictionary learns from the words that set the toxic documents apart, and the
-ordinary one from the harmless words that look like them.
+ordinary one from all others, with room of their own for those that look like the former.
 
 Null texts are empty and score like any text without evidence. Rows with the same text have the
 same score. Labels that are null or have a null doc_id are left out, and an id that is labelled
@@ -26,21 +26,24 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, scramble, words_at
+from tallylake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, scramble
 from tallylake.llm.corpus import KEY, batch_function, beside, join_narrow, key_columns, whole_text
 from tallylake.scratch import stash
 
 REJECT_FROM = 0.3
 
-# Windows overlap by the length of a long word. The margins are in bytes saved.
-_WINDOW, _STRIDE = 144, 128
+# Windows overlap by a long word, and are too short for entropy coding to blur a match's gain.
+_WINDOW, _STRIDE = 60, 48
+# In bytes saved.
 _MARGINS = (1, 2, 4)
 _MIN_MATCH = 6
+# Any odd factor would do that takes neighbouring letters far apart.
+_SPREAD = 157
 # Zeros after each window. zstandard stores a block as it is unless it can save several bytes.
 _PADDING = 24
 
 # A word is telling if it, or its first bytes, are this many times as frequent in toxic texts.
-_STEM_LENGTHS = (5, 6, 7, 8, 64)
+_STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
 _LEAST_LIFT = 8
 _SKETCH = 8
 _RIDGE = 0.3
@@ -107,7 +110,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_F
 
 def train_dictionaries(docs: DataFrame, labels: DataFrame, training: Training) -> Dictionaries:
     """Train on a bounded sample. ``labels`` has one boolean ``toxic`` per doc_id."""
-    sample = _sample(docs, labels, training).toArrow()
+    return _train(_sample(docs, labels, training).toArrow(), training.dictionary_bytes)
+
+
+def _train(sample: pa.Table, size: int) -> Dictionaries:
     words = pc.ascii_split_whitespace(_normalise(sample["text"]).cast(pa.string()))
     coded = words.flatten().dictionary_encode()
     vocabulary = coded.dictionary.cast(pa.binary())
@@ -120,14 +126,16 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, training: Training) -
 
     def train(of: list[np.ndarray], chosen: np.ndarray) -> bytes:
         lines = (vocabulary.take(codes[chosen[codes]]).to_pylist() for codes in of)
-        samples = [b"".join(b" %s \n" % word for word in line) for line in lines if line]
-        if sum(map(len, samples)) <= training.dictionary_bytes or len(samples) < 8:
-            return b"".join(samples)[: training.dictionary_bytes]
-        size = training.dictionary_bytes
+        spelled = (b"".join(b" %s \n" % word for word in line) for line in lines if line)
+        samples = [_anchored(np.frombuffer(line, np.uint8)).tobytes() for line in spelled]
+        # The trainer chooses among segments, and refuses if it has too few to choose from.
+        if sum(map(len, samples)) <= size or len(samples) < 8:
+            return b"".join(samples)[:size]
         return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
 
     telling = _telling_words(vocabulary, np.concatenate(toxic), np.concatenate(ordinary))
-    return Dictionaries(train(toxic, telling), train(ordinary, _lookalikes(vocabulary, telling)))
+    harmless = train(ordinary, ~telling) + train(ordinary, _lookalikes(vocabulary, telling))
+    return Dictionaries(train(toxic, telling), harmless)
 
 
 def calibrate(labelled: DataFrame) -> Calibration:
@@ -194,7 +202,7 @@ def _telling_words(vocabulary: pa.Array, toxic: np.ndarray, ordinary: np.ndarray
     counts = [np.bincount(codes, minlength=len(vocabulary)) for codes in (toxic, ordinary)]
     telling = np.zeros(len(vocabulary), bool)
     for length in _STEM_LENGTHS:
-        stems = pc.binary_slice(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        stems = _stems(vocabulary, length)
         bad, good = (np.bincount(stems, count) + 1e-9 for count in counts)
         seen = bad / (bad + good), good / (bad + good)
         surprise = bad * np.log(seen[0] / share) + good * np.log(seen[1] / (1 - share))
@@ -204,13 +212,13 @@ def _telling_words(vocabulary: pa.Array, toxic: np.ndarray, ordinary: np.ndarray
 
 
 def _lookalikes(vocabulary: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """Which other words share enough bytes with a telling one for the compressor to match them."""
-    data, offsets = flat_bytes(pc.binary_join_element_wise(b"", vocabulary, b"", b" "))
-    counts = np.maximum(np.diff(offsets) - _MIN_MATCH + 1, 0)
-    grams = words_at(data)[ranges(offsets[:-1], counts)] & np.uint64(2 ** (8 * _MIN_MATCH) - 1)
-    owners = np.repeat(np.arange(len(vocabulary)), counts)
-    shared = np.isin(grams, grams[telling[owners]])
-    return (np.bincount(owners[shared], minlength=len(vocabulary)) > 0) & ~telling
+    """Which other words begin enough like a telling one for the compressor to match them."""
+    stems = _stems(vocabulary, _MIN_MATCH - 1)
+    return np.isin(stems, stems[telling]) & ~telling
+
+
+def _stems(vocabulary: pa.Array, length: int) -> np.ndarray:
+    return pc.binary_slice(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
 
 
 def _evidence_counter(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], pa.Array]:
@@ -226,10 +234,19 @@ def _evidence_counter(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], pa.
 
 
 def _normalise(texts: pa.Array) -> pa.Array:
-    """Lower-case bytes, with a space for each punctuation mark and at both ends."""
+    """Lower-case words without punctuation, each between two spaces that it shares with none."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    spaced = np.insert(_LETTERS[data], np.repeat(offsets, 2)[1:-1], 32)
-    return binary_array(spaced, offsets + 2 * np.arange(len(offsets)))
+    words = pc.replace_substring(binary_array(_LETTERS.take(data), offsets), b" ", b"  ")
+    return pc.binary_join_element_wise(b"", words, b"", b" ")
+
+
+def _anchored(data: np.ndarray) -> np.ndarray:
+    """Each byte as a running sum since the last space, which is the first byte.
+
+    Nothing is lost, but a match must now begin where a word does, and not inside a harmless one.
+    """
+    sums, spaces = np.cumsum(data * np.uint8(_SPREAD), dtype=np.uint8), np.flatnonzero(data == 32)
+    return sums - np.repeat(sums[spaces], np.diff(spaces, append=len(data)))
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +256,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(-((_WINDOW - lengths) // _STRIDE), 0) + 1
     starts = ranges(np.zeros_like(counts), counts) * _STRIDE
     width = _WINDOW + _PADDING
-    rows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, width)), width)
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(_anchored(data), (0, width)), width)
     windows = rows[np.repeat(offsets[:-1], counts) + starts]
     filled = np.minimum(np.repeat(lengths, counts) - starts, _WINDOW).astype(np.int16)
     windows *= np.arange(width, dtype=np.int16) < filled[:, None]
