@@ -11,13 +11,11 @@ from tallylake.operators.conform import union_by_name, with_values
 from tallylake.operators.factors import fit_factors
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import attach, flag_matches, lookup
-from tallylake.operators.ranking import top_per_group
+from tallylake.operators.ranking import numbered, top_per_group
 from tallylake.scratch import checkpoint, stash
-from tallylake.session import collect_few
 from tallylake.stock.series import SERIES
 
 _PRODUCT = ["brand", "ean_code"]
-_MAX_BRANDS = 1_000
 # A store's own taste in brands counts as much as everyone's once it stocks this many products.
 _BRAND_PRIOR = 3.0
 
@@ -120,14 +118,14 @@ def _carried(silver: DataFrame) -> DataFrame:
 def _recommend(carried: DataFrame, catalogue: DataFrame, count: int, prior: float) -> DataFrame:
     sold = lookup(carried.where("sells"), catalogue.select(*_PRODUCT, "model"), _PRODUCT, "inner")
     brand = Window.partitionBy("brand")
-    products = stash(
+    products = (
         sold.groupBy(*_PRODUCT, "model")
         .agg(F.count("*").alias("stores"), F.avg("level").alias("usual_level"))
         .withColumn("brand_stores", F.sum("stores").over(brand))
-        .withColumn("place", F.row_number().over(brand.orderBy(F.desc("stores"), "ean_code")))
+        .withColumn("place", F.row_number().over(brand.orderBy(F.desc("stores"), "ean_code")) - 1)
     )
-    brands = products.select("brand", "brand_stores").distinct()
-    brands = dict(collect_few(brands, _MAX_BRANDS, "catalogue brands"))
+    products = numbered(products, [F.desc("stores"), *_PRODUCT], "overall_place")
+    all_stores = products.agg(F.sum("stores")).first()[0] or 1
 
     known = F.col("sells") & F.col("usual_level").isNotNull()
     above_usual = F.when(known, F.col("level") - F.col("usual_level"))
@@ -135,22 +133,29 @@ def _recommend(carried: DataFrame, catalogue: DataFrame, count: int, prior: floa
         lookup(carried, products, _PRODUCT)
         .groupBy("store_code")
         .agg(
-            F.count("*").alias("range_size"),
             F.count_if(known).alias("selling"),
             (F.zeroifnull(F.sum(above_usual)) / (F.count_if(known) + 1)).alias("strength"),
         )
     )
-    overall_share = F.col("brand_stores") / max(sum(brands.values()), 1)
+    own_brands = sold.groupBy("store_code", "brand").count()
+    barred = lookup(carried.select(SERIES), products.select(_PRODUCT), ["ean_code"], "inner")
+
+    def leading(groups: DataFrame, place: str) -> DataFrame:
+        """Each group's first ``count`` products, and one more for each that its store carries."""
+        taken = attach(groups, barred.groupBy(groups.columns).count(), groups.columns)
+        places = F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + count - 1))
+        wanted = taken.select(*groups.columns, places.alias(place))
+        return wanted.join(products, wanted.columns[1:]).select("store_code", *products.columns)
+
+    # All stores rank a brand's products alike, and also all products of brands they do not sell.
+    shortlist = leading(own_brands.drop("count"), "place")
+    shortlist = shortlist.union(leading(stores.select("store_code"), "overall_place")).distinct()
+    overall_share = F.col("brand_stores") / all_stores
     taste = (F.zeroifnull("count") + prior * overall_share) / (F.col("selling") + prior)
-    # Within a brand all stores rank products alike. So a store's best new ones lie among the first
-    # ``count`` places plus one for each product it carries, and no later place need be scored.
-    places = F.sequence(F.lit(1), (F.col("range_size") + count).cast("int"))
-    store_brands = stores.withColumn("brand", F.explode(F.lit(list(brands)).cast("array<string>")))
     candidates = (
-        attach(store_brands, sold.groupBy("store_code", "brand").count(), ["store_code", "brand"])
-        .withColumn("place", F.explode(places))
-        .join(products, ["brand", "place"])
-        .join(carried, SERIES, "anti")
+        shortlist.join(carried, SERIES, "anti")
+        .join(stores, "store_code")
+        .join(own_brands, ["store_code", "brand"], "left")
         .withColumn("fit", taste * F.col("stores") / F.col("brand_stores"))
     )
     expected = F.greatest(F.expm1(F.col("usual_level") + F.col("strength")), F.lit(0.0))

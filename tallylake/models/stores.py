@@ -4,38 +4,34 @@ import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.measures import total
 from tallylake.operators.conform import with_values
+from tallylake.operators.joins import lookup
 from tallylake.operators.neighbours import nearest_by_cosine
+from tallylake.operators.ranking import numbered
 from tallylake.scratch import checkpoint
-from tallylake.session import collect_few, side_by_side
+from tallylake.session import side_by_side
 
 log = logging.getLogger(__name__)
 
-_MAX_BRANDS = 1_000
 # K-means can settle in a poor optimum, so it starts once from each seed and the best run counts.
 _SEEDS = (1, 2, 3)
 
 
-def similar_stores(
-    silver: DataFrame, count: int = 5, tolerance: float = 0.05, coverage: float = 0.95
-) -> DataFrame:
-    """Each store's peers in any market, by the cosine of their units sold per barcode.
-
-    An audit makes sure that the share ``coverage`` of the peers is within ``tolerance`` of the best
-    possible at their rank.
-    """
+def similar_stores(silver: DataFrame, count: int = 5) -> DataFrame:
+    """Each store's close peers in any market, by the cosine of their units sold per barcode."""
     profiles = (
         with_values(silver, "store_code", "ean_code")
         .where(F.col("sale_units") > 0)
         .groupBy("store_code", "ean_code")
         .agg(F.sum("sale_units"))
     )
-    peers = nearest_by_cosine(profiles, count, tolerance, coverage)
+    peers = nearest_by_cosine(profiles, count)
     return peers.toDF("store_code", "peer_rank", "peer_code", "similarity")
 
 
@@ -45,24 +41,27 @@ def segment_stores(silver: DataFrame, catalogue: DataFrame, segments: int = 5) -
     ``distance`` is that from a store's mix to the mean mix of its segment. Each segment's centre
     and size are logged.
     """
-    brands = collect_few(catalogue.select("brand").distinct(), _MAX_BRANDS, "catalogue brands")
-    brands = sorted(row.brand for row in brands)
-    units = total("sale_units")
-    shares = [total("sale_units", F.col("brand") == brand) / units for brand in brands]
+    brands = numbered(catalogue.select("brand").distinct(), ["brand"], "place")
+    sales = with_values(silver, "store_code").where(F.col("sale_units") > 0)
+    per_brand = sales.groupBy("store_code", "brand").agg(total("sale_units").alias("units"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "units"))).alias("by_place")
+    places = F.sequence(F.lit(0).cast("long"), F.lit(brands.count() - 1))
+    mix = F.transform(places, lambda at: F.zeroifnull(F.col("by_place")[at]) / F.col("units_sold"))
     stores = checkpoint(
-        with_values(silver, "store_code")
-        .where((F.col("sale_units") > 0) & F.col("brand").isin(brands))
+        lookup(per_brand, brands, ["brand"], "inner")
         .groupBy("store_code")
-        .agg(units.alias("units_sold"), F.array(*shares).cast("array<double>").alias("mix"))
+        .agg(total("units").alias("units_sold"), by_place)
+        .select("store_code", "units_sold", mix.alias("mix"))
     )
     placed = _clustered(stores, segments)
 
-    centre = F.array(*[F.avg(F.col("mix")[index]) for index in range(len(brands))])
-    summary = placed.groupBy("segment").agg(F.count("*"), centre).orderBy("segment")
-    centres = [[0.0] * len(brands)] * segments
-    for segment, size, mix in collect_few(summary, segments, "segments"):
-        log.info("segment %d: %d stores around %s", segment, size, dict(zip(brands, mix)))
-        centres[segment] = mix
+    centre = vector_to_array(Summarizer.mean(array_to_vector("mix")))
+    centres: list[list[float]] = [[0.0]] * segments
+    for segment, size, mean in sorted(
+        placed.groupBy("segment").agg(F.count("*"), centre).collect()
+    ):
+        log.info("segment %d: %d stores around %s, by brand name", segment, size, mean)
+        centres[segment] = mean
     own_centre = F.lit(centres).cast("array<array<double>>")[F.col("segment")]
     squares = F.zip_with("mix", own_centre, lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))

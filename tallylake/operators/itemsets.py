@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.conform import union_by_name
 from tallylake.operators.joins import lookup
+from tallylake.operators.tasks import deal_out
 from tallylake.scratch import checkpoint, stash
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """From distinct (basket, item) rows: each frequent sorted set of items and its baskets.
 
-    Each step holds a frequent set with the later items of a basket that contains it. Equal baskets
-    travel as one weighted row, and counts are summed before every shuffle. A basket
-    is gathered only after its rare items are gone, so the threshold bounds its length.
+    Each step holds a frequent set of a basket, with only those later items of the basket that keep
+    it frequent. Equal baskets travel as one weighted row, and counts are summed before they are
+    shuffled. A basket is gathered only after its rare items are gone.
     """
     members = members.toDF("basket", "item")
 
@@ -33,19 +34,29 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
         .groupBy("later")
         .agg(F.count("*").alias("baskets"))
     )
-    sets = _extended(checkpoint(baskets).withColumn("items", F.slice("later", 1, 0)))
-    for _ in range(2, max_size + 1):
-        sets = _extended(sets)
-        levels.append(frequent(sets))
-        growing = sets.where(F.size("later") > 0)
-        sets = lookup(growing, levels[-1].select("items"), ["items"], "semi")
+    sets = checkpoint(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    sets = sets.withColumn("items", F.slice("later", 1, 0))
+    for size in range(2, max_size + 1):
+        # Few bytes stand for much work here, so rows are dealt out before each explode.
+        growing = deal_out(_extended(deal_out(sets, "basket", "items")), "basket", "items")
+        growing = growing.select("basket", "baskets", "items", F.explode("later").alias("item"))
+        candidates = growing.withColumn("items", F.array_append("items", F.col("item")))
+        levels.append(frequent(candidates))
+        if size < max_size:
+            sets = stash(
+                lookup(candidates, levels[-1].select("items"), ["items"], "semi")
+                .groupBy("basket", "baskets", F.slice("items", 1, size - 1).alias("items"))
+                .agg(F.sort_array(F.collect_list("item")).alias("later"))
+                .where(F.size("later") > 1)
+            )
     return union_by_name(*levels)
 
 
 def _extended(sets: DataFrame) -> DataFrame:
     chosen = sets.select("*", F.posexplode("later").alias("place", "item"))
-    return chosen.select(
-        F.concat("items", F.array("item")).alias("items"),
-        F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+    return chosen.where(F.col("place") + 1 < F.size("later")).select(
+        "basket",
         "baskets",
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
     )

@@ -18,8 +18,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The size comes from the plan's statistics, so no job runs. An unknown size counts as too large.
     Statistics do not see rows that an explode adds, so store such a table before asking.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by the statistics of their plan."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcasting if their size allows."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup(
@@ -88,9 +97,14 @@ class Dimension:
 
 
 def star_join(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-    """Left-join each dimension. Null keys match nothing, and repeated keys multiply rows."""
+    """Left-join each dimension. Null keys match nothing, and repeated keys multiply rows.
+
+    A dimension too large to broadcast has many keys, so it is not salted: adaptive execution
+    splits the few partitions that turn out to be hot.
+    """
     for dimension in dimensions:
-        facts = lookup(facts, dimension.rows, dimension.key)
+        joined = facts.join(broadcast_if_small(dimension.rows), list(dimension.key), "left")
+        facts = _left_columns_first(joined, facts)
     return facts
 
 

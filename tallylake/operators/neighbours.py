@@ -1,230 +1,127 @@
-"""Nearest neighbours by cosine among sparse positive vectors, with a measured error.
+"""Approximate nearest neighbours by cosine among sparse positive vectors, in linear work.
 
-1. Vectors are sorted by their heaviest features in a few ways, and compared within consecutive
-   blocks. That is linear work, and nearly always finds neighbours close to the best.
-2. An exact search sends a vector to all places where something could still beat its last
-   neighbour by more than the tolerance. It runs for the vectors that are short of neighbours, and
-   for a random audit. If the audit shows that the blocks missed too much, it runs for all.
+1. Vectors are sorted by their heaviest features in a fixed number of ways, and compared within
+   consecutive blocks by matrix products. Blocks have a fixed size however common a feature is.
+2. Each vector then tries its neighbours' neighbours. One that is still short of neighbours also
+   tries the heaviest holders of each of its features.
 
-Blocks have a fixed size however common a feature is. They are compared by matrix products, and
-only each vector's best matches leave a task.
+Blocks are cut by rank in a total order, so the result does not depend on the partitioning.
 """
 
-import logging
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import attach
-from tallylake.operators.ranking import top_per_group
-from tallylake.operators.tasks import ship_with_tasks, task_count
+from tallylake.operators.ranking import numbered, top_per_group
+from tallylake.operators.tasks import deal_out, ship_with_tasks
 from tallylake.schemas import DOUBLE, TEXT, record
-from tallylake.scratch import checkpoint, stash
-
-log = logging.getLogger(__name__)
+from tallylake.scratch import stash
 
-BLOCK_VECTORS = 1024
-# Enough to measure a share near 95% to within about a point.
-AUDIT_VECTORS = 1000
+BLOCK_VECTORS = 512
 
-# Each sort treats this many of the heaviest features as a set, whatever their order.
-_LEADING_FEATURES = [1, 2, 3]
+# Each sort takes this many leading features as a set, and shakes the weights this much by a hash.
+_LEADING_FEATURES = [1, 2, 3, 1, 2, 3]
+_SHAKES = [0.0, 0.0, 0.0, 1.0, 1.0, 1.0]
+_FOLLOWING_FEATURES = 3
 _BLOCK_FEATURES = 1024
-_BANDS = 6
-_SLACK = 1e-9
-_CELL = ["feature", "band"]
+_DIGITS = 12
 _MATCHES = record(id=TEXT, peer=TEXT, similarity=DOUBLE)
 
 
-def nearest_by_cosine(
-    entries: DataFrame,
-    count: int,
-    tolerance: float,
-    coverage: float = 1.0,
-    block: int = BLOCK_VECTORS,
-    audit: int = AUDIT_VECTORS,
-) -> DataFrame:
+def nearest_by_cosine(entries: DataFrame, count: int, block: int = BLOCK_VECTORS) -> DataFrame:
     """From distinct (text id, whole-number feature, weight) rows: id, rank, peer and similarity.
 
     Every vector gets ``count`` peers, or all that share a feature with it, and every similarity
-    is the true cosine. At least the share ``coverage`` of the rows, as measured on ``audit``
-    vectors, is within ``tolerance`` of the true best at its rank. Full coverage is proven and not
-    measured, so with a tolerance of 0 it gives the exact answer.
+    is the true cosine. Larger blocks find the best peers more often, and cost more.
     """
     ship_with_tasks()
     vectors = stash(_unit_vectors(entries.toDF("id", "feature", "weight")))
-    size = vectors.count()
-    found = stash(_ranked(_search_sorted_blocks(vectors, size, count, block), count))
-    bars = found.where(F.col("rank") == count).select("id", F.col("similarity").alias("bar"))
-
-    def searched(chosen: Column) -> DataFrame:
-        to_beat = F.when(F.isnull("bar"), 0.0).when(chosen, F.col("bar") + tolerance - _SLACK)
-        targets = vectors.join(bars, "id", "left").withColumn("to_beat", to_beat)
-        better = _search_cells(vectors, checkpoint(_cell_members(targets)), count, block)
-        return _ranked(found.drop("rank").union(stash(better)), count)
-
-    if coverage < 1 and size > audit:
-        audited = F.xxhash64("id") / 2.0**64 + 0.5 < audit / size
-        best = searched(audited)
-        share = _share_within(found.where(audited), best.where(audited), tolerance)
-        log.info("audit of the blocks: %.1f%% of neighbours are within tolerance", 100 * share)
-        if share >= coverage:
-            return best
-    return searched(F.lit(True))
+    found = stash(_ranked(_search_blocks(vectors, count, block), count))
+    further = _second_neighbours(found).union(_feature_holders(vectors, found, count))
+    untried = further.where(F.col("id") != F.col("peer")).subtract(found.select("id", "peer"))
+    return _ranked(found.drop("rank").union(_with_cosines(untried, vectors)), count)
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
-    pairs = matches.groupBy("id", "peer").agg(F.max("similarity").alias("similarity"))
+    similarity = F.round(F.least(F.max("similarity"), F.lit(1.0)), _DIGITS).alias("similarity")
+    pairs = matches.groupBy("id", "peer").agg(similarity).where(F.col("similarity") > 0)
     best = top_per_group(pairs, ["id"], [F.desc("similarity"), "peer"], count, "rank")
     return best.select("id", "rank", "peer", "similarity")
 
 
-def _share_within(found: DataFrame, best: DataFrame, tolerance: float) -> float:
-    ranks = found.join(best.withColumnRenamed("similarity", "best"), ["id", "rank"])
-    is_close = F.col("similarity") >= F.col("best") - tolerance - _SLACK
-    return ranks.agg(F.zeroifnull(F.avg(is_close.cast("int")))).first()[0]
-
-
 def _unit_vectors(entries: DataFrame) -> DataFrame:
-    """Each vector's features and weights, heaviest first, and its length from each feature on."""
-    weight = F.col("weight").cast("double")
-    lightest_first = Window.partitionBy("id").orderBy("weight", "feature")
-    tail = F.sqrt(F.sum(weight * weight).over(lightest_first))
-    ordered = F.sort_array(F.collect_list(F.struct("weight", "feature", "tail")), asc=False)
-    vectors = (
-        entries.withColumn("tail", tail)
-        .groupBy("id")
-        .agg(ordered.alias("all"), F.max("tail").alias("length"))
-    )
-    return vectors.select(
-        "id",
-        F.col("all.feature").alias("features"),
-        F.transform("all.weight", lambda value: value / F.col("length")).alias("weights"),
-        F.transform("all.tail", lambda value: value / F.col("length")).alias("tails"),
-    )
-
-
-def _search_sorted_blocks(vectors: DataFrame, size: int, count: int, block: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for leading in pc.unique(batch["leading"]):
-                run = pa.table(batch.filter(pc.equal(batch["leading"], leading)))
-                for start in range(0, run.num_rows, block):
-                    members = run.slice(start, block)
-                    yield from _best_matches(members, members, count).to_batches()
-
-    leading = F.col("leading")
-    order = [
-        leading,
-        F.sort_array(F.slice("features", 1, leading)).alias("heaviest"),
-        F.slice("features", leading + 1, 3).alias("following"),
-        F.col("weights")[0].alias("top_weight"),
-        F.col("id"),
-    ]
-    copies = vectors.withColumn("leading", F.explode(F.lit(_LEADING_FEATURES)))
-    keyed = copies.select(*order, "features", "weights")
-    keys = keyed.columns[: len(order)]
-    tasks = min(size * len(_LEADING_FEATURES) // block + 1, task_count(vectors.sparkSession))
-    in_order = keyed.repartitionByRange(tasks, *keys).sortWithinPartitions(keys)
-    return in_order.mapInArrow(search, _MATCHES)
-
-
-def _cell_members(targets: DataFrame) -> DataFrame:
-    """The cells in which each vector can be found, and those in which it has to look.
-
-    A cell is a feature and a band of its weight, taken as the angle asin(weight). If a vector's
-    heaviest feature shared with a peer has the tail length t, their cosine is at most
-    t * cos(asin(weight / t) - asin(peer's weight)). So light features need no look at all, and
-    heavy ones only in nearby bands.
-    """
-
-    def band(angle: Column) -> Column:
-        number = F.floor(angle / (math.pi / 2) * _BANDS)
-        return F.least(F.greatest(number, F.lit(0)), F.lit(_BANDS - 1))
-
-    def angle(sine: Column) -> Column:
-        return F.asin(F.least(sine, F.lit(1.0)))
-
-    weight, tail, to_beat = F.col("weights"), F.col("tails"), F.col("to_beat")
-    entries = targets.select("id", to_beat, F.inline(F.arrays_zip("features", "weights", "tails")))
-    entries = entries.withColumnRenamed("features", "feature")
-    centre, reach = angle(weight / tail), F.acos(to_beat / tail)
-    bands = F.explode(F.sequence(band(centre - reach), band(centre + reach)))
-    looking = entries.where(tail > to_beat).select("id", "feature", bands.alias("band"))
-    present = entries.select("id", "feature", band(angle(weight)).alias("band"))
-    return looking.withColumn("looks", F.lit(True)).union(present.withColumn("looks", F.lit(False)))
-
-
-def _search_cells(vectors: DataFrame, members: DataFrame, count: int, block: int) -> DataFrame:
-    """Compare those who look in a cell with those who are in it, cut into tiles of two blocks."""
-    looks = F.col("looks")
-    cells = members.groupBy(_CELL).agg(
-        F.ceil(F.count_if(looks) / block).alias("looking_blocks"),
-        F.ceil(F.count_if(~looks) / block).alias("present_blocks"),
-        (F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))).alias("shared"),
-    )
-    cells = cells.where("shared AND looking_blocks > 0 AND present_blocks > 0")
-
-    def blocks(own_side: Column, number: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("id"), number))
-        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(number) - 1)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        looking = tile["looks"]
-        return _best_matches(tile.filter(looking), tile.filter(pc.invert(looking)), count)
-
-    return (
-        attach(members, cells, _CELL, "inner")
-        .join(vectors.drop("tails"), "id")
-        .withColumn("looking_block", blocks(looks, "looking_blocks"))
-        .withColumn("present_block", blocks(~looks, "present_blocks"))
-        .groupBy(*_CELL, "looking_block", "present_block")
-        .applyInArrow(search, _MATCHES)
+    entry = F.struct("feature", F.col("weight").cast("double").alias("weight"))
+    vectors = entries.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    weights = F.aggregate(
+        "all.weight",
+        F.lit(0.0),
+        lambda square, weight: square + weight * weight,
+        lambda square: F.transform("all.weight", lambda weight: weight / F.sqrt(square)),
     )
-
-
-def _best_matches(looking: pa.Table, present: pa.Table, count: int) -> pa.Table:
-    """For each vector of one block, its ``count`` most similar others in a second block."""
-    left, right = _entries(looking), _entries(present)
-    shared, holders = np.unique(left[1], return_counts=True)
-    shared = shared[holders > 1] if looking is present else np.intersect1d(shared, right[1])
-    cosines = np.zeros((looking.num_rows, present.num_rows))
+    return vectors.select("id", F.col("all.feature").alias("features"), weights.alias("weights"))
+
+
+def _search_blocks(vectors: DataFrame, count: int, block: int) -> DataFrame:
+    way = F.col("way")
+
+    def shaken(feature: Column, weight: Column) -> Column:
+        factor = F.exp(F.lit(_SHAKES)[way] * F.xxhash64(way, feature) / 2.0**63)
+        return F.struct((-weight * factor).alias("lightness"), feature.alias("feature"))
+
+    copies = vectors.withColumn("way", F.explode(F.lit(list(range(len(_SHAKES))))))
+    order = F.sort_array(F.zip_with("features", "weights", shaken))
+    leading, features = F.lit(_LEADING_FEATURES)[way], F.col("order.feature")
+    keys = {
+        "heaviest": F.sort_array(F.slice(features, 1, leading)),
+        "following": F.slice(features, leading + 1, _FOLLOWING_FEATURES),
+        "lightness": F.col("order.lightness")[0],
+    }
+    keyed = copies.withColumn("order", order).withColumns(keys).select("way", *keys, "id")
+    places = numbered(keyed, keyed.columns, "place")
+    members = places.select("id", "way", F.floor(F.col("place") / block).alias("block"))
+    blocks = deal_out(members.join(vectors, "id"), "way", "block").groupBy("way", "block")
+    return blocks.applyInArrow(lambda table: _best_matches(table.sort_by("id"), count), _MATCHES)
+
+
+def _second_neighbours(found: DataFrame) -> DataFrame:
+    onward = found.select(F.col("id").alias("via"), "peer")
+    return found.select("id", F.col("peer").alias("via")).join(onward, "via").select("id", "peer")
+
+
+def _feature_holders(vectors: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    entries = vectors.select("id", F.inline(F.arrays_zip("features", "weights")))
+    holders = top_per_group(entries, ["features"], [F.desc("weights"), "id"], count + 1, "rank")
+    short = vectors.join(found.where(F.col("rank") == count), "id", "anti")
+    wanted = short.select("id", F.explode("features").alias("features"))
+    return wanted.join(holders.withColumnRenamed("id", "peer"), "features").select("id", "peer")
+
+
+def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    sparse = vectors.select("id", F.map_from_arrays("features", "weights"))
+    both = pairs.join(sparse.toDF("peer", "theirs"), "peer").join(sparse.toDF("id", "own"), "id")
+    products = F.map_zip_with("own", "theirs", lambda _, own, theirs: F.zeroifnull(own * theirs))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, term: total + term)
+    return both.select("id", "peer", cosine.alias("similarity"))
+
+
+def _best_matches(block: pa.Table, count: int) -> pa.Table:
+    """For each vector of a block, its ``count`` most similar others there."""
+    lists = block["features"].combine_chunks()
+    rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    weights = pc.list_flatten(block["weights"]).to_numpy()
+    distinct, holders = np.unique(features, return_counts=True)
+    shared, cosines = distinct[holders > 1], np.zeros((block.num_rows, block.num_rows))
     for start in range(0, len(shared), _BLOCK_FEATURES):
-        features = shared[start : start + _BLOCK_FEATURES]
-        cosines += _dense(*left, features) @ _dense(*right, features).T
+        columns = shared[start : start + _BLOCK_FEATURES]
+        wanted, matrix = np.isin(features, columns), np.zeros((block.num_rows, len(columns)))
+        matrix[rows[wanted], np.searchsorted(columns, features[wanted])] = weights[wanted]
+        cosines += matrix @ matrix.T
 
-    itself = pc.index_in(looking["id"], present["id"]).fill_null(-1).to_numpy()
-    cosines[itself >= 0, itself[itself >= 0]] = 0
-    kept = min(count, present.num_rows)
-    peers = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
+    np.fill_diagonal(cosines, 0)
+    peers = np.argsort(-cosines.round(_DIGITS), axis=1, kind="stable")[:, :count]
     best = np.take_along_axis(cosines, peers, axis=1)
     rows, places = np.nonzero(best)
-    return pa.table(
-        [
-            looking["id"].take(rows),
-            present["id"].take(peers[rows, places]),
-            np.minimum(best[rows, places], 1.0),
-        ],
-        names=_MATCHES.names,
-    )
-
-
-def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and weight of every entry of a block."""
-    features, weights = block["features"].combine_chunks(), block["weights"].combine_chunks()
-    rows = pc.list_parent_indices(features)
-    return rows.to_numpy(), features.flatten().to_numpy(), weights.flatten().to_numpy()
-
-
-def _dense(
-    rows: np.ndarray, features: np.ndarray, weights: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    wanted = np.isin(features, columns)
-    matrix = np.zeros((rows[-1] + 1, len(columns)))
-    matrix[rows[wanted], np.searchsorted(columns, features[wanted])] = weights[wanted]
-    return matrix
+    columns = [block["id"].take(rows), block["id"].take(peers[rows, places]), best[rows, places]]
+    return pa.table(columns, names=_MATCHES.names)

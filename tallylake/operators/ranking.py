@@ -1,5 +1,6 @@
 """The first rows of every group, by rank or by lot, and running totals in rank order."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import row_hash
 from tallylake.operators.joins import attach
+from tallylake.scratch import stash
 
 _SHARES_OF_A_GROUP = 256
 _BANDS_PER_DOUBLING = 32
@@ -30,6 +32,20 @@ def top_per_group(
     return first(rows, *group)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in a total order, from 0, without bringing all rows to one task.
+
+    The sorted rows are stored. Only the size of each range of the sort is collected.
+    """
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = stash(rows.sort(*order).withColumns(places))
+    ranges = sorted(stored.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    before = itertools.accumulate((size for _, _, size in ranges), initial=0)
+    shifts = {number: earlier - first for (number, first, _), earlier in zip(ranges, before)}
+    shift = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    return stored.withColumn(name, F.col(name) + shift[F.col("_range")]).drop("_range")
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str]
 ) -> DataFrame:

@@ -4,34 +4,29 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallylake.functions.codes import market_of
 from tallylake.functions.dates import month_start
 from tallylake.functions.measures import total, value_of
 from tallylake.functions.pricing import local_price, price_tier, stock_band
 from tallylake.operators.conform import with_values
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.schemas import BUSINESS_KEY
-from tallylake.session import collect_few
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
-_MAX_MARKETS = 10_000
 
 
 def price_list(catalogue: DataFrame, market_rates: DataFrame) -> DataFrame:
     """Every catalogue product's price in every market, with its tier and that tier's stock band.
 
-    Markets are settings, at most one per country. They become a constant of the plan, which each
-    catalogue row unfolds where it lies.
+    The result is a row per product and market. The markets are broadcast if their size allows.
     """
     rates = market_rates.select("prefix", "currency", "fx", "factor")
-    markets = [F.struct(*map(F.lit, row)) for row in collect_few(rates, _MAX_MARKETS, "markets")]
     stock_min, stock_max = stock_band("tier")
     return (
-        catalogue.select("*", F.inline(F.array(*markets).cast(ArrayType(rates.schema))))
+        catalogue.crossJoin(broadcast_if_small(rates))
         .withColumn("local_price", local_price("base_price", "fx", "factor"))
         .select("prefix", "brand", "ean_code", "model", "currency", "local_price")
         .withColumn("tier", price_tier("local_price"))

@@ -18,7 +18,7 @@ from tallylake.operators.factors import fit_factors
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import attach, lookup, salted_join
 from tallylake.operators.neighbours import nearest_by_cosine
-from tallylake.operators.ranking import running_totals, stratified_sample, top_per_group
+from tallylake.operators.ranking import numbered, running_totals, stratified_sample, top_per_group
 from tallylake.schemas import DATE, INT, TEXT, record
 from tallylake.session import collect_few
 from tests.builders import same_rows, values
@@ -131,8 +131,21 @@ def test_itemsets_equal_counting_all_subsets(spark):
     assert {tuple(items): count for items, count in found.collect()} == expected
 
 
-@pytest.mark.parametrize(("tolerance", "coverage"), [(0.0, 1.0), (0.05, 1.0), (0.0, 0.99)])
-def test_neighbours_are_within_the_tolerance_even_with_tiny_blocks(spark, tolerance, coverage):
+def test_dense_baskets_are_counted_exactly(spark):
+    baskets = [[item for item in range(16) if item != lacking] for lacking in range(16)]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(spark.createDataFrame(members, "basket int, item long"), 3, 4)
+    sets = [subset for size in range(1, 5) for subset in itertools.combinations(range(16), size)]
+    assert {tuple(items): n for items, n in found.collect()} == {s: 16 - len(s) for s in sets}
+
+
+def test_rows_are_numbered_in_order_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    places = numbered(spark.range(100).repartition(3), [F.desc("id")], "place")
+    assert dict(places.collect()) == {number: 99 - number for number in range(100)}
+
+
+def test_neighbours_are_close_and_the_same_in_any_partitioning(spark, configure):
     chance = np.random.default_rng(1)
     vectors = chance.integers(1, 50, (150, 20)) * (chance.random((150, 20)) < 0.15)
     vectors[:, 0] += vectors.sum(axis=1) == 0
@@ -140,17 +153,21 @@ def test_neighbours_are_within_the_tolerance_even_with_tiny_blocks(spark, tolera
     entries = [(str(row), int(at), int(vectors[row, at])) for row, at in zip(*vectors.nonzero())]
     entries += [("alone", 99, 1), ("twin", 98, 1), ("other twin", 98, 5)]
     rows = spark.createDataFrame(entries, "id string, feature long, weight long")
-    found = nearest_by_cosine(rows, 3, tolerance, coverage, block=16, audit=50).collect()
+    found = nearest_by_cosine(rows, 3, block=16).collect()
+    configure({"spark.sql.shuffle.partitions": "3"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert sorted(nearest_by_cosine(rows.repartition(5), 3, block=16).collect()) == sorted(found)
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T * (1 - np.eye(150))
     best = -np.sort(-cosines)[:, :3]
-    numbered = [row for row in found if row.id.isdigit()]
+    scored = [row for row in found if row.id.isdigit()]
     assert {row.id for row in found if not row.id.isdigit()} == {"twin", "other twin"}
-    assert len({(row.id, row.peer) for row in numbered}) == len(numbered) == (best > 0).sum()
-    for row in numbered:
+    assert len({(row.id, row.peer) for row in scored}) == len(scored) == (best > 0).sum()
+    for row in scored:
         assert row.similarity == pytest.approx(cosines[int(row.id), int(row.peer)])
-        assert row.similarity >= best[int(row.id), row.rank - 1] - tolerance - 1e-9
+    close = [row.similarity >= best[int(row.id), row.rank - 1] - 0.05 for row in scored]
+    assert np.mean(close) >= 0.95
 
 
 def test_factors_fit_both_margins_or_fail(spark):
