@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import portions
-from tallylake.operators.joins import fits_broadcast
+from tallylake.operators.joins import fits_broadcast, planned_bytes
 from tallylake.operators.tasks import ship_with_tasks
 from tallylake.sources.snapshot import table_path
 
@@ -25,6 +25,14 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a folder. One small file, which a single task would read, is dealt out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    if len(docs.inputFiles()) == 1 and planned_bytes(docs) <= spark._jconf.filesMaxPartitionBytes():
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

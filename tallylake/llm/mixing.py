@@ -12,7 +12,6 @@ and text count as one document of their joint size, and get the same number of c
 are hashes of the rows and a seed, so reruns agree whatever the partitioning.
 """
 
-import itertools
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.arrays import changes, scramble
 from tallylake.llm.corpus import KEY, join_narrow, key_columns
 from tallylake.operators.joins import attach
+from tallylake.operators.ranking import numbered
 from tallylake.operators.tasks import ship_with_tasks
 from tallylake.scratch import stash
 
@@ -39,15 +39,9 @@ def word_count(text: Column | str = "text") -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each source with a weight from a repeating cycle, by code point and with null last."""
-    ordered = docs.select("source").distinct().sort(F.asc_nulls_last("source"))
-    place = F.monotonically_increasing_id().alias("place")
-    numbered = stash(ordered.select("source", F.spark_partition_id().alias("part"), place))
-    parts = sorted(numbered.groupBy("part").agg(F.min("place"), F.count("*")).collect())
-    before = itertools.accumulate((count for _, _, count in parts), initial=0)
-    shifts = {part: earlier - first for (part, first, _), earlier in zip(parts, before)}
-    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
-    turn = ((F.col("place") + shift[F.col("part")]) % len(cycle)).cast("int")
-    return numbered.select("source", F.lit([float(w) for w in cycle])[turn].alias("weight"))
+    sources = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    turn = (F.col("place") % len(cycle)).cast("int")
+    return sources.select("source", F.lit([float(w) for w in cycle])[turn].alias("weight"))
 
 
 def plan_mix(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import mixing, personal_data, secret_scan, toxicity, vector_search, warc
 from tallylake.llm.bpe import BpeCodec
-from tallylake.llm.corpus import join_narrow, read_corpus_table
+from tallylake.llm.corpus import join_narrow, read_corpus_table, read_documents
 from tallylake.llm.repeats import remove_repeats
 from tallylake.llm.simhash import SimHash, near_duplicate_classes
 from tallylake.scratch import scratch_folder, stash
@@ -45,7 +45,7 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCode
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out of training."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     scores = toxicity.score_toxicity(docs, training_labels(spark, folder))
     predicted = (F.col("score") >= toxicity.REJECT_FROM).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
-    plan = mix_plan(read_corpus_table(spark, folder, "documents"))
+    plan = mix_plan(read_documents(spark, folder))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return each_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -61,13 +61,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, and how much of it the fixed rules found."""
-    found = personal_data.find_personal_data(read_corpus_table(spark, folder, "documents"))
+    found = personal_data.find_personal_data(read_documents(spark, folder))
     return _span_report(found, personal_data.KINDS)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, and how many of them the fixed rules found."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     found = docs.select("doc_id", secret_scan.find_secrets(corpus_scanner(docs)).alias("spans"))
     return _span_report(found, tuple(secret_scan.RULES))
 
@@ -77,9 +77,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     codec = word_codec(spark, tokenizer_dir)
-    encoded = read_corpus_table(spark, folder, "documents").select(
-        "doc_id", codec.encode().alias("ids")
-    )
+    encoded = read_documents(spark, folder).select("doc_id", codec.encode().alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -93,9 +91,8 @@ def top_inner_products(
 ) -> DataFrame:
     """For every fiftieth embedding, the others with the highest quantised inner products."""
     vector = vector_search.quantise("embedding", 256).alias("vector")
-    vectors = read_corpus_table(spark, folder, "embeddings").select(
-        F.col("vec_id").alias("id"), vector
-    )
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), vector)
     queries = vectors.where(F.col("id") % query_every == 0)
     best = vector_search.top_k(vector_search.build_index(vectors), queries, k, skip_own=True)
     return best.withColumnRenamed("id", "vec_id")
@@ -107,9 +104,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Sizes and digests are those of the payloads as read; a revisit has those of its response.
     """
     archives, pages = scratch_folder(spark), read_corpus_table(spark, folder, "pages")
-    warc.write_warc(
-        warc.page_records(pages, dt.datetime.now(dt.UTC), revisit_from_bytes=0), archives
-    )
+    captured_at = dt.datetime.now(dt.UTC)
+    warc.write_warc(warc.page_records(pages, captured_at, revisit_from_bytes=0), archives)
 
     def of_type(record_type: str, columns: str) -> DataFrame:
         records = warc.read_warc(spark, archives, f"page_id long, record_type string, {columns}")
@@ -133,7 +129,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str, length: int = 100) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     size = F.nvl(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(docs, length).select(
         "doc_id",
@@ -146,7 +142,7 @@ def repeated_passages(spark: SparkSession, folder: str, length: int = 100) -> Da
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest doc_id among its near duplicates and theirs."""
-    classes = near_duplicate_classes(read_corpus_table(spark, folder, "documents"), NEAR_DUPLICATES)
+    classes = near_duplicate_classes(read_documents(spark, folder), NEAR_DUPLICATES)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return classes.select("doc_id", digits, "component_id")
 
@@ -157,9 +153,8 @@ def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter(by_rule, lambda s: s["kind"] == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(by_rule, lambda s: s["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_rule = F.filter("spans", lambda s: ~s["learned"])
     return found.select(

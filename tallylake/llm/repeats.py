@@ -249,9 +249,8 @@ def _mark(pieces: pa.Table, length: int) -> pa.Table:
     opens[index.starts[:-1]] = True
     begins = np.flatnonzero(opens)
     owners = np.searchsorted(index.starts, begins, "right") - 1
-    counts = np.minimum(
-        np.append(begins[1:], len(opens)), index.starts[owners + 1] - length
-    ) - begins
+    stops = index.starts[owners + 1] - length
+    counts = np.minimum(np.append(begins[1:], len(opens)), stops) - begins
     wanted = (counts > 0) & (repeated[begins] | pieces["is_share"].to_numpy()[owners])
     begins, owners, sizes = begins[wanted], owners[wanted], counts[wanted] + length - 1
 

@@ -43,7 +43,7 @@ _SPREAD = 157
 _PADDING = 24
 
 # A word is telling if it, or its first bytes, are this many times as frequent in toxic texts.
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
+_STEM_LENGTHS = (5, 6, 7, 8, 64)
 _LEAST_LIFT = 8
 _SKETCH = 8
 _RIDGE = 0.3
@@ -170,12 +170,14 @@ def _level(count: Column) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """Distinct texts drawn by lot, within the bounds on rows and bytes."""
+    """Texts drawn by lot, within the bounds on rows and bytes."""
     toxic, ordinary = (
         labels.where(F.col("toxic") == kind).sort(F.xxhash64("doc_id")).limit(training.sample_rows)
         for kind in (True, False)
     )
-    found = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
+    # No single text may crowd out the others.
+    texts = docs.where(F.octet_length("text") <= training.sample_bytes // 10)
+    found = texts.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
     drawn = found.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text"))
     by_lot = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = stash(drawn.withColumn("bytes", F.octet_length("text")))

@@ -23,9 +23,8 @@ def file():
 
 @pytest.fixture(scope="module")
 def check(file):
-    library, encode, decode = Tokenizer.from_str(
-        json.dumps(file)
-    ), TextEncoder(file), offset_decoder(file)
+    library = Tokenizer.from_str(json.dumps(file))
+    encode, decode = TextEncoder(file), offset_decoder(file)
 
     def same_as_library(texts):
         expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]

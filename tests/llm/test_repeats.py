@@ -39,9 +39,8 @@ def test_matching_statistics_are_those_of_sorted_suffixes(strings, copies):
         length = len(os.path.commonprefix([above, suffix]))
         expected[place] = (length, source if length else None)
     steps = [row for step in index.matching_statistics() for row in zip(*step)]
-    assert {
-        place: (length, source if length else None) for place, length, source in steps
-    } == expected
+    found = {place: (length, source if length else None) for place, length, source in steps}
+    assert found == expected
 
 
 def test_copies_add_almost_no_runs():
@@ -62,6 +61,5 @@ def test_hot_passages_dealt_over_many_shards_are_still_exact(spark, length, rout
         texts.append(prose(number, 3) + passage[:cut] + rng.choice(["", "!", "é"]) + passage[cut:])
     docs = documents(spark, texts).withColumn("kept", F.lit("replaced")).repartition(3)
     rows = remove_repeats(docs, length, routing).sort("doc_id").collect()
-    assert [
-        (list(map(tuple, row.removed)), row.kept) for row in rows
-    ] == plain.repeats(texts, length)
+    found = [(list(map(tuple, row.removed)), row.kept) for row in rows]
+    assert found == plain.repeats(texts, length)
