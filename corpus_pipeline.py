@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import queries
-from tallylake.llm.corpus import read_corpus_table
+from tallylake.llm.corpus import read_documents
 from tallylake.llm.mixing import apply_mix
 from tallylake.llm.secret_scan import redact_secrets
 from tallylake.llm.simhash import drop_near_duplicates
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing what each returns in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
