@@ -8,6 +8,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from tallylake import commands
@@ -20,7 +21,7 @@ from tallylake.streaming.runner import StreamRun
 log = logging.getLogger("tallylake")
 
 # Parameters that the command line supplies itself, and so does not offer as options.
-_SUPPLIED = ("env", "run", "spark", "snapshot")
+_SUPPLIED = ("env", "run", "spark", "snapshot", "layout")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,7 +67,10 @@ def _run_stream(env: Deployment, args: argparse.Namespace) -> None:
 
 
 def _run_report(env: Deployment, args: argparse.Namespace) -> None:
-    rows = _call(args.function, args, env.spark, args.snapshot or env.snapshot())
+    query = args.function
+    if "layout" in inspect.signature(query).parameters:
+        query = partial(query, layout=env.layout)
+    rows = _call(query, args, env.spark, args.snapshot or env.snapshot())
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -112,7 +116,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         if parameter.annotation is bool:
             reading = {"action": "store_true"}
-        elif parameter.default is parameter.empty:
+        elif parameter.default is parameter.empty or _is_example(parameter):
             reading = {"type": _parser_of(parameter.annotation), "required": True}
         else:
             reading = {"type": _parser_of(parameter.annotation), "default": parameter.default}
@@ -122,6 +126,13 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         parser.add_argument("--" + parameter.name.replace("_", "-"), help=meaning, **reading)
 
 
+def _is_example(parameter: inspect.Parameter) -> bool:
+    """Whether a default is a particular day or country, which no live report should assume."""
+    values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+    is_country = parameter.name == "country" and parameter.default is not None
+    return is_country or any(isinstance(value, dt.date) for value in values)
+
+
 def _parser_of(kind: Any) -> Callable[[str], Any]:
     """How to read a value of a type. Dates are ISO dates, and lists are separated by commas."""
     if isinstance(kind, types.UnionType):

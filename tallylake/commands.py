@@ -1,16 +1,31 @@
 """The jobs as commands. Each takes a deployment, and its other parameters become options."""
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.deployment import Deployment
-from tallylake.plans import archive, bronze, compaction, convert, export, gold, nightly, silver
+from tallylake.functions.dates import utc_now
+from tallylake.plans import (
+    archive,
+    bronze,
+    compaction,
+    convert,
+    export,
+    gold,
+    lineage,
+    nightly,
+    rollback,
+    silver,
+)
 from tallylake.plans.dimensions import read_dimensions
+from tallylake.plans.file_report import FileReport
 from tallylake.plans.lake import silver_table
 from tallylake.quality import gates
-from tallylake.schemas import BUSINESS_KEY, TAGGED_LISTING
-from tallylake.sources.tables import Counts, Table
+from tallylake.schemas import TAGGED_LISTING
+from tallylake.sources.tables import Counts, Table, publish
 from tallylake.streaming import figures, layers, uploads
 from tallylake.streaming.runner import StreamRun
 
@@ -20,49 +35,52 @@ def run_nightly(
 ) -> dict[str, Counts]:
     """Convert, load, merge, publish gold and archive, stopping at the first failure."""
     roots, tables = (env.store.root, env.lake.root), (env.dimension_tables, env.table("gold"))
-    return nightly.run_nightly(
-        env.spark, *roots, run_id, date, env.sheets, *tables, env.warehouse, incremental
-    )
+    options = env.warehouse, incremental, env.silver_rules, env.max_bad_share, env.layout
+    return nightly.run_nightly(env.spark, *roots, run_id, date, env.sheets, *tables, *options)
 
 
 def convert_workbooks(
     env: Deployment, country: str | None = None, date: dt.date | None = None, replace: bool = False
 ) -> Counts:
     """Split landed workbooks, of all countries and dates or of one, into a CSV file per brand."""
-    root = env.store.root
-    return convert.convert_workbooks(env.spark, root, env.sheets, country, date, not replace).counts
+    arguments = env.spark, env.store.root, env.sheets, country, date, not replace
+    return _on_record(env, "convert", convert.convert_workbooks, *arguments)
 
 
 def extract_rows(env: Deployment, target: str) -> Counts:
     """Read landed workbooks straight into a table of text rows and one of errors."""
-    return convert.extract_workbook_rows(env.spark, env.store.root, env.sheets, target).counts
+    arguments = env.spark, env.store.root, env.sheets, target
+    return _on_record(env, "extract", convert.extract_workbook_rows, *arguments)
 
 
 def load_bronze(env: Deployment, run_id: str) -> Counts:
     """Append the waiting CSV files to bronze."""
-    return bronze.load_bronze(env.spark, env.store.root, env.lake.root, run_id, env.sheets)
+    roots = env.store.root, env.lake.root
+    return bronze.load_bronze(env.spark, *roots, run_id, env.sheets, layout=env.layout)
 
 
 def build_silver(
-    env: Deployment,
-    run_id: str,
-    date: dt.date | None = None,
-    key: tuple[str, ...] = BUSINESS_KEY,
-    clean: bool = False,
-    whole_files: bool = False,
-    brand_folders: tuple[str, ...] = (),
+    env: Deployment, run_id: str, date: dt.date | None = None, brand_folders: tuple[str, ...] = ()
 ) -> Counts:
     """Rebuild silver from bronze: every date that bronze holds, or one."""
-    rules = silver.SilverRules(key, clean, whole_files)
+    rules = env.silver_rules
     return silver.build_silver(env.spark, env.lake.root, run_id, date, rules, brand_folders)
 
 
-def merge_silver(
-    env: Deployment, run_id: str, source: str | None = None, key: tuple[str, ...] = BUSINESS_KEY
-) -> Counts:
+def merge_silver(env: Deployment, run_id: str, source: str | None = None) -> Counts:
     """Merge bronze, or a source table that the gate or the quarantine let through, into silver."""
     rows = gates.read_passed(env.spark, source) if source else None
-    return silver.upsert_silver(env.spark, env.lake.root, run_id, rows, key).counts
+    return silver.upsert_silver(env.spark, env.lake.root, run_id, rows, env.silver_rules).counts
+
+
+def withdraw_night(env: Deployment, run_id: str, date: dt.date) -> Counts:
+    """Take all that was loaded on a date out of bronze and silver, restoring what it replaced."""
+    return rollback.withdraw_night(env.spark, env.lake.root, run_id, date, env.silver_rules)
+
+
+def trace_runs(env: Deployment, target: str) -> Counts:
+    """Store each loaded file's run, workbook, archive path and rows in bronze and silver."""
+    return {"files": publish(lineage.trace_runs(env.lake, env.layout), target).count()}
 
 
 def refresh_gold(env: Deployment, dates: tuple[dt.date, ...] | None = None) -> Counts:
@@ -77,19 +95,26 @@ def archive_inputs(
     env: Deployment, date: dt.date, skip_existing: bool = False, named: dt.date | None = None
 ) -> Counts:
     """Move the waiting files, all or those named for one day, to the archive of a date."""
-    return archive.archive_inputs(env.spark, env.store.root, date, skip_existing, named).counts
+    arguments = env.spark, env.store.root, date, skip_existing, named
+    return _on_record(env, "archive", archive.archive_inputs, *arguments)
 
 
 def restore_archive(env: Deployment) -> Counts:
     """Copy the newest archived version of every CSV file back, so that bronze can be rebuilt."""
-    return archive.restore_csv_files(env.spark, env.store.root).counts
+    return _on_record(env, "restore", archive.restore_csv_files, env.spark, env.store.root)
 
 
-def export_workbooks(env: Deployment, target: str, date: dt.date | None = None) -> Counts:
+def export_workbooks(
+    env: Deployment,
+    target: str,
+    date: dt.date | None = None,
+    workbook_rows: int = export.WORKBOOK_ROWS,
+) -> Counts:
     """Write silver, or one date of it, as distributors' workbooks into another store."""
     rows = env.lake.silver.read([date] if date else None)
     markets = env.warehouse.read(env.spark, env.table("market_rates"))
-    return export.export_workbooks(rows, markets, env.sheets, target).counts
+    arguments = rows, markets, env.sheets, target, f"{target}/unplaced_rows", workbook_rows
+    return _on_record(env, "export", export.export_workbooks, *arguments)
 
 
 def compact_bronze(env: Deployment, file_bytes: int = compaction.DEFAULT_FILE_BYTES) -> Counts:
@@ -98,8 +123,10 @@ def compact_bronze(env: Deployment, file_bytes: int = compaction.DEFAULT_FILE_BY
 
 
 def gate_loads(env: Deployment, target: str, max_bad_share: float = 0.01) -> Counts:
-    """Store the metrics of every bronze load, and the rows of those that pass."""
-    return gates.run_gate(env.lake.bronze.read(), target, max_bad_share).counts
+    """Judge every bronze load, store the rows of those that pass, and hold the others back."""
+    screening = gates.run_gate(env.lake.bronze.read(), target, max_bad_share)
+    gates.store_verdicts(env.lake, _run_id("gate"), screening.findings)
+    return screening.counts
 
 
 def quarantine_rows(env: Deployment, target: str) -> Counts:
@@ -114,7 +141,7 @@ def stream_bronze(env: Deployment, run: StreamRun, archive_loaded: bool = False)
 
 def stream_silver(env: Deployment, run: StreamRun) -> StreamingQuery:
     """Merge new bronze rows into silver."""
-    return layers.upsert_silver(env.lake.bronze, env.lake.silver, run)
+    return layers.upsert_silver(env.lake.bronze, env.lake, run, env.silver_rules)
 
 
 def stream_gold(env: Deployment, run: StreamRun, source: str, target: str) -> StreamingQuery:
@@ -136,12 +163,24 @@ def stream_stock(env: Deployment, run: StreamRun, target: str) -> StreamingQuery
 
 def stream_uploads(env: Deployment, run: StreamRun, source: str, target: str) -> StreamingQuery:
     """Keep hourly upload figures from a growing Parquet listing of the store."""
-    return uploads.monitor_uploads(Table(env.spark, source, TAGGED_LISTING), target, run)
+    listing = Table(env.spark, source, TAGGED_LISTING)
+    return uploads.monitor_uploads(listing, target, run, env.layout)
 
 
 def stream_conversions(env: Deployment, run: StreamRun, source: str, target: str) -> StreamingQuery:
     """Flag workbooks that are not converted in time, from a growing Parquet listing."""
-    return uploads.watch_conversions(Table(env.spark, source, TAGGED_LISTING), target, run)
+    listing = Table(env.spark, source, TAGGED_LISTING)
+    return uploads.watch_conversions(listing, target, run, layout=env.layout)
+
+
+def _on_record(env: Deployment, name: str, job: Callable[..., FileReport], *arguments) -> Counts:
+    """Run a job on files, and keep what it did to each in the lake's file outcomes."""
+    run = partial(job, *arguments, layout=env.layout)
+    return env.lake.file_stage(_run_id(name), utc_now().date(), name, run).counts
+
+
+def _run_id(command: str) -> str:
+    return f"{command}-{utc_now():%Y%m%dT%H%M%S.%f}"
 
 
 JOBS = {
@@ -151,6 +190,8 @@ JOBS = {
     "bronze": load_bronze,
     "silver": build_silver,
     "merge": merge_silver,
+    "rollback": withdraw_night,
+    "lineage": trace_runs,
     "gold": refresh_gold,
     "archive": archive_inputs,
     "restore": restore_archive,
@@ -176,12 +217,11 @@ OPTION_HELP = {
     "dates": "only these days, separated by commas",
     "named": "only files with this day in their name",
     "country": "only this landing folder, in any case",
-    "incremental": "open only the dates that the waiting files name",
+    "incremental": "rebuild gold only on the dates that were merged",
     "replace": "also write the CSV files that exist already",
     "skip_existing": "leave a file where it is if the archive has one of its name",
     "key": "the columns that identify a silver row, separated by commas",
-    "clean": "clean text first, so that variant spellings of a key become one row",
-    "whole_files": "a re-sent file withdraws the lines that it no longer holds",
+    "workbook_rows": "a larger delivery is cut into parts of about this many rows",
     "brand_folders": "read these date-partitioned folders in place of the lake's bronze",
     "source": "the folder to read",
     "target": "the folder to write",

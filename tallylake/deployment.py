@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.errors import JobError
-from tallylake.functions import paths
+from tallylake.functions.paths import StoreLayout
 from tallylake.operators.conform import conform
 from tallylake.plans.lake import Lake
+from tallylake.plans.silver import SilverRules
 from tallylake.schemas import DIMENSIONS
 from tallylake.scratch import scratch_folder
 from tallylake.settings import BrandSheets
@@ -18,8 +19,7 @@ from tallylake.sources.snapshot import TABLES, Snapshot
 from tallylake.sources.store import FileStore
 from tallylake.sources.warehouse import PARQUET, CatalogWarehouse, ConnectorWarehouse, Warehouse
 
-_SETTINGS = ("store", "lake", "brands", "tables", "warehouse", "spark")
-_STORE_AREAS = {"landing_files": paths.LANDING, "csv_files": paths.TRANSFORMED}
+_SETTINGS = ("store", "lake", "folders", "brands", "silver", "gate", "tables", "warehouse", "spark")
 
 
 def read_settings(path: str) -> dict[str, Any]:
@@ -41,7 +41,22 @@ class Deployment:
     @property
     def store(self) -> FileStore:
         """Where distributors upload to."""
-        return FileStore(self.spark, self._required("store"))
+        return FileStore(self.spark, self._required("store"), self.layout)
+
+    @property
+    def layout(self) -> StoreLayout:
+        """The store's folder names and file extensions."""
+        return self._section("folders", StoreLayout)
+
+    @property
+    def silver_rules(self) -> SilverRules:
+        """The rules that every job and stream which writes silver keeps to."""
+        return self._section("silver", SilverRules)
+
+    @property
+    def max_bad_share(self) -> float | None:
+        """The limit of the nightly quality gate; None if the gate is off."""
+        return self._section("gate", lambda max_bad_share=None: max_bad_share)
 
     @property
     def lake(self) -> Lake:
@@ -77,10 +92,10 @@ class Deployment:
         return _OnDemand(self._parquet_path)
 
     def _parquet_path(self, name: str) -> str:
-        if name == "bronze_rows":
-            return self.lake.bronze.path
-        if name == "silver_rows":
-            return self.lake.silver.path
+        if name in ("bronze_rows", "silver_rows"):
+            layer = self.lake.bronze if name == "bronze_rows" else self.lake.silver
+            layer.require_whole()
+            return layer.path
         if self.warehouse is PARQUET and name in self.settings.get("tables", {}):
             return self.table(name)
         path = f"{scratch_folder(self.spark)}/{name}"
@@ -90,18 +105,25 @@ class Deployment:
     def _rows(self, name: str) -> DataFrame:
         if name == "sheet_folders":
             return self.spark.createDataFrame(self._brand_entries(), TABLES[name])
-        if name in _STORE_AREAS:
-            listing = self.store.listing(_STORE_AREAS[name])
+        areas = {"landing_files": self.layout.landing, "csv_files": self.layout.transformed}
+        if name in areas:
+            listing = self.store.listing(areas[name])
             return self.store.contents(listing).join(listing, "file_path")
         # An inventory of the store, if there is one, also knows the upload tags.
         if name == "bucket_objects" and name not in self.settings.get("tables", {}):
-            return self.store.listing(*paths.AREAS)
+            return self.store.listing(*self.layout.areas)
         return self.warehouse.read(self.spark, self.table(name))
 
     def _brand_entries(self) -> list[tuple[str, str, int]]:
         brands = self._required("brands").items()
         return [(sheet, folder, order) for order, (sheet, folder) in enumerate(brands, 1)]
 
+    def _section(self, name: str, build: Callable[..., Any]) -> Any:
+        try:
+            return build(**self.settings.get(name, {}))
+        except (TypeError, ValueError) as error:
+            raise JobError(f"the settings under [{name}] are wrong: {error}") from error
+
     def _required(self, name: str) -> Any:
         if not self.settings.get(name):
             raise JobError(f"the setting {name} is missing")

@@ -1,4 +1,4 @@
-"""The layout of the file store. Paths are relative to its root:
+"""The layout of the file store. Paths are relative to its root, and by default are:
 
     landing/<country>/<workbook>
     transformed/<brand folder>/<workbook name>.csv
@@ -7,98 +7,126 @@
 """
 
 import datetime as dt
+import itertools
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnLike, as_column
 
-LANDING = "landing"
-TRANSFORMED = "transformed"
-ARCHIVE_PREFIX = "archive_"
-LANDING_ARCHIVE = ARCHIVE_PREFIX + LANDING
-TRANSFORMED_ARCHIVE = ARCHIVE_PREFIX + TRANSFORMED
-AREAS = (LANDING, TRANSFORMED, LANDING_ARCHIVE, TRANSFORMED_ARCHIVE)
 
-_WORKBOOK_EXTENSION = r"(?i)\.(xlsx|xls|xlsm)\z"
-_CSV_EXTENSION = r"(?i)\.csv\z"
+def file_name(path: ColumnLike = "file_path") -> Column:
+    """The last path part."""
+    return F.substring_index(path, "/", -1)
 
 
-def part(index: int, path: ColumnLike = "file_path") -> Column:
-    """The path part at a zero-based index; null if the path is shorter."""
-    return F.get(F.split(path, "/"), index)
+def is_under(*folders: str, path: ColumnLike = "file_path") -> Column:
+    """Whether the path lies below one of the given folders."""
+    return as_column(path).rlike(rf"\A{_any_of(folders)}/")
 
 
-def depth(path: ColumnLike = "file_path") -> Column:
-    """The number of path parts."""
-    return F.size(F.split(path, "/"))
+def names_date(day: dt.date, path: ColumnLike = "file_path") -> Column:
+    """Whether the file name holds a day as yyyyMMdd."""
+    return file_name(path).contains(f"{day:%Y%m%d}")
 
 
-def file_name(path: ColumnLike = "file_path") -> Column:
-    """The last path part."""
-    return F.substring_index(path, "/", -1)
+@dataclass(frozen=True)
+class StoreLayout:
+    """The store's four areas, which may be several levels deep, and its file extensions."""
 
+    landing: str = "landing"
+    transformed: str = "transformed"
+    landing_archive: str = "archive_landing"
+    transformed_archive: str = "archive_transformed"
+    workbook_extensions: Sequence[str] = (".xlsx", ".xls", ".xlsm")
+    csv_extension: str = ".csv"
 
-def is_under(*areas: str, path: ColumnLike = "file_path") -> Column:
-    """Whether the path lies below one of the given top folders."""
-    return F.substring_index(path, "/", 1).isin(*areas) & as_column(path).contains("/")
+    def __post_init__(self):
+        for inner, outer in itertools.permutations(self.areas, 2):
+            if f"{inner}/".startswith(f"{outer}/") or not all(inner.split("/")):
+                raise ValueError(f"{inner!r} must be a plain folder name outside {outer!r}")
 
+    @property
+    def areas(self) -> tuple[str, str, str, str]:
+        """The two areas where files wait, and their archives."""
+        return self.landing, self.transformed, self.landing_archive, self.transformed_archive
 
-def is_filed(path: ColumnLike = "file_path") -> Column:
-    """Whether a folder lies between the area and the file name."""
-    return depth(path) >= 3
+    def area(self, path: ColumnLike = "file_path") -> Column:
+        """The area that a path lies in; empty if none."""
+        return F.regexp_extract(path, rf"\A{_any_of(self.areas)}/", 1)
 
+    def part(self, index: int, path: ColumnLike = "file_path") -> Column:
+        """The part at a zero-based index below the area; null if the path is shorter."""
+        return F.get(self._parts(path), index)
 
-def is_workbook(path: ColumnLike = "file_path") -> Column:
-    """Whether the path ends like a workbook, in any case."""
-    return as_column(path).rlike(_WORKBOOK_EXTENSION)
+    def depth(self, path: ColumnLike = "file_path") -> Column:
+        """The number of parts below the area."""
+        return F.size(self._parts(path))
 
+    def is_filed(self, path: ColumnLike = "file_path") -> Column:
+        """Whether a folder lies between the area and the file name."""
+        return as_column(path).rlike(rf"\A{_any_of(self.areas)}/[^/]*/")
 
-def is_csv(path: ColumnLike = "file_path") -> Column:
-    """Whether the path ends like a CSV file, in any case."""
-    return as_column(path).rlike(_CSV_EXTENSION)
+    def is_workbook(self, path: ColumnLike = "file_path") -> Column:
+        """Whether the path ends like a workbook, in any case."""
+        return as_column(path).rlike(_ending(*self.workbook_extensions))
 
+    def is_csv(self, path: ColumnLike = "file_path") -> Column:
+        """Whether the path ends like a CSV file, in any case."""
+        return as_column(path).rlike(_ending(self.csv_extension))
 
-def is_run_input(path: ColumnLike = "file_path") -> Column:
-    """Whether the path is a workbook in the landing area or a CSV file in the transformed area."""
-    workbook = is_under(LANDING, path=path) & is_workbook(path)
-    return workbook | (is_under(TRANSFORMED, path=path) & is_csv(path))
+    def is_run_input(self, path: ColumnLike = "file_path") -> Column:
+        """Whether the path is a landed workbook or a CSV file in the transformed area."""
+        workbook = is_under(self.landing, path=path) & self.is_workbook(path)
+        return workbook | (is_under(self.transformed, path=path) & self.is_csv(path))
 
+    def is_convertible(self, path: ColumnLike = "file_path") -> Column:
+        """Whether the conversion takes this file: a workbook in a country's landing folder."""
+        return is_under(self.landing, path=path) & self.is_filed(path) & self.is_workbook(path)
 
-def is_convertible(path: ColumnLike = "file_path") -> Column:
-    """Whether the conversion takes this file: a workbook in a country's landing folder."""
-    return is_under(LANDING, path=path) & is_filed(path) & is_workbook(path)
+    def is_loadable(self, folders: Sequence[str], path: ColumnLike = "file_path") -> Column:
+        """Whether the bronze load takes this file: a CSV file directly inside a brand folder."""
+        shape = rf"\A{re.escape(self.transformed)}/[^/]+/[^/]*{re.escape(self.csv_extension)}\z"
+        return as_column(path).rlike(shape) & self.part(0, path).isin(list(folders))
 
+    def is_of_country(self, country: str, path: ColumnLike = "file_path") -> Column:
+        """Whether the path lies in a country's landing folder, in any case."""
+        is_named = F.upper(self.part(0, path)) == F.upper(F.lit(country))
+        return is_under(self.landing, path=path) & is_named
 
-def is_loadable(folders: Sequence[str], path: ColumnLike = "file_path") -> Column:
-    """Whether the bronze load takes this file: a ``.csv`` directly inside a brand folder."""
-    shaped = as_column(path).rlike(rf"\A{TRANSFORMED}/[^/]+/[^/]*\.csv\z")
-    return shaped & part(1, path).isin(list(folders))
+    def csv_name(self, workbook_path: ColumnLike = "file_path") -> Column:
+        """The name that all CSV files made from a workbook share."""
+        stem = F.regexp_replace(file_name(workbook_path), _ending(*self.workbook_extensions), "")
+        return F.concat(stem, F.lit(self.csv_extension))
 
+    def csv_path(self, folder: ColumnLike, name: ColumnLike) -> Column:
+        """Where a CSV file waits for the bronze load; null without a folder."""
+        return F.concat(F.lit(f"{self.transformed}/"), folder, F.lit("/"), name)
 
-def is_of_country(country: str, path: ColumnLike = "file_path") -> Column:
-    """Whether the path lies in a country's landing folder, in any case."""
-    return is_under(LANDING, path=path) & (F.upper(part(1, path)) == F.upper(F.lit(country)))
+    def day_archives(self, day: dt.date) -> tuple[str, str]:
+        """The folders that take a day's workbooks and its CSV files."""
+        return f"{self.landing_archive}/{day}", f"{self.transformed_archive}/{day}"
 
+    def archive_path(self, day: dt.date, path: ColumnLike = "file_path") -> Column:
+        """Where a processed file is archived on a day; null if it lies in no folder."""
+        for_workbooks, for_csv = self.day_archives(day)
+        archive = F.when(is_under(self.landing, path=path), for_workbooks).otherwise(for_csv)
+        target = F.concat_ws("/", archive, self.part(0, path), file_name(path))
+        return F.when(self.is_filed(path), target)
 
-def names_date(day: dt.date, path: ColumnLike = "file_path") -> Column:
-    """Whether the file name holds a day as yyyyMMdd."""
-    return file_name(path).contains(f"{day:%Y%m%d}")
+    def _parts(self, path: ColumnLike) -> Column:
+        return F.split(F.regexp_replace(path, rf"\A{_any_of(self.areas)}/", ""), "/")
 
 
-def csv_name(workbook_path: ColumnLike = "file_path") -> Column:
-    """The name that all CSV files made from a workbook share."""
-    stem = F.regexp_replace(file_name(workbook_path), _WORKBOOK_EXTENSION, "")
-    return F.concat(stem, F.lit(".csv"))
+USUAL_LAYOUT = StoreLayout()
 
 
-def csv_path(folder: ColumnLike, name: ColumnLike) -> Column:
-    """Where a CSV file waits for the bronze load; null without a folder."""
-    return F.concat(F.lit(f"{TRANSFORMED}/"), folder, F.lit("/"), name)
+def _any_of(texts: Sequence[str]) -> str:
+    return f"({'|'.join(map(re.escape, texts))})"
 
 
-def archive_path(day: dt.date, path: ColumnLike = "file_path") -> Column:
-    """Where a processed file is archived on a day; null if it lies in no folder."""
-    parts = F.concat(F.lit(ARCHIVE_PREFIX), part(0, path)), F.lit(day.isoformat()), part(1, path)
-    return F.when(is_filed(path), F.concat_ws("/", *parts, file_name(path)))
+def _ending(*extensions: str) -> str:
+    return rf"(?i){_any_of(extensions)}\z"

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnLike, as_column
 
-# A comma and the field after it: quoted as in RFC 4180 (group 1) or bare (group 2).
-_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+# A comma and the field after it: quoted as in RFC 4180, or else bare.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CSV_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 _SPACES = r"[ \t\n\r\u00a0]+"
 # The other control characters, zero-width space, byte-order mark and the replacement character.
@@ -18,13 +19,16 @@ _INVISIBLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F\u200b\ufeff\ufffd]"
 def csv_fields(line: ColumnLike) -> Column:
     """All fields of a one-line CSV record, unquoted and otherwise unchanged.
 
-    Unlike ``from_csv`` this keeps the number of fields, which the header checks need. A line
-    holds no line feed, so that character can stand in for the commas that separate fields.
+    Unlike ``from_csv`` this keeps the number of fields, which the header checks need.
     """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
     line = as_column(line)
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def empty_to_null(text: ColumnLike) -> Column:

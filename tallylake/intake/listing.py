@@ -8,57 +8,66 @@ from pyspark.sql import functions as F
 from tallylake.functions import paths
 from tallylake.functions.codes import market_of
 from tallylake.functions.dates import date_text_of, iso_date, report_date_of
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.conform import union_by_name, with_values
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.joins import attach, flag_matches
 from tallylake.settings import BrandSheets
 
 
-def manifest(listing: DataFrame, country: str, run_date: dt.date) -> DataFrame:
+def manifest(
+    listing: DataFrame, country: str, run_date: dt.date, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The files a run would process, and whether a country or a run-date filter selects each."""
-    return listing.where(paths.is_run_input() & paths.is_filed()).select(
+    return listing.where(layout.is_run_input() & layout.is_filed()).select(
         "file_path",
-        paths.part(0).alias("area"),
-        paths.part(1).alias("folder"),
+        layout.area().alias("area"),
+        layout.part(0).alias("folder"),
         paths.file_name().alias("file_name"),
         "size_bytes",
         "uploaded_at",
-        paths.is_of_country(country).alias("in_country"),
+        layout.is_of_country(country).alias("in_country"),
         paths.names_date(run_date).alias("in_run_date"),
     )
 
 
-def pending_conversions(listing: DataFrame, sheets: BrandSheets) -> DataFrame:
+def pending_conversions(
+    listing: DataFrame, sheets: BrandSheets, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The CSV files that landed workbooks could still give.
 
     More than one claimant of a path means that workbooks of one name would collide.
     """
-    candidates = listing.where(paths.is_convertible()).select(
+    candidates = listing.where(layout.is_convertible()).select(
         "file_path",
         F.explode(F.lit(sheets.names).cast("array<string>")).alias("sheet"),
-        paths.part(1).alias("country"),
+        layout.part(0).alias("country"),
     )
-    dest_path = paths.csv_path(sheets.folder_column("sheet"), paths.csv_name())
+    dest_path = layout.csv_path(sheets.folder_column("sheet"), layout.csv_name())
     claims = with_values(candidates.withColumn("dest_path", dest_path), "dest_path")
     open_paths = (
         claims.groupBy("dest_path")
         .agg(F.count("*").alias("claimants"))
-        .join(_waiting_paths(listing, "dest_path"), "dest_path", "anti")
+        .join(_waiting_paths(listing, "dest_path", layout), "dest_path", "anti")
     )
     return attach(claims, open_paths, ["dest_path"], "inner")
 
 
-def misfiled_workbooks(listing: DataFrame, market_rates: DataFrame) -> DataFrame:
+def misfiled_workbooks(
+    listing: DataFrame, market_rates: DataFrame, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """One row per landed or archived workbook and way in which its folder, name and tags disagree.
 
     'folder': the folder is not that of the sender's market. 'name_date': the name holds no date.
     'untagged': an upload tag is missing. 'tag_mismatch': a tag contradicts the name.
     """
-    folder = F.when(paths.is_under(paths.LANDING) & (paths.depth() >= 3), paths.part(1)).when(
-        paths.is_under(paths.LANDING_ARCHIVE) & (paths.depth() >= 4), paths.part(2)
+    folder = F.when(paths.is_under(layout.landing) & (layout.depth() >= 2), layout.part(0)).when(
+        paths.is_under(layout.landing_archive) & (layout.depth() >= 3), layout.part(1)
     )
     sender = F.regexp_extract(paths.file_name(), r"\A[^_.]*", 0)
-    workbooks = listing.where(paths.is_workbook()).withColumns({"folder": folder, "sender": sender})
+    workbooks = listing.where(layout.is_workbook()).withColumns(
+        {"folder": folder, "sender": sender}
+    )
     workbooks = with_values(workbooks, "folder").withColumns(
         {"prefix": market_of("sender"), "upper_folder": F.upper("folder")}
     )
@@ -79,33 +88,35 @@ def misfiled_workbooks(listing: DataFrame, market_rates: DataFrame) -> DataFrame
     return workbooks.select("file_path", F.explode(found).alias("problem"), "folder", "sender")
 
 
-def replay_list(listing: DataFrame) -> DataFrame:
+def replay_list(listing: DataFrame, layout: StoreLayout = USUAL_LAYOUT) -> DataFrame:
     """The newest archived copy of every CSV file, and where to put it to rebuild bronze."""
-    shaped = paths.is_under(paths.TRANSFORMED_ARCHIVE) & (paths.depth() == 4)
-    copies = listing.where(shaped & F.col("file_path").endswith(".csv")).select(
-        paths.part(2).alias("folder"),
+    shaped = paths.is_under(layout.transformed_archive) & (layout.depth() == 3)
+    copies = listing.where(shaped & F.col("file_path").endswith(layout.csv_extension)).select(
+        layout.part(1).alias("folder"),
         paths.file_name().alias("file_name"),
         "file_path",
-        iso_date(paths.part(1)).alias("archived_on"),
+        iso_date(layout.part(0)).alias("archived_on"),
         "size_bytes",
     )
     copies = with_values(copies, "archived_on")
     newest = keep_latest(copies, ["folder", "file_name"], ["archived_on"], copies=F.count("*"))
-    newest = newest.withColumn("restore_path", paths.csv_path("folder", "file_name"))
-    taken = _waiting_paths(listing, "restore_path")
+    newest = newest.withColumn("restore_path", layout.csv_path("folder", "file_name"))
+    taken = _waiting_paths(listing, "restore_path", layout)
     return flag_matches(newest, taken, ["restore_path"], "occupied")
 
 
-def lost_deliveries(listing: DataFrame, *layers: DataFrame) -> DataFrame:
+def lost_deliveries(
+    listing: DataFrame, *layers: DataFrame, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """Archived workbooks that left no row in any of the layers, and the stage that lost them."""
     loaded = union_by_name(*[rows.select(F.col("file_name").alias("csv_name")) for rows in layers])
     converted = (
-        listing.where(paths.is_under(paths.TRANSFORMED, paths.TRANSFORMED_ARCHIVE))
+        listing.where(paths.is_under(layout.transformed, layout.transformed_archive))
         .groupBy(paths.file_name().alias("csv_name"))
         .agg(F.count("*").alias("csv_count"))
     )
-    archived = listing.where(paths.is_under(paths.LANDING_ARCHIVE) & paths.is_workbook())
-    archived = archived.withColumn("csv_name", paths.csv_name())
+    archived = listing.where(paths.is_under(layout.landing_archive) & layout.is_workbook())
+    archived = archived.withColumn("csv_name", layout.csv_name())
     lost = attach(archived, loaded.distinct(), ["csv_name"], "anti")
     return attach(lost, converted, ["csv_name"]).select(
         "file_path",
@@ -116,5 +127,6 @@ def lost_deliveries(listing: DataFrame, *layers: DataFrame) -> DataFrame:
     )
 
 
-def _waiting_paths(listing: DataFrame, column: str) -> DataFrame:
-    return listing.where(paths.is_under(paths.TRANSFORMED)).select(F.col("file_path").alias(column))
+def _waiting_paths(listing: DataFrame, column: str, layout: StoreLayout) -> DataFrame:
+    waiting = listing.where(paths.is_under(layout.transformed))
+    return waiting.select(F.col("file_path").alias(column))

@@ -4,11 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions import paths
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.intake import contents, deliveries, listing
 from tallylake.operators.tasks import deal_out
 from tallylake.sandbox import Sandbox
-from tallylake.scratch import stash
 from tallylake.sources import csv_files
 from tallylake.sources.snapshot import Snapshot, read_brand_sheets, read_table, read_tables
 
@@ -18,59 +17,76 @@ def file_manifest(
     snapshot: Snapshot,
     country: str = "ibrésia",
     run_date: dt.date = dt.date(2026, 3, 4),
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """The files a run would process, and which a country or a run-date filter selects."""
-    return listing.manifest(read_table(spark, snapshot, "bucket_objects"), country, run_date)
+    objects = read_table(spark, snapshot, "bucket_objects")
+    return listing.manifest(objects, country, run_date, layout)
 
 
-def pending_conversions(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def pending_conversions(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The CSV files that are still to be made from landed workbooks."""
     objects = read_table(spark, snapshot, "bucket_objects")
-    return listing.pending_conversions(objects, read_brand_sheets(spark, snapshot))
+    return listing.pending_conversions(objects, read_brand_sheets(spark, snapshot), layout)
 
 
-def misfiled_workbooks(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def misfiled_workbooks(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """Workbooks that would be booked to a wrong country or date."""
     objects, markets = read_tables(spark, snapshot, "bucket_objects", "market_rates")
-    return listing.misfiled_workbooks(objects, markets)
+    return listing.misfiled_workbooks(objects, markets, layout)
 
 
-def archive_replay_list(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def archive_replay_list(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The archived CSV files from which bronze could be rebuilt after a loss."""
-    return listing.replay_list(read_table(spark, snapshot, "bucket_objects"))
+    return listing.replay_list(read_table(spark, snapshot, "bucket_objects"), layout)
 
 
-def lost_deliveries(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def lost_deliveries(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """Archived workbooks that left no row in bronze or silver."""
     tables = read_tables(spark, snapshot, "bucket_objects", "bronze_rows", "silver_rows")
-    return listing.lost_deliveries(*tables)
+    return listing.lost_deliveries(*tables, layout=layout)
 
 
-def workbook_sheet_audit(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def workbook_sheet_audit(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The missing, unexpected, unmapped, damaged and empty sheets of each landed workbook."""
-    workbooks = read_table(spark, snapshot, "landing_files").where(paths.is_convertible())
+    workbooks = read_table(spark, snapshot, "landing_files").where(layout.is_convertible())
     sheets = read_brand_sheets(spark, snapshot)
     return contents.audit_sheets(_on_all_cores(workbooks), sheets)
 
 
-def csv_header_check(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def csv_header_check(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The header and line widths of each waiting CSV file."""
-    return contents.check_layouts(_loadable_files(spark, snapshot))
+    return contents.check_layouts(_loadable_files(spark, snapshot, layout))
 
 
-def csv_cast_losses(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def csv_cast_losses(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The values in waiting CSV files that would not survive the cast to whole numbers."""
-    return contents.cast_losses(_loadable_files(spark, snapshot))
+    return contents.cast_losses(_loadable_files(spark, snapshot, layout))
 
 
-def csv_union_by_name(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def csv_union_by_name(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The CSV files of all brand folders as one text table, whatever their column order."""
-    box = Sandbox(spark, snapshot)
+    box = Sandbox(spark, snapshot, layout)
     box.restore_files("csv_files")
     folders = read_brand_sheets(spark, snapshot).folders
     waiting = csv_files.list_csv_files(box.store, folders)
-    with csv_files.open_csv(box.store, csv_files.read_text(box.store, folders, waiting)) as files:
-        return stash(contents.rows_by_column_name(files))
+    return contents.rows_by_column_name(csv_files.read_pieces(box.store, waiting))
 
 
 def delivery_lateness(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
@@ -91,10 +107,10 @@ def stale_file_detection(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     return deliveries.stale_files(read_table(spark, snapshot, "bronze_rows"))
 
 
-def _loadable_files(spark: SparkSession, snapshot: Snapshot) -> csv_files.CsvFiles:
+def _loadable_files(spark: SparkSession, snapshot: Snapshot, layout: StoreLayout) -> DataFrame:
     folders = read_brand_sheets(spark, snapshot).folders
-    loadable = read_table(spark, snapshot, "csv_files").where(paths.is_loadable(folders))
-    return csv_files.CsvContents(_on_all_cores(loadable))
+    loadable = read_table(spark, snapshot, "csv_files").where(layout.is_loadable(folders))
+    return csv_files.pieces_of(_on_all_cores(loadable))
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:

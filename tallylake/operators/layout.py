@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import attach
@@ -18,8 +18,7 @@ DateSizes = Mapping[dt.date | None, int]
 # More than the calendar has days between the years 1 and 9999.
 _MAX_DATES = 4_000_000
 _MAX_FILE_ROWS = 5_000_000
-# Merely to keep cores busy, a date is cut into no more and no smaller files than this.
-_FEW_FILES = 8
+# Merely to keep cores busy, a date is cut into no smaller files than this.
 _MIN_FILE_ROWS = 50_000
 # Starting a file takes about as long as writing this many rows.
 _FILE_COST_ROWS = 3_000
@@ -32,9 +31,12 @@ def as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def rows_per_date(rows: DataFrame, column: str = "date_reported") -> Counter[dt.date | None]:
+def rows_per_date(
+    rows: DataFrame, column: str = "date_reported", weight: Column | int = 1
+) -> Counter[dt.date | None]:
     """The size of each date. The calendar bounds their number, however many rows there are."""
-    return Counter(dict(collect_few(rows.groupBy(column).count(), _MAX_DATES, "dates")))
+    sizes = rows.groupBy(column).agg(F.sum(F.lit(weight)))
+    return Counter(dict(collect_few(sizes, _MAX_DATES, "dates")))
 
 
 def evenly(sizes: DateSizes, column: str = "date_reported") -> Arrangement:
@@ -63,7 +65,7 @@ def _plan(sizes: DateSizes, cores: int) -> tuple[pa.Table, int]:
     share = min((sum(sizes.values()) + len(sizes) * _FILE_COST_ROWS) / cores, _MAX_FILE_ROWS)
     places, taken = [], 0.0
     for date, rows in Counter(sizes).most_common():
-        for_speed = min(round(rows / max(share, _MIN_FILE_ROWS)), _FEW_FILES)
+        for_speed = round(rows / max(share, _MIN_FILE_ROWS))
         files = max(math.ceil(rows / _MAX_FILE_ROWS), for_speed, 1)
         places.append({"date": date, "_first_task": int(taken), "_files": files})
         taken += files if files > 1 else min((rows + _FILE_COST_ROWS) / share, 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import paths
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.intake.listing import replay_list
 from tallylake.operators.conform import with_values
 from tallylake.operators.joins import flag_matches
@@ -14,36 +15,41 @@ from tallylake.scratch import stash
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Counts
 
-_AREAS = (paths.LANDING, paths.TRANSFORMED)
 
-
-def archive_plan(listing: DataFrame, day: dt.date, skip_existing: bool = False) -> DataFrame:
+def archive_plan(
+    listing: DataFrame,
+    day: dt.date,
+    skip_existing: bool = False,
+    layout: StoreLayout = USUAL_LAYOUT,
+) -> DataFrame:
     """For each input file in a listing: its area, its dest_path on ``day``, and an outcome.
 
     The outcome is 'move', 'bad_path' for a file outside any folder, or, with ``skip_existing``,
     'skip' if the listing already holds the destination.
     """
-    inputs = listing.where(paths.is_run_input()).select(
+    inputs = listing.where(layout.is_run_input()).select(
         "file_path",
-        paths.part(0).alias("area"),
-        paths.archive_path(day).alias("dest_path"),
+        layout.area().alias("area"),
+        layout.archive_path(day).alias("dest_path"),
         "size_bytes",
     )
     outcome = F.when(F.col("dest_path").isNull(), "bad_path")
     if skip_existing:
-        archived = listing.where(F.substring_index("file_path", "/", 2).isin(_day_folders(day)))
+        archived = listing.where(paths.is_under(*layout.day_archives(day)))
         destinations = archived.select(F.col("file_path").alias("dest_path"))
         inputs = flag_matches(inputs, destinations, ["dest_path"], "archived")
         outcome = outcome.when(F.col("archived"), "skip")
     return inputs.withColumn("outcome", outcome.otherwise("move")).drop("archived")
 
 
-def totals_per_area(files: DataFrame, outcome_column: str) -> Counts:
+def totals_per_area(
+    files: DataFrame, outcome_column: str, layout: StoreLayout = USUAL_LAYOUT
+) -> Counts:
     """Files per area and outcome, and per area in all, skipped ones included."""
     counts = outcome_counts(files, "area", outcome_column)
     listed = {
-        f"{area}.listed": sum(count for name, count in counts.items() if name.startswith(area))
-        for area in _AREAS
+        f"{area}.listed": sum(n for name, n in counts.items() if name.rpartition(".")[0] == area)
+        for area in (layout.landing, layout.transformed)
     }
     return listed | counts
 
@@ -55,8 +61,9 @@ def archive_inputs(
     skip_existing: bool = False,
     run_date: dt.date | None = None,
     listing: DataFrame | None = None,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> FileReport:
-    """Move the input files to ``archive_<area>/<day>/<folder>/``.
+    """Move the input files to ``<the area's archive>/<day>/<folder>/``.
 
     A file replaces what lies at its destination, unless ``skip_existing`` leaves both alone.
     ``run_date`` narrows the job to names with that date. With a ``listing`` taken before the
@@ -65,12 +72,12 @@ def archive_inputs(
     """
     store = FileStore(spark, store_root)
     if listing is None:
-        listing = store.listing(*_AREAS)
+        listing = store.listing(layout.landing, layout.transformed)
     if run_date:
         listing = listing.where(paths.names_date(run_date))
     if skip_existing:
-        listing = listing.union(store.listing(*_day_folders(day)))
-    plan = archive_plan(listing, day, skip_existing)
+        listing = listing.union(store.listing(*layout.day_archives(day)))
+    plan = archive_plan(listing, day, skip_existing, layout)
 
     to_move = F.col("outcome") == "move"
     failures = with_values(store.move(plan.where(to_move), "dest_path"), "error")
@@ -83,17 +90,19 @@ def archive_inputs(
         "size_bytes",
         F.col("error").alias("detail"),
     )
-    return conclude("archive", outcomes, totals_per_area(outcomes, "status"))
+    return conclude("archive", outcomes, totals_per_area(outcomes, "status", layout))
 
 
-def restore_csv_files(spark: SparkSession, store_root: str) -> FileReport:
+def restore_csv_files(
+    spark: SparkSession, store_root: str, layout: StoreLayout = USUAL_LAYOUT
+) -> FileReport:
     """Copy the newest archived version of every CSV file back to its brand folder.
 
     The next load then rebuilds a lost bronze table. The archive stays as it is, and so does a
     file that already waits under the same name, which is reported as 'occupied'.
     """
     store = FileStore(spark, store_root)
-    plan = stash(replay_list(store.listing(paths.TRANSFORMED, paths.TRANSFORMED_ARCHIVE)))
+    plan = stash(replay_list(store.listing(layout.transformed, layout.transformed_archive), layout))
     failures = with_values(store.copy(plan.where(~F.col("occupied")), "restore_path"), "error")
     status = F.when(F.col("error").isNotNull(), FAILED).when(F.col("occupied"), "occupied")
     outcomes = plan.join(failures, "file_path", "left").select(
@@ -103,7 +112,3 @@ def restore_csv_files(spark: SparkSession, store_root: str) -> FileReport:
         F.col("error").alias("detail"),
     )
     return conclude("restore", outcomes, outcome_counts(outcomes, "status"))
-
-
-def _day_folders(day: dt.date) -> list[str]:
-    return [f"{paths.ARCHIVE_PREFIX}{area}/{day.isoformat()}" for area in _AREAS]

@@ -46,12 +46,11 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> Counts:
         return counts
 
     stored = table.read([date for (date,) in summary.dates])
-    fragmented = attach(stored, plan.select(keys), keys, "semi")
+    # By place and not by content, so that repeated rows spread out too.
+    stored = stored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    fragmented = attach(stored, plan.select(*keys, "wanted"), keys, "inner")
 
-    def arrange(copy: DataFrame) -> DataFrame:
-        # By place in the copy and not by content, so that repeated rows spread out too.
-        placed = copy.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        placed = attach(placed, plan.select(*keys, "wanted"), keys)
+    def arrange(placed: DataFrame) -> DataFrame:
         cores = table.spark.sparkContext.defaultParallelism
         tasks = max(summary.most_wanted, math.ceil(summary.bytes / file_bytes), cores)
         return into_numbered_files(placed, keys, F.pmod("place", "wanted"), tasks)
@@ -61,7 +60,7 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> Counts:
         if wrong := expected.exceptAll(found).take(1):
             raise CountMismatchError(f"the copy of {table.path} does not hold {wrong[0]}")
 
-    counts.update(table.rewrite_partitions(fragmented, arrange=arrange, verify=verify))
+    counts.update(table.rewrite_partitions(fragmented, arrange, verify=verify))
     log.info("compacted %s: %s", table.path, counts)
     return counts
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import paths
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.conform import with_values
-from tallylake.operators.joins import attach, flag_matches
+from tallylake.operators.joins import attach, fits_broadcast, flag_matches
 from tallylake.operators.layout import as_they_are
 from tallylake.plans.file_report import FAILED, FileReport, conclude, outcome_counts
 from tallylake.schemas import REPORT_COLUMNS
@@ -16,18 +17,17 @@ from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
 from tallylake.sources import workbooks
 from tallylake.sources.store import FileStore
-from tallylake.sources.tables import Counts, PublishedTable
+from tallylake.sources.tables import PublishedTable
 
 _SHEET_KEY = ["file_path", "sheet"]
 
 
 @dataclass(frozen=True)
-class Extraction:
-    """The stored text rows of workbooks, the stored list of what was unreadable, and totals."""
+class Extraction(FileReport):
+    """Also the stored text rows of the workbooks, and the stored list of what was unreadable."""
 
     rows: DataFrame
     errors: DataFrame
-    counts: Counts
 
 
 def convert_workbooks(
@@ -38,6 +38,7 @@ def convert_workbooks(
     run_date: dt.date | None = None,
     skip_existing: bool = True,
     listing: DataFrame | None = None,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> FileReport:
     """Write each brand sheet of each landed workbook to ``transformed/<folder>/<name>.csv``.
 
@@ -49,10 +50,10 @@ def convert_workbooks(
     """
     store = FileStore(spark, store_root)
     if listing is None:
-        listing = store.listing(paths.LANDING, paths.TRANSFORMED)
-    landed = listing.where(paths.is_convertible())
+        listing = store.listing(layout.landing, layout.transformed)
+    landed = listing.where(layout.is_convertible())
     if country:
-        landed = landed.where(paths.is_of_country(country))
+        landed = landed.where(layout.is_of_country(country))
     if run_date:
         landed = landed.where(paths.names_date(run_date))
 
@@ -61,14 +62,17 @@ def convert_workbooks(
     parsed = workbooks.read_sheets(store.fetch(landed), sheets.names, as_csv=True)
     parsed = stash(
         parsed.where(F.col("sheet").isNull() | F.col("sheet").isin(sheets.names)).withColumn(
-            "dest_path", paths.csv_path(sheets.folder_column("sheet"), paths.csv_name())
+            "dest_path", layout.csv_path(sheets.folder_column("sheet"), layout.csv_name())
         )
     )
-    existing = listing.where(paths.is_under(paths.TRANSFORMED) & F.lit(skip_existing))
+    existing = listing.where(paths.is_under(layout.transformed) & F.lit(skip_existing))
     plan = stash(_plan_conversion(parsed.drop("content"), existing))
 
-    chosen = plan.where(F.col("status") == "written")
-    written = store.write(parsed.join(chosen, _SHEET_KEY, "semi").select("dest_path", "content"))
+    # Few sheets lose their path, so the contents of the others need no shuffle.
+    losers = plan.where(F.col("status") == "exists").select(_SHEET_KEY)
+    losers = losers if fits_broadcast(losers) else stash(losers)
+    chosen = with_values(parsed, "dest_path", "row_count").join(losers, _SHEET_KEY, "anti")
+    written = store.write(chosen.select("dest_path", "content"))
     failures = with_values(written, "error").withColumn("status", F.lit("written"))
     failed = F.col("error").isNotNull()
     outcomes = attach(plan, failures, ["dest_path", "status"]).select(
@@ -78,7 +82,10 @@ def convert_workbooks(
         F.when(~failed, F.col("row_count")).alias("row_count"),
         F.coalesce("error", "detail").alias("detail"),
     )
-    return conclude("convert", outcomes, {"written": 0, **outcome_counts(outcomes, "status")})
+    has_breaks = (F.col("status") == "written") & F.col("detail").isNotNull()
+    tallies = F.array_compact(F.array("status", F.when(has_breaks, "with_line_breaks")))
+    counts = outcome_counts(outcomes.select(F.explode(tallies).alias("tally")), "tally")
+    return conclude("convert", outcomes, {"written": 0, **counts})
 
 
 def _plan_conversion(parsed: DataFrame, existing: DataFrame) -> DataFrame:
@@ -108,7 +115,11 @@ def _plan_conversion(parsed: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def extract_workbook_rows(
-    spark: SparkSession, store_root: str, sheets: BrandSheets, target: str
+    spark: SparkSession,
+    store_root: str,
+    sheets: BrandSheets,
+    target: str,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> Extraction:
     """Store the lines of all landed brand sheets as text, and what was unreadable as errors.
 
@@ -116,7 +127,7 @@ def extract_workbook_rows(
     ``kind=errors`` of ``target``.
     """
     store = FileStore(spark, store_root)
-    landed = store.listing(paths.LANDING).where(paths.is_convertible())
+    landed = store.listing(layout.landing).where(layout.is_convertible())
     rows = workbooks.read_rows(store.fetch(landed), sheets.names).withColumn(
         "kind", F.when(F.col("problem").isNull(), "rows").otherwise("errors")
     )
@@ -132,4 +143,4 @@ def extract_workbook_rows(
     errors = stored.where(F.col("kind") == "errors").select(workbooks.SHEET.names)
     report = conclude("extract", errors.withColumnRenamed("problem", "status"), counts)
     lines = stored.where(F.col("kind") == "rows").select(*_SHEET_KEY, "row_num", *REPORT_COLUMNS)
-    return Extraction(lines, errors, report.counts)
+    return Extraction(report.outcomes, report.counts, lines, errors)

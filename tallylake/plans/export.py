@@ -5,10 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions import paths
 from tallylake.functions.codes import is_distributor_code, market_of
 from tallylake.functions.dates import date_key
-from tallylake.functions.measures import total
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.joins import lookup
 from tallylake.operators.tasks import flat_map
 from tallylake.plans.file_report import FAILED, FileReport, conclude
@@ -26,6 +25,7 @@ from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
 from tallylake.sources import xlsx_writer
 from tallylake.sources.store import FileStore
+from tallylake.sources.tables import publish
 
 WORKBOOK_ROWS = 50_000
 
@@ -40,17 +40,25 @@ def export_workbooks(
     market_rates: DataFrame,
     sheets: BrandSheets,
     store_root: str,
+    unplaced_path: str,
     workbook_rows: int = WORKBOOK_ROWS,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> FileReport:
     """Write ``landing/<country>/<distributor>_<yyyymmdd>.xlsx``, with a sheet for each brand.
 
     A larger delivery is cut into workbooks of about ``workbook_rows``, tagged ``_P1``, ``_P2`` and
-    so on, which bounds what any task holds. Rows that no workbook or sheet can be named for are
-    counted as ``unplaced_rows``: those with a malformed distributor, an unknown market or brand,
-    or no date. The report has a row per workbook, with its sheet_count and row_count.
+    so on, which bounds what any task holds. A part does not have its delivery's name, so choose a
+    size above the largest delivery if corrected workbooks are to replace their originals whole.
+
+    Rows that no workbook or sheet can be named for are published at ``unplaced_path``, each with
+    its ``reason``. The report has a row per workbook, with its sheet_count and row_count.
     """
-    lines = silver.where(F.col("brand").isin(sheets.names)).select(*REPORT_COLUMNS, "date_reported")
-    deliveries = stash(_deliveries(lines, market_rates, workbook_rows))
+    judged = _with_reasons(silver, market_rates, sheets)
+    unplaced = publish(judged.where(F.col("reason").isNotNull()).drop("folder"), unplaced_path)
+    placed = judged.where(F.col("reason").isNull())
+    parts = F.ceil(F.count("*") / workbook_rows).alias("parts")
+    deliveries = stash(placed.groupBy(*_DELIVERY, "folder").agg(parts))
+    lines = placed.select(*REPORT_COLUMNS, "date_reported")
     part = F.pmod(F.xxhash64(*BUSINESS_KEY), "parts") + 1
     header = xlsx_writer.header_row(REPORT_HEADER)
     markup = F.concat(header, F.array_join(F.sort_array(F.collect_list("markup")), ""))
@@ -66,7 +74,7 @@ def export_workbooks(
         .agg(markup.alias("markup"), F.count("*").alias("rows"))
         .groupBy(workbook)
         .agg(brand_sheets.alias("sheets"), F.sum("rows").alias("rows"))
-        .select(_file_path(), "sheets", "rows")
+        .select(_file_path(layout), "sheets", "rows")
     )
 
     def packed(path: str, named_markup: list[list[str]], rows: int) -> Iterator[tuple]:
@@ -78,22 +86,24 @@ def export_workbooks(
     counts = written.agg(
         F.count_if(~failed).alias("written"),
         F.count_if(failed).alias(FAILED),
-        (silver.count() - total("row_count")).alias("unplaced_rows"),
+        F.lit(unplaced.count()).alias("unplaced_rows"),
     ).first()
     outcomes = written.withColumn("status", F.when(failed, FAILED).otherwise("written"))
     return conclude("export", outcomes.withColumnRenamed("error", "detail"), counts.asDict())
 
 
-def _deliveries(lines: DataFrame, market_rates: DataFrame, workbook_rows: int) -> DataFrame:
-    """Each distributor and day with its landing folder and its number of parts."""
-    return (
-        lines.groupBy(_DELIVERY)
-        .agg(F.ceil(F.count("*") / workbook_rows).alias("parts"))
-        .where(is_distributor_code("distributor_code"))
-        .withColumn("prefix", market_of("distributor_code"))
-        .join(market_rates.groupBy("prefix").agg(F.min("folder").alias("folder")), "prefix")
-        .drop("prefix")
-    )
+def _with_reasons(silver: DataFrame, market_rates: DataFrame, sheets: BrandSheets) -> DataFrame:
+    """Add each row's landing folder, and the first reason why it has no place, if any."""
+    folders = market_rates.groupBy("prefix").agg(F.min("folder").alias("folder"))
+    needs = {
+        "bad_distributor": is_distributor_code("distributor_code"),
+        "unknown_market": F.col("folder").isNotNull(),
+        "unknown_brand": F.col("brand").isin(sheets.names),
+        "no_date": F.col("date_reported").isNotNull(),
+    }
+    reason = F.coalesce(*[F.when(~met.eqNullSafe(True), name) for name, met in needs.items()])
+    rows = lookup(silver.withColumn("prefix", market_of("distributor_code")), folders, ["prefix"])
+    return rows.drop("prefix").withColumn("reason", reason)
 
 
 def _cell(name: str) -> Column:
@@ -101,7 +111,8 @@ def _cell(name: str) -> Column:
     return render(F.col(name).cast(TEXT))
 
 
-def _file_path() -> Column:
+def _file_path(layout: StoreLayout) -> Column:
     tag = F.when(F.col("parts") > 1, F.concat(F.lit("P"), F.col("part").cast(TEXT)))
     name = F.concat_ws("_", "distributor_code", tag, date_key("date_reported"))
-    return F.format_string(f"{paths.LANDING}/%s/%s.xlsx", "folder", name).alias("file_path")
+    path = F.format_string("%s/%s/%s.xlsx", F.lit(layout.landing), "folder", name)
+    return path.alias("file_path")

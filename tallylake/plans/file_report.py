@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.errors import FileTransferError
+from tallylake.session import warn_of_each
 from tallylake.sources.tables import Counts
 
 log = logging.getLogger(__name__)
 
 FAILED = "failed"
-_LOGGED_PROBLEMS = 100
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,8 @@ def outcome_counts(outcomes: DataFrame, *by: str) -> Counts:
 
 
 def conclude(job: str, outcomes: DataFrame, counts: Counts) -> FileReport:
-    """Log a job's problems and totals. Only now, with all files tried, fail if any has failed."""
-    problems = outcomes.where(F.col("detail").isNotNull())
-    for row in problems.orderBy(F.col("status") != FAILED, "file_path").take(_LOGGED_PROBLEMS):
-        log.warning("%s: %s", job, row.asDict())
+    """Log every problem and the totals. Only now, with all files tried, fail if any failed."""
+    warn_of_each(log, job, outcomes.where(F.col("detail").isNotNull()))
     errors = sum(count for name, count in counts.items() if name.endswith(FAILED))
     counts = {**counts, "errors": errors}
     log.info("%s: %s", job, counts)

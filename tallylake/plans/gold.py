@@ -156,7 +156,6 @@ def refresh_gold(
     silver = silver_table(spark, silver_root)
     if not silver.folder.exists():
         raise NoInputError(f"there is no silver table at {silver_root}")
-    silver.require_whole()
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(), dimensions, run_time, bool(silver.date_folders()))
     written, repeated = side_by_side(
@@ -187,9 +186,8 @@ def refresh_gold_dates(
     if not path or not gold_table(spark, path).exists():
         return refresh_gold(spark, silver_root, dimension_tables, target, run_time, warehouse)
     silver = silver_table(spark, silver_root)
-    silver.require_whole()
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(dates), dimensions, run_time, by_date=True)
-    counts = gold_table(spark, path).current().overwrite_partitions(rows, as_they_are)
+    counts = gold_table(spark, path).current().rewrite_partitions(rows, as_they_are, dates)
     log.info("gold: %d rows of %d dates written to %s", counts["rows"], len(dates), target)
     return counts

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import time_literal
+from tallylake.operators.conform import union_by_name
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.layout import rows_per_date
 from tallylake.plans.silver import silver_rows
-from tallylake.schemas import BUSINESS_KEY, FIGURES, PRECEDENCE
+from tallylake.schemas import BUSINESS_KEY, FIGURES, LOADED_LINE, PRECEDENCE
 
 
 def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -40,9 +41,13 @@ def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_at(bronze: DataFrame, moment: dt.datetime) -> DataFrame:
-    """The silver rows that the loads up to and including ``moment`` give."""
-    return silver_rows(bronze.where(F.col("load_timestamp") <= time_literal(moment)))
+def silver_at(moment: dt.datetime, *layers: DataFrame) -> DataFrame:
+    """The silver rows that the loads up to and including ``moment`` give.
+
+    The layers are bronze, and stored silver for the older loads that bronze no longer holds.
+    """
+    lines = union_by_name(*[rows.select(LOADED_LINE.names) for rows in layers])
+    return silver_rows(lines.where(F.col("load_timestamp") <= time_literal(moment)))
 
 
 def version_history(bronze: DataFrame) -> DataFrame:

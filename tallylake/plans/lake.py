@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,15 +15,32 @@ from pyspark.sql.types import MapType
 from tallylake.errors import FileTransferError
 from tallylake.functions.dates import utc_now
 from tallylake.operators.conform import conform
+from tallylake.operators.joins import lookup
 from tallylake.operators.layout import as_they_are
 from tallylake.plans.file_report import FileReport
-from tallylake.schemas import BOOLEAN, BRONZE, DATE, LONG, SILVER, TEXT, TIME, record
+from tallylake.schemas import BOOLEAN, BRONZE, DATE, LOAD, LONG, SILVER, TEXT, TIME, record
 from tallylake.sources.filesystem import HadoopPath
 from tallylake.sources.tables import Counts, Table
 
 log = logging.getLogger(__name__)
 
-HEADER_CHECKS = record(file_path=TEXT, header=TEXT, accepted=BOOLEAN)
+HEADER_CHECKS = record(
+    file_path=TEXT, header=TEXT, accepted=BOOLEAN, run_id=TEXT, load_timestamp=TIME
+)
+LOADS = record(run_id=TEXT, brand_folder=TEXT, load_timestamp=TIME)
+VERDICTS = record(
+    brand_folder=TEXT,
+    load_timestamp=TIME,
+    row_count=LONG,
+    null_distributor=LONG,
+    null_ean=LONG,
+    null_date=LONG,
+    bad_rows=LONG,
+    repeated_keys=LONG,
+    passed=BOOLEAN,
+    run_id=TEXT,
+    judged_at=TIME,
+)
 FILE_OUTCOMES = record(
     run_id=TEXT,
     stage=TEXT,
@@ -74,9 +91,37 @@ class Lake:
 
     @property
     def file_outcomes(self) -> Table:
-        """What the conversion and the archiving of each nightly run did to each file."""
+        """What each job on files, such as the conversion or the archiving, did to each file."""
         return Table(self.spark, f"{self.root}/file_outcomes", FILE_OUTCOMES, ("run_date",))
 
+    @property
+    def verdicts(self) -> Table:
+        """The quality gate's metrics and verdict on each load, for every time that it judged."""
+        return Table(self.spark, f"{self.root}/verdicts", VERDICTS)
+
+    def without_held_loads(self, bronze: DataFrame) -> DataFrame:
+        """The rows of all loads but those that have failed the gate and never passed it."""
+        if not self.verdicts.folder.exists():
+            return bronze
+        loads = self.verdicts.read().groupBy(*LOAD).agg(F.bool_or("passed").alias("passed"))
+        return lookup(bronze, loads.where(~F.col("passed")), LOAD, "anti")
+
+    def withdrawn(self, night: dt.date) -> "Lake":
+        """The bronze and silver rows that were taken out with a night's loads."""
+        return Lake(self.spark, f"{self.root}/withdrawn/{night}")
+
+    def loads(self) -> DataFrame:
+        """The run behind each load, to which bronze rows join by brand folder and load time."""
+        folder = HadoopPath(self.spark, self.root) / "loads"
+        return self.spark.read.schema(LOADS).json([str(folder)] if folder.exists() else [])
+
+    def note_loads(self, run_id: str, times: Mapping[str, dt.datetime]) -> None:
+        """Record each brand folder's load time. Call this before any row is appended."""
+        entries = [
+            dict(zip(LOADS.names, (run_id, name, at.isoformat()))) for name, at in times.items()
+        ]
+        self._note("loads", *entries)
+
     def run_log(self) -> DataFrame:
         """One row per attempt at a stage, with its counts and outcome."""
         return self.spark.read.schema(RUN_LOG).json(f"{self.root}/runs")
@@ -95,12 +140,11 @@ class Lake:
         finally:
             entry.update(ended_at=utc_now().isoformat(), counts=counts)
             log.info("run %s: %s %s with %s", run_id, name, entry["outcome"], counts)
-            runs = HadoopPath(self.spark, self.root) / "runs"
-            (runs / f"{uuid.uuid4().hex}.json").create(json.dumps(entry) + "\n")
+            self._note("runs", entry)
 
     def file_stage(
         self, run_id: str, run_date: dt.date, name: str, job: Callable[[], FileReport]
-    ) -> Counts:
+    ) -> FileReport:
         """Run a job on files as a stage, and keep each file's outcome even if some have failed."""
         run = {"run_id": F.lit(run_id), "run_date": F.lit(run_date), "stage": F.lit(name)}
 
@@ -111,8 +155,12 @@ class Lake:
 
         with self.stage(run_id, name) as counts:
             try:
-                keep(job())
+                keep(report := job())
             except FileTransferError as error:
                 keep(error)
                 raise
-        return counts
+        return report
+
+    def _note(self, folder: str, *entries: dict) -> None:
+        file = HadoopPath(self.spark, self.root) / folder / f"{uuid.uuid4().hex}.json"
+        file.create("".join(json.dumps(entry) + "\n" for entry in entries))

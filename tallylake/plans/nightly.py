@@ -1,21 +1,23 @@
 """The nightly chain, from landed workbooks to published gold and archived inputs."""
 
 import datetime as dt
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tallylake.functions import paths
-from tallylake.functions.dates import report_date_of, utc_now
-from tallylake.operators.layout import rows_per_date
+from tallylake.functions.dates import utc_now
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.plans.archive import archive_inputs
+from tallylake.plans.backlog import Backlog
 from tallylake.plans.bronze import FOLDER_STEP, load_bronze
 from tallylake.plans.convert import convert_workbooks
 from tallylake.plans.gold import refresh_gold, refresh_gold_dates
 from tallylake.plans.lake import Lake
-from tallylake.plans.silver import merge_into_silver
+from tallylake.plans.silver import SilverRules, merge_into_silver
+from tallylake.quality.gates import judge_new_loads
+from tallylake.session import side_by_side
 from tallylake.settings import BrandSheets
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Counts
@@ -29,58 +31,61 @@ def run_nightly(
     run_id: str,
     run_date: dt.date,
     sheets: BrandSheets,
-    dimension_tables: Mapping[str, str],
-    gold_target: str,
+    dimension_tables: Mapping[str, str] | None = None,
+    gold_target: str | None = None,
     warehouse: Warehouse = PARQUET,
     incremental: bool = False,
+    rules: SilverRules = SilverRules(),
+    max_bad_share: float | None = None,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> dict[str, Counts]:
     """Convert, load, merge, publish and archive; stop at the first stage that fails.
 
     Each stage's counts and outcome go to the lake's run log. Inputs are archived only once gold
     is published, so after any failure the remedy is to run again.
 
-    By default all of bronze is merged and all of gold rebuilt, which also picks up loads made by
-    other jobs and changed dimensions. An ``incremental`` run opens only the dates that the waiting
-    files name, so its cost follows the night's deliveries and not the size of the lake. Gold
-    behind a connector is always replaced whole.
+    Only the dates whose bronze has changed since the last night are merged, whichever job loaded
+    them. With ``max_bad_share``, the quality gate judges all new loads first; those that fail stay
+    in bronze and do not stop the run. Gold is rebuilt whole, which picks up changed dimensions, or
+    if ``incremental`` only on the merged dates. Without a ``gold_target`` none is published.
     """
-    store, lake = FileStore(spark, store_root), Lake(spark, lake_root)
-    stages = {}
+    store, lake = FileStore(spark, store_root, layout), Lake(spark, lake_root)
+    lake.bronze.recover()
+    lake.silver.recover()
+    backlog, stages = Backlog(lake, f"{rules}, gated={max_bad_share is not None}"), {}
 
     # Each area is listed before it is read: what arrives later must not be archived unprocessed.
-    landed = store.listing(paths.LANDING, paths.TRANSFORMED)
-    convert = partial(convert_workbooks, spark, store_root, sheets, listing=landed)
-    stages["convert"] = lake.file_stage(run_id, run_date, "convert", convert)
-
-    waiting = store.listing(paths.TRANSFORMED)
-    dates = _report_dates(waiting) if incremental else None
-    load_time = _next_load_time(lake, dates)
-    stages["bronze"] = load_bronze(spark, store_root, lake_root, run_id, sheets, load_time, waiting)
+    landed = store.listing(layout.landing, layout.transformed)
+    convert = partial(convert_workbooks, spark, store_root, sheets, listing=landed, layout=layout)
+    converted, newest = side_by_side(
+        spark, lambda: lake.file_stage(run_id, run_date, "convert", convert), backlog.newest_load
+    )
+    stages["convert"] = converted.counts
+
+    # A new load has to win, even if an earlier clock ran ahead.
+    load_time = max(utc_now(), newest + FOLDER_STEP)
+    waiting = store.listing(layout.transformed)
+    stages["bronze"] = load_bronze(
+        spark, store_root, lake_root, run_id, sheets, load_time, waiting, layout=layout
+    )
+
+    dates = backlog.changed_dates()
+    if max_bad_share is not None:
+        with lake.stage(run_id, "gate") as stages["gate"]:
+            stages["gate"].update(judge_new_loads(lake, run_id, dates, max_bad_share))
 
     with lake.stage(run_id, "silver") as stages["silver"]:
-        merge = merge_into_silver(lake.bronze.read(dates), lake.silver)
-        stages["silver"].update(merge.counts)
-
-    with lake.stage(run_id, "gold") as stages["gold"]:
-        tables = spark, lake.silver.path, dimension_tables, gold_target
-        if incremental:
-            stages["gold"].update(refresh_gold_dates(*tables, merge.dates, warehouse=warehouse))
-        else:
-            stages["gold"].update(refresh_gold(*tables, warehouse=warehouse))
-
-    processed = landed.where(paths.is_under(paths.LANDING)).union(waiting)
-    archive = partial(archive_inputs, spark, store_root, run_date, listing=processed)
-    stages["archive"] = lake.file_stage(run_id, run_date, "archive", archive)
+        admitted = lake.without_held_loads(lake.bronze.read(dates))
+        stages["silver"].update(merge_into_silver(admitted, lake.silver, rules).counts)
+
+    if gold_target:
+        with lake.stage(run_id, "gold") as stages["gold"]:
+            tables = spark, lake.silver.path, dimension_tables, gold_target
+            refresh = partial(refresh_gold_dates, dates=dates) if incremental else refresh_gold
+            stages["gold"].update(refresh(*tables, warehouse=warehouse))
+    backlog.settle(load_time + FOLDER_STEP * len(sheets.folders))
+
+    processed = landed.where(paths.is_under(layout.landing)).union(waiting)
+    archive = partial(archive_inputs, spark, store_root, run_date, listing=processed, layout=layout)
+    stages["archive"] = lake.file_stage(run_id, run_date, "archive", archive).counts
     return stages
-
-
-def _report_dates(listing: DataFrame) -> list[dt.date | None]:
-    dated = listing.withColumn("date_reported", report_date_of(paths.file_name()))
-    return list(rows_per_date(dated))
-
-
-def _next_load_time(lake: Lake, dates: Collection[dt.date | None] | None) -> dt.datetime:
-    """Now, or just after the newest stored load if a clock ran ahead: a new load has to win."""
-    stored = [table.read(dates).select("load_timestamp") for table in (lake.bronze, lake.silver)]
-    newest = stored[0].union(stored[1]).agg(F.max("load_timestamp")).first()[0]
-    return max(utc_now(), newest + FOLDER_STEP) if newest else utc_now()

@@ -4,16 +4,20 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import JobError, NoInputError
 from tallylake.functions.measures import total
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
+from tallylake.operators.conform import union_by_name
 from tallylake.operators.joins import DEFAULT_SPREAD
-from tallylake.plans import archive, compaction, convert, export, gold, history, silver
+from tallylake.plans import archive, compaction, convert, export, gold, history, rollback, silver
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import with_calendar
+from tallylake.plans.lineage import trace_runs
 from tallylake.plans.nightly import run_nightly
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRAND_KEY, BUSINESS_KEY
@@ -32,6 +36,10 @@ log = logging.getLogger(__name__)
 RUN_ID = "rehearsal"
 RUN_TIME = dt.datetime(2026, 3, 7, 1)
 RUN_DATE = RUN_TIME.date()
+RUN_DATES = (dt.date(2026, 2, 26), dt.date(2026, 3, 2), RUN_DATE)
+ONE_ARCHIVE = StoreLayout(
+    landing_archive="archive/landing", transformed_archive="archive/transform"
+)
 
 
 class LoadStopped(JobError):
@@ -39,40 +47,53 @@ class LoadStopped(JobError):
 
 
 def workbooks_to_csv(
-    spark: SparkSession, snapshot: Snapshot, country: str | None = None
+    spark: SparkSession,
+    snapshot: Snapshot,
+    country: str | None = None,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """Split the landed workbooks into CSV files; one row per brand sheet with what became of it."""
     box = Sandbox(spark, snapshot)
     box.restore_files("landing_files", "csv_files")
     sheets = read_brand_sheets(spark, snapshot)
-    return convert.convert_workbooks(spark, box.store.root, sheets, country).outcomes.drop("detail")
+    job = partial(convert.convert_workbooks, spark, box.store.root, sheets, country, layout=layout)
+    return box.lake.file_stage(RUN_ID, RUN_DATE, "convert", job).outcomes.drop("detail")
 
 
-def workbook_rows(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def workbook_rows(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """The lines of all landed brand sheets as text, without the detour through CSV files."""
     box = Sandbox(spark, snapshot)
     box.restore_files("landing_files")
-    sheets = read_brand_sheets(spark, snapshot)
-    return convert.extract_workbook_rows(spark, box.store.root, sheets, box.path("sheet_rows")).rows
+    sheets, target = read_brand_sheets(spark, snapshot), box.path("sheet_rows")
+    return convert.extract_workbook_rows(spark, box.store.root, sheets, target, layout).rows
 
 
-def workbook_export(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def workbook_export(
+    spark: SparkSession, snapshot: Snapshot, workbook_rows: int = export.WORKBOOK_ROWS
+) -> DataFrame:
     """Write silver back out as each distributor's daily workbooks; one row per workbook."""
     rows, markets = read_tables(spark, snapshot, "silver_rows", "market_rates")
-    sheets, store = read_brand_sheets(spark, snapshot), Sandbox(spark, snapshot).store
-    return export.export_workbooks(rows, markets, sheets, store.root).outcomes.drop("detail")
+    sheets, box = read_brand_sheets(spark, snapshot), Sandbox(spark, snapshot)
+    places = box.store.root, box.path("unplaced_rows")
+    report = export.export_workbooks(rows, markets, sheets, *places, workbook_rows)
+    return report.outcomes.drop("detail")
 
 
-def bronze_load(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def bronze_load(
+    spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT
+) -> DataFrame:
     """Load the waiting CSV files into an empty bronze table."""
     box = Sandbox(spark, snapshot)
     box.restore_files("csv_files")
-    load_bronze(spark, box.store.root, box.lake.root, RUN_ID, read_brand_sheets(spark, snapshot))
+    sheets = read_brand_sheets(spark, snapshot)
+    load_bronze(spark, box.store.root, box.lake.root, RUN_ID, sheets, layout=layout)
     return box.lake.bronze.read()
 
 
 def bronze_silver_restart(
-    spark: SparkSession, snapshot: Snapshot, stop_after: int = 2
+    spark: SparkSession, snapshot: Snapshot, stop_after: int = 2, layout: StoreLayout = USUAL_LAYOUT
 ) -> DataFrame:
     """Restart drill: silver after a load that stopped part of the way and was simply run again."""
     box = Sandbox(spark, snapshot)
@@ -86,7 +107,7 @@ def bronze_silver_restart(
     for run_id, options in {"attempt-1": stopping, "attempt-2": {}}.items():
         # The run log records both kinds of failure.
         with suppress(LoadStopped):
-            load_bronze(spark, *roots, run_id, sheets, **options)
+            load_bronze(spark, *roots, run_id, sheets, layout=layout, **options)
         with suppress(NoInputError):
             silver.build_silver(spark, box.lake.root, run_id)
     return box.lake.silver.read().drop("load_timestamp")
@@ -177,8 +198,8 @@ def report_version_history(spark: SparkSession, snapshot: Snapshot) -> DataFrame
 def silver_as_of(
     spark: SparkSession, snapshot: Snapshot, moment: dt.datetime = dt.datetime(2026, 2, 16)
 ) -> DataFrame:
-    """The silver rows that bronze gave at a past moment, to reproduce a report of that day."""
-    return history.silver_at(read_table(spark, snapshot, "bronze_rows"), moment)
+    """Silver as it stood at a past moment, to reproduce a report of that day."""
+    return history.silver_at(moment, *read_tables(spark, snapshot, "bronze_rows", "silver_rows"))
 
 
 def skewed_calendar_join(
@@ -215,36 +236,40 @@ def gold_incremental_refresh(
     return gold.read_gold(spark, box.path("gold"))
 
 
-def archive_files(spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE) -> DataFrame:
+def archive_files(
+    spark: SparkSession,
+    snapshot: Snapshot,
+    day: dt.date = RUN_DATE,
+    layout: StoreLayout = USUAL_LAYOUT,
+) -> DataFrame:
     """Move the waiting workbooks and CSV files to the archive; one row per file."""
     box = Sandbox(spark, snapshot)
     box.restore_files("landing_files", "csv_files")
-    return archive.archive_inputs(spark, box.store.root, day).outcomes.drop("detail")
+    return archive.archive_inputs(spark, box.store.root, day, layout=layout).outcomes.drop("detail")
 
 
 def archive_resume_plan(
-    spark: SparkSession, snapshot: Snapshot, day: dt.date = RUN_DATE
+    spark: SparkSession,
+    snapshot: Snapshot,
+    day: dt.date = RUN_DATE,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """What is left to do of a stopped archive run, from the listing alone."""
     listing = read_table(spark, snapshot, "bucket_objects")
-    plan = archive.archive_plan(listing, day, skip_existing=True).drop("size_bytes")
-    log.info("archive plan: %s", archive.totals_per_area(plan, "outcome"))
+    plan = archive.archive_plan(listing, day, skip_existing=True, layout=layout).drop("size_bytes")
+    log.info("archive plan: %s", archive.totals_per_area(plan, "outcome", layout))
     return plan
 
 
-def daily_run(spark: SparkSession, snapshot: Snapshot, run_date: dt.date = RUN_DATE) -> DataFrame:
+def daily_run(
+    spark: SparkSession,
+    snapshot: Snapshot,
+    run_date: dt.date = RUN_DATE,
+    layout: StoreLayout = USUAL_LAYOUT,
+) -> DataFrame:
     """Run the whole nightly chain; control totals of gold by date, country, brand and currency."""
-    box = Sandbox(spark, snapshot)
-    side_by_side(
-        spark,
-        lambda: box.restore_files("landing_files", "csv_files"),
-        box.restore_bronze,
-        lambda: box.restore_silver(derive_market=True),
-    )
-    sheets, dimensions = read_brand_sheets(spark, snapshot), dimension_paths(snapshot)
-    target = box.path("gold")
-    run_nightly(spark, box.store.root, box.lake.root, RUN_ID, run_date, sheets, dimensions, target)
-    groups = gold.read_gold(spark, target).groupBy(
+    published = _run_night(Sandbox(spark, snapshot, layout), run_date, derive_market=True)
+    groups = published.groupBy(
         "transaction_date.period_date",
         "geography.country_name",
         "product.brand",
@@ -255,3 +280,78 @@ def daily_run(spark: SparkSession, snapshot: Snapshot, run_date: dt.date = RUN_D
         F.count("*").alias("row_count"),
         *[total(f"fact_value.{name}").alias(name) for name in measures],
     )
+
+
+def gated_daily_run(
+    spark: SparkSession,
+    snapshot: Snapshot,
+    run_date: dt.date = RUN_DATE,
+    max_bad_share: float = 0.01,
+    layout: StoreLayout = USUAL_LAYOUT,
+) -> DataFrame:
+    """Run the nightly chain with the quality gate; per date and brand, what was held back."""
+    box = Sandbox(spark, snapshot, layout)
+    published = _run_night(box, run_date, max_bad_share=max_bad_share).select(
+        F.col("transaction_date.period_date").alias("date_reported"),
+        F.col("tech_brand_name").alias("brand"),
+        "fact_value.units_sold",
+        "fact_value.stock_units",
+        F.lit(True).alias("published"),
+    )
+    bronze, groups = box.lake.bronze.read(), ("date_reported", "brand")
+    loaded = bronze.select(*groups, F.lit(True).alias("loaded"))
+    admitted = box.lake.without_held_loads(bronze).select(*groups, F.lit(True).alias("admitted"))
+    layers = union_by_name(loaded, admitted, published)
+    return layers.groupBy(*groups).agg(
+        F.count("loaded").alias("bronze_count"),
+        (F.count("loaded") - F.count("admitted")).alias("held_count"),
+        F.count("published").alias("gold_count"),
+        *[total(name).alias(name) for name in ("units_sold", "stock_units")],
+    )
+
+
+def _run_night(
+    box: Sandbox, run_date: dt.date, derive_market: bool = False, max_bad_share: float | None = None
+) -> DataFrame:
+    """Fill the sandbox, run one night on it, and return its gold."""
+    spark, target = box.spark, box.path("gold")
+    *_, sheets = side_by_side(
+        spark,
+        lambda: box.restore_files("landing_files", "csv_files"),
+        box.restore_bronze,
+        lambda: box.restore_silver(derive_market),
+        lambda: read_brand_sheets(spark, box.snapshot),
+    )
+    roots, tables = (box.store.root, box.lake.root), (dimension_paths(box.snapshot), target)
+    options = {"max_bad_share": max_bad_share, "layout": box.store.layout}
+    run_nightly(spark, *roots, RUN_ID, run_date, sheets, *tables, **options)
+    return gold.read_gold(spark, target)
+
+
+def run_lineage(
+    spark: SparkSession,
+    snapshot: Snapshot,
+    run_dates: tuple[dt.date, ...] = RUN_DATES,
+    layout: StoreLayout = ONE_ARCHIVE,
+) -> DataFrame:
+    """Run several nights as the files arrive; each loaded file with its run, origin and archive."""
+    box, sheets = Sandbox(spark, snapshot, layout), read_brand_sheets(spark, snapshot)
+    days, roots = sorted(set(run_dates)), (box.store.root, box.lake.root)
+    in_time = [F.when(F.col("uploaded_at").cast("date") <= day, day) for day in days]
+    taken_on = F.coalesce(*in_time, F.lit(days[-1]))
+    for day in days:
+        files = map(box.table, ("landing_files", "csv_files"))
+        box.upload(*[waiting.where(taken_on == day) for waiting in files])
+        run_nightly(spark, *roots, f"run_{day:%Y%m%d}", day, sheets, layout=layout)
+    return trace_runs(box.lake, layout)
+
+
+def load_rollback(
+    spark: SparkSession, snapshot: Snapshot, night: dt.date = dt.date(2026, 2, 16)
+) -> DataFrame:
+    """Stored silver after one night's loads are withdrawn, with the keys that this restored."""
+    box = Sandbox(spark, snapshot)
+    build_silver = partial(silver.write_silver, box.table("bronze_rows"), box.lake.silver)
+    side_by_side(spark, box.restore_bronze, build_silver)
+    rollback.withdraw_night(spark, box.lake.root, RUN_ID, night)
+    return rollback.with_restored(box.lake, night)

@@ -1,10 +1,11 @@
 """Bronze to silver: one row per business key, by rebuilding dates or by merging into them."""
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.errors import NoInputError
@@ -120,62 +121,74 @@ def build_silver(
         if brand_folders:
             bronze = read_brand_folders(spark, brand_folders, dates)
         else:
-            lake.bronze.require_whole()
-            bronze = lake.bronze.read(dates)
+            bronze = lake.without_held_loads(lake.bronze.read(dates))
         if bronze.isEmpty():
             raise NoInputError(f"bronze has no rows for {day or 'any date'}")
         counts.update(write_silver(bronze, lake.silver, rules))
     return counts
 
 
-def merge_into_silver(bronze: DataFrame, silver: Table, key: Sequence[str] = BUSINESS_KEY) -> Merge:
-    """Merge bronze rows into stored silver by key, reading and rewriting only their dates.
+def merge_into_silver(
+    bronze: DataFrame,
+    silver: Table,
+    rules: SilverRules = SilverRules(),
+    withdraw: tuple[DateSizes, Column] | None = None,
+) -> Merge:
+    """Merge bronze rows into stored silver by key, reading and writing only their dates, once.
 
     The greatest row of a key stays wherever it comes from. So merges may be repeated, split or
-    reordered without changing the outcome.
+    reordered without changing the outcome; but under ``whole_files``, ``bronze`` must hold every
+    load of its files. ``withdraw`` names dates, and a test for stored rows that leave them first.
     """
+    silver.recover()
+    sizes = rows_per_date(bronze) + Counter(withdraw[0] if withdraw else {})
+    stored = silver.read(sizes)
+    into_files = _into_files(sizes + rows_per_date(stored) if stored.inputFiles() else sizes)
+    if withdraw:
+        stored = stored.where(~withdraw[1])
+    if rules.whole_files:
+        outdated = stash(_outdated_versions(bronze))
+        bronze = lookup(bronze, outdated, outdated.columns, "anti")
+        stored = lookup(stored, outdated, ["file_name", "load_timestamp"], "anti")
 
     def lines(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(*LOADED_LINE.names, F.lit(is_stored).alias("is_stored"))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        both = lines(stored, True).union(lines(bronze, False))
-        return with_market_code(keep_latest(both, key, PRECEDENCE, had_row=F.max("is_stored")))
+        rows = rows.select(*LOADED_LINE.names, F.lit(is_stored).alias("is_stored"))
+        return cleaned(rows) if rules.clean else rows
 
+    both = lines(stored, True).union(lines(bronze, False))
+    merged = with_market_code(keep_latest(both, rules.key, PRECEDENCE, had_row=F.max("is_stored")))
     outcomes = {
         "inserted": F.count_if(~F.col("had_row")),
         "replaced": F.count_if(F.col("had_row") & ~F.col("is_stored")),
         "kept": F.count_if("is_stored"),
     }
-    silver.recover()
-    sizes = rows_per_date(bronze)
-    stored = silver.read(sizes)
-    # Dates that hold nothing yet have nothing to lose, and need no safety copy.
-    if stored.inputFiles():
-        into_files = _into_files(sizes + rows_per_date(stored))
-        counts = silver.rewrite_partitions(stored, merged, into_files, **outcomes)
-    else:
-        counts = silver.overwrite_partitions(merged(stored), _into_files(sizes), **outcomes)
+    counts = silver.rewrite_partitions(merged, into_files, sizes, **outcomes)
     return Merge(list(sizes), {**counts, "dates": len(sizes)})
 
 
+def _outdated_versions(bronze: DataFrame) -> DataFrame:
+    """Every load of a file but its last."""
+    versions = bronze.select(*_FILE, "load_timestamp").distinct()
+    last = F.max("load_timestamp").over(Window.partitionBy(_FILE))
+    return versions.withColumn("last", last).where("load_timestamp < last").drop("last")
+
+
 def upsert_silver(
     spark: SparkSession,
     lake_root: str,
     run_id: str,
     bronze: DataFrame | None = None,
-    key: Sequence[str] = BUSINESS_KEY,
+    rules: SilverRules = SilverRules(),
 ) -> Merge:
-    """Merge the given rows, or else all of the lake's bronze, into its silver.
+    """Merge the given rows, or else all bronze that the gate does not hold, into silver.
 
     The counts also tell how many keys of the whole table were ``untouched``.
     """
     lake = Lake(spark, lake_root)
     with lake.stage(run_id, "silver") as counts:
         if bronze is None:
-            lake.bronze.require_whole()
-            bronze = lake.bronze.read()
-        merge = merge_into_silver(bronze, lake.silver, key)
+            bronze = lake.without_held_loads(lake.bronze.read())
+        merge = merge_into_silver(bronze, lake.silver, rules)
         counts.update(merge.counts)
         counts["untouched"] = lake.silver.read().count() - counts["inserted"] - counts["replaced"]
     return Merge(merge.dates, counts)

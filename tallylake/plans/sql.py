@@ -120,7 +120,17 @@ SILVER_FULL_LOAD = latest("bronze_rows")
 
 SILVER_DEDUP_BY_BRAND = latest("bronze_rows", f"brand, {KEY}")
 
-SILVER_AS_OF = latest("(FROM bronze_rows WHERE load_timestamp <= TIMESTAMP '2026-02-16')")
+SILVER_AS_OF = latest("""(
+    FROM (FROM bronze_rows UNION ALL BY NAME FROM silver_rows)
+    WHERE load_timestamp <= TIMESTAMP '2026-02-16')""")
+
+LOAD_ROLLBACK = f"""
+    WITH judged AS (
+        SELECT *, (max(load_timestamp) OVER (PARTITION BY {KEY}))::DATE = '2026-02-16' AS restored
+        FROM bronze_rows)
+    SELECT left(distributor_code, 3) AS market_code, {LINE}, restored FROM judged
+    WHERE load_timestamp::DATE <> '2026-02-16'
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {BEST_FIRST}) = 1"""
 
 SILVER_DAILY_LOAD = f"""
     WITH of_day AS (SELECT * FROM bronze_rows WHERE date_reported = DATE '2026-02-01')

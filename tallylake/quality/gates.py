@@ -1,6 +1,8 @@
 """Keeping bad data out of silver: whole loads by a gate, single rows by a quarantine."""
 
+import datetime as dt
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -8,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import CountMismatchError, NoInputError
+from tallylake.functions.dates import query_time
 from tallylake.functions.measures import total
 from tallylake.operators.joins import lookup
-from tallylake.operators.layout import evenly, rows_per_date
-from tallylake.schemas import BRONZE, BUSINESS_KEY
-from tallylake.session import side_by_side
+from tallylake.operators.layout import as_they_are, evenly, rows_per_date
+from tallylake.plans.lake import Lake
+from tallylake.schemas import BRONZE, BUSINESS_KEY, LOAD
+from tallylake.scratch import stash
+from tallylake.session import side_by_side, warn_of_each
 from tallylake.sources.tables import Counts, PublishedTable, publish
 
 log = logging.getLogger(__name__)
@@ -24,9 +29,6 @@ REQUIRED = {
     "null_date": "date_reported",
 }
 
-_LOAD = ["brand_folder", "load_timestamp"]
-_LOGGED_LOADS = 100
-
 
 @dataclass(frozen=True)
 class Screening:
@@ -42,9 +44,9 @@ def load_metrics(bronze: DataFrame, max_bad_share: float = 0.01) -> DataFrame:
     A load passes if at most ``max_bad_share`` of its rows lack a required value. Repeated keys
     are for information, since silver resolves them.
     """
-    keys = bronze.groupBy(*_LOAD, *BUSINESS_KEY).agg(F.count("*").alias("rows"))
+    keys = bronze.groupBy(*LOAD, *BUSINESS_KEY).agg(F.count("*").alias("rows"))
     incomplete = F.greatest(*[F.isnull(name) for name in REQUIRED.values()])
-    metrics = keys.groupBy(_LOAD).agg(
+    metrics = keys.groupBy(*LOAD).agg(
         total("rows").alias("row_count"),
         *[total("rows", F.isnull(name)).alias(metric) for metric, name in REQUIRED.items()],
         total("rows", incomplete).alias("bad_rows"),
@@ -64,17 +66,36 @@ def run_gate(bronze: DataFrame, target_root: str, max_bad_share: float = 0.01) -
         raise NoInputError("there are no bronze rows to check")
     metrics = publish(load_metrics(bronze, max_bad_share), f"{target_root}/load_metrics")
     failed = metrics.where(~F.col("passed"))
-    accepted = lookup(bronze, failed.select(_LOAD), _LOAD, "anti")
+    accepted = lookup(bronze, failed.select(*LOAD), LOAD, "anti")
     passed = _passed_table(bronze.sparkSession, f"{target_root}/accepted")
     written = passed.replace(accepted, evenly(sizes))
-    for load in failed.orderBy(F.desc("load_timestamp")).take(_LOGGED_LOADS):
-        log.warning("load held back: %s", load.asDict())
-    held = failed.agg(F.count("*").alias("held_loads"), total("row_count").alias("held_rows"))
-    counts = {"accepted_rows": written["rows"], **held.first().asDict()}
+    counts = {"accepted_rows": written["rows"], **_report_held(failed)}
     log.info("quality gate: %s", counts)
     return Screening(metrics, counts)
 
 
+def judge_new_loads(
+    lake: Lake, run_id: str, dates: Collection[dt.date | None], max_bad_share: float
+) -> Counts:
+    """Store a verdict on each load that has none yet. ``dates`` must cover these loads."""
+    unjudged = lookup(lake.bronze.read(dates), lake.verdicts.read().select(*LOAD), LOAD, "anti")
+    metrics = stash(load_metrics(unjudged, max_bad_share))
+    judged = store_verdicts(lake, run_id, metrics)
+    return {"judged_loads": judged, **_report_held(metrics.where(~F.col("passed")))}
+
+
+def store_verdicts(lake: Lake, run_id: str, metrics: DataFrame) -> int:
+    """Put ``load_metrics`` on record, so that no job merges the failed loads; their number."""
+    stamped = metrics.withColumns({"run_id": F.lit(run_id), "judged_at": query_time()})
+    return lake.verdicts.append(stamped, as_they_are)["rows"]
+
+
+def _report_held(failed: DataFrame) -> Counts:
+    warn_of_each(log, "load held back", failed)
+    held = failed.agg(F.count("*").alias("held_loads"), total("row_count").alias("held_rows"))
+    return held.first().asDict()
+
+
 def row_rules() -> dict[str, Column]:
     """The tests that a bad row meets, by name. A null breaks only the rules that ask for it."""
     ean, stock, sales = F.col("ean_code"), F.col("stock_units"), F.col("sale_units")

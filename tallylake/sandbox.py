@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.errors import JobError
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.conform import union_by_name, with_values
 from tallylake.operators.joins import attach
 from tallylake.operators.layout import evenly, rows_per_date
@@ -21,11 +22,11 @@ class Sandbox:
     The snapshot is never changed, and the copy goes when the application exits.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: Snapshot):
+    def __init__(self, spark: SparkSession, snapshot: Snapshot, layout: StoreLayout = USUAL_LAYOUT):
         self.spark = spark
         self.snapshot = snapshot
         self.root = scratch_folder(spark)
-        self.store = FileStore(spark, self.path("store"))
+        self.store = FileStore(spark, self.path("store"), layout)
         self.lake = Lake(spark, self.path("lake"))
 
     def path(self, name: str) -> str:

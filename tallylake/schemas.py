@@ -44,6 +44,9 @@ REPORT_TEXT = record(**dict.fromkeys(REPORT_COLUMNS, TEXT))
 BUSINESS_KEY = ("distributor_code", "retailer_code", "store_code", "ean_code", "date_reported")
 BRAND_KEY = ("brand", *BUSINESS_KEY)
 
+# What one run appended from one brand folder.
+LOAD = ("brand_folder", "load_timestamp")
+
 # What a report line says about its key.
 FIGURES = ("brand", "model", "currency", "price", "stock_units", "sale_units")
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from tallylake.sources.filesystem import HadoopPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_SCOPE: ContextVar[list[HadoopPath]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -29,12 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder that lasts until the application exits."""
+    """Make a new, empty shared folder that lasts until its scope or the application ends."""
     folder = HadoopPath(spark, shared_folder(spark)) / f"scratch-{uuid.uuid4().hex}"
     folder.make_temporary()
+    _MADE_IN_SCOPE.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, as a stream must per batch."""
+    made: list[HadoopPath] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 

@@ -1,5 +1,7 @@
 """The Spark session that the command line and the tests use, and ways to run actions."""
 
+import contextvars
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -70,10 +72,18 @@ def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[Non
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 
+def warn_of_each(log: logging.Logger, what: str, problems: DataFrame) -> None:
+    """Log every row. They come a partition at a time, so their number is no limit."""
+    if log.isEnabledFor(logging.WARNING):
+        for row in problems.hint("rebalance").toLocalIterator():
+            log.warning("%s: %.2000s", what, row.asDict())
+
+
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that are few by nature, such as settings. More than ``limit`` is an error."""
     found = rows.take(limit + 1)

@@ -2,17 +2,27 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
 
 def glob_literal(text: str) -> str:
     """A glob pattern that matches exactly this text."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def for_each(action: Callable[[Any], None], items: Iterable) -> None:
+    """Make many small calls to a file system at once, since each is mostly waiting."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(action, items))
+
+
 class HadoopPath:
     """A path on any file system that the session can reach."""
 
@@ -52,12 +62,6 @@ class HadoopPath:
         found = system.globStatus(path) or []
         return [HadoopPath(self._spark, status.getPath().toString()) for status in found]
 
-    def holds(self, pattern: str) -> bool:
-        """Whether any name in this folder matches. Unlike ``glob``, this bears colons in names."""
-        system, path = self._resolve()
-        names = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return system.exists(path) and len(system.listStatus(path, names)) > 0
-
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         system, path = self._resolve()
@@ -77,8 +81,22 @@ class HadoopPath:
         folder = self / uuid.uuid4().hex
         folder.make_folder()
         yield folder
-        system, path = folder._resolve()
+        folder.discard()
+
+    def discard(self) -> None:
+        """Remove a folder with all that it holds. Only for what this very run has made."""
+        system, path = self._resolve()
         system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def create(self, text: str = "") -> None:
         """Write a small new file."""
@@ -90,7 +108,7 @@ class HadoopPath:
             stream.close()
 
     def move_to(self, target: "HadoopPath") -> None:
-        """Rename this file to a path that is not taken yet."""
+        """Rename this file or folder to a path that is not taken yet."""
         system, path = self._resolve()
         _, destination = target._resolve()
         system.mkdirs(destination.getParent())

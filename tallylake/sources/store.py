@@ -7,8 +7,11 @@ mount, HDFS or an object store.
 """
 
 import datetime as dt
+import io
+import os
 import posixpath
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from urllib.parse import quote
@@ -17,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.tasks import deal_out, flat_map
 from tallylake.schemas import BYTES, LISTING, TEXT, combined, record
 from tallylake.scratch import stash
@@ -24,28 +28,38 @@ from tallylake.sources.filesystem import HadoopPath
 
 _ERROR = record(error=TEXT)
 _ARROW_SCHEMES = {"s3a": "s3"}
+# Every task that shares a folder reads all its names.
+_MAX_SHARES = 32
 
 
 class FileStore:
     """Files below one root. Every ``file_path`` is relative to it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layout: StoreLayout = USUAL_LAYOUT):
         self.spark = spark
         self.root = HadoopPath(spark, root).qualified()
+        self.layout = layout
 
-    def listing(self, *folders: str) -> DataFrame:
-        """The files now below the given folders: file_path, size_bytes and uploaded_at.
+    def listing(self, *folders: str, deep: bool = True) -> DataFrame:
+        """The files now in the given folders, or ``deep`` below them, with size and upload time.
 
-        The subfolders are shared out among tasks. The result is stored, so it stays the same when
-        files come and go later.
+        The subfolders are shared out among tasks. On a mount, where each file costs a call of its
+        own, so are the files of one folder. The result is stored, so it stays the same when files
+        come and go later.
         """
-        files = _Files(self.root)
+        files, cores = _Files(self.root), self.spark.sparkContext.defaultParallelism
         walks = [(folder, False) for folder in folders]
-        walks += [(child, True) for folder in folders for child in files.subfolders(folder)]
-        cores = self.spark.sparkContext.defaultParallelism
+        if deep:
+            walks += [(child, True) for folder in folders for child in files.subfolders(folder)]
+        shares = min(-(-cores // max(len(walks), 1)), _MAX_SHARES) if files.is_mount else 1
+        walks = [(*walk, share, shares) for walk in walks for share in range(shares)]
         tasks = self.spark.range(len(walks), numPartitions=min(len(walks), cores) or 1)
         return stash(flat_map(tasks, lambda index: files.walk(*walks[index]), LISTING))
 
+    def opener(self) -> Callable[[str], io.BufferedReader]:
+        """A function for tasks, which opens a file_path for reading at any place."""
+        return _Files(self.root).open
+
     def fetch(self, listing: DataFrame) -> DataFrame:
         """The listed files as binary: file_path, content, and error where content is null."""
         files = _Files(self.root)
@@ -118,16 +132,24 @@ class _Files:
         else:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             self._system, base = fs.FileSystem.from_uri(uri)
-        self._base = base.rstrip("/")
+        self._base, self.is_mount = base.rstrip("/"), scheme == "file"
 
     def subfolders(self, folder: str) -> list[str]:
         return [path for path, info in self._entries(folder, False) if not info.is_file]
 
-    def walk(self, folder: str, recursive: bool) -> Iterator[tuple[str, int, dt.datetime]]:
-        for path, info in self._entries(folder, recursive):
+    def walk(self, folder: str, recursive: bool, share: int, shares: int) -> Iterator[tuple]:
+        """The path, size and upload time of one share of a folder's files."""
+        if self.is_mount:
+            entries = self._share_of_entries(self._absolute(folder), recursive, share, shares)
+        else:
+            entries = self._entries(folder, recursive)
+        for path, info in entries:
             if info.is_file:
                 yield path, info.size, info.mtime.astimezone(dt.UTC).replace(tzinfo=None)
 
+    def open(self, path: str) -> io.BufferedReader:
+        return io.BufferedReader(self._system.open_input_file(self._absolute(path)))
+
     def read(self, path: str) -> bytes:
         with self._system.open_input_stream(self._absolute(path), compression=None) as stream:
             return stream.read()
@@ -162,6 +184,16 @@ class _Files:
         for info in self._system.get_file_info(selector):
             yield info.path[len(self._base) + 1 :], info
 
+    def _share_of_entries(
+        self, folder: str, recursive: bool, share: int, shares: int
+    ) -> Iterator[tuple[str, fs.FileInfo]]:
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as entries:
+            for entry in entries:
+                if recursive and entry.is_dir():
+                    yield from self._share_of_entries(entry.path, True, share, shares)
+                elif zlib.crc32(os.fsencode(entry.name)) % shares == share:
+                    yield entry.path[len(self._base) + 1 :], self._system.get_file_info(entry.path)
+
     def _with_folder(self, path: str) -> str:
         absolute = self._absolute(path)
         if (folder := posixpath.dirname(absolute)) not in self._made_folders:

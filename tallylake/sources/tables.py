@@ -4,19 +4,20 @@ A table has one writer at a time. Every write returns its counts, observed while
 so no job computes its result twice to report on it.
 """
 
-import dataclasses
 import datetime as dt
+import re
+import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tallylake.errors import JobError
-from tallylake.operators.layout import Arrangement, as_they_are
+from tallylake.operators.layout import Arrangement
 from tallylake.schemas import BYTES, LONG, TEXT, combined, record
-from tallylake.sources.filesystem import HadoopPath, glob_literal
+from tallylake.sources.filesystem import HadoopPath, for_each, glob_literal
 
 Counts = dict[str, int]
 
@@ -34,6 +35,7 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    _own_writes: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     @property
     def folder(self) -> HadoopPath:
@@ -44,8 +46,9 @@ class Table:
         """The stored rows; none if the table does not exist yet.
 
         Files are matched to the schema by column name, with absent columns null. With ``dates``,
-        the files of other dates are not even listed.
+        the files of other dates are not even listed. A table that is half rewritten is refused.
         """
+        self.require_whole()
         if dates is None:
             found = [self.folder] if self.folder.exists() else []
         else:
@@ -69,10 +72,7 @@ class Table:
         """The partition folders that exist, of the given dates or of all."""
         if dates is not None and not dates:
             return []
-        *outer, date_column = self.partition_by
-        values = "*" if dates is None else ",".join(str(day or _NULL_PARTITION) for day in dates)
-        levels = [*[f"{name}=*" for name in outer], f"{date_column}={{{values}}}"]
-        return self.folder.glob("/".join(levels))
+        return self.folder.glob(self._partitions(dates))
 
     def append(
         self, rows: DataFrame, arrange: Arrangement | None = None, **metrics: Column
@@ -81,19 +81,30 @@ class Table:
         self.recover()
         return self._write(rows, arrange, metrics, "append")
 
-    def append_once(self, rows: DataFrame, token: str, arrange: Arrangement | None = None) -> None:
+    def append_once(
+        self,
+        rows: DataFrame,
+        token: str,
+        arrange: Arrangement | None = None,
+        receipt: HadoopPath | None = None,
+    ) -> None:
         """Add rows exactly once per ``token``, however often this is stopped and called again.
 
-        The files are written aside and then moved in. Their emptied folder stays as a receipt.
+        The files are written aside and then moved in. An empty file is left as the ``receipt``.
         """
         self.recover()
-        aside = dataclasses.replace(self, path=(self.folder / "_appends" / token).qualified())
-        written = aside.folder / "_WRITTEN"
+        aside = self._at(self.folder / "_appends" / token)
+        receipt = receipt or aside.folder.parent / f"{token}.done"
+        if receipt.exists():
+            return
+        is_new, written = not aside.folder.exists(), aside.folder / "_WRITTEN"
         if not written.exists():
             aside.overwrite(rows, arrange)
             written.create()
-        for file in aside.folder.glob("*=*/" * len(self.partition_by) + "part-*"):
-            file.move_to(self.folder / str(file).removeprefix(f"{aside.path}/"))
+        self._take_from(aside, aside._names("*=*/" * len(self.partition_by) + "part-*"))
+        receipt.create()
+        if is_new:
+            aside.folder.discard()
 
     def overwrite(
         self, rows: DataFrame, arrange: Arrangement | None = None, **metrics: Column
@@ -114,43 +125,85 @@ class Table:
 
     def rewrite_partitions(
         self,
-        stored: DataFrame,
-        change: Callable[[DataFrame], DataFrame] = as_they_are,
+        rows: DataFrame,
         arrange: Arrangement | None = None,
+        dates: Collection[dt.date | None] = (),
         verify: Callable[[DataFrame], None] | None = None,
         **metrics: Column,
     ) -> Counts:
-        """Replace whole partitions, given as ``stored``, by what ``change`` makes of their rows.
+        """Replace the partitions that occur in ``rows``, which may be computed from this table.
 
-        A stop in the middle of an overwrite would lose these rows for good, so they are copied
-        aside first, and ``recover`` can put them back. ``verify`` sees the copy, and by raising
-        prevents any change. Call ``recover`` before reading ``stored``.
+        The rows are written once, aside. ``verify`` sees them, and by raising prevents any change.
+        The folders are then exchanged under a marker, so that ``recover`` can finish after a stop.
+        Partitions of ``dates`` leave the table even if no new row takes their place. Old folders
+        are kept below ``_replaced``, except those that this same object wrote earlier.
         """
+        self.recover()
         with (self.folder / "_rewrites").work_folder() as work:
-            self._copy_in(work).overwrite(stored, as_they_are)
-            copy = self._copy_in(work).read()
+            staged = self._at(work / "rows")
+            counts = staged.overwrite(rows, arrange, **metrics)
             if verify:
-                verify(copy)
+                verify(staged.read())
+            names = {*staged._names(self._partitions()), *self._names(self._partitions(dates))}
+            (work / "_PARTITIONS").create("\n".join(names))
             (work / "_OPEN").create()
-            rows = change(copy)
-            counts = self._write(rows, arrange, metrics, "overwrite", **_ONLY_THESE_PARTITIONS)
-            (work / "_OPEN").move_to(work / "_CLOSED")
+            self._exchange(work)
         return counts
 
     def recover(self) -> None:
-        """Put back the rows of a rewrite that was stopped. Only the table's writer may do so."""
+        """Finish a rewrite that was stopped. Only the table's writer may do so."""
         for marker in self.folder.glob(_OPEN_REWRITES):
-            rows = self._copy_in(marker.parent).read()
-            self._write(rows, None, {}, "overwrite", **_ONLY_THESE_PARTITIONS)
-            marker.move_to(marker.parent / "_CLOSED")
+            self._exchange(marker.parent)
+            self._own_writes.clear()
 
     def require_whole(self) -> None:
-        """For jobs that only read the table: fail if an unfinished rewrite may be hiding rows."""
+        """Fail if an unfinished rewrite may be hiding rows."""
         if self.folder.glob(_OPEN_REWRITES):
             raise JobError(f"a rewrite of {self.path} is running, or was stopped and must be rerun")
 
-    def _copy_in(self, work: HadoopPath) -> "Table":
-        return Table(self.spark, str(work / "rows"), self.schema)
+    def _exchange(self, work: HadoopPath) -> None:
+        """Move the old partitions out and then the staged ones in. Any step may be repeated."""
+        staged, replaced = self._at(work / "rows"), self.folder / "_replaced" / uuid.uuid4().hex
+
+        def retire(name: str) -> None:
+            files = self._names(f"{glob_literal(name)}/*") if self._own_writes else []
+            if files and {_write_of(file) for file in files} <= self._own_writes:
+                (self.folder / name).discard()
+            else:
+                (self.folder / name).move_to(replaced / name)
+
+        if (work / "_CLEARED").exists():
+            # An object store moves a folder file by file, and may have got part of the way.
+            left = staged._names(f"{self._partitions()}/part-*")
+            self._take_from(staged, [name for name in left if not (self.folder / name).exists()])
+        else:
+            names = set((work / "_PARTITIONS").read_text().split("\n"))
+            for_each(retire, names.intersection(self._names(self._partitions())))
+            (work / "_CLEARED").create()
+            folders = staged._names(self._partitions())
+            for name in folders[:1]:
+                self._own_writes.update(
+                    map(_write_of, staged._names(f"{glob_literal(name)}/part-*"))
+                )
+            self._take_from(staged, folders)
+        (work / "_OPEN").move_to(work / "_CLOSED")
+
+    def _at(self, folder: HadoopPath) -> "Table":
+        return Table(self.spark, str(folder), self.schema, self.partition_by)
+
+    def _take_from(self, other: "Table", names: Collection[str]) -> None:
+        for_each(lambda name: (other.folder / name).move_to(self.folder / name), names)
+
+    def _names(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, relative to the table."""
+        depth = pattern.count("/") + 1
+        return ["/".join(str(path).split("/")[-depth:]) for path in self.folder.glob(pattern)]
+
+    def _partitions(self, dates: Collection[dt.date | None] | None = None) -> str:
+        """A pattern for the partition folders of the given dates, or of all."""
+        *outer, date_column = self.partition_by
+        values = "*" if dates is None else ",".join(str(day or _NULL_PARTITION) for day in dates)
+        return "/".join([*[f"{name}=*" for name in outer], f"{date_column}={{{values}}}"])
 
     def _write(
         self,
@@ -218,6 +271,11 @@ class PublishedTable:
         return Table(self.spark, f"{self.path}/slot-{number % 2}", self.schema, self.partition_by)
 
 
+def _write_of(file: str) -> str:
+    """The id that Spark puts in the names of all files of one write."""
+    return re.sub(r".*/part-[0-9]+-([0-9a-f-]{36}).*", r"\1", file)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return what is stored."""
     table = PublishedTable(rows.sparkSession, path, rows.schema)

@@ -36,7 +36,8 @@ def read_sheets(workbooks: DataFrame, wanted: Collection[str], as_csv: bool = Fa
     """One row per sheet, or a single row with a null sheet for a workbook that does not open.
 
     Only the ``wanted`` sheets are read. For these, row_count counts the non-empty rows below the
-    header, and with ``as_csv``, content holds the sheet as a CSV file.
+    header. With ``as_csv``, content holds the sheet as a CSV file, and ``detail`` tells of cells
+    with line breaks, whose rows the bronze load will read as several.
     """
     wanted = frozenset(wanted)
 
@@ -44,6 +45,8 @@ def read_sheets(workbooks: DataFrame, wanted: Collection[str], as_csv: bool = Fa
         for sheet in _sheets(content, error, wanted):
             read = sheet.data is not None
             text = _csv_bytes(sheet) if read and as_csv else None
+            if text and (breaks := text.count(b"\n") - len(sheet.data) - 1):
+                sheet = sheet._replace(detail=f"{breaks} line break(s) inside cells")
             yield path, *sheet[:3], len(sheet.data) if read else None, text
 
     schema = combined(SHEET, record(row_count=LONG, content=BYTES))

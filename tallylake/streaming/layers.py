@@ -1,84 +1,85 @@
 """Streams that keep bronze, silver and gold current, by the same rules as the batch jobs."""
 
+import dataclasses
 import datetime as dt
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.dates import utc_now
-from tallylake.operators.conform import conform
 from tallylake.operators.joins import Dimension
-from tallylake.operators.layout import evenly, rows_per_date
+from tallylake.operators.layout import rows_per_date
 from tallylake.plans.archive import archive_inputs
-from tallylake.plans.bronze import bronze_rows, check_headers
+from tallylake.plans.bronze import Load
 from tallylake.plans.gold import gold_rows
 from tallylake.plans.lake import Lake
-from tallylake.plans.silver import merge_into_silver
+from tallylake.plans.silver import SilverRules, merge_into_silver
 from tallylake.schemas import LISTING
-from tallylake.session import side_by_side
+from tallylake.scratch import stash
 from tallylake.settings import BrandSheets
 from tallylake.sources import csv_files
-from tallylake.sources.csv_files import CsvContents, CsvFiles
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Table
-from tallylake.streaming.runner import OnBatch, StreamRun, batch_token
+from tallylake.streaming.runner import StreamRun, batch_token
 
 
 def ingest_bronze(
     store: FileStore, lake: Lake, sheets: BrandSheets, run: StreamRun, archive: bool = False
 ) -> StreamingQuery:
-    """Append each CSV file of the brand folders to bronze exactly once.
+    """Append each version of each CSV file in the brand folders to bronze exactly once.
 
-    Rejected files are listed in the lake's header checks. With ``archive``, loaded files move to
-    the day's archive, and rejected ones stay. A stream knows files by their path, so a correction
-    sent under a name that it has already seen is left for the batch load. The rare files whose
-    names Spark hides from streams are loaded at each start.
+    At every trigger the folders are listed as for the batch load. Versions, told apart by path,
+    size and upload time, are noted in a table of arrivals when first seen, and the stream reads
+    that table. So a correction under an old name loads too, and so does any name that Spark's own
+    file source would pass over. Rejected files are listed in the lake's header checks. With
+    ``archive``, loaded files move to the day's archive, and rejected ones stay.
     """
-
-    def load(opening: AbstractContextManager[CsvFiles], token: str) -> None:
-        checks, now = lake.header_checks(token), utc_now()
-        # A replay must not check the files again, since they may be archived by now.
-        if not (checks.folder / "_LOADED").exists():
-            with opening as files:
-                rows = bronze_rows(files, sheets, now)
-                side_by_side(
-                    rows.sparkSession,
-                    lambda: check_headers(files.headers, checks),
-                    lambda: lake.bronze.append_once(rows, token, evenly(rows_per_date(rows))),
-                )
-            (checks.folder / "_LOADED").create()
+    if run.interval:
+        once = dataclasses.replace(run, interval=None)
+        return run.repeat(store.spark, lambda: ingest_bronze(store, lake, sheets, once, archive))
+
+    waiting = csv_files.list_csv_files(store, sheets.folders)
+    arrivals = Table(store.spark, f"{run.checkpoint}/arrivals", LISTING)
+    new = waiting.join(arrivals.read(), LISTING.names, "anti")
+    if not arrivals.folder.exists() or not new.isEmpty():
+        in_order = new.sort("uploaded_at").write.option("maxRecordsPerFile", run.max_files or 0)
+        in_order.parquet(arrivals.path, mode="append")
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        token = batch_token(batch, batch_id)
+        load, checks = Load(store, sheets, token, utc_now()), lake.header_checks(token)
+        # What has left the store since it was noted was replaced, or taken by another job.
+        files = stash(waiting.join(batch, LISTING.names, "semi"))
+        receipt = checks.folder / "_LOADED"
+        if not receipt.exists():
+            lake.note_loads(token, load.times)
+            load.check_headers(files, checks)
+            lake.bronze.append_once(load.rows(files), token, load.arrangement(files), receipt)
         if archive:
-            loaded = conform(checks.read().where("accepted"), LISTING)
-            archive_inputs(store.spark, store.root, now.date(), listing=loaded)
-
-    def load_text(text: DataFrame, batch_id: int) -> None:
-        load(csv_files.open_csv(store, text), batch_token(text, batch_id))
-
-    def load_listed(listing: DataFrame, batch_id: int) -> None:
-        load(nullcontext(CsvContents(store.contents(listing))), batch_token(listing, batch_id))
-
-    hidden = csv_files.hidden_from_stream(store, sheets.folders)
-    if hidden is not None:
-        _once_per_file(hidden, f"{run.checkpoint}/hidden", load_listed)
-    return run.start(csv_files.stream_text(store, sheets.folders, **run.source_options), load_text)
+            loaded = files.join(checks.read().where("accepted"), "file_path", "semi")
+            day = load.time.date()
+            archive_inputs(store.spark, store.root, day, listing=loaded, layout=store.layout)
 
+    by_note = dataclasses.replace(run, max_files=1 if run.max_files else None)
+    return run.start(by_note.read(arrivals), load_batch)
 
-def _once_per_file(listing: DataFrame, folder: str, on_batch: OnBatch) -> None:
-    """Work off the listed files that are new, through a stream of their names kept in a folder."""
-    names = Table(listing.sparkSession, f"{folder}/names", LISTING)
-    names.append(listing.join(names.read(), "file_path", "anti"))
-    run = StreamRun(f"{folder}/progress")
-    run.start(run.read(names), on_batch).awaitTermination()
 
-
-def upsert_silver(bronze: Table, silver: Table, run: StreamRun) -> StreamingQuery:
-    """Merge each batch of new bronze rows into silver, rewriting only the dates that it touches.
+def upsert_silver(
+    bronze: Table, lake: Lake, run: StreamRun, rules: SilverRules = SilverRules()
+) -> StreamingQuery:
+    """Merge each batch of new bronze rows into the lake's silver, rewriting only its dates.
 
     Merging the same rows twice changes nothing, so replays and compacted bronze are harmless.
+    Loads that the gate has held back by then are left out.
     """
-    return run.start(run.read(bronze), lambda batch, _: merge_into_silver(batch, silver))
+    silver = lake.silver
+
+    def merge(batch: DataFrame, _: int) -> None:
+        rows = bronze.read(rows_per_date(batch)) if rules.whole_files else batch
+        merge_into_silver(lake.without_held_loads(rows), silver, rules)
+
+    return run.start(run.read(bronze), merge)
 
 
 def append_gold(

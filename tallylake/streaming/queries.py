@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.measures import total
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.layout import as_they_are
-from tallylake.operators.tasks import task_count
 from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import GOLD_LAYOUT, gold_feed
 from tallylake.plans.queries import RUN_TIME
 from tallylake.sandbox import Sandbox
-from tallylake.session import unless_set
 from tallylake.sources.snapshot import Snapshot, read_brand_sheets
 from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
@@ -26,20 +25,20 @@ from tallylake.streaming.runner import StreamRun
 
 DELIVERIES = 3
 _DAYS_PER_TURN = 3
-# Left alone, Spark starts a task for every file of a batch just to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_bronze_ingest(
-    spark: SparkSession, snapshot: Snapshot, archive: bool = False
+    spark: SparkSession,
+    snapshot: Snapshot,
+    archive: bool = False,
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """Load CSV files into bronze as they arrive; what is stored of each file in the end."""
-    box, sheets = Sandbox(spark, snapshot), read_brand_sheets(spark, snapshot)
+    box, sheets = Sandbox(spark, snapshot, layout), read_brand_sheets(spark, snapshot)
     run = StreamRun(box.path("progress"))
-    with unless_set(spark, _LISTING_TASKS, task_count(spark)):
-        for number in range(DELIVERIES):
-            box.upload(box.table("csv_files").where(_delivery("uploaded_at") == number))
-            layers.ingest_bronze(box.store, box.lake, sheets, run, archive).awaitTermination()
+    for number in range(DELIVERIES):
+        box.upload(box.table("csv_files").where(_delivery("uploaded_at") == number))
+        layers.ingest_bronze(box.store, box.lake, sheets, run, archive).awaitTermination()
     return (
         box.lake.bronze.read()
         .groupBy("brand_folder", "file_name", "date_reported")
@@ -56,9 +55,8 @@ def stream_silver_upsert(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """Stored silver after bronze has been merged into it batch by batch."""
     box = Sandbox(spark, snapshot)
     box.restore_silver(derive_market=True)
-    silver = box.lake.silver
-    _replay(box, "bronze_rows", lambda bronze, run: layers.upsert_silver(bronze, silver, run))
-    return silver.read()
+    _replay(box, "bronze_rows", lambda bronze, run: layers.upsert_silver(bronze, box.lake, run))
+    return box.lake.silver.read()
 
 
 def stream_gold_append(

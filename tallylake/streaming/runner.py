@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallylake.operators.dedup import keep_latest
 from tallylake.operators.layout import as_they_are
 from tallylake.schemas import LONG, combined, record
+from tallylake.scratch import scratch_scope
 from tallylake.sources.tables import PublishedTable, Table
 
 OnBatch = Callable[[DataFrame, int], None]
@@ -36,14 +37,29 @@ class StreamRun:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of the files that are added to a table, as a stream."""
+        table.require_whole()
         # A stream expects partition columns last, even if it starts before any partition exists.
         fields = sorted(table.schema, key=lambda field: field.name in table.partition_by)
         reader = table.spark.readStream.schema(StructType(fields)).options(**self.source_options)
         return reader.parquet(table.path).select(table.schema.names)
 
     def start(self, rows: DataFrame, on_batch: OnBatch, mode: str = "append") -> StreamingQuery:
-        """Hand each batch to ``on_batch``, which may get the last one again after a stop."""
-        return self._writer(rows).outputMode(mode).foreachBatch(on_batch).start()
+        """Hand each batch to ``on_batch``, which may get the last one again after a stop.
+
+        The scratch tables of a batch are removed when it ends.
+        """
+
+        def tidily(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                on_batch(batch, batch_id)
+
+        return self._writer(rows).outputMode(mode).foreachBatch(tidily).start()
+
+    def repeat(self, spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+        """At every trigger, start a stream that takes what has arrived, and wait for its end."""
+        ticks = spark.readStream.format("rate").load()
+        clock = StreamRun(f"{self.checkpoint}/clock", self.interval)
+        return clock.start(ticks, lambda *_: start().awaitTermination())
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append exactly once to a table of the stream's own. Readers see only whole batches."""
@@ -66,7 +82,8 @@ class ChangeLog:
 
     A batch writes only what it changed, and a replay overwrites its own partition. Every
     ``fold_every`` batches the newest rows are folded into a base table, so reading the current
-    state does not get slower as the stream ages.
+    state does not get slower as the stream ages. One fold later, the folded partitions that this
+    run wrote are removed.
     """
 
     def __init__(
@@ -81,13 +98,18 @@ class ChangeLog:
         self.changes = Table(spark, f"{path}/changes", numbered, ("batch_id",))
         self._base = PublishedTable(spark, f"{path}/base", numbered)
         self._key, self._fold_every = key, fold_every
+        self._written: set[int] = set()
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Publish the changes of a batch."""
         numbered = changed.withColumn("batch_id", F.lit(batch_id))
         self.changes.overwrite_partitions(numbered, as_they_are)
+        self._written.add(batch_id)
         if (batch_id + 1) % self._fold_every == 0:
             self._base.replace(self._newest(), as_they_are)
+            for folded in [old for old in self._written if old <= batch_id - self._fold_every]:
+                (self.changes.folder / f"batch_id={folded}").discard()
+                self._written.remove(folded)
 
     def current(self) -> DataFrame:
         """The newest row of every key."""

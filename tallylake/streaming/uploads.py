@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions import paths
 from tallylake.functions.dates import epoch_micros
+from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.conform import with_values
 from tallylake.operators.layout import evenly, rows_per_date
 from tallylake.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, record
@@ -34,12 +35,14 @@ def hourly_uploads(spark: SparkSession, path: str) -> ChangeLog:
     return ChangeLog(spark, path, _HOURLY_UPLOADS, ["window_start", "kind"])
 
 
-def monitor_uploads(listing: Table, path: str, run: StreamRun) -> StreamingQuery:
+def monitor_uploads(
+    listing: Table, path: str, run: StreamRun, layout: StoreLayout = USUAL_LAYOUT
+) -> StreamingQuery:
     """Keep the number and size of uploads per clock hour and kind of file.
 
     The state is three small rows per hour, so no hour ever has to be closed to late uploads.
     """
-    kind = F.when(paths.is_workbook(), "workbook").when(paths.is_csv(), "csv").otherwise("other")
+    kind = F.when(layout.is_workbook(), "workbook").when(layout.is_csv(), "csv").otherwise("other")
     hourly = (
         run.read(listing)
         .where(~F.col("file_path").endswith("/"))
@@ -61,7 +64,11 @@ def conversion_outcomes(spark: SparkSession, root: str) -> Table:
 
 
 def watch_conversions(
-    listing: Table, root: str, run: StreamRun, within: dt.timedelta = dt.timedelta(hours=12)
+    listing: Table,
+    root: str,
+    run: StreamRun,
+    within: dt.timedelta = dt.timedelta(hours=12),
+    layout: StoreLayout = USUAL_LAYOUT,
 ) -> StreamingQuery:
     """Keep one outcome per workbook: the CSV files of its name that followed it in time, if any.
 
@@ -78,16 +85,16 @@ def watch_conversions(
         seen.append(batch, evenly(sizes, "day"))
         affected = {day - step for day in sizes for step in reach}
         nearby = seen.read({day + step for day in affected for step in reach})
-        matched = _match_outputs(nearby, within)
+        matched = _match_outputs(nearby, within, layout)
         outcomes.overwrite_partitions(matched.where(F.col("day").isin(sorted(affected))))
 
-    is_workbook = paths.is_under(paths.LANDING, paths.LANDING_ARCHIVE) & paths.is_workbook()
-    is_output = paths.is_under(paths.TRANSFORMED, paths.TRANSFORMED_ARCHIVE) & paths.is_csv()
+    is_workbook = paths.is_under(layout.landing, layout.landing_archive) & layout.is_workbook()
+    is_output = paths.is_under(layout.transformed, layout.transformed_archive) & layout.is_csv()
     uploads = run.read(listing).where(is_workbook | is_output)
     return run.start(uploads.withColumn("day", F.col("uploaded_at").cast("date")), update)
 
 
-def _match_outputs(uploads: DataFrame, within: dt.timedelta) -> DataFrame:
+def _match_outputs(uploads: DataFrame, within: dt.timedelta, layout: StoreLayout) -> DataFrame:
     """Count each workbook's outputs as a difference of running counts, without pairing them.
 
     Time is cut into slices as long as the deadline, which splits a much-used name over tasks. An
@@ -98,8 +105,8 @@ def _match_outputs(uploads: DataFrame, within: dt.timedelta) -> DataFrame:
     own_slice = F.call_function("div", F.col("micros"), F.lit(deadline + 1))
     slices = F.sequence(own_slice - is_output.cast("long"), own_slice)
     described = {
-        "workbook": F.when(paths.is_workbook(), F.col("file_path")),
-        "csv_name": F.when(paths.is_workbook(), paths.csv_name()).otherwise(paths.file_name()),
+        "workbook": F.when(layout.is_workbook(), F.col("file_path")),
+        "csv_name": F.when(layout.is_workbook(), layout.csv_name()).otherwise(paths.file_name()),
         "micros": epoch_micros("uploaded_at"),
     }
     events = (

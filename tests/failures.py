@@ -1,13 +1,11 @@
 """Stopping jobs at their worst moment."""
 
 from contextlib import contextmanager
-from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from tallylake.sources.tables import Table
-from tests.builders import DAY
 
 
 class Stopped(Exception):
@@ -16,16 +14,13 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_inside_overwrite(table):
-    """Expect the block to overwrite DAY, and crash it when the old files have just vanished."""
-    write = Table._write
-
-    def crashing(target, *arguments, **options):
-        if target.path != table.path:
-            return write(target, *arguments, **options)
-        folder = "brand_folder=arvenq/" if "brand_folder" in table.partition_by else ""
-        for file in Path(table.path).glob(f"{folder}date_reported={DAY}/part-*"):
-            file.unlink()
-        raise Stopped
-
-    with mock.patch.object(Table, "_write", crashing), pytest.raises(Stopped):
+    """Expect the block to rewrite the table, and crash it when the old files have just left."""
+    take_from = Table._take_from
+
+    def crashing(target, staged, names):
+        if target.path == table.path:
+            raise Stopped
+        take_from(target, staged, names)
+
+    with mock.patch.object(Table, "_take_from", crashing), pytest.raises(Stopped):
         yield

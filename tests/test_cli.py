@@ -11,11 +11,12 @@ from tallylake.cli import build_parser, main
 from tallylake.deployment import Deployment, read_settings
 from tallylake.errors import JobError
 from tallylake.reports import snapshot_queries
-from tallylake.schemas import LISTING
+from tallylake.schemas import BRAND_KEY, LISTING
 from tallylake.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tallylake.session import unless_set
 from tests.builders import (
     DAY,
+    LATER,
     LOADED,
     NEXT_DAY,
     bronze,
@@ -29,6 +30,7 @@ from tests.builders import (
     values,
     workbook,
 )
+from tests.failures import stop_inside_overwrite
 
 
 @pytest.fixture
@@ -38,9 +40,9 @@ def tallylake(store, lake, dimension_tables, tmp_path, capsys):
     settings = [f'store = "{store.root}"', f'lake = "{lake.root}"', "[brands]", 'Arvenq = "arvenq"']
     settings += ["[tables]", *[f'{name} = "{place}"' for name, place in tables.items()]]
     config = tmp_path / "test.toml"
-    config.write_text("\n".join(settings))
 
-    def run(command, exit_code=0):
+    def run(command, exit_code=0, more=""):
+        config.write_text("\n".join([*settings, more]))
         assert main([*command.split(), "--config", str(config)]) == exit_code
         return json.loads(capsys.readouterr().out or "null")
 
@@ -69,7 +71,7 @@ def test_streams_and_reports_on_the_live_tables(spark, tallylake, store, tmp_pat
     reports = {
         "days_of_cover --as-of 2026-02-02 --days 2": ("cover_days", 4),
         "csv_header_check": ("status", "ok"),
-        "file_manifest --run-date 2026-02-01": ("in_run_date", True),
+        "file_manifest --country v --run-date 2026-02-01": ("in_run_date", True),
     }
     for report, (column, expected) in reports.items():
         tallylake(f"report {report} --output {tmp_path}/{column}")
@@ -94,6 +96,77 @@ def test_the_remaining_jobs_and_streams_are_wired_up(spark, tallylake, lake, tmp
         assert any((tmp_path / name).rglob("part-*"))
 
 
+@pytest.mark.parametrize(
+    "writer", ["nightly --date 2026-02-05 --run-id", "merge --run-id", "stream silver --checkpoint"]
+)
+def test_every_writer_keeps_to_the_rules_of_silver(spark, tallylake, lake, tmp_path, writer):
+    rules = f"[silver]\nkey = {json.dumps(BRAND_KEY)}\nclean = true\nwhole_files = true"
+    shared = line(brand="Belquo", brand_folder="belquo")
+    lake.bronze.append(bronze(spark, line(), line(ean_code=1), shared))
+    tallylake("silver --run-id 1", more=rules)
+    lake.bronze.append(bronze(spark, line(brand=" Arvenq", sale_units=5, load_timestamp=LATER)))
+    tallylake(f"{writer} {tmp_path}/2", more=rules)
+    assert values(lake.silver.read(), "brand", "sale_units") == [("Arvenq", 5), ("Belquo", 2)]
+
+
+def test_a_load_that_the_gate_held_stays_out_of_later_nights(spark, tallylake, lake, tmp_path):
+    lake.bronze.append(bronze(spark, line(), line(ean_code=None, load_timestamp=LATER)))
+    assert tallylake(f"gate --target {tmp_path}/gate")["held_loads"] == 1
+    assert tallylake("nightly --run-id 1 --date 2026-02-05")["gold"]["rows"] == 1
+    tallylake(f"gate --target {tmp_path}/gate --max-bad-share 1")
+    assert tallylake("merge --run-id 2")["inserted"] == 1
+
+
+def test_every_bad_workbook_is_stored_and_logged(tallylake, store, lake, caplog):
+    store.put({f"landing/V/{number}.xlsx": b"damaged" for number in range(130)})
+    assert tallylake("convert")["unreadable"] == 130
+    assert values(lake.file_outcomes.read(), "file_path") == sorted(store.files())
+    assert all(name in caplog.text for name in store.files())
+
+
+def test_folder_names_and_extensions_are_settings(spark, tallylake, store, tmp_path):
+    folders = """[folders]
+        landing = "in/books"
+        transformed = "in/text"
+        landing_archive = "old/books"
+        transformed_archive = "old/text"
+        workbook_extensions = [".book"]
+        csv_extension = ".txt"
+    """
+    book = workbook(Arvenq=report_sheet(cells(model="two\nlines")))
+    store.put({"in/books/V/a_20260201.BOOK": book, "in/books/V/b.xlsx": book})
+    night = tallylake("nightly --run-id 1 --date 2026-02-03", more=folders)
+    assert night["convert"] == {"written": 1, "with_line_breaks": 1, "errors": 0}
+    archived = "old/text/2026-02-03/arvenq/a_20260201.txt"
+    assert set(store.files()) == {
+        archived, "old/books/2026-02-03/V/a_20260201.BOOK", "in/books/V/b.xlsx"
+    }
+    tallylake(f"lineage --target {tmp_path}/traced", more=folders)
+    traced = values(spark.read.parquet(f"{tmp_path}/traced/slot-1"))
+    assert traced == [
+        ("1", "arvenq", "a_20260201.txt", "in/books/V/a_20260201.BOOK", archived, 2, 2)
+    ]
+
+
+def test_no_reader_takes_a_half_rewritten_table(spark, tallylake, lake, tmp_path, caplog):
+    for table, rows in ((lake.bronze, bronze), (lake.silver, silver)):
+        with stop_inside_overwrite(table):
+            table.rewrite_partitions(rows(spark, line()))
+    jobs = [f"{job} --target {tmp_path}/out" for job in ("gate", "quarantine", "export")]
+    for command in (*jobs, "report load_audit_counts", "report stockout_spells"):
+        caplog.clear()
+        tallylake(command, exit_code=1)
+        assert "rewrite" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "report", ["demand_forecast", "days_of_cover", "file_manifest --run-date 2026-02-01"]
+)
+def test_a_report_assumes_no_date_or_country(report):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["report", *report.split()])
+
+
 def test_options_override_the_file_and_a_failure_sets_the_exit_code(tallylake, tmp_path):
     tallylake(f"silver --run-id 1 --lake {tmp_path}/other", exit_code=1)
     assert (tmp_path / "other/runs").exists()
@@ -111,8 +184,11 @@ def test_lists_and_dates_are_parsed():
 
 def test_the_example_settings_load(spark):
     example = Path(__file__).parents[1] / "examples/production.toml"
-    sheets = Deployment(spark, read_settings(example)).sheets
-    assert sheets.folders == ["arvenq", "belquo", "cindrel"]
+    env = Deployment(spark, read_settings(example))
+    assert env.sheets.folders == ["arvenq", "belquo", "cindrel"]
+    assert (env.layout.landing, env.silver_rules.clean, env.max_bad_share) == (
+        "landing", False, 0.01
+    )
 
 
 def test_the_documentation_lists_exactly_the_reports():

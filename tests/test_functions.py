@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.functions import casts, codes, dates, paths, pricing, text
+from tallylake.functions import casts, codes, dates, pricing, text
 from tallylake.functions.hashing import row_hash
 from tallylake.functions.measures import ratio, value_of
+from tallylake.functions.paths import USUAL_LAYOUT
 from tallylake.schemas import INT, LONG
 from tests.builders import DAY, EAN
 
@@ -88,10 +89,10 @@ def test_measures(gives):
 def test_paths(gives):
     taken = {"landing/A/b.XLSX": True, "landing/A/old/b.xls": True}
     left = ["landing/b.xlsx", "landing/A/b.xlsx.part", "Landing/A/b.xlsx", "landing/A/b.xlsx/"]
-    gives(paths.is_convertible, taken | dict.fromkeys(left, False))
-    gives(paths.csv_name, {"landing/A/b.xls.XLSM": "b.xls.csv", "landing/A/b": "b.csv"})
+    gives(USUAL_LAYOUT.is_convertible, taken | dict.fromkeys(left, False))
+    gives(USUAL_LAYOUT.csv_name, {"landing/A/b.xls.XLSM": "b.xls.csv", "landing/A/b": "b.csv"})
     archived = {"landing/A/old/b.xls": "archive_landing/2026-02-01/A/b.xls", "landing/b.xls": None}
-    gives(lambda path: paths.archive_path(DAY, path), archived)
+    gives(lambda path: USUAL_LAYOUT.archive_path(DAY, path), archived)
 
 
 def test_csv_fields_read_back_what_a_csv_writer_wrote(gives):
@@ -102,7 +103,7 @@ def test_csv_fields_read_back_what_a_csv_writer_wrote(gives):
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(record, quoting=quoting, lineterminator="").writerow(fields)
         expected[record.getvalue()] = fields
-    gives(text.csv_fields, expected | {'7.6",x': ['7.6"', "x"]})
+    gives(text.csv_fields, expected | {'7.6",x': ['7.6"', "x"], '6"" w,"a"b': ['6"" w', '"a"b']})
 
 
 def test_cleaning_text(gives):

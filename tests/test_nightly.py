@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,8 +11,22 @@ from tallylake.errors import FileTransferError
 from tallylake.plans import nightly, queries, sql
 from tallylake.plans.gold import read_gold
 from tests import plain_workbooks
-from tests.builders import DAY, SHEETS, Folder, cells, line, report_sheet, silver, values, workbook
-from tests.comparison import assert_matches_sql
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    SHEETS,
+    Folder,
+    bronze,
+    cells,
+    csv_file,
+    csv_line,
+    line,
+    report_sheet,
+    silver,
+    values,
+    workbook,
+)
+from tests.comparison import assert_matches_sql, run_sql
 
 LANDED = "landing/VELDARA/VLDDST01_20260201.xlsx"
 CONTROL_TOTALS = f"""
@@ -24,15 +39,42 @@ CONTROL_TOTALS = f"""
         coalesce(sum(stock_units), 0)::BIGINT AS stock_units,
         coalesce(sum(sale_units::BIGINT * price), 0)::BIGINT AS sale_value
     FROM {sql.star(f"({sql.latest('lines')})")} GROUP BY 1, 2, 3, 4"""
+GATED_TOTALS = f"""
+    WITH loaded AS (
+        SELECT * REPLACE (TIMESTAMP '2999-01-01' + to_seconds(load_timestamp) AS load_timestamp)
+        FROM ({sql.LOADED_LINES})),
+    bronze AS (
+        SELECT *, 100 * count_if(distributor_code IS NULL OR ean_code IS NULL
+            OR date_reported IS NULL) OVER w > count(*) OVER w AS held
+        FROM (FROM loaded UNION ALL BY NAME FROM bronze_rows)
+        WINDOW w AS (PARTITION BY brand_folder, load_timestamp)),
+    lines AS (FROM bronze WHERE NOT held UNION ALL BY NAME FROM silver_rows),
+    touched AS (SELECT DISTINCT date_reported AS day FROM bronze WHERE NOT held),
+    silver AS (
+        FROM silver_rows ANTI JOIN touched ON date_reported IS NOT DISTINCT FROM day
+        UNION ALL BY NAME
+        FROM ({sql.latest("lines")}) SEMI JOIN touched ON date_reported IS NOT DISTINCT FROM day)
+    SELECT date_reported, brand, count(held) AS bronze_count,
+        count(*) FILTER (held) AS held_count, count(*) FILTER (held IS NULL) AS gold_count,
+        coalesce(sum(sale_units), 0)::BIGINT AS units_sold,
+        coalesce(sum(stock_units), 0)::BIGINT AS stock_units
+    FROM (SELECT date_reported, brand, held FROM bronze
+        UNION ALL BY NAME SELECT s.* FROM {sql.star("silver")})
+    GROUP BY 1, 2"""
+LINEAGE = f"""
+    SELECT run_id, brand_folder, file_name, workbook_path, archive_path, count(*) AS row_count,
+        count(*) FILTER (place = 1) AS silver_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY {sql.KEY} ORDER BY {sql.BEST_FIRST}) AS place
+        FROM loaded)
+    GROUP BY ALL"""
 
 
 @pytest.fixture
 def run(spark, store, lake, dimension_tables):
-    def night(run_id, incremental=False, **tables):
+    def night(run_id, incremental=False, gate=None, **tables):
         places = dimension_tables | tables, f"{lake.root}/gold"
-        nightly.run_nightly(
-            spark, store.root, lake.root, run_id, DAY, SHEETS, *places, incremental=incremental
-        )
+        options = {"incremental": incremental, "max_bad_share": gate}
+        nightly.run_nightly(spark, store.root, lake.root, run_id, DAY, SHEETS, *places, **options)
         return values(read_gold(spark, places[1]), "product.brand", "fact_value.units_sold")
 
     return night
@@ -67,9 +109,8 @@ def test_an_incremental_night_opens_no_other_date(store, lake, run, monkeypatch)
     store.put({LANDED: workbook(Arvenq=report_sheet(cells(sale_units=1)))})
     assert run("first", incremental=True) == [("Arvenq", 1)]
 
-    broken = {f"date_reported={DAY}/part-broken.parquet": "not Parquet"}
-    Folder(lake.silver.path).put(broken)
-    Folder(f"{lake.bronze.path}/brand_folder=arvenq").put(broken)
+    for table in (Folder(lake.bronze.path), Folder(lake.silver.path)):
+        table.put(dict.fromkeys(table.files("**/part-*"), "not Parquet"))
     store.put({"landing/VELDARA/VLDDST01_20260203.xlsx": workbook(Arvenq=report_sheet(cells()))})
 
     def merge_while_a_file_arrives(*arguments, merge=nightly.merge_into_silver):
@@ -81,6 +122,64 @@ def test_an_incremental_night_opens_no_other_date(store, lake, run, monkeypatch)
     assert list(store.files("landing/*/*")) == ["landing/VELDARA/late.xlsx"]
 
 
+def test_a_night_merges_other_jobs_loads_and_leaves_other_dates_alone(spark, store, lake, run):
+    store.put({LANDED: workbook(Arvenq=report_sheet(cells(sale_units=1)))})
+    run("first")
+    untouched = Folder(lake.silver.path).files(f"date_reported={DAY}/*")
+    ahead = line(date_reported=NEXT_DAY, load_timestamp=dt.datetime(2999, 1, 1))
+    lake.bronze.append(bronze(spark, line(date_reported=None, sale_units=3), ahead))
+    store.put({"transformed/arvenq/a_20260202.csv": csv_file(csv_line(sale_units=4))})
+    # The calendar holds the second day twice.
+    assert [units for _, units in run("second")] == [1, 3, 4, 4]
+    assert Folder(lake.silver.path).files(f"date_reported={DAY}/*") == untouched != {}
+
+
+def test_a_failed_load_is_archived_but_never_reaches_gold(store, lake, run):
+    spoiled = report_sheet(cells(brand="Belquo", sale_units=9), cells(ean_code=None))
+    store.put({LANDED: workbook(Arvenq=report_sheet(cells()), Belquo=spoiled)})
+    assert run("first", gate=0.01) == [("Arvenq", 2)]
+    assert all(name.startswith("archive_") for name in store.files())
+    store.put({"transformed/arvenq/b_20260201.csv": csv_file(csv_line(ean_code=1))})
+    assert run("second", gate=0.01) == run("third") == [("Arvenq", 2)] * 2
+    verdicts = values(lake.verdicts.read(), "run_id", "brand_folder", "passed")
+    assert verdicts == [
+        ("first", "arvenq", True), ("first", "belquo", False), ("second", "arvenq", True)
+    ]
+
+
+def test_snapshot_gated_night_equals_plain_conversion_and_sql(spark, snapshot):
+    _, files = plain_workbooks.conversion(snapshot)
+    converted = pa.table({"file_path": list(files), "content": list(files.values())})
+    totals = queries.gated_daily_run(spark, snapshot)
+    assert_matches_sql(totals, snapshot, GATED_TOTALS, csv_files=converted)
+
+
+def test_snapshot_lineage_equals_plain_nights_and_sql(spark, snapshots, tmp_path):
+    snapshot, loads = snapshots["usual"], []
+    for number, day in enumerate(queries.RUN_DATES):
+        night = tmp_path / str(day)
+        night.mkdir()
+        run_of = " + ".join(f"(uploaded_at::DATE > '{end}')::INT" for end in queries.RUN_DATES[:-1])
+        for name in ("landing_files", "csv_files", "sheet_folders"):
+            arriving = f"WHERE {run_of} = {number}" if name.endswith("files") else ""
+            pq.write_table(run_sql(snapshot, f"FROM {name} {arriving}"), night / f"{name}.parquet")
+        outcomes, files = plain_workbooks.conversion(str(night))
+        origins = {made: book for book, _, made, status, _ in outcomes if status == "written"}
+        books = pa.array(map(origins.get, files), pa.string())
+        waiting = pa.table(
+            {"file_path": list(files), "content": list(files.values()), "book": books}
+        )
+        lines = f"""
+            SELECT l.* REPLACE ({number} * 1000 + load_timestamp AS load_timestamp),
+                'run_{day:%Y%m%d}' AS run_id, book AS workbook_path,
+                replace(file_path, 'transformed/', 'archive/transform/{day}/') AS archive_path
+            FROM ({sql.LOADED_LINES}) l
+            JOIN csv_files ON file_path = 'transformed/' || brand_folder || '/' || file_name"""
+        loads.append(run_sql(str(night), lines, csv_files=waiting))
+    traced = queries.run_lineage(spark, snapshot)
+    assert_matches_sql(traced, snapshot, LINEAGE, loaded=pa.concat_tables(loads))
+
+
 def test_snapshot_night_equals_plain_conversion_and_sql(spark, snapshot):
     _, files = plain_workbooks.conversion(snapshot)
     converted = pa.table({"file_path": list(files), "content": list(files.values())})

@@ -7,18 +7,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators import layout
 from tallylake.operators.joins import fits_broadcast, lookup
 from tallylake.operators.layout import evenly
+from tallylake.plans.bronze import Load
 from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import gold_rows
 from tallylake.reports import snapshot_queries
+from tallylake.sources.csv_files import list_csv_files
 from tallylake.sources.snapshot import read_table
-from tests.builders import DAY, line, silver, values
+from tallylake.sources.store import FileStore
+from tests.builders import DAY, LOADED, SHEETS, line, silver, values
 
 # The most shuffles that each of these one-pass reports may take.
 SHUFFLES = {
     "file_manifest": 0,
-    "local_price_list": 0,
     "skewed_calendar_join": 0,
     "silver_dedup_by_brand": 1,
     "silver_change_feed": 1,
@@ -74,6 +77,23 @@ def test_a_gold_report_reads_only_its_nested_fields(plan_for):
     assert "product" not in schema
 
 
+def test_the_price_list_broadcasts_its_markets_and_shuffles_nothing(plan_for):
+    plan = steps(plan_for("local_price_list"))
+    assert "BroadcastExchange" in plan and "Exchange" not in plan
+
+
+def test_csv_lines_are_read_once_and_neither_kept_nor_shuffled(spark, store):
+    files = FileStore(spark, store.root)
+    rows = Load(files, SHEETS, "run-1", LOADED).rows(list_csv_files(files, SHEETS.folders))
+    before, after = " ".join(steps(plan_of(rows))).split("MapInArrow")
+    assert "Exchange" in before and not re.search("Exchange|Join|InMemory", after)
+
+
+def test_a_large_date_can_use_all_cores():
+    plan, tasks = layout._plan({DAY: 30_000_000}, cores=200)
+    assert plan["_files"].to_pylist() == [tasks] == [200]
+
+
 def test_samples_are_cut_before_the_shuffle(plan_for):
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan_for("distributor_audit_sample")))
 

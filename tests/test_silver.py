@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallylake.errors import NoInputError
+from tallylake.errors import JobError, NoInputError
 from tallylake.plans.history import change_feed, silver_at, version_history
 from tallylake.plans.silver import (
     SilverRules,
@@ -125,7 +125,8 @@ def test_a_merge_that_stops_in_its_overwrite_loses_no_stored_row(spark, lake):
     lake.silver.append(silver(spark, line(ean_code=1)))
     with stop_inside_overwrite(lake.silver):
         merge_into_silver(bronze(spark, line(ean_code=2)), lake.silver)
-    assert lake.silver.read().count() == 0
+    with pytest.raises(JobError, match="rewrite"):
+        lake.silver.read()
     merge_into_silver(bronze(spark, line(ean_code=2)), lake.silver)
     assert values(lake.silver.read(), "ean_code") == [1, 2]
 
@@ -147,4 +148,5 @@ def test_history_and_past_silver_agree(spark):
         (2, 2, times[2], times[3]),
         (3, 1, times[3], None),
     ]
-    assert values(silver_at(rows, times[2]), "price") == [2]
+    older = silver(spark, line(ean_code=1, price=7), line(ean_code=2, load_timestamp=times[3]))
+    assert values(silver_at(times[2], rows, older), "price") == [2, 7]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tallylake.functions.dates import utc_now
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed
 from tallylake.schemas import LISTING, LONG, record
+from tallylake.scratch import stash
 from tallylake.sources.store import FileStore
 from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
@@ -66,16 +68,47 @@ def test_each_file_is_loaded_once_however_late(spark, store, lake, run):
     os.utime(store.path / "transformed/belquo/b.csv", (1e9, 1e9))
     assert ingest() == ingest() == ["a.csv", "a.csv", "b.csv"]
     rejected = lake.header_checks().read().where("NOT accepted")
-    assert values(rejected, "file_path") == ["transformed/belquo/c.csv"]
+    names = ("c.csv", "looks like a pattern[1].csv")
+    assert values(rejected, "file_path") == [f"transformed/belquo/{name}" for name in names]
+
+
+def test_a_running_stream_takes_hidden_names_empty_files_and_corrections(spark, store, lake, run):
+    def wait_until_taken():
+        deadline = time.monotonic() + 120
+        while any(store.files("transformed/*/*").values()):
+            assert stream.isActive and time.monotonic() < deadline, stream.exception()
+            time.sleep(0.2)
+
+    paced = StreamRun(run.checkpoint, interval="1 second")
+    stream = layers.ingest_bronze(FileStore(spark, store.root), lake, SHEETS, paced, archive=True)
+    try:
+        store.put({"transformed/arvenq/empty.csv": ""})
+        for price, names in enumerate([["_a.csv", ".b.csv", "c 1:2 [3].csv"], ["_a.csv"]]):
+            store.put({f"transformed/arvenq/{n}": csv_file(csv_line(price=price)) for n in names})
+            wait_until_taken()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    loaded = values(lake.bronze.read(), "file_name", "price")
+    assert loaded == [(".b.csv", 0), ("_a.csv", 0), ("_a.csv", 1), ("c 1:2 [3].csv", 0)]
+    rejected = lake.header_checks().read().where("NOT accepted")
+    assert values(rejected, "file_path") == ["transformed/arvenq/empty.csv"]
+    assert not Folder(lake.bronze.path).files("_appends/**/*")
 
 
-def test_names_that_spark_hides_are_loaded_once_too(spark, store, lake, run):
-    names = ["_a.csv", ".b.csv"]
-    for count, name in enumerate(names, 1):
-        store.put({f"transformed/arvenq/{name}": csv_file(csv_line())})
-        layers.ingest_bronze(FileStore(spark, store.root), lake, SHEETS, run).awaitTermination()
-        assert values(lake.bronze.read(), "file_name") == sorted(names[:count])
-        forget_last_commit(StreamRun(f"{run.checkpoint}/hidden/progress"))
+def test_batches_keep_to_their_number_of_files(spark, store, lake, run):
+    store.put({f"transformed/arvenq/{name}.csv": csv_file(csv_line()) for name in "abc"})
+    paced = StreamRun(run.checkpoint, max_files=2)
+    layers.ingest_bronze(FileStore(spark, store.root), lake, SHEETS, paced).awaitTermination()
+    assert values(lake.bronze.read().groupBy("load_timestamp").count(), "count") == [1, 2]
+
+
+def test_a_batch_leaves_no_scratch_table(spark, listing, run):
+    upload(listing, ("a.csv", 1, LOADED))
+    made = []
+    stream = run.start(run.read(listing), lambda rows, _: made.extend(stash(rows).inputFiles()))
+    stream.awaitTermination()
+    assert made and not any(Path(file.removeprefix("file:")).exists() for file in made)
 
 
 def test_loaded_files_are_archived_and_a_replay_does_not_miss_them(spark, store, lake, run):
@@ -92,11 +125,11 @@ def test_loaded_files_are_archived_and_a_replay_does_not_miss_them(spark, store,
 
 def test_an_older_load_never_wins_by_arriving_later(spark, lake, run):
     lake.bronze.append(bronze(spark, line(load_timestamp=LATER), line(date_reported=None)))
-    layers.upsert_silver(lake.bronze, lake.silver, run).awaitTermination()
+    layers.upsert_silver(lake.bronze, lake, run).awaitTermination()
     undated = Folder(lake.silver.path).files("*=__*/*")
     lake.bronze.append(bronze(spark, line(sale_units=9)))
     for _ in range(2):
-        layers.upsert_silver(lake.bronze, lake.silver, run).awaitTermination()
+        layers.upsert_silver(lake.bronze, lake, run).awaitTermination()
         assert values(lake.silver.read(), "date_reported", "sale_units") == [(None, 2), (DAY, 2)]
         forget_last_commit(run)
     assert Folder(lake.silver.path).files("*=__*/*") == undated != {}
@@ -144,6 +177,14 @@ def test_a_change_log_no_longer_reads_the_batches_that_it_has_folded(spark, tmp_
     assert values(log.current()) == [(0, 2), (1, 1), (2, 0)]
 
 
+def test_a_change_log_removes_what_it_folded_the_time_before(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), record(id=LONG), ["id"], fold_every=2)
+    for batch_id in range(4):
+        log.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("changes/batch_id=*")) == ["2", "3"]
+    assert values(log.current(), "id") == [0, 1, 2, 3]
+
+
 def test_a_late_upload_counts_in_its_own_hour(spark, listing, run, tmp_path):
     path = str(tmp_path / "hourly")
     for objects in ([("a.CSV", 0, LOADED), ("b.csv", 1, LATER)], [("c.csv", 7, LOADED)]):

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tallylake.errors import CountMismatchError
+from tallylake.errors import CountMismatchError, JobError
 from tallylake.operators.layout import as_they_are
 from tallylake.plans.compaction import compact
 from tallylake.schemas import SILVER
@@ -97,7 +97,8 @@ def test_compaction_spreads_a_large_partition_of_equal_rows(spark, lake):
 def test_a_stopped_compaction_loses_nothing_even_if_a_load_comes_first(spark, fragmented):
     with stop_inside_overwrite(fragmented):
         compact(fragmented)
-    assert fragmented.read().count() < 10
+    with pytest.raises(JobError, match="rewrite"):
+        fragmented.read()
     fragmented.append(bronze(spark, line()))
     compact(fragmented)
     assert fragmented.read().count() == 11
@@ -115,3 +116,24 @@ def test_compaction_replaces_nothing_if_its_copy_lacks_rows(fragmented, monkeypa
 def test_a_finished_rewrite_leaves_no_copy_behind(fragmented):
     compact(fragmented)
     assert not any(Path(fragmented.path, "_rewrites").iterdir())
+
+
+def test_a_writer_keeps_what_others_wrote_and_removes_only_its_own(spark, lake):
+    lake.silver.append(silver(spark, line(price=0)))
+    writer = lake.silver
+    for price in (1, 2, 3):
+        writer.rewrite_partitions(silver(spark, line(price=price)))
+    assert values(writer.read(), "price") == [3]
+    (kept,) = Path(writer.path, "_replaced").iterdir()
+    assert values(spark.read.parquet(str(kept)), "price") == [0]
+
+
+def test_a_half_copied_folder_is_completed(spark, lake):
+    lake.silver.append(silver(spark, line(price=0)))
+    rows = silver(spark, *[line(price=price) for price in range(1, 9)])
+    with stop_inside_overwrite(lake.silver):
+        lake.silver.rewrite_partitions(rows, lambda each: each.repartition(4))
+    name, content = Folder(lake.silver.path).files("_rewrites/*/rows/*/part-*").popitem()
+    Folder(lake.silver.path).put({name.partition("/rows/")[2]: content})
+    lake.silver.recover()
+    assert values(lake.silver.read(), "price") == list(range(1, 9))

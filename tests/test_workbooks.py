@@ -112,7 +112,10 @@ def test_exported_workbooks_read_back_as_the_same_rows(spark, store, tmp_path):
     unplaced = [line(distributor_code="XYZDST01"), line(brand="?"), line(date_reported=None)]
     markets = spark.sql("SELECT 'VLD' prefix, 'VELDARA' folder")
 
-    report = export_workbooks(silver(spark, *odd, *hot, *unplaced), markets, SHEETS, store.root, 30)
+    rows, left_out = silver(spark, *odd, *hot, *unplaced), str(tmp_path / "unplaced")
+    report = export_workbooks(rows, markets, SHEETS, store.root, left_out, 30)
+    reasons = values(spark.read.parquet(f"{left_out}/slot-1"), "reason")
+    assert reasons == ["no_date", "unknown_brand", "unknown_market"]
     assert report.counts == {"written": 4, "failed": 0, "unplaced_rows": 3, "errors": 0}
     assert sorted(store.files()) == [
         f"landing/VELDARA/VLDDST{name}_20260201.xlsx" for name in ("01", "02_P1", "02_P2", "02_P3")
