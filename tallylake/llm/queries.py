@@ -108,8 +108,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_warc(warc.page_records(pages, captured_at, revisit_from_bytes=0), archives)
 
     def of_type(record_type: str, columns: str) -> DataFrame:
-        records = warc.read_warc(spark, archives, f"page_id long, record_type string, {columns}")
-        return records.where(F.col("record_type") == record_type)
+        schema = f"page_id long, record_type string, {columns}"
+        return warc.read_warc(spark, archives, schema, F.col("record_type") == record_type)
 
     measures = {
         "payload_bytes": F.length("payload").cast("long"),

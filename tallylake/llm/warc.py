@@ -26,18 +26,22 @@ _PLAIN_DIGITS = string.digits + string.ascii_uppercase[:22]
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = RECORDS) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, schema: str = RECORDS, where: Column | str = "true"
+) -> DataFrame:
     """The records of an archive or a folder of them; ``warc_source`` explains the columns.
 
-    Call this anew for each filter. Spark keeps the filters that it last pushed into a Python data
-    source with the loaded DataFrame.
+    ``where`` is pushed into the source, and later filters are not. Spark 4.1 remembers the last
+    filters that it pushed into a loaded Python source, and would apply them to other queries too.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(schema)
-    return reader.options(
+    records = reader.options(
         partition_bytes=spark._jconf.filesMaxPartitionBytes(),
         min_partitions=spark.sparkContext.defaultParallelism,
     ).load(HadoopPath(spark, path).qualified())
+    # The optimiser moves no filter past one that it takes to be non-deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 10**9) -> None:

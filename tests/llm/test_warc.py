@@ -66,7 +66,13 @@ def test_every_record_lies_in_one_partition(archive, size):
 )
 def test_pushed_filters_mean_what_they_mean_in_sql(spark, archive, condition):
     expected = spark.createDataFrame(ROWS, COLUMNS).where(condition)
-    assert bag(read_warc(spark, str(archive), COLUMNS).where(condition)) == bag(expected)
+    assert bag(read_warc(spark, str(archive), COLUMNS, condition)) == bag(expected)
+
+
+def test_one_querys_filter_does_not_leak_into_the_next(spark, archive):
+    records = read_warc(spark, str(archive), COLUMNS, "page_id < 30")
+    halves = records.where("page_id < 10").union(records.where("page_id >= 10"))
+    assert bag(halves) == bag(records) == bag(ROWS[:30])
 
 
 def test_an_unwanted_payload_is_not_even_unpacked(spark, tmp_path):
@@ -75,7 +81,7 @@ def test_an_unwanted_payload_is_not_even_unpacked(spark, tmp_path):
     spoiled = spoiled[:9000] + bytes(100) + spoiled[9100:]
     (tmp_path / "a.warc.gz").write_bytes(spoiled + pack_record({"WARC-Type": "response"}, b"ok"))
     columns = "record_type string, payload binary"
-    wanted = read_warc(spark, str(tmp_path), columns).where("record_type = 'response'")
+    wanted = read_warc(spark, str(tmp_path), columns, "record_type = 'response'")
     assert bag(wanted) == [("response", b"ok")]
     assert read_here(tmp_path, "record_type string") == [[("request",), ("response",)]]
     with pytest.raises(OSError, match="a.warc.gz is damaged"):
