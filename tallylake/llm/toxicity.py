@@ -46,6 +46,9 @@ _PADDING = 24
 _STEM_LENGTHS = (5, 6, 7, 8, 64)
 _LEAST_LIFT = 8
 _SKETCH = 8
+# The trainer picks segments of k bytes by their matches of d. Too few samples are repeated.
+_TRAINER = {"k": 256, "d": 8, "split_point": 1.0}
+_LEAST_SAMPLES = 100
 _RIDGE = 0.3
 _PRIOR_LOG_ODDS = -3.0
 
@@ -128,10 +131,10 @@ def _train(sample: pa.Table, size: int) -> Dictionaries:
         lines = (vocabulary.take(codes[chosen[codes]]).to_pylist() for codes in of)
         spelled = (b"".join(b" %s \n" % word for word in line) for line in lines if line)
         samples = [_anchored(np.frombuffer(line, np.uint8)).tobytes() for line in spelled]
-        # The trainer chooses among segments, and refuses if it has too few to choose from.
-        if sum(map(len, samples)) <= size or len(samples) < 8:
-            return b"".join(samples)[:size]
-        return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
+        if not samples:
+            return b""
+        samples *= -(-_LEAST_SAMPLES // len(samples))
+        return zstandard.train_dictionary(size, samples, **_TRAINER).as_bytes()
 
     telling = _telling_words(vocabulary, np.concatenate(toxic), np.concatenate(ordinary))
     harmless = train(ordinary, ~telling) + train(ordinary, _lookalikes(vocabulary, telling))
@@ -268,7 +271,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that draws matches from the content but no entropy tables, which add noise."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         min_match=_MIN_MATCH,
         window_log=18,
         hash_log=17,
