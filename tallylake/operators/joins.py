@@ -57,14 +57,15 @@ def salted_join(
     """A join that deals the rows of each key out to ``spread`` tasks.
 
     ``table`` is repeated once per task, so it should be the smaller side. The salt is a hash of
-    the row, not a random number, so a retried task sends every row where it went before.
-    Adaptive execution splits any share that is still too large.
+    the row and of its task's number, so that equal rows spread too, and a retried task sends every
+    row where it went before. Adaptive execution splits any share that is still too large.
     """
     if how not in _ONE_SIDED:
         raise ValueError(f"a salted join is one of {_ONE_SIDED}, not {how!r}")
     if spread < 1 or not on:
         raise ValueError("a salted join needs a key and a spread of at least 1")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(lot, F.lit(spread)).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return _left_columns_first(salted.join(repeated, [*on, "_salt"], how).drop("_salt"), rows)
 
