@@ -242,29 +242,41 @@ def _mark(pieces: pa.Table, length: int) -> pa.Table:
     pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "start")])
     pieces = pieces.filter(changes(*_identities(pieces).T))
     data, offsets = flat_bytes(pieces["content"])
-    index = RunLengthIndex(data, offsets)
-    repeated = index.repeated(length)
+    repeated = _repeated(pieces["content"].combine_chunks(), np.diff(offsets), length)
 
     opens = changes(repeated)
-    opens[index.starts[:-1]] = True
+    opens[offsets[:-1]] = True
     begins = np.flatnonzero(opens)
-    owners = np.searchsorted(index.starts, begins, "right") - 1
-    stops = index.starts[owners + 1] - length
+    owners = np.searchsorted(offsets, begins, "right") - 1
+    stops = offsets[owners + 1] - length + 1
     counts = np.minimum(np.append(begins[1:], len(opens)), stops) - begins
     wanted = (counts > 0) & (repeated[begins] | pieces["is_share"].to_numpy()[owners])
     begins, owners, sizes = begins[wanted], owners[wanted], counts[wanted] + length - 1
 
-    places = _places(pieces, owners, begins - index.starts[owners])
+    places = _places(pieces, owners, begins - offsets[owners])
     content = [
         None if is_repeat else data[at : at + size].tobytes()
-        for is_repeat, at, size in zip(
-            repeated[begins].tolist(), (begins - owners).tolist(), sizes.tolist()
-        )
+        for is_repeat, at, size in zip(repeated[begins].tolist(), begins.tolist(), sizes.tolist())
     ]
     ends = (places["start"] + sizes).astype(np.int32)
     return pa.table(places | {"end": ends, "content": pa.array(content, pa.binary())})
 
 
+def _repeated(contents: pa.Array, sizes: np.ndarray, length: int) -> np.ndarray:
+    """For each byte of the pieces, whether a repeat begins there.
+
+    Of equal pieces only the first two are indexed, since the later ones fare like the second.
+    """
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    is_later = np.ones(len(kinds), bool)
+    is_later[np.unique(kinds, return_index=True)[1]] = False
+    _, firsts, roles = np.unique(2 * kinds + is_later, return_index=True, return_inverse=True)
+    indexed = np.sort(firsts)
+    index = RunLengthIndex(*flat_bytes(contents.take(indexed)))
+    stand_ins = np.searchsorted(indexed, firsts[roles])
+    return index.repeated(length)[ranges(index.starts[stand_ins], sizes)]
+
+
 def _identities(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([parts[name].to_numpy() for name in (*KEY, "start")])
 
