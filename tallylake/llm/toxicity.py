@@ -15,6 +15,7 @@ both ways is toxic. Without labels of both kinds, the score is just the smoothed
 """
 
 import itertools
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -49,6 +50,8 @@ _SKETCH = 8
 # The trainer picks segments of k bytes by their matches of d. Too few samples are repeated.
 _TRAINER = {"k": 256, "d": 8, "split_point": 1.0}
 _LEAST_SAMPLES = 100
+# A trained dictionary's entropy tables end with the three initial repeat offsets.
+_END_OF_TABLES = struct.pack("<3I", 1, 4, 8)
 _RIDGE = 0.3
 _PRIOR_LOG_ODDS = -3.0
 
@@ -134,7 +137,8 @@ def _train(sample: pa.Table, size: int) -> Dictionaries:
         if not samples:
             return b""
         samples *= -(-_LEAST_SAMPLES // len(samples))
-        return zstandard.train_dictionary(size, samples, **_TRAINER).as_bytes()
+        trained = zstandard.train_dictionary(size, samples, **_TRAINER).as_bytes()
+        return trained.split(_END_OF_TABLES, 1)[-1]
 
     telling = _telling_words(vocabulary, np.concatenate(toxic), np.concatenate(ordinary))
     harmless = train(ordinary, ~telling) + train(ordinary, _lookalikes(vocabulary, telling))
