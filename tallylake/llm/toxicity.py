@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, scramble
-from tallylake.llm.corpus import KEY, batch_function, beside, join_narrow, key_columns, whole_text
+from tallylake.llm.corpus import batch_function, join_narrow, whole_text
 from tallylake.scratch import stash
 
 REJECT_FROM = 0.3
@@ -96,22 +96,32 @@ class Calibration:
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> DataFrame:
-    """A row per document with its doc_id, ``KEY`` and score. ``labels`` has doc_id and toxic."""
+    """The doc_id and score of each document. ``labels`` has doc_id and toxic."""
+    return _scored(docs, labels, training).select("doc_id", "score")
+
+
+def drop_toxic(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_from: float = REJECT_FROM,
+    training: Training = Training(),
+) -> DataFrame:
+    """The documents that score below ``reject_from``, with all their columns."""
+    scored = _scored(docs, labels, training, F.struct("*").alias("doc"))
+    return scored.where(F.col("score") < reject_from).select("doc.*")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, training: Training, *carried: Column) -> DataFrame:
+    """Measure each text once. What is ``carried`` is stored beside it, and so needs no join."""
     labels = stash(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     evidence = train_dictionaries(docs, labels, training).evidence().alias("evidence")
-    measured = stash(docs.select("doc_id", *key_columns(), evidence))
+    measured = stash(docs.select("doc_id", evidence, *carried))
     calibration = calibrate(join_narrow(measured, labels, ["doc_id"]))
-    return measured.select("doc_id", *KEY, calibration.score(F.col("evidence")).alias("score"))
-
-
-def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The documents that score below ``reject_from``, with all their columns."""
-    rejected = score_toxicity(docs, labels).where(F.col("score") >= reject_from)
-    return beside(docs, stash(rejected.select(KEY).distinct()), "anti").select("doc.*")
+    return measured.withColumn("score", calibration.score(F.col("evidence")))
 
 
 def train_dictionaries(docs: DataFrame, labels: DataFrame, training: Training) -> Dictionaries:
