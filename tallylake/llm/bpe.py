@@ -59,7 +59,9 @@ class BpeCodec:
     def encode(self, text: Column | str = "text") -> Column:
         """The token ids of a whole text. Special tokens in it get their own ids."""
         file = self._file
-        encode = batch_function(lambda: TextEncoder(json.loads(file.value)), "array<int>", _PORTION)
+        encode = batch_function(
+            lambda: text_encoder(json.loads(file.value)), "array<int>", _PORTION
+        )
         return encode.asNondeterministic()(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
@@ -140,56 +142,61 @@ class WordEncoder:
         return tokens
 
 
-class TextEncoder:
-    """Encodes batches of texts, working on each distinct run between white space only once."""
-
-    def __init__(self, file: dict):
-        model = file["model"]
-        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
-        self._special = {added["content"]: added["id"] for added in file["added_tokens"]}
-        spellings = [""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            if len(token.removesuffix(suffix)) == 1:
-                byte = ord(token[0].translate(_BYTE_OF))
-                spellings[number] = chr(byte + _WORD_END * (len(token) > 1))
-        merges = _merges(model)
-        for left, right, number in merges:
-            spellings[number] = spellings[left] + spellings[right]
-        self._encode_symbols = WordEncoder(spellings, merges)
-
-        specials = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
-        self._around_specials = re.compile(f"({specials or '(?!)'})").split
-        split = file["pre_tokenizer"]["pretokenizers"][0]
-        self._find_words = regex.compile(split["pattern"]["Regex"]).findall
-        bare = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        self._unicode = Tokenizer.from_str(json.dumps(file | bare | {"pre_tokenizer": split}))
-        self._runs = _Memory(self._encode_run)
-        self._words = _Memory(self._encode_word)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
+def text_encoder(file: dict) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to lists of ids. It works on each distinct run of non-spaces once."""
+    known = _Memory(_run_encoder(file))
+
+    def encode(texts: pa.Array) -> pa.Array:
         runs = pc.ascii_split_whitespace(texts)
         coded = runs.flatten().dictionary_encode()
-        distinct = map(self._runs.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        distinct = map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
         packed, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
         bounds = (offsets[runs.offsets.to_numpy()] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, packed.view(np.int32))
 
-    def _encode_run(self, run: str) -> bytes:
-        if run in self._special:
-            return array("i", [self._special[run]]).tobytes()
-        if len(parts := self._around_specials(run)) > 1:
-            return b"".join(map(self._encode_run, parts))
+    return encode
+
+
+def _run_encoder(file: dict) -> Callable[[str], bytes]:
+    """A function from a run of non-spaces to the packed ids of its special tokens and words."""
+    special = {each["content"]: array("i", [each["id"]]).tobytes() for each in file["added_tokens"]}
+    choices = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+    around_specials = re.compile(f"({choices or '(?!)'})").split
+    split = file["pre_tokenizer"]["pretokenizers"][0]
+    find_words = regex.compile(split["pattern"]["Regex"]).findall
+    bare = {"model": file["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}
+    unicode = Tokenizer.from_str(json.dumps(file | bare | {"pre_tokenizer": split}))
+    ids_of = _Memory(_word_encoder(file["model"])).__getitem__
+
+    def encode_words(run: str) -> bytes:
         if run.isascii() or max(run) < _FIRST_MARK:
-            words = self._find_words(run.lower())
-        else:
-            normal = self._unicode.normalizer.normalize_str(run)
-            words = [word for word, _ in self._unicode.pre_tokenizer.pre_tokenize_str(normal)]
-        return b"".join(map(self._words.__getitem__, words))
+            return b"".join(map(ids_of, find_words(run.lower())))
+        words = unicode.pre_tokenizer.pre_tokenize_str(unicode.normalizer.normalize_str(run))
+        return b"".join(ids_of(word) for word, _ in words)
+
+    def encode(run: str) -> bytes:
+        if len(parts := around_specials(run)) == 1:
+            return encode_words(run)
+        return b"".join(special.get(part) or encode_words(part) for part in parts)
 
-    def _encode_word(self, word: str) -> bytes:
+    return encode
+
+
+def _word_encoder(model: dict) -> Callable[[str], bytes]:
+    spellings, merges = [""] * (max(model["vocab"].values()) + 1), _merges(model)
+    for token, number in model["vocab"].items():
+        if len(token.removesuffix(model["end_of_word_suffix"])) == 1:
+            byte = ord(token[0].translate(_BYTE_OF))
+            spellings[number] = chr(byte + _WORD_END * (len(token) > 1))
+    for left, right, number in merges:
+        spellings[number] = spellings[left] + spellings[right]
+    search = WordEncoder(spellings, merges)
+
+    def encode(word: str) -> bytes:
         data = word.encode()
-        symbols = data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END)
-        return array("i", self._encode_symbols(symbols)).tobytes()
+        return array("i", search(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
+
+    return encode
 
 
 class _Memory(dict):

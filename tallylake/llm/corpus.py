@@ -81,6 +81,7 @@ def batch_function(
         for batch in batches:
             for rows in portions(batch, portion):
                 yield function(batch[rows])
+            pa.default_memory_pool().release_unused()
 
     ship_with_tasks()
     return F.arrow_udf(run, result)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallylake.llm.bpe import BpeCodec, TextEncoder, WordEncoder, offset_decoder
+from tallylake.llm.bpe import BpeCodec, WordEncoder, offset_decoder, text_encoder
 from tallylake.llm.queries import VOCABULARY
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -24,7 +24,7 @@ def file():
 @pytest.fixture(scope="module")
 def check(file):
     library = Tokenizer.from_str(json.dumps(file))
-    encode, decode = TextEncoder(file), offset_decoder(file)
+    encode, decode = text_encoder(file), offset_decoder(file)
 
     def same_as_library(texts):
         expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
