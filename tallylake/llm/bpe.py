@@ -44,7 +44,8 @@ _NORMALISERS = [
 # Below the first combining mark, text is in NFC and all Unicode versions agree.
 _FIRST_MARK = chr(0x300)
 
-_PORTION = 4 * 1024 * 1024
+_ROUND_TRIP = ["ids", "decoded"]
+_PORTION = 1024 * 1024
 _REMEMBERED = 300_000
 
 
@@ -70,6 +71,23 @@ class BpeCodec:
         decode = batch_function(lambda: offset_decoder(json.loads(file.value)), "binary")
         return decode(F.coalesce(ids, F.array().cast("array<int>"))).cast("string")
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one worker and not two."""
+        file = self._file
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            parsed = json.loads(file.value)
+            encode, decode = text_encoder(parsed), offset_decoder(parsed)
+
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pc.make_struct(ids, decode(ids).cast(pa.string()), field_names=_ROUND_TRIP)
+
+            return both
+
+        run = batch_function(prepare, "ids array<int>, decoded string", _PORTION)
+        return run.asNondeterministic()(whole_text(text))
+
 
 class WordEncoder:
     """The backtracking search over one word.

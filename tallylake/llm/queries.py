@@ -76,13 +76,13 @@ def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
-    codec = word_codec(spark, tokenizer_dir)
-    encoded = read_documents(spark, folder).select("doc_id", codec.encode().alias("ids"))
+    coded = word_codec(spark, tokenizer_dir).round_trip().alias("coded")
+    encoded = read_documents(spark, folder).select("doc_id", coded).select("doc_id", "coded.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.bpe import BpeCodec, WordEncoder, offset_decoder, text_encoder
 from tallylake.llm.queries import VOCABULARY
+from tests.llm.corpora import documents
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 
@@ -81,6 +82,13 @@ def test_unknown_ids_are_skipped(file):
     assert offset_decoder(file)(ids).to_pylist() == [b"a a</w>", b""]
 
 
+def test_encoding_and_decoding_apart_equal_the_round_trip(spark):
+    codec = BpeCodec(spark, FOLDER / VOCABULARY)
+    rows = documents(spark, ["A cat's hat", "", None]).withColumn("ids", codec.encode())
+    for ids, decoded, both in rows.select("ids", codec.decode("ids"), codec.round_trip()).collect():
+        assert (ids, decoded) == both and decoded in ("a</w> cat</w> 's</w> hat</w>", "")
+
+
 def test_a_vocabulary_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="word ends"):
         BpeCodec(spark, FOLDER / "byte_bpe_50k.json")
