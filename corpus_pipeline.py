@@ -38,10 +38,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document of the mix, their number, and a digest of their decoding."""
-    codec = queries.word_codec(spark)
-    encoded = docs.select("doc_id", "source", codec.encode().alias("ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)}
+    encoded = docs.select("doc_id", "source", queries.word_codec(spark).round_trip().alias("coded"))
+    return encoded.select(
+        "doc_id",
+        "source",
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
