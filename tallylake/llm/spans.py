@@ -4,6 +4,7 @@ A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points f
 ``learned`` if a model found it, and not a fixed rule.
 """
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
 _CONTEXT_CHARS = 48
+_UTF32_BYTES = 4
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -74,21 +76,33 @@ def span(kind: Column, place: Column, learned: bool) -> Column:
 
 
 def redact(text: Column, spans: Column, placeholder: str) -> Column:
-    """The text with a placeholder for each run of overlapping spans; unchanged if there is none."""
+    """The text with a placeholder for each run of overlapping spans; unchanged if there is none.
 
-    def replace(ordered: Column, reached: Column) -> Column:
+    Broken UTF-8 in a redacted text becomes U+FFFD, which is how its spans were counted. The gaps
+    are cut from a UTF-32 copy, since each cut from UTF-8 would walk the text from its start.
+    """
+
+    def replace(wide: Column, ordered: Column, reached: Column) -> Column:
         def up_to(current: Column, i: Column) -> Column:
             begin = F.nvl(F.get(reached, i - 1), F.lit(0))
-            gap = F.substring(text, begin + 1, current["start"] - begin)
+            gap = _between(wide, begin, current["start"])
             return F.when(current["start"] >= begin, F.concat(gap, F.lit(placeholder)))
 
-        rest = F.substr(text, F.array_max(reached) + 1)
+        rest = _between(wide, F.array_max(reached), (F.length(wide) / _UTF32_BYTES).cast("int"))
         return F.concat_ws("", F.transform(ordered, up_to), rest)
 
     def replaced(ordered: Column) -> Column:
-        return bind(running(ordered["end"], F.greatest), lambda reached: replace(ordered, reached))
+        wide = F.encode(F.make_valid_utf8(text), "UTF-32")
+        ends = running(ordered["end"], F.greatest)
+        return bind(wide, lambda copy: bind(ends, lambda reached: replace(copy, ordered, reached)))
 
     places = F.transform(
         spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
     )
     return F.when(F.size(spans) > 0, bind(F.sort_array(places), replaced)).otherwise(text)
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """Code points of a UTF-32 text. Decoding drops one leading byte-order mark, so it gets one."""
+    part = F.substring(wide, start * _UTF32_BYTES + 1, (end - start) * _UTF32_BYTES)
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
