@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.errors import NotConvergedError
+from tallylake.operators.joins import attach, broadcast_if_small
 from tallylake.scratch import cached, checkpoint, stash
 
 # A key and a factor each: a few tens of megabytes at this count.
@@ -14,15 +15,20 @@ _REMEMBERED_SWEEPS = 6
 _MAX_LEAP = 2.0
 
 
-def fit_factors(cells: DataFrame, tolerance: float = 0.004, max_sweeps: int = 500) -> DataFrame:
+def fit_factors(
+    cells: DataFrame, tolerance: float = 0.004, max_sweeps: int = 500, task_cells: int = 50_000
+) -> DataFrame:
     """Add ``group_factor`` and ``item_factor`` to rows of (group, item, exposure, observed).
 
     Exposure times both factors then sums to the observed total of every group, and to within
     ``tolerance`` of that of every item. Exposures and observations must be positive.
 
     Cells are partitioned by group once, so items should be the side with the hot keys: these are
-    only ever summed. Anderson acceleration (Walker and Ni, 2011) extrapolates from the last few
-    sweeps, which saves most of them where groups and items are only loosely connected.
+    only ever summed. A group of more than ``task_cells`` cells stays spread over tasks, and its
+    sums are joined back in each sweep; the factors are the same either way.
+
+    Anderson acceleration (Walker and Ni, 2011) extrapolates from the last few sweeps, which saves
+    most of them where groups and items are only loosely connected.
     """
     cells = stash(cells.toDF("group", "item", "exposure", "observed"))
     no_history = F.array().cast("array<double>")
@@ -34,27 +40,43 @@ def fit_factors(cells: DataFrame, tolerance: float = 0.004, max_sweeps: int = 50
     ).withColumns({"updates": no_history, "errors": no_history})
     item_count = items.count()
     small = item_count <= _BROADCAST_ITEMS
+    usual, crowded = _by_group_size(cells, task_cells)
+
+    def fitted(grouped: DataFrame, items: DataFrame) -> DataFrame:
+        factors = items.select("item", F.exp("log_factor").alias("item_factor"))
+        return _with_factors(grouped, crowded, F.broadcast(factors) if small else factors)
 
-    with cached(cells.repartition("group").sortWithinPartitions("group")) as by_group:
+    with cached(usual.repartition("group").sortWithinPartitions("group")) as by_group:
         for sweep in range(1, max_sweeps + 1):
-            items = checkpoint(_swept(_with_factors(by_group, items, small), items))
+            items = checkpoint(_swept(fitted(by_group, items), items))
             worst, products = _error_summary(items, min(sweep, _REMEMBERED_SWEEPS))
             if not item_count or np.expm1(worst) <= tolerance:
-                return _with_factors(cells, items, small)
+                return fitted(usual, items)
             items = _extrapolated(items, products)
     raise NotConvergedError(f"factors are still off by {np.expm1(worst):.2%} after {sweep} sweeps")
 
 
-def _with_factors(cells: DataFrame, items: DataFrame, small: bool) -> DataFrame:
+def _by_group_size(cells: DataFrame, task_cells: int) -> tuple[DataFrame, DataFrame | None]:
+    """The cells of the groups that one task may hold, and those of the others if there are any."""
+    large = stash(cells.groupBy("group").count().where(F.col("count") > task_cells).drop("count"))
+    if large.isEmpty():
+        return cells, None
+    large = broadcast_if_small(large)
+    return attach(cells, large, ["group"], "anti"), stash(attach(cells, large, ["group"], "semi"))
+
+
+def _with_factors(usual: DataFrame, crowded: DataFrame | None, factors: DataFrame) -> DataFrame:
     """The items' present factors, and the group factors that fit them exactly."""
-    factors = items.select("item", F.exp("log_factor").alias("item_factor"))
+    observed, expected = F.sum("observed"), F.sum(F.col("exposure") * F.col("item_factor"))
     group = Window.partitionBy("group")
-    expected = F.sum(F.col("exposure") * F.col("item_factor")).over(group)
-    return cells.join(F.broadcast(factors) if small else factors, "item").select(
-        *cells.columns,
-        (F.sum("observed").over(group) / expected).alias("group_factor"),
-        "item_factor",
+    fitted = usual.join(factors, "item").withColumn(
+        "group_factor", observed.over(group) / expected.over(group)
     )
+    if crowded is not None:
+        spread = crowded.join(factors, "item")
+        sums = spread.groupBy("group").agg((observed / expected).alias("group_factor"))
+        fitted = fitted.unionByName(attach(spread, sums, ["group"]))
+    return fitted.select(*usual.columns, "group_factor", "item_factor")
 
 
 def _swept(fitted: DataFrame, items: DataFrame) -> DataFrame:

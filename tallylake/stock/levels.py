@@ -81,34 +81,28 @@ def sell_through(silver: DataFrame) -> DataFrame:
 def distribution(silver: DataFrame) -> DataFrame:
     """The weekly share of a market's stores that stock each product, plain and weighted by sales.
 
-    Each store is counted as active under its first product, so one pass serves both shares.
+    A store's weight is summed and joined back, so no task needs all the products of one store.
     """
     week, product = ["market_code", "week_start"], ["brand", "ean_code"]
-    store_products = (
+    store = [*week, "store_code"]
+    store_products = stash(
         with_values(silver, "market_code", "store_code", "date_reported")
         .withColumn("week_start", week_start("date_reported"))
-        .groupBy(*week, "store_code", *product)
+        .groupBy(*store, *product)
         .agg(
             total("sale_units", F.col("sale_units") > 0).alias("sold"),
             F.max(F.col("stock_units") > 0).alias("stocked"),
         )
     )
-    store = Window.partitionBy(*week, "store_code")
-    products = stash(
-        store_products.withColumn("place", F.row_number().over(store.orderBy(*product)))
-        .withColumn("store_weight", F.sum("sold").over(store))
-        .groupBy(*week, *product)
-        .agg(
-            F.count_if("stocked").alias("store_count"),
-            total("store_weight", F.col("stocked")).alias("weight"),
-            F.count_if(F.col("place") == 1).alias("stores_first_seen"),
-            F.sum("sold").alias("sold"),
-        )
+    stores = store_products.groupBy(store).agg(F.sum("sold").alias("store_weight"))
+    markets = stores.groupBy(week).agg(
+        F.count("*").alias("active_stores"), F.sum("store_weight").alias("market_weight")
     )
-    markets = products.groupBy(week).agg(
-        F.sum("stores_first_seen").alias("active_stores"), F.sum("sold").alias("market_weight")
+    stocked = (
+        attach(with_values(store_products, *product).where("stocked"), stores, store)
+        .groupBy(*week, *product)
+        .agg(F.count("*").alias("store_count"), F.sum("store_weight").alias("weight"))
     )
-    stocked = with_values(products, *product).where(F.col("store_count") > 0)
     return lookup(stocked, markets, week).select(
         *week,
         *product,

@@ -191,3 +191,21 @@ def test_collecting_settings_fails_sooner_than_dropping_any(spark):
     assert len(collect_few(spark.range(3), 3, "things")) == 3
     with pytest.raises(JobError):
         collect_few(spark.range(4), 3, "things")
+
+
+def test_factors_are_the_same_when_large_groups_stay_spread(spark):
+    sizes = {"hot": 40, None: 12, "small": 5, "tiny": 2}
+    rows = [
+        (group, item, 1.0 + item % 3, 1.0 + item * size % 7)
+        for group, size in sizes.items()
+        for item in range(size)
+    ]
+    cells = spark.createDataFrame(rows, "group string, item long, exposure double, observed double")
+
+    def factors(task_cells):
+        fitted = fit_factors(cells, task_cells=task_cells).sort("group", "item").collect()
+        return [factor for row in fitted for factor in (row.group_factor, row.item_factor)]
+
+    spread = factors(10)
+    assert len(spread) == 2 * len(rows)
+    assert spread == pytest.approx(factors(100))
