@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, scramble
+from tallylake.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges, scramble
 from tallylake.llm.corpus import batch_function, join_narrow, whole_text
 from tallylake.scratch import stash
 
@@ -47,6 +47,7 @@ _PADDING = 24
 _STEM_LENGTHS = (5, 6, 7, 8, 64)
 _LEAST_LIFT = 8
 _SKETCH = 8
+_PORTION = 1024 * 1024
 # The trainer picks segments of k bytes by their matches of d. Too few samples are repeated.
 _TRAINER = {"k": 256, "d": 8, "split_point": 1.0}
 _LEAST_SAMPLES = 100
@@ -130,20 +131,18 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, training: Training) -
 
 
 def _train(sample: pa.Table, size: int) -> Dictionaries:
-    words = pc.ascii_split_whitespace(_normalise(sample["text"]).cast(pa.string()))
-    coded = words.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.binary())
-    texts = np.split(coded.indices.to_numpy(), words.offsets.to_numpy()[1:-1])
+    vocabulary, texts = _coded_words(sample["text"])
     is_toxic = sample["toxic"].to_numpy().astype(bool)
     toxic = list(_distinct_words(itertools.compress(texts, is_toxic)))
     ordinary = list(_distinct_words(itertools.compress(texts, ~is_toxic)))
     if not toxic or not ordinary:
         return Dictionaries(b"", b"")
 
+    spellings = pc.binary_join_element_wise(b"", vocabulary, b"\n", b" ")
+
     def train(of: list[np.ndarray], chosen: np.ndarray) -> bytes:
-        lines = (vocabulary.take(codes[chosen[codes]]).to_pylist() for codes in of)
-        spelled = (b"".join(b" %s \n" % word for word in line) for line in lines if line)
-        samples = [_anchored(np.frombuffer(line, np.uint8)).tobytes() for line in spelled]
+        lines = (flat_bytes(spellings.take(codes[chosen[codes]]))[0] for codes in of)
+        samples = [_anchored(line).tobytes() for line in lines if len(line)]
         if not samples:
             return b""
         samples *= -(-_LEAST_SAMPLES // len(samples))
@@ -203,6 +202,17 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return drawn.join(F.broadcast(within), "doc_id").sort("doc_id").select("toxic", "text")
 
 
+def _coded_words(texts: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The vocabulary, and each text's words as places in it. Split a portion at a time."""
+    coded, lengths = [], []
+    for rows in portions(texts, _PORTION):
+        words = pc.ascii_split_whitespace(_normalise(texts[rows]).cast(pa.string()))
+        coded.append(words.flatten().cast(pa.binary()).dictionary_encode())
+        lengths += words.value_lengths().to_pylist()
+    joint = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.binary())).combine_chunks()
+    return joint.dictionary, np.split(joint.indices.to_numpy(), offsets_of(lengths)[1:-1])
+
+
 def _distinct_words(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The distinct words of each text but near copies, whose words would seem frequent."""
     seen: set[int] = set()
