@@ -73,19 +73,25 @@ def convert_workbooks(
     losers = losers if fits_broadcast(losers) else stash(losers)
     chosen = with_values(parsed, "dest_path", "row_count").join(losers, _SHEET_KEY, "anti")
     written = store.write(chosen.select("dest_path", "content"))
-    failures = with_values(written, "error").withColumn("status", F.lit("written"))
-    failed = F.col("error").isNotNull()
-    outcomes = attach(plan, failures, ["dest_path", "status"]).select(
+    outcomes = _with_failures(plan, with_values(written, "error"))
+    has_breaks = (F.col("status") == "written") & F.col("detail").isNotNull()
+    tallies = F.array_compact(F.array("status", F.when(has_breaks, "with_line_breaks")))
+    counts = outcome_counts(outcomes.select(F.explode(tallies).alias("tally")), "tally")
+    return conclude("convert", outcomes, {"written": 0, **counts})
+
+
+def _with_failures(plan: DataFrame, failures: DataFrame) -> DataFrame:
+    """The plan as it turned out. Most runs have no failure, and their report needs no join."""
+    if failures.isEmpty():
+        return plan
+    failures, failed = failures.withColumn("status", F.lit("written")), F.col("error").isNotNull()
+    return attach(plan, failures, ["dest_path", "status"]).select(
         *_SHEET_KEY,
         "dest_path",
         F.when(failed, FAILED).otherwise(F.col("status")).alias("status"),
         F.when(~failed, F.col("row_count")).alias("row_count"),
         F.coalesce("error", "detail").alias("detail"),
     )
-    has_breaks = (F.col("status") == "written") & F.col("detail").isNotNull()
-    tallies = F.array_compact(F.array("status", F.when(has_breaks, "with_line_breaks")))
-    counts = outcome_counts(outcomes.select(F.explode(tallies).alias("tally")), "tally")
-    return conclude("convert", outcomes, {"written": 0, **counts})
 
 
 def _plan_conversion(parsed: DataFrame, existing: DataFrame) -> DataFrame:
