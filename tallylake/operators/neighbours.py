@@ -1,30 +1,52 @@
-"""Approximate nearest neighbours by cosine among sparse positive vectors, in linear work.
+"""Nearest neighbours by cosine among sparse positive vectors, to an audited accuracy.
 
-1. Vectors are sorted by their heaviest features in a fixed number of ways, and compared within
-   consecutive blocks by matrix products. Blocks have a fixed size however common a feature is.
-2. Each vector then tries its neighbours' neighbours. One that is still short of neighbours also
-   tries the heaviest holders of each of its features.
+The search goes in passes:
 
-Blocks are cut by rank in a total order, so the result does not depend on the partitioning.
+1. Vectors are sorted by their heaviest features in several ways, new ones in each pass, and
+   compared within consecutive runs by matrix products.
+2. Each vector meets its neighbours' neighbours, along links in both directions. One that is still
+   short of neighbours also tries the heaviest holders of each of its features.
+3. The result is held against the true peers of the audited vectors: those with the least hashes of
+   their ids, each compared with all vectors. Their true peers never enter the result, so they fare
+   no better than any others.
+
+Passes go on until the audit is met. Runs double in length each time, so at worst all pairs are
+compared and the result is exact. A task holds a block of bounded size however long the runs are.
+
+Blocks are cut by hash or by rank in a total order, so no result depends on the partitioning.
 """
 
+import itertools
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.errors import NotConvergedError
 from tallylake.operators.ranking import numbered, top_per_group
 from tallylake.operators.tasks import deal_out, ship_with_tasks
 from tallylake.schemas import DOUBLE, TEXT, record
 from tallylake.scratch import stash
 
+log = logging.getLogger(__name__)
+
 BLOCK_VECTORS = 512
 
-# Each sort takes this many leading features as a set, and shakes the weights this much by a hash.
-_LEADING_FEATURES = [1, 2, 3, 1, 2, 3]
-_SHAKES = [0.0, 0.0, 0.0, 1.0, 1.0, 1.0]
+_AUDITED_VECTORS = 1024
+_TOLERANCE = 0.05
+# Five standard errors of the audit above the 90% that must hold among all vectors.
+_LEAST_CLOSE = 0.95
+
+# A sort takes up to this many leading features as a set. The first sort of each kind goes by the
+# true weights, and all later ones shake them by a hash.
+_LEADING_FEATURES = 3
 _FOLLOWING_FEATURES = 3
+_SORTS_IN_PASS = 6
+# A run of more than this many times the first length is compared in tiles.
+_TILE_GROWTH = 4
 _BLOCK_FEATURES = 1024
 _DIGITS = 12
 _MATCHES = record(id=TEXT, peer=TEXT, similarity=DOUBLE)
@@ -34,14 +56,32 @@ def nearest_by_cosine(entries: DataFrame, count: int, block: int = BLOCK_VECTORS
     """From distinct (text id, whole-number feature, weight) rows: id, rank, peer and similarity.
 
     Every vector gets ``count`` peers, or all that share a feature with it, and every similarity
-    is the true cosine. Larger blocks find the best peers more often, and cost more.
+    is the true cosine. At least 95% of the audited vectors' ranks are within 0.05 of the true
+    similarity at that rank. ``block`` is the length of the first pass's runs.
     """
     ship_with_tasks()
     vectors = stash(_unit_vectors(entries.toDF("id", "feature", "weight")))
-    found = stash(_ranked(_search_blocks(vectors, count, block), count))
-    further = _second_neighbours(found).union(_feature_holders(vectors, found, count))
-    untried = further.where(F.col("id") != F.col("peer")).subtract(found.select("id", "peer"))
-    return _ranked(found.drop("rank").union(_with_cosines(untried, vectors)), count)
+    size, tile = max(vectors.count(), 1), _TILE_GROWTH * block
+
+    def best(members: DataFrame, *known: DataFrame) -> DataFrame:
+        matches = _search_blocks(members, vectors, count)
+        for more in known:
+            matches = matches.union(more.select(_MATCHES.names))
+        return stash(_ranked(matches, count))
+
+    truth = best(_audit_blocks(vectors, size, tile))
+    found = truth.limit(0)
+    for number in itertools.count():
+        run = block * 2**number
+        found = best(_run_blocks(_sorted_places(vectors, number), size, run, tile), found)
+        holders = _with_cosines(_feature_holders(vectors, found, count), vectors)
+        found = best(_neighbour_blocks(found, number, max(tile // (count + 2), 1)), found, holders)
+        close, ranks = _audit(found, truth)
+        log.info("pass %d: %d of %d audited ranks are close", number + 1, close, ranks)
+        if close >= _LEAST_CLOSE * ranks:
+            return found
+        if run >= size:
+            raise NotConvergedError(f"all pairs were compared, yet {ranks - close} ranks are off")
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
@@ -63,31 +103,85 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     return vectors.select("id", F.col("all.feature").alias("features"), weights.alias("weights"))
 
 
-def _search_blocks(vectors: DataFrame, count: int, block: int) -> DataFrame:
+def _audit_blocks(vectors: DataFrame, size: int, tile: int) -> DataFrame:
+    """Blocks in which the audited vectors meet all vectors."""
+    blocks = -(-size // tile)
+    audited = vectors.select("id").sort(F.xxhash64("id"), "id").limit(_AUDITED_VECTORS)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return _members(
+        deal_out(audited, "id").select("id", every_block),
+        vectors.select("id", F.pmod(F.xxhash64("id"), F.lit(blocks))),
+    )
+
+
+def _audit(found: DataFrame, truth: DataFrame) -> tuple[int, int]:
+    """How many true ranks are matched within the tolerance, and of how many. Absent ones miss."""
+    both = truth.withColumnRenamed("similarity", "best").join(found, ["id", "rank"], "left")
+    is_close = F.col("similarity") >= F.col("best") - _TOLERANCE
+    return tuple(both.agg(F.count_if(is_close), F.count("*")).first())
+
+
+def _sorted_places(vectors: DataFrame, number: int) -> DataFrame:
+    """Each vector's place in each way of sorting of a pass, with the ways laid end to end."""
     way = F.col("way")
+    shake = (way >= _LEADING_FEATURES).cast("double")
 
     def shaken(feature: Column, weight: Column) -> Column:
-        factor = F.exp(F.lit(_SHAKES)[way] * F.xxhash64(way, feature) / 2.0**63)
+        factor = F.exp(shake * F.xxhash64(way, feature) / 2.0**63)
         return F.struct((-weight * factor).alias("lightness"), feature.alias("feature"))
 
-    copies = vectors.withColumn("way", F.explode(F.lit(list(range(len(_SHAKES))))))
+    ways = range(number * _SORTS_IN_PASS, (number + 1) * _SORTS_IN_PASS)
+    copies = vectors.withColumn("way", F.explode(F.lit(list(ways))))
     order = F.sort_array(F.zip_with("features", "weights", shaken))
-    leading, features = F.lit(_LEADING_FEATURES)[way], F.col("order.feature")
+    leading, features = way % _LEADING_FEATURES + 1, F.col("order.feature")
     keys = {
         "heaviest": F.sort_array(F.slice(features, 1, leading)),
         "following": F.slice(features, leading + 1, _FOLLOWING_FEATURES),
         "lightness": F.col("order.lightness")[0],
     }
     keyed = copies.withColumn("order", order).withColumns(keys).select("way", *keys, "id")
-    places = numbered(keyed, keyed.columns, "place")
-    members = places.select("id", "way", F.floor(F.col("place") / block).alias("block"))
-    blocks = deal_out(members.join(vectors, "id"), "way", "block").groupBy("way", "block")
-    return blocks.applyInArrow(lambda table: _best_matches(table.sort_by("id"), count), _MATCHES)
+    return numbered(keyed, keyed.columns, "place")
+
+
+def _run_blocks(places: DataFrame, size: int, run: int, tile: int) -> DataFrame:
+    """Blocks in which all vectors of a run meet: one for every two of its tiles."""
+    tile = min(tile, run)
+    tiles = places.select("id", "way", F.floor(F.col("place") % size / tile).alias("own"))
+    first = F.col("own") - F.col("own") % (run // tile)
+    last = F.least(first + run // tile - 1, F.lit((size - 1) // tile))
+    pairs = tiles.withColumn("other", F.explode(F.sequence(first, last)))
+    return _members(
+        pairs.select("id", F.xxhash64("way", "own", "other")),
+        pairs.select("id", F.xxhash64("way", "other", "own")),
+    )
+
 
+def _neighbour_blocks(found: DataFrame, number: int, links_in_block: int) -> DataFrame:
+    """Blocks in which a vector, its peers and those that have it as a peer meet.
 
-def _second_neighbours(found: DataFrame) -> DataFrame:
+    The links to a popular vector fill many blocks, and it goes to each of them with its peers.
+    """
     onward = found.select(F.col("id").alias("via"), "peer")
-    return found.select("id", F.col("peer").alias("via")).join(onward, "via").select("id", "peer")
+    to_itself = found.where(F.col("rank") == 1).select("id", F.col("id").alias("via"))
+    links = to_itself.union(found.select("id", "peer"))
+    places = numbered(links, ["via", F.xxhash64(F.lit(number), "id"), "id"], "place")
+    placed = places.withColumn("block", F.floor(F.col("place") / links_in_block))
+    centres = placed.select("via", "block").distinct()
+    peers = centres.join(onward, "via").select("peer", "block")
+    everyone = placed.select("id", "block").union(centres).union(peers).distinct()
+    return everyone.withColumns({"asks": F.lit(True), "offered": F.lit(True)})
+
+
+def _members(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """From two tables of (id, block): who looks for peers in a block, and who may be one."""
+    asking = asking.toDF("id", "block").withColumn("asks", F.lit(True))
+    roles = asking.union(offered.withColumn("asks", F.lit(False))).groupBy("id", "block")
+    return roles.agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offered"))
+
+
+def _search_blocks(members: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    blocks = deal_out(members.join(vectors, "id"), "block").groupBy("block")
+    return blocks.applyInArrow(lambda table: _best_matches(table.sort_by("id"), count), _MATCHES)
 
 
 def _feature_holders(vectors: DataFrame, found: DataFrame, count: int) -> DataFrame:
@@ -95,7 +189,8 @@ def _feature_holders(vectors: DataFrame, found: DataFrame, count: int) -> DataFr
     holders = top_per_group(entries, ["features"], [F.desc("weights"), "id"], count + 1, "rank")
     short = vectors.join(found.where(F.col("rank") == count), "id", "anti")
     wanted = short.select("id", F.explode("features").alias("features"))
-    return wanted.join(holders.withColumnRenamed("id", "peer"), "features").select("id", "peer")
+    pairs = wanted.join(holders.withColumnRenamed("id", "peer"), "features").select("id", "peer")
+    return pairs.where(F.col("id") != F.col("peer")).distinct()
 
 
 def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -107,21 +202,27 @@ def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _best_matches(block: pa.Table, count: int) -> pa.Table:
-    """For each vector of a block, its ``count`` most similar others there."""
+    """For each vector that asks in a block, the ``count`` most similar others offered there."""
+    asking, offered = (np.flatnonzero(block[role].to_numpy()) for role in ("asks", "offered"))
     lists = block["features"].combine_chunks()
     rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     weights = pc.list_flatten(block["weights"]).to_numpy()
     distinct, holders = np.unique(features, return_counts=True)
-    shared, cosines = distinct[holders > 1], np.zeros((block.num_rows, block.num_rows))
+    shared, cosines = distinct[holders > 1], np.zeros((len(asking), len(offered)))
     for start in range(0, len(shared), _BLOCK_FEATURES):
         columns = shared[start : start + _BLOCK_FEATURES]
         wanted, matrix = np.isin(features, columns), np.zeros((block.num_rows, len(columns)))
         matrix[rows[wanted], np.searchsorted(columns, features[wanted])] = weights[wanted]
-        cosines += matrix @ matrix.T
-
-    np.fill_diagonal(cosines, 0)
-    peers = np.argsort(-cosines.round(_DIGITS), axis=1, kind="stable")[:, :count]
-    best = np.take_along_axis(cosines, peers, axis=1)
-    rows, places = np.nonzero(best)
-    columns = [block["id"].take(rows), block["id"].take(peers[rows, places]), best[rows, places]]
-    return pa.table(columns, names=_MATCHES.names)
+        cosines += matrix[asking] @ matrix[offered].T
+
+    cosines[asking[:, None] == offered] = 0
+    cosines.round(_DIGITS, out=cosines)
+    each, shape = np.arange(len(asking)), (min(count, len(offered)), len(asking))
+    peers, best = np.zeros(shape, int), np.zeros(shape)
+    for rank in range(len(peers)):
+        peers[rank] = cosines.argmax(axis=1)
+        best[rank] = cosines[each, peers[rank]]
+        cosines[each, peers[rank]] = 0
+    ranks, rows = np.nonzero(best)
+    ids = [block["id"].take(places) for places in (asking[rows], offered[peers[ranks, rows]])]
+    return pa.table([*ids, best[ranks, rows]], names=_MATCHES.names)

@@ -170,6 +170,23 @@ def test_neighbours_are_close_and_the_same_in_any_partitioning(spark, configure)
     assert np.mean(close) >= 0.95
 
 
+def test_neighbours_stay_close_among_many_wide_and_even_vectors(spark):
+    # More vectors than are audited, and far more than meet in the first pass's runs.
+    chance, size = np.random.default_rng(1), 2_000
+    held = chance.random((size, 258)).argsort(axis=1) < 35
+    vectors = np.rint(100 * chance.lognormal(0, 0.3, held.shape)) * held
+    entries = [(str(row), int(at), int(vectors[row, at])) for row, at in zip(*vectors.nonzero())]
+    rows = spark.createDataFrame(entries, "id string, feature long, weight long")
+    found = nearest_by_cosine(rows, 5, block=3).toPandas().astype({"id": int, "peer": int})
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T * (1 - np.eye(size))
+    best = -np.sort(-cosines)[:, :5]
+    assert len(set(zip(found.id, found.peer))) == len(found) == best.size
+    np.testing.assert_allclose(found.similarity, cosines[found.id, found.peer])
+    assert np.mean(found.similarity >= best[found.id, found["rank"] - 1] - 0.05) >= 0.9
+
+
 def test_factors_fit_both_margins_or_fail(spark):
     chance = random.Random(1)
     cells = [
