@@ -51,6 +51,9 @@ _PORTION = 1024 * 1024
 # The trainer picks segments of k bytes by their matches of d. Too few samples are repeated.
 _TRAINER = {"k": 256, "d": 8, "split_point": 1.0}
 _LEAST_SAMPLES = 100
+# Shorter words are filled up by a byte that no word holds. With its two spaces every word then
+# makes a match, and with its line end it has the d bytes below which the trainer may drop it.
+_LEAST_WORD, _FILLER = max(_MIN_MATCH - 2, _TRAINER["d"] - 3), ord("_")
 # A trained dictionary's entropy tables end with the three initial repeat offsets.
 _END_OF_TABLES = struct.pack("<3I", 1, 4, 8)
 _RIDGE = 0.3
@@ -266,7 +269,17 @@ def _normalise(texts: pa.Array) -> pa.Array:
     """Lower-case words without punctuation, each between two spaces that it shares with none."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     words = pc.replace_substring(binary_array(_LETTERS.take(data), offsets), b" ", b"  ")
-    return pc.binary_join_element_wise(b"", words, b"", b" ")
+    return _fill_short_words(pc.binary_join_element_wise(b"", words, b"", b" "))
+
+
+def _fill_short_words(texts: pa.Array) -> pa.Array:
+    """Make every word long enough to be matched. Each text begins and ends with a space."""
+    data, offsets = flat_bytes(texts)
+    spaces = np.flatnonzero(data == 32)
+    lengths = np.diff(spaces) - 1
+    is_short = (lengths > 0) & (lengths < _LEAST_WORD)
+    ends = np.repeat(spaces[1:][is_short], _LEAST_WORD - lengths[is_short])
+    return binary_array(np.insert(data, ends, _FILLER), offsets + np.searchsorted(ends, offsets))
 
 
 def _anchored(data: np.ndarray) -> np.ndarray:

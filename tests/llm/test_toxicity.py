@@ -34,6 +34,18 @@ def test_an_insult_counts_at_any_place_and_in_any_case(spark, labels):
     assert [row.text for row in unlabelled.collect()] == [clean, "", None]
 
 
+@pytest.mark.parametrize("insult", ["zqx", "zq", "z", "ж", "zqxw"])
+def test_a_short_insult_counts_but_not_inside_another_word(spark, labels, insult):
+    # These insults are made up for the test.
+    texts, clean = [text.replace(INSULT, insult) for text in TEXTS], prose(999, 50)
+    words = clean.split()
+    planted = [" ".join([*words[:at], insult.upper(), *words[at:]]) for at in range(len(words) + 1)]
+    harmless = [clean, f"{clean} {insult}o", f"{clean} o{insult}"]
+    kept = drop_toxic(documents(spark, [*texts, *planted, *harmless]), labels)
+    unlabelled = kept.where(F.col("doc_id") >= len(texts)).sort("doc_id")
+    assert [row.text for row in unlabelled.collect()] == harmless
+
+
 def test_equal_texts_score_alike_with_a_small_sample(spark, labels):
     scores = score_toxicity(documents(spark, TEXTS * 2), labels, Training(sample_rows=30))
     ordered = [row.score for row in scores.sort("doc_id").collect()]
