@@ -11,6 +11,9 @@ import numpy as np
 
 from tallylake.llm.arrays import changes
 
+# A product of this size or more, of either sign, is given as this limit.
+SCORE_LIMIT = 2**63 - 1
+
 _NO_SCORE = np.iinfo(np.int64).min
 _ROUNDING = 1e-6
 
@@ -83,6 +86,7 @@ class Search:
         norms = np.linalg.norm(queries.astype(float), axis=1)
         # Doubles multiply much faster, and are exact while the products stay below 2^53.
         self._queries = queries.astype(float if norms.max() * sphere < 2**52 else np.int64)
+        self._may_overflow = norms.max() * sphere >= 2**62
         self._own_ids, self._k, self._sphere = own_ids, k, sphere
         self._stretch = np.divide(sphere, norms, out=np.zeros(len(norms)), where=norms > 0)
         self.scores = np.full((len(queries), k), _NO_SCORE)
@@ -122,15 +126,26 @@ class Search:
         readers, entries = readers[needed.any(1)], needed.any(0)
         vectors, targets = page.vectors[entries], page.targets[entries]
         width = min(vectors.shape[1], self._queries.shape[1])
-        scores = (self._queries[readers, :width] @ vectors[:, :width].T).astype(np.int64)
-        self.products += scores.size
+        queries, vectors = self._queries[readers, :width], vectors[:, :width]
+        self.products += len(queries) * len(vectors)
         if page.is_leaf:
-            self._offer(readers, targets, scores)
+            self._offer(readers, targets, self._exact_products(queries, vectors))
         else:
+            scores = queries.astype(float) @ vectors.T
             distances, cells = self._distances(readers, scores), np.ix_(readers, targets)
             self._to_router[cells] = distances
             self._queues[cells] = distances - page.radii[entries]
 
+    def _exact_products(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """All products. Those that may have wrapped round are redone in unbounded integers."""
+        scores = (queries @ vectors.T).astype(np.int64)
+        if self._may_overflow:
+            bounds = np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).T
+            for row, column in np.argwhere(bounds >= 2**62):
+                product = queries[row].astype(object) @ vectors[column].astype(object)
+                scores[row, column] = max(-SCORE_LIMIT, min(product, SCORE_LIMIT))
+        return scores
+
     def _offer(self, readers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         if self._own_ids is not None:
             scores[self._own_ids[readers, None] == ids] = _NO_SCORE

@@ -5,7 +5,8 @@ others, and each shard is one tree. Blocks of queries meet each tree in a task,
 the best of what the trees return.
 
 Rows with a null id or vector take no part. Shorter vectors count as padded with zeros. Repeated
-rows are candidates, and queries, each in its own right. Ties go to the smaller id.
+rows are candidates, and queries, each in its own right. Ties go to the smaller id. No vector is
+left out for its length: the search fails if a score of its result does not fit in 64 bits.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.mtree import Page, Search, build_tree
+from tallylake.llm.mtree import SCORE_LIMIT, Page, Search, build_tree
 from tallylake.operators.ranking import top_per_group
 from tallylake.operators.tasks import deal_out, ship_with_tasks
 from tallylake.scratch import stash
@@ -30,12 +31,17 @@ _QUERIES_IN_STEP = 2048
 def quantise(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component.
 
-    The result is null if a component is null or not finite, or if the vector is so long that its
-    inner products might not fit in 64 bits.
+    The result is null if a component is null or not finite. Otherwise, a component that does not
+    fit in 64 bits is an error.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < 2.0**62, F.transform(scaled, lambda x: F.floor(x)))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        failure = F.raise_error(F.format_string("component %s does not fit in 64 bits", scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(failure)
+
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+    return F.when(is_finite, F.transform(vector, whole))
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 32_768, page_entries: int = 64) -> DataFrame:
@@ -84,7 +90,9 @@ def top_k(
     )
     hits = trees.cogroup(asked).applyInArrow(search, "row long, query_id long, id long, score long")
     best = top_per_group(hits, ["row"], [F.desc("score"), "id"], k, "rank")
-    return best.select("query_id", "rank", "id", "score")
+    problem = F.format_string("the product of %d and %d does not fit in 64 bits", "query_id", "id")
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(F.raise_error(problem))
+    return best.select("query_id", "rank", "id", score.alias("score"))
 
 
 def _search_tree(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallylake.llm.mtree import Search, build_tree
+from tallylake.llm.queries import top_inner_products
 from tallylake.llm.vector_search import build_index, top_k
 from tests.llm import plain
 from tests.llm.corpora import bag
@@ -42,3 +43,34 @@ def test_many_shards_and_query_blocks_give_the_same_ranking(spark):
     index = build_index(vectors, shard_rows=25, page_entries=4)
     found = top_k(index, vectors.where("id % 10 = 0"), 3, skip_own=True, block_rows=8)
     assert bag(found) == bag(plain.top_products(rows, rows[::10], 3))
+
+
+def best_products(spark, folder, rows, k):
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    embeddings.write.parquet(str(folder / "embeddings.parquet"))
+    return bag(top_inner_products(spark, str(folder), k))
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark, tmp_path):
+    # The products of 50 with itself and with 3 overflow, but are no part of the result.
+    rows = [(0, [1.0, 0.5]), (1, [0.5, 1.0]), (2, [0.25, 2.0**24])]
+    rows += [(50, [2.0**30, 0.0]), (3, [-(2.0**30), 0.0])]
+    vectors = [(number, [int(256 * x) for x in vector]) for number, vector in rows]
+    expected = plain.top_products(vectors, [vectors[0], vectors[3]], 2)
+    assert best_products(spark, tmp_path, rows, 2) == bag(expected)
+
+
+@pytest.mark.parametrize("other", [2.0**30, -(2.0**30), 1e30])
+def test_a_result_beyond_64_bits_fails(spark, tmp_path, other):
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        best_products(spark, tmp_path, [(0, [2.0**30]), (1, [other])], 1)
+
+
+def test_a_deep_tree_stays_exact_around_a_very_long_vector():
+    ids, vectors = np.arange(400), np.random.default_rng(3).integers(-99, 100, (400, 3))
+    vectors[0] = [3**25, -(3**24), 7]
+    pages, sphere = build_tree(ids, vectors, 4)
+    search = Search(vectors[:20], ids[:20], 5, sphere).run(pages)
+    rows = list(enumerate(vectors.tolist()))
+    expected = [hit[2:] for hit in plain.top_products(rows, rows[:20], 5)]
+    assert list(zip(search.ids.flat, search.scores.flat)) == expected
