@@ -1,10 +1,13 @@
 """Keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallylake.operators.grouping import split_crowded
+from tallylake.operators.layout import DateSizes, fits_task, with_task
+
 
 def keep_latest(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column
@@ -18,12 +21,47 @@ def keep_latest(
     Each task reduces its own rows before the shuffle, so a key with very many rows sends one row
     per task.
     """
-    ranked = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in key]
     # Spark sorts by the grouping columns here. Codes share long prefixes, so leading with a
     # hash lets it settle nearly every comparison on eight bytes.
     groups = rows.groupBy(F.xxhash64(*key).alias("_key_hash"), *key)
+    return _latest(groups, rows.columns, key, precedence, aggregates)
+
+
+def keep_latest_by_date(
+    rows: DataFrame,
+    sizes: DateSizes,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    **aggregates: Column,
+) -> DataFrame:
+    """``keep_latest`` for report lines, whose key holds the date, on dates of about these sizes.
+
+    One shuffle gives each task a portion that it can sort in memory, and leaves the result in date
+    and store order, ready to be written. A store with more rows on a date than a task can hold is
+    reduced before its shuffle instead.
+    """
+    together = ["date_reported", *(["store_code"] if "store_code" in key else key)]
+    is_small = fits_task(sum(sizes.values()))
+    usual, crowded = (rows, None) if is_small else split_crowded(rows, together)
+    placed, tasks = with_task(usual, sizes, together)
+    order = dict.fromkeys([*together, *key, "_task"])
+    groups = placed.repartitionById(tasks, "_task").groupBy(*order)
+    latest = _latest(groups, rows.columns, key, precedence, aggregates)
+    if crowded is None:
+        return latest
+    return latest.union(keep_latest(crowded, key, precedence, **aggregates))
+
+
+def _latest(
+    groups: GroupedData,
+    columns: Sequence[str],
+    key: Sequence[str],
+    precedence: Sequence[str],
+    aggregates: Mapping[str, Column],
+) -> DataFrame:
+    ranked = [name for name in dict.fromkeys([*precedence, *columns]) if name not in key]
     latest = groups.agg(
         F.max(F.struct(*ranked)).alias("_latest"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    return latest.select(*key, "_latest.*", *aggregates).select(*rows.columns, *aggregates)
+    return latest.select(*key, "_latest.*", *aggregates).select(*columns, *aggregates)

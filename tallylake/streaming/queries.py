@@ -18,6 +18,7 @@ from tallylake.plans.dimensions import snapshot_dimensions
 from tallylake.plans.gold import GOLD_LAYOUT, gold_feed
 from tallylake.plans.queries import RUN_TIME
 from tallylake.sandbox import Sandbox
+from tallylake.session import small_tasks
 from tallylake.sources.snapshot import Snapshot, read_brand_sheets
 from tallylake.sources.tables import Table
 from tallylake.streaming import figures, layers, uploads
@@ -116,7 +117,8 @@ def _replay(box: Sandbox, table: str, start: Callable[[Table, StreamRun], Stream
     arrival = "uploaded_at" if "uploaded_at" in rows.columns else "load_timestamp"
     numbered = rows.withColumn("delivery", _delivery(arrival))
     outbox = Table(box.spark, box.path("outbox"), numbered.schema, ("delivery",))
-    outbox.append(numbered, as_they_are)
+    with small_tasks(box.spark):
+        outbox.append(numbered, as_they_are)
 
     inbox, run = Table(box.spark, box.path("inbox"), rows.schema), StreamRun(box.path("progress"))
     inbox.folder.make_folder()
