@@ -2,20 +2,22 @@
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.errors import NoInputError
 from tallylake.functions.dates import query_time, time_literal
 from tallylake.functions.measures import value_of
 from tallylake.operators.conform import nest, nested_schema
 from tallylake.operators.joins import Dimension, fits_broadcast, star_join
-from tallylake.operators.layout import as_they_are, evenly, rows_per_date
+from tallylake.operators.layout import as_they_are, in_portions, join_in_portions, rows_per_date
 from tallylake.plans.dimensions import count_repeated_keys, read_dimensions, with_date_code
 from tallylake.plans.lake import silver_table
 from tallylake.schemas import DIMENSIONS, LONG, SILVER, TIME, combined, record
-from tallylake.session import side_by_side
+from tallylake.session import side_by_side, small_tasks
 from tallylake.sources.tables import Counts, PublishedTable, Table
 from tallylake.sources.warehouse import PARQUET, Warehouse
 
@@ -118,14 +120,18 @@ def gold_rows(
     """The gold records of silver rows, lying together by date in evenly sized partitions.
 
     A row that misses a dimension keeps null fields; a repeated dimension key multiplies its rows.
-    Every shuffle comes before the broadcast joins, while the rows are still narrow. Silver that
-    is already ``by_date`` is not shuffled at all, unless a dimension is too large to broadcast.
+    Shuffles and the sort come before the broadcast joins, while the rows are still narrow. Silver
+    that is already ``by_date`` is not shuffled, unless a dimension is too large to broadcast.
     """
     small = [dimension for dimension in dimensions if fits_broadcast(dimension.rows)]
     large = [dimension for dimension in dimensions if dimension not in small]
-    facts = star_join(with_date_code(silver), large)
+    facts = with_date_code(silver)
     if large or not by_date:
-        facts = _by_date(facts, silver)
+        facts = _by_date(facts, large)
+    if not facts.isStreaming:
+        facts = facts.sortWithinPartitions(_PARTITION, "store_code")
+        # Spark drops a sort below a join unless it is observed, and would sort the wide records.
+        facts = facts.observe(f"facts-{uuid.uuid4().hex}", F.count("*"))
     enriched = star_join(facts, small)
     derived = {
         "sale_value": value_of("sale_units"),
@@ -135,10 +141,15 @@ def gold_rows(
     return nest(enriched.withColumns(derived), _STORED_LAYOUT)
 
 
-def _by_date(facts: DataFrame, silver: DataFrame) -> DataFrame:
+def _by_date(facts: DataFrame, large: Sequence[Dimension]) -> DataFrame:
+    """The facts together by date, joined to the dimensions that need a shuffle."""
     if facts.isStreaming:
-        return facts.hint("rebalance", _PARTITION)
-    return evenly(rows_per_date(silver))(facts)
+        return star_join(facts, large).hint("rebalance", _PARTITION)
+    sizes = rows_per_date(facts)
+    if not large:
+        return in_portions(sizes)(facts)
+    *others, last = large
+    return join_in_portions(star_join(facts, others), sizes, last.rows, last.key)
 
 
 def refresh_gold(
@@ -158,11 +169,12 @@ def refresh_gold(
         raise NoInputError(f"there is no silver table at {silver_root}")
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(), dimensions, run_time, bool(silver.date_folders()))
-    written, repeated = side_by_side(
-        spark,
-        lambda: warehouse.replace(rows, target, _PARTITION),
-        lambda: count_repeated_keys(dimensions),
-    )
+    with small_tasks(spark):
+        written, repeated = side_by_side(
+            spark,
+            lambda: warehouse.replace(rows, target, _PARTITION),
+            lambda: count_repeated_keys(dimensions),
+        )
     if any(repeated.values()):
         log.warning("repeated dimension keys multiply gold rows: %s", repeated)
     log.info("gold: %d rows written to %s", written["rows"], target)
@@ -188,6 +200,7 @@ def refresh_gold_dates(
     silver = silver_table(spark, silver_root)
     dimensions = read_dimensions(spark, dimension_tables, warehouse)
     rows = gold_rows(silver.read(dates), dimensions, run_time, by_date=True)
-    counts = gold_table(spark, path).current().rewrite_partitions(rows, as_they_are, dates)
+    with small_tasks(spark):
+        counts = gold_table(spark, path).current().rewrite_partitions(rows, as_they_are, dates)
     log.info("gold: %d rows of %d dates written to %s", counts["rows"], len(dates), target)
     return counts

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators import layout
-from tallylake.plans import sql
+from tallylake.plans import queries, sql
+from tallylake.plans.dimensions import read_dimensions
+from tallylake.plans.gold import gold_rows
 from tallylake.plans.silver import merge_into_silver
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
@@ -12,6 +14,7 @@ from tallylake.session import small_tasks
 from tallylake.streaming import queries as streams
 from tests.builders import LATER, bronze, line, values
 from tests.comparison import assert_matches_sql
+from tests.test_plans import plan_of, steps
 from tests.workload import many_lines, measured
 
 ROWS, TASK_ROWS = 20_000, 500
@@ -65,3 +68,17 @@ def test_small_tasks_keep_lower_limits_and_put_the_others_back(spark, configure)
 def test_a_stream_merged_in_portions_gives_the_same_silver(spark, snapshots):
     merged = streams.stream_silver_upsert(spark, snapshots["odd"])
     assert_matches_sql(merged, snapshots["odd"], sql.SILVER_UPSERT)
+
+
+@pytest.mark.parametrize("by_date", [True, False])
+def test_gold_is_sorted_before_its_rows_grow_wide(spark, dimension_tables, by_date):
+    dimensions = read_dimensions(spark, dimension_tables)
+    gold = gold_rows(many_lines(spark, SILVER, 10), dimensions, by_date=by_date)
+    as_written = steps(plan_of(gold.sortWithinPartitions("date_reported")))
+    assert as_written.count("Sort") == 1
+    assert as_written[as_written.index("Sort") :].count("BroadcastHashJoin") == 4
+
+
+def test_dates_refreshed_in_portions_give_the_same_gold(spark, snapshots):
+    gold = queries.gold_incremental_refresh(spark, snapshots["odd"])
+    assert_matches_sql(gold, snapshots["odd"], sql.GOLD_INCREMENTAL_REFRESH)
