@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import layout
 from tallylake.plans import queries, sql
+from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_rows
 from tallylake.plans.silver import merge_into_silver
@@ -12,7 +13,7 @@ from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
 from tallylake.streaming import queries as streams
-from tests.builders import LATER, bronze, line, values
+from tests.builders import LATER, SHEETS, bronze, csv_file, csv_line, line, values
 from tests.comparison import assert_matches_sql
 from tests.test_plans import plan_of, steps
 from tests.workload import many_lines, measured
@@ -82,3 +83,11 @@ def test_gold_is_sorted_before_its_rows_grow_wide(spark, dimension_tables, by_da
 def test_dates_refreshed_in_portions_give_the_same_gold(spark, snapshots):
     gold = queries.gold_incremental_refresh(spark, snapshots["odd"])
     assert_matches_sql(gold, snapshots["odd"], sql.GOLD_INCREMENTAL_REFRESH)
+
+
+def test_a_large_night_enters_bronze_in_portions(spark, store, lake):
+    lines = [csv_line(price=price) for price in range(ROWS)]
+    store.put({"transformed/arvenq/VLDDST01_20260201.csv": csv_file(*lines)})
+    with measured(spark) as work:
+        assert load_bronze(spark, store.root, lake.root, "run-1", SHEETS)["rows"] == ROWS
+    assert work.most_written <= FULL_TASK
