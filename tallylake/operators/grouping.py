@@ -4,12 +4,12 @@ Reducing such rows before the shuffle saves nothing, and makes each task hold al
 So they are shuffled as they come, and only the few crowded keys are reduced first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.layout import fits_task
+from tallylake.operators.layout import fits_task, tasks_for
 
 _LOTS = 16_384
 
@@ -26,3 +26,19 @@ def split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     if not crowded:
         return rows, None
     return rows.where(~lot.isin(crowded)), rows.where(lot.isin(crowded))
+
+
+def reduce_in_portions(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``reduce(rows)``, in tasks whose memory does not grow with the number of rows.
+
+    ``reduce`` must group by ``key``, and may group by further columns.
+    """
+    count = rows.count()
+    if fits_task(count):
+        return reduce(rows)
+    usual, crowded = split_crowded(rows, key)
+    tasks = tasks_for(rows.sparkSession, count)
+    reduced = reduce(usual.repartition(tasks, *key))
+    return reduced if crowded is None else reduced.union(reduce(crowded)).repartition(tasks, *key)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.errors import CountMismatchError, NoInputError
 from tallylake.functions.dates import query_time
 from tallylake.functions.measures import total
+from tallylake.operators.grouping import reduce_in_portions
 from tallylake.operators.joins import lookup
 from tallylake.operators.layout import as_they_are, evenly, rows_per_date
 from tallylake.plans.lake import Lake
@@ -44,7 +45,12 @@ def load_metrics(bronze: DataFrame, max_bad_share: float = 0.01) -> DataFrame:
     A load passes if at most ``max_bad_share`` of its rows lack a required value. Repeated keys
     are for information, since silver resolves them.
     """
-    keys = bronze.groupBy(*LOAD, *BUSINESS_KEY).agg(F.count("*").alias("rows"))
+    keys = reduce_in_portions(
+        bronze.select(*LOAD, *BUSINESS_KEY),
+        # The lines of a delivery lie side by side, and pack well if they are shuffled together.
+        ["distributor_code", "date_reported"],
+        lambda rows: rows.groupBy(rows.columns).agg(F.count("*").alias("rows")),
+    )
     incomplete = F.greatest(*[F.isnull(name) for name in REQUIRED.values()])
     metrics = keys.groupBy(*LOAD).agg(
         total("rows").alias("row_count"),

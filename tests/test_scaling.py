@@ -9,6 +9,7 @@ from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_rows
 from tallylake.plans.silver import merge_into_silver
+from tallylake.quality import gates
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
@@ -23,6 +24,10 @@ ROWS, TASK_ROWS = 20_000, 500
 FULL_TASK = 2 * TASK_ROWS
 
 
+def senders(count):
+    return {"distributor_code": F.format_string("VLDDST%04d", F.col("id") % count)}
+
+
 @pytest.fixture(autouse=True)
 def small_portions(monkeypatch):
     monkeypatch.setattr(layout, "TASK_ROWS", TASK_ROWS)
@@ -91,3 +96,13 @@ def test_a_large_night_enters_bronze_in_portions(spark, store, lake):
     with measured(spark) as work:
         assert load_bronze(spark, store.root, lake.root, "run-1", SHEETS)["rows"] == ROWS
     assert work.most_written <= FULL_TASK
+
+
+def test_the_gate_counts_keys_in_portions_and_a_crowded_key_in_full(spark):
+    repeated = bronze(spark, *[line(ean_code=None)] * 3_000)
+    rows = many_lines(spark, BRONZE, ROWS, **senders(2_000)).union(repeated)
+    with measured(spark) as work:
+        metrics = values(gates.load_metrics(rows), "row_count", "bad_rows", "repeated_keys")
+    assert metrics == [(ROWS + 3_000, 3_000, 2_999)]
+    # Counting the lots brings each task up to two rows for every delivery.
+    assert work.most_received < ROWS / 4
