@@ -8,7 +8,7 @@ from tallylake.plans import queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_rows
-from tallylake.plans.silver import merge_into_silver
+from tallylake.plans.silver import merge_into_silver, upsert_silver
 from tallylake.quality import gates
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
@@ -106,3 +106,10 @@ def test_the_gate_counts_keys_in_portions_and_a_crowded_key_in_full(spark):
     assert metrics == [(ROWS + 3_000, 3_000, 2_999)]
     # Counting the lots brings each task up to two rows for every delivery.
     assert work.most_received < ROWS / 4
+
+
+def test_an_upsert_shuffles_its_new_lines_once_and_writes_them_in_portions(spark, lake):
+    with measured(spark) as work:
+        counts = upsert_silver(spark, lake.root, "run-1", many_lines(spark, BRONZE, ROWS)).counts
+    assert (counts["inserted"], counts["untouched"]) == (ROWS, 0)
+    assert work.shuffled < 1.5 * ROWS and work.most_written <= FULL_TASK
