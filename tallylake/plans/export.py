@@ -9,6 +9,7 @@ from tallylake.functions.codes import is_distributor_code, market_of
 from tallylake.functions.dates import date_key
 from tallylake.functions.paths import USUAL_LAYOUT, StoreLayout
 from tallylake.operators.joins import lookup
+from tallylake.operators.layout import tasks_for
 from tallylake.operators.tasks import flat_map
 from tallylake.plans.file_report import FAILED, FileReport, conclude
 from tallylake.schemas import (
@@ -32,6 +33,8 @@ WORKBOOK_ROWS = 50_000
 _DELIVERY = ["distributor_code", "date_reported"]
 # Barcodes are written as text, since a spreadsheet would round their last digit.
 _NUMBERS = ("price", "stock_units", "sale_units")
+# A row's markup, gathered into sheets and workbooks, takes this many times the memory of the row.
+_MARKUP_WEIGHT = 10
 _PACKED = record(file_path=TEXT, content=BYTES, sheet_count=INT, row_count=LONG)
 
 
@@ -64,11 +67,13 @@ def export_workbooks(
     markup = F.concat(header, F.array_join(F.sort_array(F.collect_list("markup")), ""))
     brand_sheets = F.collect_list(F.array("brand", "markup"))
     workbook = [*deliveries.columns, "part"]
+    unplaced_rows = unplaced.count()
+    tasks = tasks_for(silver.sparkSession, (silver.count() - unplaced_rows) * _MARKUP_WEIGHT)
     workbooks = (
         lookup(lines, deliveries, _DELIVERY, "inner")
         .withColumn("part", part)
         # Shuffled once, before the rows grow into markup.
-        .repartition(*workbook)
+        .repartition(tasks, *workbook)
         .withColumn("markup", xlsx_writer.sheet_row(*map(_cell, REPORT_COLUMNS)))
         .groupBy(*workbook, "brand")
         .agg(markup.alias("markup"), F.count("*").alias("rows"))
@@ -86,7 +91,7 @@ def export_workbooks(
     counts = written.agg(
         F.count_if(~failed).alias("written"),
         F.count_if(failed).alias(FAILED),
-        F.lit(unplaced.count()).alias("unplaced_rows"),
+        F.lit(unplaced_rows).alias("unplaced_rows"),
     ).first()
     outcomes = written.withColumn("status", F.when(failed, FAILED).otherwise("written"))
     return conclude("export", outcomes.withColumnRenamed("error", "detail"), counts.asDict())

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators import layout
-from tallylake.plans import queries, sql
+from tallylake.plans import export, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_rows
@@ -113,3 +113,12 @@ def test_an_upsert_shuffles_its_new_lines_once_and_writes_them_in_portions(spark
         counts = upsert_silver(spark, lake.root, "run-1", many_lines(spark, BRONZE, ROWS)).counts
     assert (counts["inserted"], counts["untouched"]) == (ROWS, 0)
     assert work.shuffled < 1.5 * ROWS and work.most_written <= FULL_TASK
+
+
+def test_a_task_packs_few_workbooks_however_many_there_are(spark, store, tmp_path):
+    rows = many_lines(spark, SILVER, 2_000, **senders(100))
+    markets = spark.sql("SELECT 'VLD' prefix, 'VELDRA' folder")
+    with measured(spark) as work:
+        report = export.export_workbooks(rows, markets, SHEETS, store.root, f"{tmp_path}/unplaced")
+    assert values(report.outcomes, "row_count") == [20] * 100
+    assert work.most_received <= TASK_ROWS / 2
