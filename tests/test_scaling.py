@@ -1,13 +1,16 @@
 """How often rows are shuffled and how many meet in a task, with tasks made small for the test."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators import layout
+from tallylake.operators.layout import as_they_are
 from tallylake.plans import export, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
-from tallylake.plans.gold import gold_rows
+from tallylake.plans.gold import gold_feed, gold_rows
 from tallylake.plans.silver import merge_into_silver, upsert_silver
 from tallylake.quality import gates
 from tallylake.sandbox import Sandbox
@@ -122,3 +125,16 @@ def test_a_task_packs_few_workbooks_however_many_there_are(spark, store, tmp_pat
         report = export.export_workbooks(rows, markets, SHEETS, store.root, f"{tmp_path}/unplaced")
     assert values(report.outcomes, "row_count") == [20] * 100
     assert work.most_received <= TASK_ROWS / 2
+
+
+def test_a_dimension_too_large_to_broadcast_costs_gold_one_shuffle(spark, lake, dimension_tables):
+    *small, customers = read_dimensions(spark, dimension_tables)
+    # Rows made in Python have no known size, so they are never broadcast.
+    known = [(f"ST{number}", "Shop", None, None, None) for number in [0, *range(100)]]
+    stores = replace(customers, rows=spark.createDataFrame(known, customers.rows.schema))
+    gold = gold_feed(spark, f"{lake.root}/gold")
+    with measured(spark) as work:
+        gold.append(gold_rows(many_lines(spark, SILVER, ROWS), [*small, stores]), as_they_are)
+    names = dict(gold.read().groupBy("customer.store_name").count().collect())
+    assert names == {"Shop": 1_010, None: ROWS - 1_000}
+    assert ROWS < work.shuffled < 1.5 * ROWS and work.most_written <= FULL_TASK
