@@ -13,6 +13,7 @@ from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed, gold_rows
 from tallylake.plans.silver import merge_into_silver, upsert_silver
 from tallylake.quality import gates
+from tallylake.sales.queries import gold_units_by_country
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
@@ -138,3 +139,12 @@ def test_a_dimension_too_large_to_broadcast_costs_gold_one_shuffle(spark, lake,
     names = dict(gold.read().groupBy("customer.store_name").count().collect())
     assert names == {"Shop": 1_010, None: ROWS - 1_000}
     assert ROWS < work.shuffled < 1.5 * ROWS and work.most_written <= FULL_TASK
+
+
+def test_the_country_report_stores_its_gold_in_portions(spark, dimension_tables, tmp_path):
+    many_lines(spark, SILVER, 5_000).write.parquet(f"{tmp_path}/silver")
+    snapshot = {"silver_rows": f"{tmp_path}/silver", **dimension_tables}
+    with measured(spark) as work:
+        report = gold_units_by_country(spark, snapshot)
+    assert values(report, "row_count", "store_count") == [(5_000, 2_000)]
+    assert work.most_written <= FULL_TASK
