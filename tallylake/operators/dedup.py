@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylake.operators.grouping import split_crowded
-from tallylake.operators.layout import DateSizes, fits_task, with_task
+from tallylake.operators.layout import DateSizes, fits_task, rows_per_date, with_task
 
 
 def keep_latest(
@@ -52,6 +52,15 @@ def keep_latest_by_date(
     return latest.union(keep_latest(crowded, key, precedence, **aggregates))
 
 
+def keep_latest_lines(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """``keep_latest`` for any number of report lines: by date, unless one task could hold all."""
+    if fits_task(rows.count()):
+        return keep_latest(rows, key, precedence, **aggregates)
+    return keep_latest_by_date(rows, rows_per_date(rows), key, precedence, **aggregates)
+
+
 def _latest(
     groups: GroupedData,
     columns: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import time_literal
 from tallylake.operators.conform import union_by_name
-from tallylake.operators.dedup import keep_latest
+from tallylake.operators.dedup import keep_latest, keep_latest_lines
 from tallylake.operators.layout import rows_per_date
 from tallylake.plans.silver import silver_rows
 from tallylake.schemas import BUSINESS_KEY, FIGURES, LOADED_LINE, PRECEDENCE
@@ -28,7 +28,8 @@ def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
 
     both = versions(silver.where(touched), True).union(versions(bronze, False))
     old = F.max(F.when(F.col("stored"), F.col("version")))
-    keys = keep_latest(both, BUSINESS_KEY, ["version"], old=old).withColumnRenamed("version", "new")
+    latest = keep_latest_lines(both, BUSINESS_KEY, ["version"], old=old)
+    keys = latest.withColumnRenamed("version", "new")
 
     before, after = (F.struct(*[f"{side}.{name}" for name in FIGURES]) for side in ("old", "new"))
     is_new = F.col("old").isNull()

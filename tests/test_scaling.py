@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import layout
 from tallylake.operators.layout import as_they_are
-from tallylake.plans import export, queries, sql
+from tallylake.plans import export, history, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed, gold_rows
@@ -148,3 +148,14 @@ def test_the_country_report_stores_its_gold_in_portions(spark, dimension_tables,
         report = gold_units_by_country(spark, snapshot)
     assert values(report, "row_count", "store_count") == [(5_000, 2_000)]
     assert work.most_written <= FULL_TASK
+
+
+def test_changes_are_found_in_portions(spark):
+    stores = {"store_code": (F.col("id") % 400).cast("string")}
+    stored = many_lines(spark, SILVER, ROWS // 4, **stores)
+    resent = many_lines(spark, BRONZE, ROWS // 2, price=F.lit(101), **stores)
+    feed = history.change_feed(stored, resent)
+    with measured(spark) as work:
+        changes = values(feed.groupBy("change_type", "old_price", "new_price").count())
+    assert changes == [("insert", None, 101, ROWS // 4), ("update", 100, 101, ROWS // 4)]
+    assert work.most_received <= FULL_TASK
