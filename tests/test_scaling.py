@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import time_literal
 from tallylake.operators import layout
 from tallylake.operators.layout import as_they_are
 from tallylake.plans import export, history, queries, sql
@@ -18,7 +19,7 @@ from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
 from tallylake.streaming import queries as streams
-from tests.builders import LATER, SHEETS, bronze, csv_file, csv_line, line, values
+from tests.builders import LATER, LOADED, SHEETS, bronze, csv_file, csv_line, line, values
 from tests.comparison import assert_matches_sql
 from tests.test_plans import plan_of, steps
 from tests.workload import many_lines, measured
@@ -159,3 +160,15 @@ def test_changes_are_found_in_portions(spark):
         changes = values(feed.groupBy("change_type", "old_price", "new_price").count())
     assert changes == [("insert", None, 101, ROWS // 4), ("update", 100, 101, ROWS // 4)]
     assert work.most_received <= FULL_TASK
+
+
+def test_past_silver_is_found_in_portions(spark):
+    stores = {"store_code": (F.col("id") % 400).cast("string")}
+    stored = many_lines(spark, SILVER, ROWS // 2, **stores)
+    resent = many_lines(spark, BRONZE, ROWS // 4, price=F.lit(101), **stores)
+    loads = resent.union(resent.withColumn("load_timestamp", time_literal(LATER)))
+    past = history.silver_at(LOADED, loads, stored)
+    with measured(spark) as work:
+        versions = values(past.groupBy("price", "load_timestamp").count())
+    assert versions == [(100, LOADED, ROWS // 4), (101, LOADED, ROWS // 4)]
+    assert work.most_received <= FULL_TASK
