@@ -17,6 +17,7 @@ from tallylake.plans.lake import Lake
 from tallylake.plans.silver import SilverRules, merge_into_silver
 from tallylake.schemas import LISTING
 from tallylake.scratch import stash
+from tallylake.session import small_tasks
 from tallylake.settings import BrandSheets
 from tallylake.sources import csv_files
 from tallylake.sources.store import FileStore
@@ -95,4 +96,6 @@ def append_gold(
     are restated, use ``refresh_gold_dates``. Without ``run_time``, each batch has its own.
     """
     by_date = "date_reported" in silver.partition_by
-    return run.append(gold_rows(run.read(silver), dimensions, run_time, by_date), gold)
+    # A stream keeps the settings that it was started under.
+    with small_tasks(silver.spark):
+        return run.append(gold_rows(run.read(silver), dimensions, run_time, by_date), gold)

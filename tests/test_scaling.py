@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake import session
 from tallylake.functions.dates import time_literal
 from tallylake.operators import layout
 from tallylake.operators.layout import as_they_are
@@ -18,7 +19,10 @@ from tallylake.sales.queries import gold_units_by_country
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
+from tallylake.sources.tables import Table
+from tallylake.streaming import layers
 from tallylake.streaming import queries as streams
+from tallylake.streaming.runner import StreamRun
 from tests.builders import LATER, LOADED, SHEETS, bronze, csv_file, csv_line, line, values
 from tests.comparison import assert_matches_sql
 from tests.test_plans import plan_of, steps
@@ -172,3 +176,15 @@ def test_past_silver_is_found_in_portions(spark):
         versions = values(past.groupBy("price", "load_timestamp").count())
     assert versions == [(100, LOADED, ROWS // 4), (101, LOADED, ROWS // 4)]
     assert work.most_received <= FULL_TASK
+
+
+def test_the_gold_stream_splits_a_large_date(spark, dimension_tables, tmp_path, monkeypatch):
+    for setting in list(session._SMALL_TASK_BYTES):
+        monkeypatch.setitem(session._SMALL_TASK_BYTES, setting, 16_000)
+    arrived = Table(spark, f"{tmp_path}/silver", SILVER)
+    arrived.append(many_lines(spark, SILVER, ROWS).repartition(20), as_they_are)
+    gold, run = gold_feed(spark, f"{tmp_path}/gold"), StreamRun(f"{tmp_path}/progress")
+    dimensions = read_dimensions(spark, dimension_tables)
+    layers.append_gold(arrived, dimensions, gold, run).awaitTermination()
+    files = values(gold.read().groupBy("_metadata.file_name").count(), "count")
+    assert sum(files) == ROWS and max(files) <= ROWS / 2
