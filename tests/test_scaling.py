@@ -9,7 +9,7 @@ from tallylake import session
 from tallylake.functions.dates import time_literal
 from tallylake.operators import layout
 from tallylake.operators.layout import as_they_are
-from tallylake.plans import export, history, queries, sql
+from tallylake.plans import compaction, export, history, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed, gold_rows
@@ -23,7 +23,7 @@ from tallylake.sources.tables import Table
 from tallylake.streaming import layers
 from tallylake.streaming import queries as streams
 from tallylake.streaming.runner import StreamRun
-from tests.builders import LATER, LOADED, SHEETS, bronze, csv_file, csv_line, line, values
+from tests.builders import DAY, LATER, LOADED, SHEETS, bronze, csv_file, csv_line, line, values
 from tests.comparison import assert_matches_sql
 from tests.test_plans import plan_of, steps
 from tests.workload import many_lines, measured
@@ -188,3 +188,16 @@ def test_the_gold_stream_splits_a_large_date(spark, dimension_tables, tmp_path,
     layers.append_gold(arrived, dimensions, gold, run).awaitTermination()
     files = values(gold.read().groupBy("_metadata.file_name").count(), "count")
     assert sum(files) == ROWS and max(files) <= ROWS / 2
+
+
+def test_compaction_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_TASK_BYTES", 4_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    date = F.date_add(F.lit(DAY), (F.col("id") % 25).cast("int"))
+    rows = many_lines(spark, BRONZE, 2_500, date_reported=date)
+    loads = rows.union(rows.withColumn("load_timestamp", time_literal(LATER)))
+    loads.write.parquet(f"{tmp_path}/bronze_rows.parquet")
+    with measured(spark) as work:
+        report = queries.bronze_compaction(spark, str(tmp_path))
+    assert values(report, "row_count", "files_before", "files_after") == [(200, 2, 1)] * 25
+    assert work.most_written <= FULL_TASK
