@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import time_literal
 from tallylake.operators.joins import attach, flag_matches
-from tallylake.operators.layout import DateSizes, evenly, rows_per_date
+from tallylake.operators.layout import DateSizes, in_portions, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.plans.silver import SilverRules, merge_into_silver
 from tallylake.sources.tables import Counts
@@ -47,12 +47,12 @@ def _move_out(lake: Lake, night: dt.date, sizes: DateSizes, rules: SilverRules)
     bronze, aside, is_bad = lake.bronze.read(sizes), lake.withdrawn(night), _loaded_on(night)
     last_load = bronze.where(is_bad).agg(F.max("load_timestamp")).first()[0]
     token = f"{last_load:%H%M%S%f}"
-    aside.bronze.append_once(bronze.where(is_bad), token, evenly(sizes))
-    aside.silver.append_once(lake.silver.read(sizes).where(is_bad), token, evenly(sizes))
+    aside.bronze.append_once(bronze.where(is_bad), token, in_portions(sizes))
+    aside.silver.append_once(lake.silver.read(sizes).where(is_bad), token, in_portions(sizes))
 
     left = bronze.where(~is_bad)
     merge_into_silver(lake.without_held_loads(left), lake.silver, rules, (sizes, is_bad))
-    lake.bronze.rewrite_partitions(left, evenly(rows_per_date(left)), dates=sizes)
+    lake.bronze.rewrite_partitions(left, in_portions(rows_per_date(left)), dates=sizes)
 
 
 def with_restored(lake: Lake, night: dt.date, rules: SilverRules = SilverRules()) -> DataFrame:

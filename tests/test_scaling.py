@@ -13,7 +13,8 @@ from tallylake.plans import compaction, export, history, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed, gold_rows
-from tallylake.plans.silver import merge_into_silver, upsert_silver
+from tallylake.plans.rollback import withdraw_night
+from tallylake.plans.silver import merge_into_silver, upsert_silver, write_silver
 from tallylake.quality import gates
 from tallylake.sales.queries import gold_units_by_country
 from tallylake.sandbox import Sandbox
@@ -201,3 +202,15 @@ def test_compaction_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch)
         report = queries.bronze_compaction(spark, str(tmp_path))
     assert values(report, "row_count", "files_before", "files_after") == [(200, 2, 1)] * 25
     assert work.most_written <= FULL_TASK
+
+
+def test_silver_is_built_in_one_shuffle_and_rolled_back_in_portions(spark, lake):
+    rows = many_lines(spark, BRONZE, 3_000, store_code=(F.col("id") % 100).cast("string"))
+    loads = rows.union(rows.withColumn("load_timestamp", time_literal(LATER)))
+    lake.bronze.append(loads)
+    with measured(spark) as work:
+        write_silver(loads, lake.silver)
+    assert work.shuffled < 7_000
+    with measured(spark) as work:
+        assert withdraw_night(spark, lake.root, "run-1", LATER.date())["restored"] == 3_000
+    assert work.most_written <= FULL_TASK
