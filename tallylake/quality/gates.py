@@ -14,7 +14,7 @@ from tallylake.functions.dates import query_time
 from tallylake.functions.measures import total
 from tallylake.operators.grouping import reduce_in_portions
 from tallylake.operators.joins import lookup
-from tallylake.operators.layout import as_they_are, evenly, rows_per_date
+from tallylake.operators.layout import as_they_are, evenly, in_portions, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BRONZE, BUSINESS_KEY, LOAD
 from tallylake.scratch import stash
@@ -130,7 +130,7 @@ def run_quarantine(bronze: DataFrame, target_root: str) -> Screening:
     sizes = rows_per_date(bronze)
     valid, held = side_by_side(
         spark,
-        lambda: passed.replace(judged.where(is_valid), evenly(sizes))["rows"],
+        lambda: passed.replace(judged.where(is_valid), in_portions(sizes))["rows"],
         lambda: quarantine.replace(judged.where(~is_valid))["rows"],
     )
     log.info("quarantine: %d valid rows, %d held", valid, held)

@@ -214,3 +214,10 @@ def test_silver_is_built_in_one_shuffle_and_rolled_back_in_portions(spark, lake)
     with measured(spark) as work:
         assert withdraw_night(spark, lake.root, "run-1", LATER.date())["restored"] == 3_000
     assert work.most_written <= FULL_TASK
+
+
+def test_valid_rows_are_written_in_portions(spark, tmp_path):
+    rows = many_lines(spark, BRONZE, 5_000, ean_code=F.col("id") + 10**15)
+    with measured(spark) as work:
+        screening = gates.run_quarantine(rows, str(tmp_path))
+    assert screening.counts["valid_rows"] == 5_000 and work.most_written <= FULL_TASK
