@@ -14,7 +14,7 @@ from tallylake.functions.dates import query_time
 from tallylake.functions.measures import total
 from tallylake.operators.grouping import reduce_in_portions
 from tallylake.operators.joins import lookup
-from tallylake.operators.layout import as_they_are, evenly, in_portions, rows_per_date
+from tallylake.operators.layout import as_they_are, in_portions, rows_per_date
 from tallylake.plans.lake import Lake
 from tallylake.schemas import BRONZE, BUSINESS_KEY, LOAD
 from tallylake.scratch import stash
@@ -74,7 +74,7 @@ def run_gate(bronze: DataFrame, target_root: str, max_bad_share: float = 0.01) -
     failed = metrics.where(~F.col("passed"))
     accepted = lookup(bronze, failed.select(*LOAD), LOAD, "anti")
     passed = _passed_table(bronze.sparkSession, f"{target_root}/accepted")
-    written = passed.replace(accepted, evenly(sizes))
+    written = passed.replace(accepted, in_portions(sizes))
     counts = {"accepted_rows": written["rows"], **_report_held(failed)}
     log.info("quality gate: %s", counts)
     return Screening(metrics, counts)

@@ -221,3 +221,9 @@ def test_valid_rows_are_written_in_portions(spark, tmp_path):
     with measured(spark) as work:
         screening = gates.run_quarantine(rows, str(tmp_path))
     assert screening.counts["valid_rows"] == 5_000 and work.most_written <= FULL_TASK
+
+
+def test_accepted_rows_are_written_in_portions(spark, tmp_path):
+    with measured(spark) as work:
+        screening = gates.run_gate(many_lines(spark, BRONZE, 5_000), str(tmp_path))
+    assert screening.counts["accepted_rows"] == 5_000 and work.most_written <= FULL_TASK
