@@ -1,7 +1,7 @@
 """The stock of one product in one store from day to day.
 
-Every report here starts from ``daily_figures``. Its sums are taken before the shuffle, so the
-window over a series holds at most one row per calendar day, however many rows were reported.
+Every report here starts from ``daily_figures``. Its sums are taken first, so the window over a
+series holds at most one row per calendar day, however many rows were reported.
 """
 
 import datetime as dt
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.measures import ratio, total
 from tallylake.operators.conform import with_values
+from tallylake.operators.grouping import reduce_in_portions
 
 SERIES = ["store_code", "ean_code"]
 
@@ -19,11 +20,13 @@ def daily_figures(
     silver: DataFrame, required: tuple[str, ...] = ("stock_units", "sale_units")
 ) -> DataFrame:
     """The ``stock`` and ``sales`` of each series and reported ``day``, from complete rows."""
-    return (
-        with_values(silver, *SERIES, "date_reported", *required)
-        .groupBy(*SERIES, F.col("date_reported").alias("day"))
-        .agg(F.sum("stock_units").alias("stock"), F.sum("sale_units").alias("sales"))
-    )
+
+    def sums(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*SERIES, F.col("date_reported").alias("day"))
+        return days.agg(F.sum("stock_units").alias("stock"), F.sum("sale_units").alias("sales"))
+
+    complete = with_values(silver, *SERIES, "date_reported", *required)
+    return reduce_in_portions(complete, SERIES, sums)
 
 
 def days_of_cover(silver: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:

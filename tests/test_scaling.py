@@ -21,6 +21,7 @@ from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
 from tallylake.sources.tables import Table
+from tallylake.stock.series import fill_gaps
 from tallylake.streaming import layers
 from tallylake.streaming import queries as streams
 from tallylake.streaming.runner import StreamRun
@@ -227,3 +228,17 @@ def test_accepted_rows_are_written_in_portions(spark, tmp_path):
     with measured(spark) as work:
         screening = gates.run_gate(many_lines(spark, BRONZE, 5_000), str(tmp_path))
     assert screening.counts["accepted_rows"] == 5_000 and work.most_written <= FULL_TASK
+
+
+def every_other_day(spark):
+    """400 series with 25 reports each."""
+    date = F.date_sub(F.lit(DAY), (F.col("id") / 400).cast("int") * 2)
+    series = {"store_code": (F.col("id") % 4).cast("string"), "ean_code": F.col("id") % 400}
+    return many_lines(spark, SILVER, 10_000, date_reported=date, **series)
+
+
+def test_stock_gaps_are_filled_in_portions(spark):
+    with measured(spark) as work:
+        days = values(fill_gaps(every_other_day(spark)).groupBy("age_days", "stock_units").count())
+    assert days == [(0, 10, 400 * 25), (1, 8, 400 * 24)]
+    assert work.most_received <= FULL_TASK
