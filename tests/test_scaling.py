@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake import session
 from tallylake.functions.dates import time_literal
+from tallylake.models.demand import stockout_risk
 from tallylake.operators import layout
 from tallylake.operators.layout import as_they_are
 from tallylake.plans import compaction, export, history, queries, sql
@@ -242,3 +243,9 @@ def test_stock_gaps_are_filled_in_portions(spark):
         days = values(fill_gaps(every_other_day(spark)).groupBy("age_days", "stock_units").count())
     assert days == [(0, 10, 400 * 25), (1, 8, 400 * 24)]
     assert work.most_received <= FULL_TASK
+
+
+def test_stockout_risks_are_learned_in_portions(spark):
+    with measured(spark) as work:
+        assert stockout_risk(every_other_day(spark), DAY).count() == 400
+    assert work.most_received <= FULL_TASK
