@@ -14,6 +14,8 @@ from tallylake.plans import compaction, export, history, queries, sql
 from tallylake.plans.bronze import load_bronze
 from tallylake.plans.dimensions import read_dimensions
 from tallylake.plans.gold import gold_feed, gold_rows
+from tallylake.plans.lineage import trace_runs
+from tallylake.plans.nightly import run_nightly
 from tallylake.plans.rollback import withdraw_night
 from tallylake.plans.silver import merge_into_silver, upsert_silver, write_silver
 from tallylake.quality import gates
@@ -249,3 +251,12 @@ def test_stockout_risks_are_learned_in_portions(spark):
     with measured(spark) as work:
         assert stockout_risk(every_other_day(spark), DAY).count() == 400
     assert work.most_received <= FULL_TASK
+
+
+def test_a_traced_night_shuffles_its_lines_once_for_bronze_and_once_for_silver(spark, store, lake):
+    lines = [csv_line(store_code=f"ST{number % 100}", ean_code=number) for number in range(4_000)]
+    store.put({"transformed/arvenq/VLDDST01_20260201.csv": csv_file(*lines)})
+    with measured(spark) as work:
+        run_nightly(spark, store.root, lake.root, "run-1", LATER.date(), SHEETS)
+    assert values(trace_runs(lake), "row_count", "silver_count") == [(4_000, 4_000)]
+    assert work.shuffled < 2.5 * len(lines)
