@@ -2,18 +2,21 @@
 
 import datetime as dt
 import json
+from collections.abc import Collection
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import time_literal
 from tallylake.plans.lake import Lake
 
 
 class Backlog:
     """The difference between bronze now and as the last finished night left it.
 
-    That night left a note with a hash of each date's file names and the newest load time. Notes lie
-    in silver's folder, so they go if silver does. A note made under other ``settings`` leaves every
-    date to be merged again.
+    That night left a note with a hash of each date's file names, in bronze and in silver, and the
+    newest load time. Notes lie in silver's folder, so they go if silver does. A note made under
+    other ``settings`` leaves every date to be merged again.
     """
 
     def __init__(self, lake: Lake, settings: str):
@@ -22,16 +25,34 @@ class Backlog:
         last = max(self._folder.glob("*.json"), key=str, default=None)
         self._number = int(last.name.removesuffix(".json")) + 1 if last else 1
         self._note = json.loads(last.read_text()) if last else {}
+        self._merged = self._note["dates"] if self._note.get("settings") == settings else {}
         self._seen: dict[str, int] = {}
 
     def changed_dates(self) -> list[dt.date | None]:
         """The dates that have gained or lost files. No file is opened."""
-        names = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -3)))
-        hashes = self._lake.bronze.files().groupBy("date_reported").agg(names).collect()
-        self._seen = {str(day or ""): value for day, value in hashes}
-        merged = self._note["dates"] if self._note.get("settings") == self._settings else {}
-        changed = {day for day, _ in self._seen.items() ^ merged.items()}
-        return [dt.date.fromisoformat(day) if day else None for day in sorted(changed)]
+        self._seen = _name_hashes(self._lake.bronze.files())
+        return _dates({day for day, _ in self._seen.items() ^ self._merged.items()})
+
+    def unmerged_rows(self, dates: Collection[dt.date | None]) -> DataFrame:
+        """The bronze rows of ``dates``, less those that the last night is known to have merged.
+
+        A date's earlier loads are left out only if their files, and silver's, are as it left them.
+        """
+        bronze, rows = self._lake.bronze, self._lake.bronze.read(dates)
+        if not self._merged or not bronze.date_folders(dates):
+            return rows
+        noted = time_literal(dt.datetime.fromisoformat(self._note["newest_load"]))
+        is_earlier = (F.col("load_timestamp") <= noted) | F.isnull("load_timestamp")
+        files = rows.where(is_earlier).select("date_reported", "_metadata.file_path").distinct()
+        # A row names its file by a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        in_silver, as_left = _name_hashes(self._lake.silver.files()), self._note.get("silver", {})
+        disturbed = [
+            day
+            for day, names in _name_hashes(files.withColumn("path", path)).items()
+            if (names, in_silver.get(day, 0)) != (self._merged.get(day), as_left.get(day))
+        ]
+        return rows.where(~is_earlier).union(bronze.read(_dates(disturbed)).where(is_earlier))
 
     def newest_load(self) -> dt.datetime:
         """A time that no stored load is later than. Only a first night reads whole tables."""
@@ -47,6 +68,17 @@ class Backlog:
     def settle(self, newest_load: dt.datetime) -> None:
         """Note that bronze, as ``changed_dates`` last saw it, is merged and published."""
         note = {"settings": self._settings, "newest_load": str(newest_load), "dates": self._seen}
+        note["silver"] = _name_hashes(self._lake.silver.files())
         with self._folder.work_folder() as work:
             (work / "note").create(json.dumps(note))
             (work / "note").move_to(self._folder / f"{self._number:08}.json")
+
+
+def _name_hashes(files: DataFrame) -> dict[str, int]:
+    names = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -3)))
+    hashes = files.groupBy("date_reported").agg(names).collect()
+    return {str(day or ""): value for day, value in hashes}
+
+
+def _dates(days: Collection[str]) -> list[dt.date | None]:
+    return [dt.date.fromisoformat(day) if day else None for day in sorted(days)]

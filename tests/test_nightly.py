@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from tallylake.errors import FileTransferError
 from tallylake.plans import nightly, queries, sql
 from tallylake.plans.gold import read_gold
+from tallylake.plans.silver import with_market_code
 from tests import plain_workbooks
 from tests.builders import (
     DAY,
@@ -134,6 +135,20 @@ def test_a_night_merges_other_jobs_loads_and_leaves_other_dates_alone(spark, sto
     assert Folder(lake.silver.path).files(f"date_reported={DAY}/*") == untouched != {}
 
 
+@pytest.mark.parametrize("changed", ["bronze", "silver"])
+def test_a_date_that_another_job_changed_is_merged_with_all_its_loads(spark, store, lake, changed):
+    def night(number):
+        lines = csv_file(csv_line(ean_code=number))
+        store.put({f"transformed/arvenq/VLDDST01_{number}_20260201.csv": lines})
+        nightly.run_nightly(spark, store.root, lake.root, f"run-{number}", NEXT_DAY, SHEETS)
+
+    night(1)
+    write = lake.bronze.append if changed == "bronze" else lake.silver.overwrite_partitions
+    write(with_market_code(bronze(spark, line(ean_code=2))))
+    night(3)
+    assert values(lake.silver.read(), "ean_code") == [1, 2, 3]
+
+
 def test_a_failed_load_is_archived_but_never_reaches_gold(store, lake, run):
     spoiled = report_sheet(cells(brand="Belquo", sale_units=9), cells(ean_code=None))
     store.put({LANDED: workbook(Arvenq=report_sheet(cells()), Belquo=spoiled)})

@@ -23,6 +23,7 @@ from tallylake.sales.queries import gold_units_by_country
 from tallylake.sandbox import Sandbox
 from tallylake.schemas import BRONZE, SILVER
 from tallylake.session import small_tasks
+from tallylake.settings import BrandSheets
 from tallylake.sources.tables import Table
 from tallylake.stock.series import fill_gaps
 from tallylake.streaming import layers
@@ -260,3 +261,18 @@ def test_a_traced_night_shuffles_its_lines_once_for_bronze_and_once_for_silver(s
         run_nightly(spark, store.root, lake.root, "run-1", LATER.date(), SHEETS)
     assert values(trace_runs(lake), "row_count", "silver_count") == [(4_000, 4_000)]
     assert work.shuffled < 2.5 * len(lines)
+
+
+def test_a_late_file_is_merged_without_the_lines_of_earlier_nights(spark, store, lake):
+    # A folder name that is spelled otherwise in a URI.
+    folder = "ar venq+5%"
+    sheets = BrandSheets.of([("Arvenq", folder, 1)])
+    lines = [csv_line(store_code=f"ST{number % 100}", ean_code=number) for number in range(4_000)]
+    store.put({f"transformed/{folder}/VLDDST01_20260201.csv": csv_file(*lines)})
+    run_nightly(spark, store.root, lake.root, "run-1", LOADED.date(), sheets)
+    late = csv_file(csv_line(distributor_code="VLDDST02"))
+    store.put({f"transformed/{folder}/VLDDST02_20260201.csv": late})
+    with measured(spark) as work:
+        counts = run_nightly(spark, store.root, lake.root, "run-2", LATER.date(), sheets)["silver"]
+    assert (counts["inserted"], counts["replaced"], counts["kept"]) == (1, 0, 4_000)
+    assert work.shuffled < len(lines) / 10
